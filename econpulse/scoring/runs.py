@@ -6,8 +6,8 @@ and row, not by position, so it stays valid when more news arrives.
 """
 
 import logging
+import math
 from dataclasses import dataclass, field
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,10 +41,8 @@ ARTICLE_SCHEMA = f"{_ARTICLE}, model_text string"
 SCORED_SCHEMA = f"{_ARTICLE}, sentiment_score double, sentiment_label string"
 REJECTED_SCHEMA = "file_path string, row_no bigint, time_text string, reject_reason string"
 
-# Pending articles are staged in files of this size, and scores are saved after every few waves of
-# tasks. Together they bound the work that a stop can lose.
-ARTICLES_PER_FILE = 50_000
-WAVES_PER_SAVE = 4
+# Scores are saved whenever each core has done about this many, which bounds what a stop can lose.
+ARTICLES_PER_CORE_AND_SAVE = 100_000
 
 
 class IncompleteRunError(RuntimeError):
@@ -98,12 +96,26 @@ def stage_articles(raw: DataFrame, run_folder: str, strict: bool = False) -> Dat
     return articles.read()
 
 
+def _portions(articles: DataFrame, count: int) -> list[DataFrame]:
+    """The articles in `count` portions of about equal size, each of which reads only its own files."""
+    if count <= 1:
+        return [articles] * count
+    spark = articles.sparkSession
+    queue = work_folder(spark, "pending-articles")
+    portion = F.pmod(F.xxhash64(*RAW_ROW_KEY), F.lit(count))
+    articles.withColumn("portion", portion).hint("rebalance", "portion").write.parquet(
+        queue, partitionBy="portion"
+    )
+    queued = spark.read.parquet(queue)
+    return [queued.where(F.col("portion") == number).drop("portion") for number in range(count)]
+
+
 def score_resumable(
     articles: DataFrame,
     make_classifier: ClassifierFactory,
     run_folder: str,
     batch_size: int = BATCH_SIZE,
-    articles_per_file: int = ARTICLES_PER_FILE,
+    articles_per_save: int | None = None,
 ) -> Progress:
     """Score the articles that have no saved score yet, saving in several steps along the way.
 
@@ -114,24 +126,21 @@ def score_resumable(
     succeeded = F.isnull("error")
     cores = spark.sparkContext.defaultParallelism
 
-    queue = work_folder(spark, "pending-articles")
-    pending = articles.join(attempts.read().where(succeeded), list(RAW_ROW_KEY), "left_anti")
-    writer = pending.select(*ARTICLE_COLUMNS).repartition(*RAW_ROW_KEY).write
-    total, _ = concurrently(
-        spark, articles.count, lambda: writer.save(queue, maxRecordsPerFile=articles_per_file)
-    )
-    reader = spark.read.schema(ARTICLE_SCHEMA)
+    saved = attempts.read().where(succeeded)
+    pending = articles.select(*ARTICLE_COLUMNS).join(saved, list(RAW_ROW_KEY), "left_anti")
+    total, waiting = concurrently(spark, articles.count, pending.count)
 
-    tried = failed = 0
-    for files in batched(sorted(reader.parquet(queue).inputFiles()), cores * WAVES_PER_SAVE):
-        step = score_articles(reader.parquet(*files), make_classifier, batch_size, keep_going=True)
-        rows, errors = attempts.append(step).agg(F.count("*"), F.count("error")).first()
-        tried, failed = tried + rows, failed + errors
+    failed = 0
+    steps = math.ceil(waiting / (articles_per_save or cores * ARTICLES_PER_CORE_AND_SAVE))
+    for portion in _portions(pending, steps):
+        spread = portion.repartition(cores, *RAW_ROW_KEY)
+        scored = score_articles(spread, make_classifier, batch_size, keep_going=True)
+        failed += attempts.append(scored).where(~succeeded).count()
 
     saved = attempts.read()
     progress = Progress(
         total=total,
-        done_before=total - tried,
+        done_before=total - waiting,
         done=total - failed,
         remaining=failed,
         scores=saved.where(succeeded).drop("error"),

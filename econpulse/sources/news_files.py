@@ -1,11 +1,13 @@
 """Raw news CSV files, whose headers differ and whose fields hold line breaks.
 
-All files are read together by position, and each row then picks its fields by its own file's
-header. Spark's CSV reader gives a file with line breaks inside fields to a single task, so very
-large files take another route: they are read as lines, in blocks, and put together again.
+Spark's multi-line CSV source applies one header to all files, numbers no rows, rewrites CRLF inside
+fields and gives each file to a single task, however large. So files are read as text and cut into
+numbered records, `from_csv` parses those, and each row picks its fields by its own file's header.
+Ordinary files need no shuffle for that, and large ones are shared among tasks block by block.
 """
 
 import logging
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,10 +29,14 @@ HEADERS = {
 }
 REQUIRED_HEADERS = ("Title", "Time", "Content")
 
-SPLIT_ABOVE_BYTES = 256 * 1024 * 1024
+SPLIT_ABOVE_BYTES = 32 * 1024 * 1024
 
-_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
-_QUOTING = {"escape": '"'}
+_FIELD = r'(?:"[^"]*+")*+[^,\n]*+'
+_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+
+# Reads the news files as text, with further options.
+_Scan = Callable[..., DataFrame]
 
 
 class RawNewsFiles(NamedTuple):
@@ -40,10 +46,6 @@ class RawNewsFiles(NamedTuple):
     skipped: DataFrame
 
 
-def _positional_schema(width: int) -> str:
-    return ", ".join(f"field_{index} string" for index in range(width))
-
-
 def _plain_path(uri_col: str) -> Column:
     """A file's URI as the path that pointers use: no scheme, host or percent escapes."""
     path = F.regexp_replace(uri_col, r"\A[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
@@ -54,10 +56,10 @@ def _is_blank(line_col: str) -> Column:
     return F.col(line_col).isin("", "\r")
 
 
-def _lines(spark: SparkSession, path: str, larger_than: int = 0) -> DataFrame:
+def _lines(scan: _Scan, larger_than: int = 0) -> DataFrame:
     """The files' lines. Within a file, `block` and `line_id` give their order."""
     return (
-        spark.read.load(path, "text", lineSep="\n", **_FILES)
+        scan(lineSep="\n")
         .where(F.col("_metadata.file_size") > larger_than)
         .select(
             F.col("_metadata.file_path").alias("uri"),
@@ -69,33 +71,29 @@ def _lines(spark: SparkSession, path: str, larger_than: int = 0) -> DataFrame:
     )
 
 
-def _headers(spark: SparkSession, path: str) -> DataFrame:
+def _headers(scan: _Scan) -> DataFrame:
     """Per file: its size, its header names and the required ones that it lacks."""
     first_lines = (
-        _lines(spark, path)
+        _lines(scan)
         .where((F.col("block") == 0) & ~_is_blank("line"))
         .groupBy("uri", "file_size")
         .agg(F.min_by("line", "line_id").alias("line"))
     )
-    comma_outside_quotes = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
-    names = F.transform(F.split("line", comma_outside_quotes), lambda name: F.btrim(name, F.lit('"\r')))
+    quoted_names = F.split("line", _COMMA_OUTSIDE_QUOTES)
+    names = F.transform(quoted_names, lambda name: F.btrim(name, F.lit('"\r')))
     return first_lines.select("uri", "file_size", names.alias("header")).withColumn(
         "missing_headers", F.array_except(F.lit(list(REQUIRED_HEADERS)), "header")
     )
 
 
-def _records_of_ordinary_files(spark: SparkSession, path: str, up_to: int, width: int) -> DataFrame:
-    records = (
-        spark.read.load(path, "csv", _positional_schema(width), multiLine=True, **_QUOTING, **_FILES)
+def _records_of_ordinary_files(scan: _Scan, up_to: int) -> DataFrame:
+    records = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 0))
+    return (
+        scan(wholetext=True)
         .where(F.col("_metadata.file_size") <= up_to)
-        .select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.monotonically_increasing_id().alias("record_id"),
-            F.array("*").alias("fields"),
-        )
+        .select(F.col("_metadata.file_path").alias("uri"), "value")
+        .select("uri", records.alias("row_no", "record"))
     )
-    row_no = F.row_number().over(Window.partitionBy("uri").orderBy("record_id")) - 1
-    return records.select("uri", row_no.cast("bigint").alias("row_no"), "fields")
 
 
 def _sum_so_far(lines: DataFrame, amount: Column, total_col: str) -> DataFrame:
@@ -114,58 +112,82 @@ def _sum_so_far(lines: DataFrame, amount: Column, total_col: str) -> DataFrame:
     )
 
 
-def _records_of_large_files(spark: SparkSession, path: str, above: int, width: int) -> DataFrame:
-    """A line starts a record if an even number of quotes precedes it, as RFC 4180 implies."""
+def _records_of_large_files(scan: _Scan, above: int) -> DataFrame:
+    """A line starts a record if an even number of quotes precedes it, as RFC 4180 implies.
+
+    A quote inside an unquoted field would glue records together, so it fails the job.
+    """
     quotes = F.length("line") - F.length(F.replace("line", F.lit('"')))
-    counted = _sum_so_far(_lines(spark, path, above), quotes, "quotes_so_far")
     lines = materialize(
-        counted.withColumn("starts", (F.col("quotes_so_far") - quotes) % 2 == 0).where(
-            ~(F.col("starts") & _is_blank("line"))
-        )
+        _sum_so_far(_lines(scan, above), quotes, "quotes_so_far")
+        .withColumn("starts", (F.col("quotes_so_far") - quotes) % 2 == 0)
+        .where(~(F.col("starts") & _is_blank("line")))
     )
     in_order = F.sort_array(F.collect_list(F.struct("block", "line_id", "line")))
-    text = F.regexp_replace(F.array_join(in_order["line"], "\n"), r"\r\z", "")
+    checked = F.when(F.col("record").rlike(rf"\A{_RECORD}\z"), F.col("record")).otherwise(
+        F.raise_error(F.format_string("stray quote in row %d of %s", "row_no", "uri"))
+    )
+    return (
+        _sum_so_far(lines, F.col("starts").cast("int"), "records_so_far")
+        .groupBy("uri", (F.col("records_so_far") - 1).alias("row_no"))
+        .agg(F.array_join(in_order["line"], "\n").alias("record"))
+        .withColumn("record", checked)
+    )
+
+
+def _pick_fields(records: DataFrame, headers: DataFrame, width: int) -> DataFrame:
+    """Parse records of up to `width` fields and take the news columns by their file's header."""
+    places = headers.select(
+        "uri",
+        _plain_path("uri").alias("file_path"),
+        *[
+            (F.array_position("header", header) - 1).cast("int").alias(name)
+            for header, name in HEADERS.items()
+        ],
+    )
+    by_position = ", ".join(f"field_{index} string" for index in range(width))
+    parsed = F.from_csv(F.rtrim("record", F.lit("\r")), by_position, {"escape": '"'})
+    values = [
+        null_if_empty(F.get("fields", name)).try_cast(RAW_NEWS.field(name).type).alias(name)
+        for name in HEADERS.values()
+    ]
     return (
-        _sum_so_far(lines, F.col("starts").cast("int"), "record_no")
-        .groupBy("uri", "record_no")
-        .agg(F.from_csv(text, _positional_schema(width), _QUOTING).alias("record"))
-        .select("uri", (F.col("record_no") - 1).alias("row_no"), F.array("record.*").alias("fields"))
+        records.where(F.col("row_no") > 0)
+        .select("uri", F.col("row_no").cast("bigint"), parsed.alias("parsed"))
+        .select("uri", "row_no", F.array("parsed.*").alias("fields"))
+        .join(places, "uri")
+        .select("file_path", "row_no", *values)
     )
 
 
 def read_raw_news(
-    spark: SparkSession, path: str, split_above_bytes: int = SPLIT_ABOVE_BYTES
+    spark: SparkSession,
+    path: str,
+    pattern: str = "*.csv",
+    split_above_bytes: int = SPLIT_ABOVE_BYTES,
 ) -> RawNewsFiles:
-    """Read the UTF-8 `*.csv` files at or below `path` into the shape of the raw news table.
+    """Read the UTF-8 files named like `pattern`, at or below `path`, as a raw news table.
 
     `row_no` counts a file's rows from 1. Absent columns and empty text give null, and all other
     text is kept as it is. A file without `Title`, `Time` or `Content` is skipped and reported.
     """
-    headers = materialize(_headers(spark, path))
+
+    def scan(**options) -> DataFrame:
+        files = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+        return files.load(path, "text", **options)
+
+    headers = materialize(_headers(scan))
     incomplete = F.size("missing_headers") > 0
     width, largest, skipped = headers.agg(
-        F.greatest(F.max(F.size("header")), F.lit(1)), F.max("file_size"), F.count_if(incomplete)
+        F.max(F.size("header")), F.max("file_size"), F.count_if(incomplete)
     ).first()
     if skipped:
         log.warning("skipping %d news files in %s that lack a required column", skipped, path)
 
-    records = _records_of_ordinary_files(spark, path, split_above_bytes, width)
+    records = _records_of_ordinary_files(scan, split_above_bytes)
     if (largest or 0) > split_above_bytes:
-        records = records.unionByName(_records_of_large_files(spark, path, split_above_bytes, width))
-
-    places = headers.where(~incomplete).select(
-        "uri",
-        _plain_path("uri").alias("file_path"),
-        *[
-            (F.array_position("header", header) - 1).cast("int").alias(name)
-            for header, name in HEADERS.items()
-        ],
-    )
-    values = [
-        null_if_empty(F.get("fields", name)).try_cast(RAW_NEWS.field(name).type).alias(name)
-        for name in HEADERS.values()
-    ]
+        records = records.unionByName(_records_of_large_files(scan, split_above_bytes))
     return RawNewsFiles(
-        records.where(F.col("row_no") > 0).join(places, "uri").select("file_path", "row_no", *values),
+        _pick_fields(records, headers.where(~incomplete), width or 1),
         headers.where(incomplete).select(_plain_path("uri").alias("file_path"), "missing_headers"),
     )

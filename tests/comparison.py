@@ -58,3 +58,14 @@ def assert_same_frames(actual: DataFrame, expected: DataFrame) -> None:
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     with duckdb_over(folder) as connection:
         assert_same_rows(result.toArrow(), connection.sql(sql).to_arrow_table())
+
+
+def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples, nulls first."""
+    df = df.select(*columns) if columns else df
+    rows = [tuple(row) for row in df.collect()]
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def values_of(df: DataFrame, column: str) -> list:
+    return [value for (value,) in rows_of(df, column)]

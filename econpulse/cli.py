@@ -92,7 +92,7 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest = command("ingest-news", _ingest_news)
     ingest.add_argument("--news", required=True, help="folder of raw news CSV files")
-    ingest.add_argument("--model", required=True, help="folder of the ONNX model, on every executor")
+    ingest.add_argument("--model", required=True, help="ONNX model folder, on every executor")
     ingest.add_argument("--strict", action="store_true", help="fail on an invalid date")
     return parser
 

@@ -1 +1,10 @@
 """Fitted and learned results: trends, a consensus index, forecasts, regimes and text models."""
+
+from pyspark.sql import DataFrame
+
+
+def non_empty(examples: DataFrame) -> DataFrame:
+    """The examples to train on, of which there must be at least one."""
+    if examples.isEmpty():
+        raise ValueError("there are no examples to train the model on")
+    return examples

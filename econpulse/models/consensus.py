@@ -6,7 +6,7 @@ for shares of a region's agencies, so the solver's input is bounded by the calen
 agencies the region has.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -27,6 +27,8 @@ _INDEX_SCHEMA = (
     "consensus_index double"
 )
 
+_Batches = Iterator[pa.RecordBatch]
+
 
 class _Equations(NamedTuple):
     """`matrix @ effects = target` over the sorted `months`, and the number of agencies in each."""
@@ -49,7 +51,7 @@ def _from_agencies(batch: pa.RecordBatch) -> _Equations:
     return _Equations(months.astype(np.int64), matrix, np.bincount(column, deviations), agencies)
 
 
-def _from_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[_Equations]:
+def _from_rows(batches: _Batches) -> Iterator[_Equations]:
     for batch in batches:
         for cells in zip(*[batch[name] for name in _Equations._fields]):
             months, matrix, target, agencies = (cell.values.to_numpy() for cell in cells)
@@ -70,21 +72,22 @@ def _add(one: _Equations, other: _Equations) -> _Equations:
 
 def _chain_starts(matrix: np.ndarray) -> np.ndarray:
     """For each month, the index of the earliest month that shared agencies link it to."""
+    linked = (matrix != 0) | np.eye(len(matrix), dtype=bool)
     starts = np.arange(len(matrix))
     while True:
-        reached = np.where(matrix != 0, starts, starts[:, None]).min(axis=1, initial=len(matrix))
-        if np.array_equal(np.minimum(reached, starts), starts):
+        reached = np.where(linked, starts, len(matrix)).min(axis=1)
+        if np.array_equal(reached, starts):
             return starts
-        starts = np.minimum(reached, starts)
+        starts = reached
 
 
-def _sum_share(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sum_share(key: tuple[pa.Scalar, ...], batches: _Batches) -> _Batches:
     total = reduce(_add, map(_from_agencies, batches))
     columns = {name: [values.ravel()] for name, values in total._asdict().items()}
     yield pa.record_batch({"region_id": [key[0].as_py()], **columns})
 
 
-def _solve_region(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _solve_region(key: tuple[pa.Scalar, ...], batches: _Batches) -> _Batches:
     months, matrix, target, agencies = reduce(_add, _from_rows(batches))
     starts = _chain_starts(matrix)
     free = starts != np.arange(len(months))
@@ -109,7 +112,9 @@ def consensus_index(prices: DataFrame, shares: int | None = None) -> DataFrame:
     agencies are split into `shares`, by default one per core.
     """
     shares = shares or prices.sparkSession.sparkContext.defaultParallelism
-    point = F.struct(F.unix_date("month_date").alias("months"), F.ln("indicator_value").alias("logs"))
+    point = F.struct(
+        F.unix_date("month_date").alias("months"), F.ln("indicator_value").alias("logs")
+    )
     return (
         prices.groupBy("region_id", "agency_id")
         .agg(F.collect_list(point).alias("points"))

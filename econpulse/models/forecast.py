@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from econpulse.functions.dates import month_number, month_start
+from econpulse.models import non_empty
 from econpulse.operators.joins import broadcast_if_small
 from econpulse.operators.relational import drop_incomplete, first_per_key
 from econpulse.plans.studies import agency_inflation, price_levels
@@ -72,7 +73,7 @@ def train_forecaster(inputs: DataFrame) -> PipelineModel:
         regParam=RIDGE,
     )
     stages = [VectorAssembler(inputCols=PREDICTORS, outputCol="features"), regression]
-    return Pipeline(stages=stages).fit(drop_incomplete(inputs, ["actual_inflation"]))
+    return Pipeline(stages=stages).fit(non_empty(drop_incomplete(inputs, ["actual_inflation"])))
 
 
 def inflation_forecast(
@@ -94,7 +95,8 @@ def inflation_forecast(
         "agency_id", "month_date", "actual_inflation", "predicted_inflation"
     )
     miss = F.abs(F.col("predicted_inflation") - F.col("actual_inflation"))
-    (error,), _ = concurrently(spark, backtest.agg(F.avg(miss)).first, lambda: model.save(model_path))
+    mean_miss = backtest.agg(F.avg(miss))
+    (error,), _ = concurrently(spark, mean_miss.first, lambda: model.save(model_path))
     log.info("inflation model %s: mean absolute error %s in the backtest", model_path, error)
     return backtest
 

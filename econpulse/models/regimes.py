@@ -22,7 +22,8 @@ def _cluster(points: DataFrame, count: int) -> KMeansModel:
     """K-means, started afresh if a cluster stays empty, as it must for too few distinct points."""
     fitted = []
     for seed in SEEDS:
-        model = KMeans(k=count, tol=SETTLED, maxIter=MAX_STEPS, initSteps=2 + seed, seed=seed).fit(points)
+        k_means = KMeans(k=count, tol=SETTLED, maxIter=MAX_STEPS, initSteps=2 + seed, seed=seed)
+        model = k_means.fit(points)
         used = sum(size > 0 for size in model.summary.clusterSizes)
         if used == count:
             return model
@@ -30,7 +31,9 @@ def _cluster(points: DataFrame, count: int) -> KMeansModel:
     return max(fitted, key=lambda attempt: attempt[0])[1]
 
 
-def assign_regimes(rows: DataFrame, measures: Sequence[str] = MEASURES, count: int = 4) -> DataFrame:
+def assign_regimes(
+    rows: DataFrame, measures: Sequence[str] = MEASURES, count: int = 4
+) -> DataFrame:
     """Add a `regime` from 1 to `count`, numbered by the regimes' means of the first measure.
 
     The measures are standardised first, so that their units do not matter.
@@ -55,4 +58,5 @@ def assign_regimes(rows: DataFrame, measures: Sequence[str] = MEASURES, count: i
 
 def macro_regime_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Every agency month's regime, from 1 (lowest inflation) to 4 (highest)."""
-    return assign_regimes(macro_feature_table(spark, folder).select(*AGENCY, "month_date", *MEASURES))
+    features = macro_feature_table(spark, folder)
+    return assign_regimes(features.select(*AGENCY, "month_date", *MEASURES))

@@ -1,6 +1,6 @@
 """Cheap models of news text that learn from the labels, scores and tags already at hand.
 
-All use hashed word counts, which need no vocabulary and keep a model's size fixed however much
+All use hashed words, which need no vocabulary and keep a model's size fixed however much
 text there is. Each is trained on older articles and checked on newer ones.
 """
 
@@ -8,18 +8,19 @@ import logging
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from econpulse.functions.text import normalize_tag, words
+from econpulse.models import non_empty
 from econpulse.operators.relational import drop_incomplete, first_per_key
 from econpulse.plans.lake import usable_articles
 from econpulse.schemas import RAW_ROW_KEY
-from econpulse.session import concurrently, materialize, work_folder
+from econpulse.session import across_cores, concurrently, materialize, work_folder
 from econpulse.settings import SENTIMENT_LABELS
 from econpulse.sources.tables import Tables
 
@@ -36,8 +37,12 @@ def article_words() -> Column:
     return F.concat(F.transform(words("title"), lambda word: F.upper(word)), words("content"))
 
 
-def _hashed_words() -> HashingTF:
-    return HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True)
+def with_features(rows: DataFrame, text_words: Column) -> DataFrame:
+    """Add `features`: which of the word buckets the row's words fall into."""
+    hashing = HashingTF(
+        inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True
+    )
+    return hashing.transform(rows.withColumn("words", text_words)).drop("words")
 
 
 def _share_equal(predictions: DataFrame, given: str, predicted: str) -> float | None:
@@ -45,7 +50,7 @@ def _share_equal(predictions: DataFrame, given: str, predicted: str) -> float |
 
 
 def labelled_examples(raw: DataFrame, scores: DataFrame) -> DataFrame:
-    """One row per article that has both text and a cached label, with its `words`."""
+    """One row per article that has both text and a cached label, with its `features`."""
     texts = first_per_key(
         drop_incomplete(raw, ["article_id", "title", "content"]), ["article_id"], RAW_ROW_KEY
     )
@@ -53,48 +58,49 @@ def labelled_examples(raw: DataFrame, scores: DataFrame) -> DataFrame:
         "article_id", "news_date", F.col("sentiment_label").alias("cached_label")
     )
     known = labels.where(F.col("cached_label").isin(*SENTIMENT_LABELS))
-    return (
-        first_per_key(known, ["article_id"], ["news_date", "cached_label"])
-        .join(texts, "article_id")
-        .select(*labels.columns, F.array_distinct(article_words()).alias("words"))
+    examples = first_per_key(known, ["article_id"], ["news_date", "cached_label"]).join(
+        texts, "article_id"
     )
+    return with_features(examples, article_words()).select(*labels.columns, "features")
 
 
-def train_label_model(examples: DataFrame) -> PipelineModel:
-    """Logistic regression from `words` to `cached_label`."""
+def train_label_model(examples: DataFrame) -> LogisticRegressionModel:
+    """Logistic regression from `features` to `cached_label`."""
     labels = StringIndexerModel.from_labels(list(SENTIMENT_LABELS), "cached_label", "label")
     classifier = LogisticRegression(
         family="multinomial", maxIter=15, regParam=1e-3, standardization=False
     )
-    return Pipeline(stages=[_hashed_words(), classifier]).fit(labels.transform(examples))
+    return classifier.fit(labels.transform(non_empty(examples)))
 
 
-def predict_labels(model: PipelineModel, articles: DataFrame) -> DataFrame:
-    """Replace `words` by the likeliest label, each label's probability and the net score."""
+def predict_labels(model: LogisticRegressionModel, articles: DataFrame) -> DataFrame:
+    """Replace `features` by the likeliest label, each label's probability and the net score."""
     probability = vector_to_array("probability")
-    return model.transform(articles).select(
-        *[name for name in articles.columns if name != "words"],
+    labelled = model.transform(articles).select(
+        *[name for name in articles.columns if name != "features"],
         F.lit(list(SENTIMENT_LABELS))[F.col("prediction").cast("int")].alias("predicted_label"),
         *[probability[index].alias(f"p_{label}") for index, label in enumerate(SENTIMENT_LABELS)],
-    ).withColumn("sentiment_score", F.col("p_positive") - F.col("p_negative"))
+    )
+    return labelled.withColumn("sentiment_score", F.col("p_positive") - F.col("p_negative"))
 
 
 def train_tag_model(examples: DataFrame) -> PipelineModel:
-    """Naive Bayes from `words` to `given_tag`, which takes a single pass for any number of tags."""
-    tags = sorted(row[0] for row in examples.select("given_tag").distinct().take(MAX_TAGS + 1))
-    if not 0 < len(tags) <= MAX_TAGS:
-        raise ValueError(f"the training articles must have from 1 to {MAX_TAGS} different tags")
+    """Naive Bayes from `features` to `given_tag`, which takes one pass for any number of tags."""
+    distinct_tags = non_empty(examples).select("given_tag").distinct()
+    tags = sorted(tag for (tag,) in distinct_tags.take(MAX_TAGS + 1))
+    if len(tags) > MAX_TAGS:
+        raise ValueError(f"more than {MAX_TAGS} different tags are free text rather than topics")
     indexed = StringIndexerModel.from_labels(tags, "given_tag", "label").transform(examples)
     names = IndexToString(inputCol="prediction", outputCol="predicted_tag", labels=tags)
-    return Pipeline(stages=[_hashed_words(), NaiveBayes(smoothing=0.1), names]).fit(indexed)
+    return Pipeline(stages=[NaiveBayes(smoothing=0.1), names]).fit(indexed)
 
 
-def train_score_model(examples: DataFrame) -> PipelineModel:
-    """Ridge regression from `words` to `stored_score`."""
+def train_score_model(examples: DataFrame) -> LinearRegressionModel:
+    """Ridge regression from `features` to `stored_score`."""
     regression = LinearRegression(
         labelCol="stored_score", maxIter=15, regParam=1e-4, standardization=False
     )
-    return Pipeline(stages=[_hashed_words(), regression]).fit(examples)
+    return regression.fit(non_empty(examples))
 
 
 def sentiment_label_model(
@@ -105,7 +111,7 @@ def sentiment_label_model(
 ) -> DataFrame:
     """Learn the cached model's labels from older articles, and label the newer ones.
 
-    The model is saved; `predict_labels(PipelineModel.load(model_path), articles)` reuses it.
+    The model is saved, for `LogisticRegressionModel.load` and `predict_labels` to reuse.
     """
     tables = Tables(spark, folder)
     model_path = model_path or work_folder(spark, "label-model")
@@ -126,12 +132,10 @@ def news_tag_model(
     spark: SparkSession, folder: str, checked_from: date = CLASSIFIERS_CHECKED_FROM
 ) -> DataFrame:
     """Learn topic tags from older tagged articles, and predict one for every other article."""
+    usable = usable_articles(across_cores(Tables(spark, folder).raw_news, *RAW_ROW_KEY))
     articles = materialize(
-        usable_articles(Tables(spark, folder).raw_news).select(
-            *RAW_ROW_KEY,
-            "news_date",
-            normalize_tag("tag").alias("given_tag"),
-            F.array_distinct(article_words()).alias("words"),
+        with_features(usable, article_words()).select(
+            *RAW_ROW_KEY, "news_date", normalize_tag("tag").alias("given_tag"), "features"
         )
     )
     training = F.isnotnull("given_tag") & (F.col("news_date") < checked_from)
@@ -148,11 +152,11 @@ def sentiment_score_backfill_model(
     spark: SparkSession, folder: str, checked_from: date = SCORES_CHECKED_FROM
 ) -> DataFrame:
     """Estimate scores from headlines: for unscored articles, and as a check for recent ones."""
-    articles = drop_incomplete(Tables(spark, folder).news, ["title"]).select(
-        "article_id",
-        "news_date",
-        F.col("sentiment_score").alias("stored_score"),
-        words("title").alias("words"),
+    titled = drop_incomplete(across_cores(Tables(spark, folder).news, "article_id"), ["title"])
+    articles = materialize(
+        with_features(titled, words("title")).select(
+            "article_id", "news_date", F.col("sentiment_score").alias("stored_score"), "features"
+        )
     )
     training = F.isnotnull("stored_score") & (F.col("news_date") < checked_from)
     model = train_score_model(articles.where(training))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from econpulse.functions.dates import month_start
 from econpulse.functions.text import words
+from econpulse.models import non_empty
 from econpulse.operators.joins import splittable
 from econpulse.operators.relational import first_per_key
 from econpulse.plans.lake import first_scores, usable_articles
@@ -37,7 +38,8 @@ def distinct_articles(raw: DataFrame) -> DataFrame:
 
 def assign_themes(articles: DataFrame, themes: int = THEMES) -> DataFrame:
     """Replace `words` by a `theme_id` from 1 and that theme's most telling `theme_words`."""
-    articles = materialize(articles)
+    articles = non_empty(materialize(articles))
+    kept = [name for name in articles.columns if name != "words"]
     counts = CountVectorizer(
         inputCol="words",
         outputCol="present",
@@ -49,16 +51,17 @@ def assign_themes(articles: DataFrame, themes: int = THEMES) -> DataFrame:
         counts,
         IDF(inputCol="present", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=themes, maxIter=12, tol=0.01, seed=0),
     ]
-    model = Pipeline(stages=stages).fit(articles)
-    vocabulary = np.array(model.stages[0].vocabulary)
+    weighting = Pipeline(stages=stages).fit(articles)
+    vectors = materialize(weighting.transform(articles).select(*kept, "features"))
+    clusters = KMeans(k=themes, maxIter=12, tol=0.01, seed=0).fit(vectors)
+    vocabulary = np.array(weighting.stages[0].vocabulary)
     names = [
         " ".join(vocabulary[np.argsort(-centre)[:WORDS_PER_NAME]])
-        for centre in model.stages[-1].clusterCenters()
+        for centre in clusters.clusterCenters()
     ]
-    return model.transform(articles).select(
-        *[name for name in articles.columns if name != "words"],
+    return clusters.transform(vectors).select(
+        *kept,
         (F.col("prediction") + 1).alias("theme_id"),
         F.lit(names)[F.col("prediction")].alias("theme_words"),
     )

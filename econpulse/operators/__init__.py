@@ -1 +1 @@
-"""General DataFrame operators. None assumes that a key's rows fit in one task, unless it says so."""
+"""General DataFrame operators. None assumes that a key's rows fit one task, unless it says so."""

@@ -8,22 +8,24 @@ with the length of its longest chain.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from econpulse.operators.joins import salted_join
+from econpulse.operators.joins import splittable
 from econpulse.session import materialize
 
 
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    return splittable(edges.groupBy("high").agg(F.min("low").alias("least")))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its least neighbour."""
-    least = edges.groupBy(F.col("high").alias("low")).agg(F.min(edges["low"]).alias("least"))
-    moved = salted_join(edges, least, ["low"], "left")
+    moved = edges.join(_least_neighbours(edges).withColumnRenamed("high", "low"), "low", "left")
     return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the least of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
     node = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    joined = salted_join(edges, least, ["high"])
+    joined = edges.join(_least_neighbours(edges), "high")
     return joined.select(node.alias("high"), F.col("least").alias("low")).distinct()
 
 

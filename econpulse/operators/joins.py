@@ -5,9 +5,11 @@ small, and otherwise splits oversized partitions as it runs. It can do neither i
 side that comes out of an aggregation, and those are the cases handled here.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from econpulse.session import materialize
@@ -16,12 +18,27 @@ BROADCAST_ROWS = 200_000
 ROWS_PER_SALT = 50_000
 SALTED_KEYS = 10_000
 
+# Key sizes are estimated from so few rows that a key just large enough to salt shows up this often.
+SIGHTINGS_PER_SALT = 100
+
+
+def is_broadcast_size(df: DataFrame) -> bool:
+    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`.
+
+    Spark then broadcasts `df` by itself, the other side is not shuffled, and skew does no harm.
+    """
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
 
 def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute a summary of narrow rows, count it, and mark it for broadcast only if it is small.
+    """Have a summary of narrow rows broadcast if it is small, however large its input was.
 
-    A larger one comes back as a stored table, whose join Spark shuffles and splits on skew.
+    It is computed and counted first. A large one comes back as a stored table, whose join Spark
+    shuffles and splits on skew.
     """
+    if is_broadcast_size(summary):
+        return summary
     stored = materialize(summary)
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
@@ -31,7 +48,22 @@ def splittable(aggregated: DataFrame) -> DataFrame:
 
     The join would otherwise reuse the aggregation's partitions, and those cannot be split.
     """
-    return aggregated.hint("rebalance")
+    return aggregated if is_broadcast_size(aggregated) else aggregated.hint("rebalance")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> dict[int, int]:
+    """The hashes of the largest keys, at most `SALTED_KEYS`, and how many salts each one needs."""
+    fraction = min(1.0, SIGHTINGS_PER_SALT / rows_per_salt)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    largest = (
+        rows.sample(fraction, seed=0)
+        .groupBy(F.xxhash64(*keys))
+        .agg((F.count("*") / (fraction * rows_per_salt)).alias("salts"))
+        .where(F.col("salts") > 1)
+        .orderBy(F.desc("salts"))
+        .take(SALTED_KEYS)
+    )
+    return {key_hash: min(math.ceil(salts), tasks) for key_hash, salts in largest}
 
 
 def salted_join(
@@ -43,36 +75,26 @@ def salted_join(
 ) -> DataFrame:
     """Join `rows` to a lookup that has few rows per key, spreading hot keys over many tasks.
 
-    One counting pass finds the hot keys. Their rows are salted by the partition they arrive in,
-    which separates even exact copies and stays the same when a task is retried, and only their
-    lookup rows are repeated. The list of hot keys is cut to `SALTED_KEYS` so that it can be
-    broadcast; any beyond that join unsalted, with the same result.
+    A hot key's rows are salted by the partition they arrive in, which separates even exact copies
+    and stays the same when a task is retried. Only hot keys' lookup rows are repeated. Which keys
+    count as hot is an estimate that affects the balance alone: the result is that of a plain join.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot keep unmatched lookup rows, as {how!r} would")
-    key_hash = F.xxhash64(*keys)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(tasks)).cast("int")
-    hot = F.broadcast(
-        rows.groupBy(key_hash.alias("_hot"))
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), "_hot")
-        .limit(SALTED_KEYS)
-        .select("_hot", salts.alias("_salts"))
-    )
-
-    def with_salt_count(side: DataFrame) -> DataFrame:
-        return side.withColumn("_hot", key_hash).join(hot, "_hot", "left").fillna({"_salts": 1})
-
-    spread = (
-        with_salt_count(rows)
-        .withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
-        .drop("_hot", "_salts")
-    )
-    repeated = (
-        with_salt_count(lookup)
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-        .drop("_hot", "_salts")
-    )
+    salts = {} if is_broadcast_size(lookup) else _hot_keys(rows, keys, rows_per_salt)
+    if not salts:
+        return rows.join(lookup, list(keys), how)
+    listed = pa.table({"_hot": list(salts), "_salts": list(salts.values())})
+    hot = rows.sparkSession.createDataFrame(listed)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return (
+            side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot"), "left")
+            .fillna({"_salts": 1})
+            .withColumn("_salt", salt)
+            .drop("_hot", "_salts")
+        )
+
+    spread = salted(rows, F.spark_partition_id() % F.col("_salts"))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -10,39 +10,43 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from econpulse.functions import ColumnOrName, as_column
 from econpulse.functions.dates import month_number, month_start
 from econpulse.functions.numbers import growth_percent, nan_to_null
 from econpulse.operators.joins import broadcast_if_small
 
 
+def ranked_reading() -> Column:
+    """A reading as a struct whose greatest is the one that counts; null if it has no value.
+
+    The latest date wins, then the latest fetch, then the greatest value.
+    """
+    valid = nan_to_null("obs_value").isNotNull()
+    return F.when(valid, F.struct("obs_date", "fetched_at", "obs_value"))
+
+
 def resample_monthly(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each series' last valid reading in each month, as `obs_date` and `month_value`.
 
-    Of several readings for a date the one fetched last counts, and then the greatest. A month
-    whose readings are all missing has a row with nulls. Also works on a stream.
+    A month whose readings are all missing has a row with nulls. Also works on a stream.
     """
-    reading = F.struct("obs_date", "fetched_at", "obs_value")
-    last = F.max(F.when(nan_to_null("obs_value").isNotNull(), reading))
     return (
         readings.groupBy(*keys, month_start("obs_date").alias("month_date"))
-        .agg(last.alias("last"))
+        .agg(F.max(ranked_reading()).alias("last"))
         .select(*keys, "month_date", "last.obs_date", F.col("last.obs_value").alias("month_value"))
     )
 
 
 def align_series(
-    monthly: DataFrame,
-    keys: Sequence[str],
-    columns: Mapping[str, str],
-    value_col: str = "month_value",
+    df: DataFrame, keys: Sequence[str], columns: Mapping[str, str], value: ColumnOrName
 ) -> DataFrame:
-    """Put series side by side, one row per key and month. `columns` maps codes to names.
+    """Put series side by side: per key and month, the greatest `value` of each series.
 
-    Should a key have several values of a series in a month, the greatest is taken.
+    `columns` maps indicator codes to column names.
     """
-    return monthly.groupBy(*keys, "month_date").agg(
+    return df.groupBy(*keys, "month_date").agg(
         *[
-            F.max(F.when(F.col("indicator_code") == code, F.col(value_col))).alias(name)
+            F.max(F.when(F.col("indicator_code") == code, as_column(value))).alias(name)
             for code, name in columns.items()
         ]
     )
@@ -103,12 +107,19 @@ def carried_forward(value_col: str, keys: Sequence[str]) -> Column:
     return F.last(value_col, ignorenulls=True).over(so_far)
 
 
-def percent_change(value_col: str, keys: Sequence[str], months: int = 1) -> Column:
+def percent_change(
+    value_col: str, keys: Sequence[str], months: int = 1, unbroken: bool = False
+) -> Column:
     """Growth in percent against 1 (monthly) or 12 (yearly) calendar months before.
 
-    Gaps are not bridged; to carry values over them, apply this to `carried_forward`.
+    Gaps are not bridged; to carry values over them, apply this to `carried_forward`. If the
+    calendar is `unbroken`, as after `fill_calendar`, the base is found faster by counting rows.
     """
-    return growth_percent(value_col, months_earlier(value_col, keys, months))
+    if unbroken:
+        base = F.lag(value_col, months).over(Window.partitionBy(*keys).orderBy("month_date"))
+    else:
+        base = months_earlier(value_col, keys, months)
+    return growth_percent(value_col, base)
 
 
 def spells(monthly: DataFrame, keys: Sequence[str], state_col: str, *measures: Column) -> DataFrame:

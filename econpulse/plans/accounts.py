@@ -32,10 +32,12 @@ def user_permissions(
     roles: DataFrame | None = None,
 ) -> DataFrame:
     """One row per grant of a known user, active or not. `roles` adds their id and description."""
-    named = _named_grants(grants, companies, regions).join(users.select(*PROFILE_COLUMNS), "user_id")
+    profiles = users.select(*PROFILE_COLUMNS)
+    named = _named_grants(grants, companies, regions).join(profiles, "user_id")
     role_columns = ["role_name"]
     if roles is not None:
-        described = roles.select("role_id", "role_name", F.col("description").alias("role_description"))
+        description = F.col("description").alias("role_description")
+        described = roles.select("role_id", "role_name", description)
         named, role_columns = named.join(described, "role_name"), described.columns
     return named.select(
         *PROFILE_COLUMNS,

@@ -25,6 +25,7 @@ from econpulse.schemas import (
     READINGS,
     REGIONS,
     SCORES,
+    STORED_SERIES,
     USERS,
     VALUATION_KEY,
     WAREHOUSE_TABLES,
@@ -88,7 +89,8 @@ def fetched_series_coverage(
         .groupBy(*FETCHED_SERIES)
         .agg(
             *row_count_and_range("obs_date"),
-            F.count_distinct("obs_date").alias("distinct_dates"),
+            # The period bounds this set, and it spares `count_distinct`'s shuffle of every date.
+            F.size(F.collect_set("obs_date")).cast("bigint").alias("distinct_dates"),
             F.count_if(F.isnull("obs_value")).alias("missing_values"),
         )
         .select(
@@ -97,12 +99,25 @@ def fetched_series_coverage(
     )
 
 
+def _leading_series(tables: Tables, count: int) -> DataFrame:
+    """The known series that start first, by id and by date. The first rows are all in those."""
+    starts = tables.macro.groupBy(*STORED_SERIES).agg(
+        F.min("record_id").alias("lowest_id"),
+        F.min("month_date").alias("earliest"),
+        F.min_by("record_id", "month_date").alias("earliest_id"),
+    )
+    known = enrich_observations(starts, tables.agencies, tables.indicators)
+    orders = (["lowest_id"], ["earliest", "indicator_code", "earliest_id"])
+    leading = union_all(known.orderBy(order).limit(count) for order in orders)
+    return leading.select(*STORED_SERIES, *FETCHED_SERIES).distinct()
+
+
 def first_rows_check(spark: SparkSession, folder: str) -> DataFrame:
     """The first rows of both fact tables, three by id and five by date, to look over by eye."""
     tables = Tables(spark, folder)
     shown = ("row_id", "row_date", "subject", "detail", "row_value")
     macro = (
-        enrich_observations(tables.macro, tables.agencies, tables.indicators)
+        tables.macro.join(F.broadcast(_leading_series(tables, 5)), list(STORED_SERIES))
         .select("record_id", "month_date", "indicator_code", "agency_code", "indicator_value")
         .toDF(*shown)
     )

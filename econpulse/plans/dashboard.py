@@ -21,21 +21,21 @@ def newest_first() -> list[Column]:
     return [F.desc("news_date"), F.asc("article_id")]
 
 
-def chosen_regions(tables: Tables, region_ids: Sequence[int] | None) -> RegionChoice:
+def chosen_regions(tables: Tables, regions: RegionChoice) -> RegionChoice:
     """The given regions, or else every country."""
-    if region_ids is not None:
-        return region_ids
+    if regions is not None:
+        return regions
     return tables.regions.where(F.col("region_type") == "country")
 
 
 def feed_of(
-    tables: Tables, period: Period = DASHBOARD_PERIOD, region_ids: Sequence[int] | None = None
+    tables: Tables, period: Period = DASHBOARD_PERIOD, regions: RegionChoice = None
 ) -> DataFrame:
     """The stored articles of a period and of the chosen regions."""
-    return filter_period(tables.news, "news_date", period, chosen_regions(tables, region_ids))
+    return filter_period(tables.news, "news_date", period, chosen_regions(tables, regions))
 
 
-def months_of(tables: Tables, period: Period, region_ids: Sequence[int] | None) -> DataFrame:
+def months_of(tables: Tables, period: Period, regions: RegionChoice) -> DataFrame:
     """The wide view's rows for a period and the chosen regions.
 
     Later observations cannot affect them, so those are not read; earlier ones are, for the
@@ -44,7 +44,7 @@ def months_of(tables: Tables, period: Period, region_ids: Sequence[int] | None)
     news, macro, *lookups = view_inputs(tables)
     news = news.where(F.col("news_date").between(period.start, F.last_day(F.lit(period.end))))
     wide = monthly_wide(news, macro.where(F.col("month_date") <= period.end), *lookups)
-    return filter_period(wide, "month_date", period, chosen_regions(tables, region_ids))
+    return filter_period(wide, "month_date", period, chosen_regions(tables, regions))
 
 
 def indicator_series(
@@ -85,10 +85,10 @@ def dashboard_monthly(
     spark: SparkSession,
     folder: str,
     period: Period = DASHBOARD_PERIOD,
-    region_ids: Sequence[int] | None = None,
+    regions: RegionChoice = None,
 ) -> DataFrame:
     """The wide view for a period and regions, with each row's `position` by month and name."""
-    months = months_of(Tables(spark, folder), period, region_ids)
+    months = months_of(Tables(spark, folder), period, regions)
     return assign_ids(months, ["month_date", "region_name", "region_id"], "position")
 
 
@@ -96,32 +96,32 @@ def dashboard_indicator_series(
     spark: SparkSession,
     folder: str,
     period: Period = DASHBOARD_PERIOD,
-    region_ids: Sequence[int] | None = None,
+    regions: RegionChoice = None,
 ) -> DataFrame:
     """The points of the four indicator charts, for a period and regions."""
-    return indicator_series(months_of(Tables(spark, folder), period, region_ids))
+    return indicator_series(months_of(Tables(spark, folder), period, regions))
 
 
 def dashboard_sentiment_trend(
     spark: SparkSession,
     folder: str,
     period: Period = DASHBOARD_PERIOD,
-    region_ids: Sequence[int] | None = None,
+    regions: RegionChoice = None,
 ) -> DataFrame:
     """The points of the sentiment chart, for a period and regions."""
     tables = Tables(spark, folder)
-    return sentiment_trend(feed_of(tables, period, region_ids), tables.regions)
+    return sentiment_trend(feed_of(tables, period, regions), tables.regions)
 
 
 def news_feed(
     spark: SparkSession,
     folder: str,
     period: Period = DASHBOARD_PERIOD,
-    region_ids: Sequence[int] | None = None,
+    regions: RegionChoice = None,
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """All articles of a period and regions, newest first, each with its `position` and `page`."""
-    feed = feed_of(Tables(spark, folder), period, region_ids)
+    feed = feed_of(Tables(spark, folder), period, regions)
     return assign_ids(feed, newest_first(), "position").select(
         "position", page_of("position", page_size).alias("page"), *NEWS.columns
     )
@@ -131,12 +131,12 @@ def news_feed_page(
     spark: SparkSession,
     folder: str,
     period: Period = DASHBOARD_PERIOD,
-    region_ids: Sequence[int] | None = None,
+    regions: RegionChoice = None,
     page: int = 3,
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """One page of the feed as display text, with the number of rows and pages in all."""
-    feed = feed_of(Tables(spark, folder), period, region_ids)
+    feed = feed_of(Tables(spark, folder), period, regions)
     labels = feed_labels("news_date", "source_name", "sentiment_label", "sentiment_score")
     return (
         paginate(feed, newest_first(), page, page_size)

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from econpulse.operators.timeseries import (
     carried_forward,
     fill_calendar,
     percent_change,
+    ranked_reading,
     resample_monthly,
     spells,
     unpivot_series,
@@ -54,13 +56,14 @@ FEATURES = (*PANEL_COLUMNS.values(), *GROWTH_FEATURES)
 
 
 def headline_panel(readings: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
-    """Per agency and month with a reading, the four headline series side by side."""
-    headline = filter_period(readings, "obs_date", period).where(
-        F.col("indicator_code").isin(*PANEL_COLUMNS)
+    """Per agency and month with a reading, the last value of each of the four headline series."""
+    headline = (
+        filter_period(readings, "obs_date", period)
+        .where(F.col("indicator_code").isin(*PANEL_COLUMNS))
+        .withColumn("month_date", month_start("obs_date"))
     )
-    # An agency is down to four rows a month here. This shuffle also serves the windows that follow.
-    monthly = resample_monthly(headline, FETCHED_SERIES).repartition(*AGENCY)
-    return align_series(monthly, AGENCY, PANEL_COLUMNS)
+    panel = align_series(headline, AGENCY, PANEL_COLUMNS, ranked_reading())
+    return panel.withColumns({name: F.col(name)["obs_value"] for name in PANEL_COLUMNS.values()})
 
 
 def macro_features(panel: DataFrame, keys: Sequence[str] = AGENCY) -> DataFrame:
@@ -119,6 +122,7 @@ def series_percent_change(
     """Monthly and yearly growth of every fetched series, with gaps left open and carried over."""
     readings = filter_period(Tables(spark, folder).readings, "obs_date", period)
     monthly = resample_monthly(drop_incomplete(readings, ["obs_value"]), FETCHED_SERIES)
+    growth = partial(percent_change, keys=FETCHED_SERIES, unbroken=True)
     return (
         fill_calendar(monthly.drop("obs_date"), FETCHED_SERIES)
         .withColumn("filled_value", carried_forward("month_value", FETCHED_SERIES))
@@ -126,11 +130,11 @@ def series_percent_change(
             *FETCHED_SERIES,
             "month_date",
             "month_value",
-            percent_change("month_value", FETCHED_SERIES, 1).alias("mom_pct"),
-            percent_change("month_value", FETCHED_SERIES, 12).alias("yoy_pct"),
+            growth("month_value", months=1).alias("mom_pct"),
+            growth("month_value", months=12).alias("yoy_pct"),
             "filled_value",
-            percent_change("filled_value", FETCHED_SERIES, 1).alias("mom_pct_filled"),
-            percent_change("filled_value", FETCHED_SERIES, 12).alias("yoy_pct_filled"),
+            growth("filled_value", months=1).alias("mom_pct_filled"),
+            growth("filled_value", months=12).alias("yoy_pct_filled"),
         )
     )
 

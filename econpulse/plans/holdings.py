@@ -15,7 +15,7 @@ from econpulse.sources.tables import Tables
 
 
 def current_valuations(assets: DataFrame, as_of: date) -> DataFrame:
-    """Each company holding's latest valuation up to a day; of two for a date, the one entered last."""
+    """Each holding's latest valuation up to a day; of two for a date, the one entered last."""
     owned = assets.where((F.col("as_of_date") <= as_of) & F.isnotnull("company_id"))
     latest_first = [F.desc("as_of_date"), F.desc("created_at"), F.desc("asset_id")]
     return first_per_key(owned, ["company_id", "asset_name"], latest_first)
@@ -51,7 +51,8 @@ def asset_inflation_impact(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.avg("inflation").alias("inflation_yoy"))
         .withColumn("inflation_month", F.col("month_date"))
     )
-    real_value = F.try_divide(F.col("market_value").cast("double"), 1 + F.col("inflation_yoy") / 100)
+    price_ratio = 1 + F.col("inflation_yoy") / 100
+    real_value = F.try_divide(F.col("market_value").cast("double"), price_ratio)
     return join_latest(tables.assets, regional, "region_id", month_start("as_of_date")).select(
         "asset_id",
         "company_id",

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from econpulse.functions.dates import month_start, parse_day_first
-from econpulse.functions.paths import normalize_path, path_in_root
+from econpulse.functions.paths import normalize_path, path_in_root, pointer_in_root
 from econpulse.functions.text import (
     MODEL_TEXT_LENGTH,
     cut,
@@ -23,6 +23,10 @@ from econpulse.sources.tables import Tables
 
 RAW_TEXT_COLUMNS = ("title", "tag", "time_text", "content")
 
+# The hash leads so that sorting for the join compares numbers rather than long texts.
+_SEARCH_KEY = ["key_hash", "title", "file_path", "day"]
+_ANY_DAY = 2**31 - 1
+
 
 def prepare_articles(
     raw: DataFrame, strict: bool = False, max_chars: int = MODEL_TEXT_LENGTH
@@ -59,10 +63,36 @@ def stored_title_keys(news: DataFrame) -> DataFrame:
     return news.select(normalize_title("title").alias("title_key")).distinct()
 
 
-def _search_key(path: Column, title: Column, day: Column | None) -> Column:
-    """What a raw row is found under: its file, its title and its date, or any date for None."""
-    when = F.lit("any") if day is None else day.cast("string")
-    return F.struct(path.alias("file_path"), title.alias("title"), when.alias("day"))
+def _on_day_or_any(day: Column) -> Column:
+    """The two `day` keys that a row is listed or searched under: its own, and one for any day."""
+    return F.array(F.unix_date(day), F.lit(_ANY_DAY))
+
+
+def _first_raw_rows(raw: DataFrame) -> DataFrame:
+    """The first `row_no` of every file, title and day."""
+    return (
+        raw.withColumn("title", strip(F.coalesce("title", F.lit(""))))
+        .withColumn("day", F.explode(_on_day_or_any(parse_day_first("time_text"))))
+        .withColumn("key_hash", F.xxhash64(*_SEARCH_KEY[1:]))
+        .groupBy(_SEARCH_KEY)
+        .agg(F.min("row_no").alias("row_no"))
+    )
+
+
+def _searches(news: DataFrame, default_path: str) -> DataFrame:
+    """Up to four searches per article, of which the lowest `preference` that hits will count."""
+    own_file = F.nullif(normalize_path("lake_pointer_url"), F.lit(default_path))
+    files = F.posexplode(F.array(own_file, F.lit(default_path))).alias("file_rank", "file_path")
+    days = F.posexplode(_on_day_or_any(F.col("news_date"))).alias("day_rank", "day")
+    preference = F.col("file_rank") * 2 + F.col("day_rank")
+    return (
+        news.withColumn("title", strip("title"))
+        .select("*", files)
+        .where(F.isnotnull("file_path"))
+        .select("*", days)
+        .withColumn("key_hash", F.xxhash64(*_SEARCH_KEY[1:]))
+        .select("article_id", preference.alias("preference"), *_SEARCH_KEY)
+    )
 
 
 def attach_article_content(
@@ -75,25 +105,8 @@ def attach_article_content(
     the first row. Raw rows are reduced to one per search key beforehand, so a standing headline
     does not multiply, and the long texts move only once, for the rows that were chosen.
     """
-    key = ["file_path", "title", "day"]
-    raw = raw.where(path_in_root("file_path", root))
-    raw_title = strip(F.coalesce("title", F.lit("")))
-    listed_under = [
-        _search_key(F.col("file_path"), raw_title, day) for day in (parse_day_first("time_text"), None)
-    ]
-    first_rows = (
-        raw.select(F.inline(F.array(*listed_under)), "row_no")
-        .groupBy(key)
-        .agg(F.min("row_no").alias("row_no"))
-    )
-
-    searches = [
-        _search_key(path, strip("title"), day)
-        for path in (normalize_path("lake_pointer_url"), F.lit(default_path))
-        for day in (F.col("news_date"), None)
-    ]
-    probes = news.select("article_id", F.posexplode(F.array(*searches)).alias("preference", "key"))
-    found = salted_join(probes.select("article_id", "preference", "key.*"), first_rows, key, "left")
+    raw = raw.where(pointer_in_root("file_path", root))
+    found = salted_join(_searches(news, default_path), _first_raw_rows(raw), _SEARCH_KEY, "left")
     hit = F.when(F.isnotnull("row_no"), F.struct("preference", *RAW_ROW_KEY))
     chosen = materialize(
         found.groupBy("article_id")
@@ -101,7 +114,8 @@ def attach_article_content(
         .select("article_id", "best.file_path", "best.row_no")
     )
 
-    texts = raw.select(*RAW_ROW_KEY, *[F.col(name).alias(f"raw_{name}") for name in RAW_TEXT_COLUMNS])
+    renamed = [F.col(name).alias(f"raw_{name}") for name in RAW_TEXT_COLUMNS]
+    texts = raw.select(*RAW_ROW_KEY, *renamed)
     return salted_join(chosen, texts, RAW_ROW_KEY, "left").select("article_id", *texts.columns)
 
 
@@ -149,7 +163,9 @@ def reconcile_files(raw: DataFrame, scores: DataFrame, news: DataFrame) -> DataF
         reached.groupBy("file_path")
         .agg(*[F.count_if(F.col("stage") == name).alias(name) for name in stages])
         .withColumn("pending_rows", F.col("usable_rows") - F.col("scored_rows"))
-        .select("file_path", "raw_rows", "usable_rows", "scored_rows", "pending_rows", "stored_rows")
+        .select(
+            "file_path", "raw_rows", "usable_rows", "scored_rows", "pending_rows", "stored_rows"
+        )
     )
 
 

@@ -47,7 +47,8 @@ def sentiment_label_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """
     keys = ("region_id", "news_year", "source_name")
     counts = {"article_count": F.count("*")} | {
-        f"{label}_count": F.count_if(F.col("sentiment_label") == label) for label in SENTIMENT_LABELS
+        f"{label}_count": F.count_if(F.col("sentiment_label") == label)
+        for label in SENTIMENT_LABELS
     }
     finest = (
         Tables(spark, folder)

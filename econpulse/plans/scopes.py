@@ -172,10 +172,9 @@ def first_pages(
 
 def _asset_scopes(users: DataFrame, grants: DataFrame) -> DataFrame:
     """Each active user's distinct scopes for assets, all of the widest kind that they hold."""
-    scope = (
-        F.when(_is_admin_grant(), F.coalesce(_scope(_REGION, "region_id"), _scope(_EVERYTHING)))
-        .when(F.col("role_name") == COMPANY_ROLE, _scope(_COMPANY, "company_id"))
-    )
+    as_admin = F.coalesce(_scope(_REGION, "region_id"), _scope(_EVERYTHING))
+    as_company_user = F.when(F.col("role_name") == COMPANY_ROLE, _scope(_COMPANY, "company_id"))
+    scope = F.when(_is_admin_grant(), as_admin).otherwise(as_company_user)
     held = grants.where(scope.isNotNull()).select("user_id", F.inline(F.array(scope)))
     widest = (
         held.groupBy("user_id")

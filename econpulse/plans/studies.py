@@ -120,20 +120,18 @@ def sentiment_indicator_lead_lag(
         .withColumn("month_date", F.add_months("month_date", "lead_months"))
     )
     change, sentiment = "indicator_mom", "avg_monthly_sentiment"
-    varies = F.least(F.stddev_samp(change), F.stddev_samp(sentiment)) >= CONSTANT_IN_CORRELATION
+    change_spread, sentiment_spread = F.stddev_samp(change), F.stddev_samp(sentiment)
+    correlation = F.when(
+        F.least(change_spread, sentiment_spread) >= CONSTANT_IN_CORRELATION,
+        F.covar_samp(change, sentiment) / (change_spread * sentiment_spread),
+    )
     # Partitioned by agency, as the join leaves them, a large agency's series would share one task.
     located = tables.macro.join(tables.agencies, "agency_id").repartition(*STORED_SERIES)
     return (
         drop_incomplete(with_changes(located), [change])
         .join(broadcast_if_small(shifted), REGION_MONTH)
         .groupBy(*STORED_SERIES, "lead_months")
-        .agg(
-            F.count("*").alias("pair_count"),
-            F.when(
-                varies,
-                F.covar_samp(change, sentiment) / (F.stddev_samp(change) * F.stddev_samp(sentiment)),
-            ).alias("correlation"),
-        )
+        .agg(F.count("*").alias("pair_count"), correlation.alias("correlation"))
         .where(F.col("pair_count") >= least_pairs)
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from econpulse.functions.dates import month_number, month_start
-from econpulse.operators.joins import broadcast_if_small
+from econpulse.operators.joins import broadcast_if_small, is_broadcast_size
 from econpulse.operators.timeseries import period_change
 from econpulse.schemas import STORED_SERIES
 from econpulse.settings import CONSUMER_PRICES, POLICY_RATE, PRODUCTION, UNEMPLOYMENT
@@ -46,10 +46,26 @@ def enrich_observations(
     return macro.join(indicators, "indicator_id").join(agencies, "agency_id")
 
 
+def enrich_changes(
+    changes: DataFrame, agencies: DataFrame, indicators: DataFrame, regions: DataFrame | None = None
+) -> DataFrame:
+    """`enrich_observations` for rows that `with_changes` has partitioned and sorted by series.
+
+    Lookups too large to broadcast meet one row per series, which is joined back on the series. So
+    the observations are never shuffled again, and no agency or indicator can be a hot key.
+    """
+    if is_broadcast_size(agencies) and is_broadcast_size(indicators):
+        return enrich_observations(changes, agencies, indicators, regions)
+    series = changes.select(*STORED_SERIES).distinct()
+    described = enrich_observations(series, agencies, indicators, regions)
+    return changes.join(described, list(STORED_SERIES))
+
+
 def observations_of(tables: Tables, *codes: str) -> DataFrame:
     """The stored observations of the given indicators, with their code, agency and region id."""
     chosen = tables.indicators.where(F.col("indicator_code").isin(*codes))
-    return enrich_observations(tables.macro, tables.agencies, chosen)
+    # Codes are unique, so this broadcasts one row per code and other indicators are never shuffled.
+    return enrich_observations(tables.macro, tables.agencies, F.broadcast(chosen))
 
 
 def monthly_sentiment(news: DataFrame) -> DataFrame:
@@ -70,7 +86,7 @@ def monthly_long(
 ) -> DataFrame:
     """One row per observation that has news in its month and region."""
     return (
-        enrich_observations(with_changes(macro), agencies, indicators, regions)
+        enrich_changes(with_changes(macro), agencies, indicators, regions)
         .join(broadcast_if_small(monthly_sentiment(news)), REGION_MONTH)
         .select(
             "month_date",
@@ -109,7 +125,7 @@ def widen_changes(
         for source, name in zip(("indicator_value", "indicator_mom"), names)
     ]
     return (
-        enrich_observations(changes, agencies, indicators)
+        enrich_changes(changes, agencies, indicators)
         .groupBy(REGION_MONTH)
         .agg(*greatest)
         .join(monthly_sentiment(news), REGION_MONTH, "left")
@@ -165,7 +181,7 @@ def enriched_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Every observation with its agency, region, indicator and change, with or without news."""
     tables = Tables(spark, folder)
     changes = with_changes(tables.macro)
-    return enrich_observations(changes, tables.agencies, tables.indicators, tables.regions).select(
+    return enrich_changes(changes, tables.agencies, tables.indicators, tables.regions).select(
         "record_id",
         "month_date",
         "agency_code",

@@ -18,6 +18,9 @@ ClassifierFactory = Callable[[], Classifier]
 
 MAX_TOKENS = 512
 
+# Per input that a model may have, the attribute of a tokenizer's encoding that supplies it.
+_ENCODED_AS = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
+
 
 def letter_count_classifier() -> Classifier:
     """A classifier without a model, for rehearsing a scoring job. It does not measure sentiment.
@@ -67,8 +70,7 @@ def _load_onnx_classifier(model_folder: str, max_tokens: int) -> Classifier:
     options.intra_op_num_threads = task.cpus() if task else 0
     providers = _execution_providers(onnxruntime.get_available_providers())
     model = onnxruntime.InferenceSession(str(folder / "model.onnx"), options, providers)
-    encoded_as = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
-    inputs = {each.name: encoded_as[each.name] for each in model.get_inputs()}
+    inputs = {each.name: _ENCODED_AS[each.name] for each in model.get_inputs()}
 
     def classify(texts: list[str]) -> list[dict[str, float]]:
         encodings = tokenizer.encode_batch(texts)

@@ -97,7 +97,7 @@ def stage_articles(raw: DataFrame, run_folder: str, strict: bool = False) -> Dat
 
 
 def _portions(articles: DataFrame, count: int) -> list[DataFrame]:
-    """The articles in `count` portions of about equal size, each of which reads only its own files."""
+    """The articles in `count` portions of about equal size, each with files of its own."""
     if count <= 1:
         return [articles] * count
     spark = articles.sparkSession

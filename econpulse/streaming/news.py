@@ -62,7 +62,7 @@ def new_headlines_job(scores: DataFrame, stored_news: DataFrame, job_folder: str
 
 def monthly_sentiment_job(news: DataFrame, job_folder: str) -> StreamJob:
     """Keep the article counts and mean score per month and region, no region being a group too."""
-    table = KeyedTable(news.sparkSession, f"{job_folder}/sentiment", _SENTIMENT_SCHEMA, REGION_MONTH)
+    table = KeyedTable(news.sparkSession, f"{job_folder}/monthly", _SENTIMENT_SCHEMA, REGION_MONTH)
     monthly = news.groupBy(month_start("news_date").alias("month_date"), "region_id").agg(
         F.count("*").alias("article_count"),
         F.count("sentiment_score").alias("scored_count"),

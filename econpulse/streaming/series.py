@@ -1,6 +1,6 @@
 """Live monthly values and newest readings of fetched series."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from econpulse.functions.numbers import nan_to_null
@@ -37,8 +37,17 @@ def monthly_values_job(
 
 
 def newest_two(readings: DataFrame) -> DataFrame:
-    """Per series, an array with the reading that counts for each of its two latest dates."""
-    per_day = readings.groupBy(*FETCHED_SERIES, "obs_date").agg(
+    """Per series, an array with the reading that counts for each of its two latest dates.
+
+    Each input partition is first cut to those dates by itself, so few readings are shuffled.
+    """
+    in_partition = Window.partitionBy(*FETCHED_SERIES, "origin").orderBy(F.desc("obs_date"))
+    recent = (
+        readings.withColumn("origin", F.spark_partition_id())
+        .withColumn("recency", F.dense_rank().over(in_partition))
+        .where(F.col("recency") <= 2)
+    )
+    per_day = recent.groupBy(*FETCHED_SERIES, "obs_date").agg(
         F.max(F.struct("obs_date", "fetched_at", "obs_value")).alias("reading")
     )
     return (
@@ -54,7 +63,8 @@ def latest_readings_job(readings: DataFrame, job_folder: str) -> StreamJob:
     Those two are all that later readings are compared with, so the table is its own state: a
     batch is reduced to two readings per series, merged with the stored two and written back.
     """
-    table = KeyedTable(readings.sparkSession, f"{job_folder}/newest", _NEWEST_SCHEMA, FETCHED_SERIES)
+    spark = readings.sparkSession
+    table = KeyedTable(spark, f"{job_folder}/newest", _NEWEST_SCHEMA, FETCHED_SERIES)
 
     def merge(batch: DataFrame, _: str) -> None:
         stored = table.read().withColumnRenamed("newest", "stored")

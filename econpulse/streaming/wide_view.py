@@ -32,4 +32,5 @@ def stream_wide_view(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.copy_of(tables)
     for spec in (MACRO, NEWS):
         warehouse.stored(spec).create()
-    return wide_view_job(tables.stream_table(MACRO), tables.stream_table(NEWS), warehouse).catch_up()
+    job = wide_view_job(tables.stream_table(MACRO), tables.stream_table(NEWS), warehouse)
+    return job.catch_up()

@@ -9,17 +9,12 @@ from pyspark.sql import functions as F
 from econpulse.operators.relational import filter_period, tally
 from econpulse.plans.audits import row_count_and_range
 from econpulse.plans.views import monthly_long, monthly_wide, registered, view_inputs
-from econpulse.schemas import MACRO, NEWS, OBSERVATION_KEY
+from econpulse.schemas import MACRO, NEWS, STORED_SERIES
 from econpulse.session import concurrently
 from econpulse.settings import STUDY_PERIOD, Period
 from econpulse.sources.tables import Tables
 from econpulse.warehouse.news_load import load_news, loadable_scores, with_title_key
-from econpulse.warehouse.series_load import (
-    SeriesLoad,
-    incoming_observations,
-    load_macro,
-    series_ids,
-)
+from econpulse.warehouse.series_load import SeriesLoad, accepted_series, load_macro, series_ids
 from econpulse.warehouse.store import LoadReport, Warehouse
 
 log = logging.getLogger(__name__)
@@ -63,34 +58,52 @@ def refresh_warehouse(
     )
 
 
-def load_report(table_name: str, per_key: DataFrame) -> DataFrame:
-    """From a `tally` of keys, one row on what an insert-only load would skip and insert."""
-    incoming, stored = F.col("incoming_rows"), F.col("stored_rows")
-    skipped = F.when(stored > 0, incoming).otherwise(0)
+def load_report(table_name: str, parts: DataFrame) -> DataFrame:
+    """One row on a load, from its parts' `incoming_rows`, `skipped_rows` and `stored_rows`."""
+    incoming, skipped, stored = map(F.col, ("incoming_rows", "skipped_rows", "stored_rows"))
     counts = {
         "input_rows": incoming,
         "skipped_rows": skipped,
         "inserted_rows": incoming - skipped,
         "total_rows": stored + incoming - skipped,
     }
-    return per_key.agg(
+    return parts.agg(
         F.lit(table_name).alias("table_name"),
         *[F.coalesce(F.sum(rows), F.lit(0)).alias(name) for name, rows in counts.items()],
     )
 
 
+def _observations_per_series(series: DataFrame, macro: DataFrame) -> DataFrame:
+    stored = macro.groupBy(*STORED_SERIES).agg(
+        F.collect_set("month_date").alias("stored_months"), F.count("*").alias("stored_rows")
+    )
+    return (
+        series.join(stored, list(STORED_SERIES), "full")
+        .select(
+            F.array_size("months").alias("incoming_rows"),
+            F.array_size(F.array_intersect("months", "stored_months")).alias("skipped_rows"),
+            "stored_rows",
+        )
+        .fillna(0)
+    )
+
+
+def _articles_per_headline(scores: DataFrame, news: DataFrame) -> DataFrame:
+    headlines = tally(with_title_key(loadable_scores(scores)), with_title_key(news), ["title_key"])
+    skipped = F.when(F.col("stored_rows") > 0, F.col("incoming_rows")).otherwise(0)
+    return headlines.withColumn("skipped_rows", skipped)
+
+
 def load_dry_run_report(
     spark: SparkSession, folder: str, period: Period = STUDY_PERIOD
 ) -> DataFrame:
     """What the series load and the news load would skip and insert. Nothing is written."""
     tables = Tables(spark, folder)
     readings = filter_period(tables.readings, "obs_date", period)
-    series = series_ids(readings, tables.agencies, tables.indicators)
-    observations = tally(incoming_observations(readings, series), tables.macro, OBSERVATION_KEY)
-    headlines = tally(
-        with_title_key(loadable_scores(tables.scores)), with_title_key(tables.news), ["title_key"]
-    )
-    return load_report(MACRO.name, observations).union(load_report(NEWS.name, headlines))
+    series = accepted_series(series_ids(readings, tables.agencies, tables.indicators))
+    observations = load_report(MACRO.name, _observations_per_series(series, tables.macro))
+    articles = load_report(NEWS.name, _articles_per_headline(tables.scores, tables.news))
+    return observations.union(articles)
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,10 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from econpulse.functions.dates import month_start
 from econpulse.operators.joins import splittable
 from econpulse.operators.ordering import assign_ids
 from econpulse.operators.relational import Lookup, drop_incomplete, filter_period
-from econpulse.operators.timeseries import resample_monthly
+from econpulse.operators.timeseries import ranked_reading, resample_monthly
 from econpulse.schemas import FETCHED_SERIES, MACRO, OBSERVATION_KEY, STORED_SERIES
 from econpulse.session import materialize
 from econpulse.settings import STUDY_PERIOD, Period
@@ -30,10 +31,11 @@ class SeriesLoad(NamedTuple):
 
 
 def series_ids(readings: DataFrame, agencies: DataFrame, indicators: DataFrame) -> DataFrame:
-    """Per fetched series: its number of readings and its two ids, null for an unknown code."""
+    """Per fetched series: its reading count, its `months` with a value, and its ids if known."""
+    valid_month = F.when(ranked_reading().isNotNull(), month_start("obs_date"))
     return (
         readings.groupBy(*FETCHED_SERIES)
-        .agg(F.count("*").alias("reading_count"))
+        .agg(F.count("*").alias("reading_count"), F.collect_set(valid_month).alias("months"))
         .join(Lookup(agencies, "agency_code", "agency_id").ids(), "agency_code", "left")
         .join(Lookup(indicators, "indicator_code", "indicator_id").ids(), "indicator_code", "left")
     )
@@ -53,15 +55,18 @@ def refused_agencies(series: DataFrame) -> DataFrame:
     )
 
 
+def accepted_series(series: DataFrame) -> DataFrame:
+    """The series of the agencies that are not refused."""
+    faulty = series.where(F.isnull("agency_id") | F.isnull("indicator_id"))
+    refused = splittable(faulty.select("agency_code").distinct())
+    return series.join(refused, "agency_code", "left_anti")
+
+
 def incoming_observations(readings: DataFrame, series: DataFrame) -> DataFrame:
     """The accepted agencies' monthly values, in the columns of the monthly table."""
-    faulty = series.where(F.isnull("agency_id") | F.isnull("indicator_id"))
-    accepted = series.join(
-        splittable(faulty.select("agency_code").distinct()), "agency_code", "left_anti"
-    )
     return (
         drop_incomplete(resample_monthly(readings, FETCHED_SERIES), ["month_value"])
-        .join(accepted, list(FETCHED_SERIES))
+        .join(accepted_series(series), list(FETCHED_SERIES))
         .select(*OBSERVATION_KEY, F.col("month_value").alias("indicator_value"))
     )
 
@@ -71,10 +76,13 @@ def new_observations(incoming: DataFrame, existing: DataFrame) -> DataFrame:
     return incoming.join(existing, list(OBSERVATION_KEY), "left_anti").select(incoming.columns)
 
 
-def _accept(warehouse: Warehouse, readings: DataFrame, period: Period) -> tuple[DataFrame, DataFrame]:
+def _accept(
+    warehouse: Warehouse, readings: DataFrame, period: Period
+) -> tuple[DataFrame, DataFrame]:
     """Split readings into the observations to load and the agencies refused, and log those."""
     readings = filter_period(readings, "obs_date", period)
-    series = materialize(series_ids(readings, warehouse.agencies, warehouse.indicators))
+    series = series_ids(readings, warehouse.agencies, warehouse.indicators)
+    series = materialize(series.drop("months"))
     refused = refused_agencies(series)
     for agency in refused.orderBy("agency_code").take(REFUSALS_LOGGED):
         log.warning("refused %s", agency.asDict())

@@ -98,13 +98,14 @@ class Warehouse(Tables):
         If there are no rows, or any of them breaks a key, a foreign key or one of `rules`,
         nothing is written.
         """
-        stored_rows, first_id = self.size_and_next_id(spec)
-        (numbered, count), input_rows = concurrently(
+        (stored_rows, first_id), (numbered, count), input_rows = concurrently(
             self.spark,
-            lambda: assign_ids_and_count(fresh, order_by, spec.id_col, first_id),
+            lambda: self.size_and_next_id(spec),
+            lambda: assign_ids_and_count(fresh, order_by, "_place", start=0),
             lambda: None if offered is None else offered.count(),
         )
-        rows = apply_defaults(numbered, spec, now).select(spec.columns)
+        identified = numbered.withColumn(spec.id_col, F.col("_place") + first_id)
+        rows = apply_defaults(identified, spec, now).select(spec.columns)
         if count:
             concurrently(
                 self.spark, lambda: self.enforce(spec, rows, rules), lambda: self.take_over(spec)
@@ -136,7 +137,8 @@ class Warehouse(Tables):
             F.concat_ws(" ", "rule_name", "column_name").alias("rule")
         )
         for key in spec.unique:
-            yield clashing_keys(rows, self.read_table(spec), spec, key).select(named("unique", *key))
+            clashes = clashing_keys(rows, self.read_table(spec), spec, key)
+            yield clashes.select(named("unique", *key))
         for column in spec.fields:
             if column.parent:
                 parents = self.read_table(column.parent)

@@ -61,10 +61,10 @@ def changes_in(macro: DataFrame, months: Sequence[date]) -> DataFrame:
     others are dropped before the shuffle.
     """
     wanted = F.col("month_date").isin(list(months))
-    next_wanted = F.array_min(F.filter(F.lit(list(months)), lambda month: month > F.col("month_date")))
+    still_ahead = F.filter(F.lit(list(months)), lambda month: month > F.col("month_date"))
     between = macro.where(~wanted & (F.col("month_date") < max(months)))
     bases = first_per_key(
-        between.withColumn("next_wanted", next_wanted),
+        between.withColumn("next_wanted", F.array_min(still_ahead)),
         [*STORED_SERIES, "next_wanted"],
         [F.desc("month_date"), F.desc("record_id")],
     )
@@ -107,6 +107,7 @@ class WideTable:
         months = affected.agg(F.collect_set("month_date")).first()[0]
         if not months:
             return
-        news = news.where((F.col("news_date") >= min(months)) & month_start("news_date").isin(months))
+        in_months = month_start("news_date").isin(months)
+        news = news.where((F.col("news_date") >= min(months)) & in_months)
         rows = widen_changes(news, changes_in(macro, months), agencies, regions, indicators)
         self.table.upsert(rows.join(affected, REGION_MONTH, "left_semi"))

@@ -84,6 +84,9 @@ POINTERS = [
 ]
 LABELS = [None, "", "Positive", "x" * 51, *["positive", "negative", "neutral"] * 3]
 TIED_SCORES = [None, 0.0, 0.0005, -0.0005, -0.0001, 0.0625, 0.1875, 0.1235, 1.5, -1.0]
+BUSY_DAYS = [date(2020, 2, 1), date(2021, 4, 3), date(2022, 9, 20), date(2022, 9, 21)]
+TURNS_OF_YEAR = [date(2020, 12, 31), date(2021, 1, 1), date(2022, 12, 31), date(2023, 1, 1)]
+QUARTER_ENDS = [date(2007, 3, 31), date(2021, 6, 30), date(2023, 12, 31), date(2024, 3, 31)]
 
 
 def write_table(folder: Path, spec: TableSpec, rows: list[tuple], part: str | None = None) -> None:
@@ -93,7 +96,8 @@ def write_table(folder: Path, spec: TableSpec, rows: list[tuple], part: str | No
     if part:
         path = path / f"{part}.parquet"
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(spec.columns, row)) for row in rows], schema), path)
+    records = [dict(zip(spec.columns, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def _series(rng: random.Random) -> dict[TableSpec, list[tuple]]:
@@ -106,13 +110,14 @@ def _series(rng: random.Random) -> dict[TableSpec, list[tuple]]:
             return rng.choice([0.0, -1.5, *missing])
         return 5.0 if agency == 3 else round(rng.uniform(90, 110), 1)
 
+    nan, fetches = float("nan"), [datetime(2024, 4, day, tzinfo=UTC) for day in (1, 2)]
     readings = [
-        (f"A{agency}", code, month.replace(day=rng.choice([1, 28])), value(agency, None, float("nan")), at)
+        (f"A{agency}", code, month.replace(day=rng.choice([1, 28])), value(agency, None, nan), at)
         for agency in range(1, 8)
         for code in codes
         for month in months
         if rng.random() < 0.95
-        for at in rng.choices([datetime(2024, 4, day, tzinfo=UTC) for day in (1, 2)], k=rng.randint(1, 3))
+        for at in rng.choices(fetches, k=rng.randint(1, 3))
     ]
     fetched_at = readings[0][-1]
     readings += [
@@ -131,7 +136,9 @@ def _series(rng: random.Random) -> dict[TableSpec, list[tuple]]:
     ]
     rng.shuffle(stored)
     return {
-        schemas.AGENCIES: [(n, f"A{n}", f"Agency {n}", r) for n, r in enumerate([1, 1, 1, 3, 5, 99], 1)],
+        schemas.AGENCIES: [
+            (n, f"A{n}", f"Agency {n}", region) for n, region in enumerate([1, 1, 1, 3, 5, 99], 1)
+        ],
         schemas.INDICATORS: [(n, code, code.title(), None) for n, code in enumerate(codes, 1)],
         schemas.READINGS: readings,
         schemas.MACRO: [(2 * n, *row) for n, row in enumerate(stored, 1)],
@@ -141,7 +148,7 @@ def _series(rng: random.Random) -> dict[TableSpec, list[tuple]]:
 def _news(rng: random.Random) -> dict[TableSpec, list[tuple]]:
     def day() -> date:
         if rng.random() < 0.3:
-            return rng.choice([date(2020, 2, 1), date(2021, 4, 3), date(2022, 9, 20), date(2022, 9, 21)])
+            return rng.choice(BUSY_DAYS)
         return date(2019, 1, 1) + timedelta(rng.randrange(1800))
 
     def title(awkward: list) -> str | None:
@@ -164,7 +171,13 @@ def _news(rng: random.Random) -> dict[TableSpec, list[tuple]]:
         for row in range(120)
     ]
     scores = [
-        (rng.randrange(250), rng.choice([None, *[day()] * 9]), title(AWKWARD_TEXT), score(), rng.choice(LABELS))
+        (
+            rng.randrange(250),
+            rng.choice([None, *[day()] * 9]),
+            title(AWKWARD_TEXT),
+            score(),
+            rng.choice(LABELS),
+        )
         for _ in range(300)
     ]
     stored = [
@@ -185,18 +198,20 @@ def _news(rng: random.Random) -> dict[TableSpec, list[tuple]]:
 
 def _access(rng: random.Random) -> dict[TableSpec, list[tuple]]:
     def day() -> date:
-        return rng.choice([date(2020, 12, 31), date(2021, 1, 1), date(2022, 12, 31), date(2023, 1, 1)])
+        return rng.choice(TURNS_OF_YEAR)
 
-    names = ["Reader", "reader ", "READER", " padded", "Émile", "émile", "u" * 101, "u9@example.test"]
+    names = ["Reader", "reader ", "READER", " padded", "Émile", "émile"]
+    names += ["u" * 101, "u9@example.test"]
     names += [f"user{n}" for n in range(len(names), 60)]
     users = [
-        (n, name, "hash", "salt", f"u{n % 57}@example.test", None, "Test", rng.random() < 0.8, day(), day())
+        (n, name, "hash", "salt", f"u{n % 57}@example.test", None, "Test")
+        + (rng.random() < 0.8, day(), day())
         for n, name in enumerate(names)
     ]
     regions, companies = [None, None, 1, 2, 3, 4, 5, 99], [None, *range(1, 13), 99]
     roles = ["admin", "Admin", "general", "general", *["company"] * 5]
     grants = [
-        (2 * n, rng.randrange(64), rng.choice(roles), rng.choice(companies), rng.choice(regions), day())
+        (2 * n, rng.randrange(64), *map(rng.choice, (roles, companies, regions)), day())
         for n in range(110)
     ]
     values = [None, Decimal("0.00"), Decimal("-12.34"), Decimal("9999999999999999.99")]
@@ -209,7 +224,7 @@ def _access(rng: random.Random) -> dict[TableSpec, list[tuple]]:
             rng.choice(companies),
             rng.choice(values),
             rng.choice([None, "USD", "usd", "EURO"]),
-            rng.choice([date(2007, 3, 31), date(2021, 6, 30), date(2023, 12, 31), date(2024, 3, 31)]),
+            rng.choice(QUARTER_ENDS),
             rng.choice(AWKWARD_TEXT),
             datetime(2021, 1, 1, tzinfo=UTC) + timedelta(microseconds=rng.randint(-1, 2)),
         )

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from econpulse import schemas
-from econpulse.plans import accounts, scopes
+from econpulse.plans import accounts, personal, scopes
 from econpulse.plans.scopes_sql import ACCESSIBLE_ASSETS
 from tests.comparison import assert_matches_sql, rows_of, values_of
 
@@ -66,10 +66,9 @@ def test_a_choice_never_widens_the_scope(people, regions):
 
 def test_visible_assets(frame, people, regions):
     held = [("a", US, X), ("b", EU, Y), ("c", None, X), ("d", US, None)]
-    assets = frame(
-        schemas.ASSETS,
-        [(n, name, "Bonds", *scope, None, None, date(2020, 1, 1)) for n, (name, *scope) in enumerate(held)],
-    )
+    valued = None, None, date(2020, 1, 1)
+    rows = [(n, name, "Bonds", *scope, *valued) for n, (name, *scope) in enumerate(held)]
+    assets = frame(schemas.ASSETS, rows)
     visible = scopes.visible_assets(*people, assets, regions, frame(schemas.COMPANIES))
     assert rows_of(visible, "user_id", "position", "asset_name") == [
         (user, position, name)
@@ -85,7 +84,26 @@ def test_asset_positions_continue_across_blocks(odd):
 
 
 def test_sign_in_lookup(frame):
-    users = [account(1, "reader", False), account(2, "Reader "), account(3, "READER"), account(4, "é")]
+    users = [account(1, "reader", False), *map(account, (2, 3, 4), ("Reader ", "READER", "é"))]
     typed = frame("typed_name string", [("\treader ",), ("\treader ",), ("É",), ("e",), (None,)])
     found = accounts.active_users(frame(schemas.USERS, users), typed)
     assert rows_of(found, "typed_name", "user_id") == [("\treader ", 2), ("É", 4)]
+
+
+def test_one_users_dashboard_agrees_with_the_reports_for_all(spark, odd):
+    everyone = scopes.allowed_regions(spark, odd.folder)
+    all_assets = scopes.accessible_assets(spark, odd.folder)
+    restricted = everyone.where("basis = 'grant' AND region_id = 1 AND user_id > 10")
+    user = values_of(restricted.join(all_assets, "user_id"), "user_id")[0]
+    own_regions = set(values_of(everyone.where(f"user_id = {user}"), "region_id"))
+
+    page = personal.dashboard_for(odd, f" USER{user} ")
+
+    assert values_of(page.capabilities, "can_view_assets") == [True]
+    assert rows_of(page.assets) == rows_of(all_assets.where(f"user_id = {user}"))
+    for part in (page.months, page.sentiment, page.feed):
+        assert {1} <= set(values_of(part, "region_id")) <= own_regions
+
+
+def test_an_unknown_user_sees_nothing(odd):
+    assert all(part.isEmpty() for part in personal.dashboard_for(odd, "nobody"))

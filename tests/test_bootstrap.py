@@ -22,8 +22,10 @@ def test_missing_seeds_follow_the_rows_taken_over(warehouse):
     codes = ["EU", "IT", "APAC", "ME", "LATAM"]
     assert rows_of(seeded, "region_id", "region_code") == list(enumerate(codes, 6))
     agencies = warehouse.agencies.where("agency_id > 6")
-    assert rows_of(agencies, "agency_id", "agency_code", "region_id") == [(7, "FRED", 3), (8, "EUROSTAT", 6)]
-    assert rows_of(warehouse.roles, "role_id", "role_name") == [(1, "admin"), (2, "general"), (3, "company")]
+    expected = [(7, "FRED", 3), (8, "EUROSTAT", 6)]
+    assert rows_of(agencies, "agency_id", "agency_code", "region_id") == expected
+    roles = rows_of(warehouse.roles, "role_id", "role_name")
+    assert roles == [(1, "admin"), (2, "general"), (3, "company")]
 
 
 def test_a_second_run_writes_nothing(spark, warehouse):

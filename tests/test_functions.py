@@ -63,7 +63,8 @@ def test_usernames_ignore_case_and_trailing_spaces_only(apply):
 def test_day_first_dates(apply):
     valid = ["3/04/2020", "03-4-2020 7:05", "3.4.2020 23:59:59", "2020-04-03", "2020-04-03 00:00"]
     invalid = ["31/02/2020", "29/2/2021", "3/4-2020", "3/4/20", "2020-4-03", "3/4/2020 24:00"]
-    invalid += ["3/4/2020 1:60", "3/4/2020 1:00:60", "3/4/2020\n", " 3/4/2020", "1/1/0000", "", None]
+    invalid += ["3/4/2020 1:60", "3/4/2020 1:00:60", "3/4/2020\n", " 3/4/2020", "1/1/0000"]
+    invalid += ["", None]
     assert apply(dates.parse_day_first, valid) == [date(2020, 4, 3)] * len(valid)
     assert apply(dates.parse_day_first, invalid) == [None] * len(invalid)
 
@@ -86,7 +87,8 @@ def test_three_decimals_round_the_exact_binary_value(apply):
 
 
 def test_only_digits_make_an_id(apply):
-    texts = ["7", "0" * 40 + "7", "+7", " 7", "7\n", "7.0", "", "9" * 40, "\N{ARABIC-INDIC DIGIT ONE}"]
+    arabic_one = "\N{ARABIC-INDIC DIGIT ONE}"
+    texts = ["7", "0" * 40 + "7", "+7", " 7", "7\n", "7.0", "", "9" * 40, arabic_one]
     assert apply(numbers.parse_id, texts) == [7, 7] + [None] * 7
 
 
@@ -117,9 +119,10 @@ def test_score_and_label_are_independent(apply):
 
 def test_feed_labels(frame):
     day, dash = date(2020, 1, 5), sentiment.EM_DASH
-    rows = [(day, "Wire", "neutral", 0.1234), (day, "", None, -0.0001), (day, None, "positive", None)]
+    rows = [(day, "Wire", "neutral", 0.1234), (day, "", None, -0.0001), (day, None, "positive")]
     feed = frame("day date, source string, label string, score double", rows)
-    assert [tuple(labels) for (labels,) in feed.select(sentiment.feed_labels(*feed.columns)).collect()] == [
+    labelled = feed.select(sentiment.feed_labels(*feed.columns))
+    assert [tuple(labels) for (labels,) in labelled.collect()] == [
         ("05 Jan 2020", "Wire", "neutral (0.123)"),
         ("05 Jan 2020", dash, f"{dash} (-0.000)"),
         ("05 Jan 2020", dash, "positive"),

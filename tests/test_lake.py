@@ -33,7 +33,7 @@ def test_lookup_order(frame):
         (n, date(2020, 1, 2), title, None, None, None, None, pointer)
         for n, (title, pointer, _) in enumerate(cases)
     ]
-    files = frame(RAW_NEWS, [(path, row, None, title, None, time) for path, row, title, time in raw])
+    files = frame(RAW_NEWS, [(path, n, None, title, None, time) for path, n, title, time in raw])
     found = attach_article_content(frame(NEWS, stored), files, "/lake", DEFAULT)
     expected = [(n, *row) for n, (_, _, row) in enumerate(cases)]
     assert rows_of(found, "article_id", "file_path", "row_no") == expected

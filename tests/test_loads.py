@@ -65,7 +65,8 @@ def test_news_is_compared_by_title_and_only_with_stored_rows(spark, frame, tmp_p
     report = load_news(warehouse, scores)
 
     assert counts(report) == (4, 2, 2, 4)
-    assert rows_of(report.inserted, "article_id", "title", "region_id") == [(8, "New", 1), (9, "New", 1)]
+    inserted = rows_of(report.inserted, "article_id", "title", "region_id")
+    assert inserted == [(8, "New", 1), (9, "New", 1)]
     assert counts(load_news(warehouse, scores)) == (4, 4, 0, 4)
     assert len(warehouse.stored(NEWS).loads()) == 2
 
@@ -111,7 +112,9 @@ def test_valuations_are_inserted_once_with_the_load_time(warehouse, frame):
     requests = frame(
         "request_id int, asset_name string, region_code string, company_name string, notes string",
         [(2, "A", "US", None, "later"), (1, "A", None, "acme", "first"), (3, "B", "Atlantis")],
-    ).withColumns({"as_of_date": F.lit(DAY), "requested_at": F.lit(DAY), "asset_class": F.lit("Bonds")})
+    ).withColumns(
+        {"as_of_date": F.lit(DAY), "requested_at": F.lit(DAY), "asset_class": F.lit("Bonds")}
+    )
 
     inserted = administration.load_valuations(warehouse, requests, NOW).inserted
 

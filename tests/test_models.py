@@ -7,7 +7,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from econpulse.functions.text import normalize_tag
@@ -51,7 +51,8 @@ def test_trends_of_very_short_and_long_series(frame, lengths):
 def test_consensus_index_is_the_least_squares_fit(spark, odd, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
     prices = price_levels(odd).toPandas()
-    for result in (regional_consensus_index(spark, odd.folder), consensus_index(price_levels(odd), 1)):
+    in_one_share = consensus_index(price_levels(odd), shares=1)
+    for result in (regional_consensus_index(spark, odd.folder), in_one_share):
         index = result.toPandas().sort_values("month_date")
         for region, rows in prices.groupby("region_id"):
             months = pd.get_dummies(rows["month_date"])
@@ -110,7 +111,8 @@ def test_regimes_are_settled_and_numbered_by_inflation(spark, folder):
     measures = rows[list(regimes.MEASURES)]
     points = (measures - measures.mean()) / measures.std()
     centres = points.groupby(rows["regime"]).mean()
-    assert centres.index.tolist() == [1, 2, 3, 4] and centres["inflation_yoy"].is_monotonic_increasing
+    assert centres.index.tolist() == [1, 2, 3, 4]
+    assert centres["inflation_yoy"].is_monotonic_increasing
     distances = np.linalg.norm(points.to_numpy()[:, None] - centres.to_numpy(), axis=2)
     assert (distances.argmin(axis=1) + 1 == rows["regime"]).mean() >= 0.98
 
@@ -138,7 +140,7 @@ def test_label_model_on_newer_articles(spark, sample_folder, tmp_path):
 
     examples = text.labelled_examples(tables.raw_news, tables.scores)
     newer = examples.where(F.col("news_date") >= text.CLASSIFIERS_CHECKED_FROM)
-    assert_same_frames(text.predict_labels(PipelineModel.load(path), newer), result)
+    assert_same_frames(text.predict_labels(LogisticRegressionModel.load(path), newer), result)
 
 
 def test_tag_model_on_newer_articles(spark, sample_folder):

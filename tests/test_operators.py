@@ -64,7 +64,8 @@ def test_pages_cover_all_rows_once(spark, monkeypatch, deepest_top_k):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(frame, skewed, how):
-    lookup = frame("key bigint, name string", [(0, "hot"), (0, "hot too"), (4, "cold"), (None, "null")])
+    names = [(0, "hot"), (0, "hot too"), (4, "cold"), (None, "null")]
+    lookup = frame("key bigint, name string", names)
     salted = salted_join(skewed, lookup, ["key"], how, rows_per_salt=20)
     assert rows_of(salted) == rows_of(skewed.join(lookup, "key", how))
 
@@ -86,7 +87,8 @@ def test_a_summary_is_broadcast_only_within_its_bound(spark, capsys, max_rows, b
 
 def test_exact_quantiles_agree_with_numpy(frame):
     rng = random.Random(0)
-    groups = {None: [5.0], "pair": [1.0, 2.0], "big": [float(rng.randrange(40)) for _ in range(400)]}
+    many = [float(rng.randrange(40)) for _ in range(400)]
+    groups = {None: [5.0], "pair": [1.0, 2.0], "big": many}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     quantiles = {"least": 0.0, "low": 0.1, "median": 0.5, "greatest": 1.0}
     result = rows_of(exact_quantiles(frame("key string, v double", rows), ["key"], "v", quantiles))
@@ -144,7 +146,8 @@ def test_an_unmatched_name_drops_its_request_and_a_missing_one_does_not(frame):
 def test_insert_if_absent_takes_nulls_as_equal(frame):
     incoming = frame("a int, b int, n int", [(1, None, 1), (2, None, 3), (2, None, 2)])
     stored = frame("a int, b int", [(1, None), (2, 0)])
-    assert rows_of(relational.insert_if_absent(incoming, stored, ["a", "b"], ["n"])) == [(2, None, 2)]
+    absent = relational.insert_if_absent(incoming, stored, ["a", "b"], ["n"])
+    assert rows_of(absent) == [(2, None, 2)]
 
 
 def test_a_repeated_key_with_nulls_is_a_violation(frame):
@@ -154,13 +157,15 @@ def test_a_repeated_key_with_nulls_is_a_violation(frame):
 
 def test_column_rules(frame):
     regions = frame(REGIONS, [(1, "X" * 11, None, "planet"), (2, "é" * 10, "Fine", "country")])
-    assert rows_of(integrity.check_columns(regions.drop("created_at"), REGIONS).drop("table_name")) == [
+    broken = integrity.check_columns(regions.drop("created_at"), REGIONS)
+    assert rows_of(broken.drop("table_name")) == [
         (1, "region_code", "length"),
         (1, "region_name", "required"),
         (1, "region_type", "allowed_value"),
     ]
     values = frame("asset_id bigint, market_value double", [(1, 2e16), (2, -5.0), (3, None)])
-    assert rows_of(integrity.check_columns(values, ASSETS)) == [("assets", 1, "market_value", "range")]
+    broken = integrity.check_columns(values, ASSETS)
+    assert rows_of(broken) == [("assets", 1, "market_value", "range")]
 
 
 def test_defaults_fill_only_omitted_columns(frame):

@@ -18,7 +18,8 @@ ARTICLES = 60_000
 @pytest.fixture(scope="module")
 def articles() -> list[tuple]:
     rng = random.Random(0)
-    standing = {"Morning  Ledger": 20_000, "morning ledger": 50, "Just in": 125, "Too rare": 55, " ": 99}
+    standing = {"Morning  Ledger": 20_000, "morning ledger": 50}
+    standing |= {"Just in": 125, "Too rare": 55, " ": 99}
     titles = [title for title, times in standing.items() for _ in range(times)] + [None]
     titles += [f"Story {n}" for n in range(ARTICLES - len(titles))]
     rng.shuffle(titles)
@@ -38,7 +39,10 @@ def articles() -> list[tuple]:
 @pytest.fixture(scope="module")
 def large_folder(tmp_path_factory, articles) -> str:
     folder, at = tmp_path_factory.mktemp("large"), datetime(2024, 1, 1, tzinfo=UTC)
-    readings = [("A", str(row[4]), row[1], float("nan") if row[5] is None else row[5], at) for row in articles]
+    readings = [
+        ("A", str(region), day, float("nan") if score is None else score, at)
+        for _, day, _, _, region, score in articles
+    ]
     for part in range(4):
         write_table(folder, NEWS, articles[part::4], str(part))
         write_table(folder, READINGS, readings[part::4], str(part))

@@ -20,8 +20,14 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_report_matches_its_sql(spark, folder, name):
-    assert_matches_sql(REPORTS[name](spark, folder), STATEMENTS[name], folder)
+def test_on_sample_tables(spark, sample_folder, name):
+    assert_matches_sql(REPORTS[name](spark, sample_folder), STATEMENTS[name], sample_folder)
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_on_awkward_tables_with_the_joins_of_large_ones(spark, odd_folder, configure, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_matches_sql(REPORTS[name](spark, odd_folder), STATEMENTS[name], odd_folder)
 
 
 def test_only_estimates_and_models_go_without_sql():

@@ -89,7 +89,8 @@ def test_assigned_ids_stay_when_older_news_arrives(spark, frame, tmp_path):
     more = frame(RAW_NEWS, [*rows, article("b", 1, None, 1)])
     scores = runs.score_news(more, letter_count_classifier, str(tmp_path))
 
-    assert rows_of(scores, "file_path", "row_no", "article_id") == [("a", 1, 42), ("a", 2, 41), ("b", 1, 43)]
+    ids = rows_of(scores, "file_path", "row_no", "article_id")
+    assert ids == [("a", 1, 42), ("a", 2, 41), ("b", 1, 43)]
     rejected = StoredTable(spark, f"{tmp_path}/rejected", runs.REJECTED_SCHEMA)
     assert rows_of(rejected.read()) == [("a", 3, "32/1/2020", "bad_date")]
     assert_same_frames(read_scores(spark, f"{tmp_path}/cache"), scores.select(SCORES.columns))
@@ -114,7 +115,8 @@ def test_news_is_loaded_only_when_fully_scored_and_never_scored_twice(spark, odd
 def test_a_pretrained_model_scores_on_the_executors(spark, tmp_path):
     texts = ["gain gain", "one loss", "calm"]
     write_table(tmp_path, RAW_NEWS, [article("a", n, n, 1, text) for n, text in enumerate(texts)])
-    scored = runs.news_scoring_pretrained(spark, str(tmp_path), write_tiny_model(tmp_path / "model"))
+    model = write_tiny_model(tmp_path / "model")
+    scored = runs.news_scoring_pretrained(spark, str(tmp_path), model)
     _, labels, scores = zip(*rows_of(scored, "row_no", "sentiment_label", "sentiment_score"))
     assert labels == ("positive", "negative", "neutral")
     expected = [(math.e**4 - 1) / (math.e**4 + 2), (1 - math.e**2) / (math.e**2 + 2), 0]

@@ -70,11 +70,13 @@ def test_nan_is_read_as_null_and_a_missing_table_is_an_error(spark, tmp_path):
 def test_news_files_survive_a_round_trip(spark, tmp_path, configure, line_end, split_above_bytes):
     configure({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"})
     rng = random.Random(0)
-    texts = AWKWARD_TEXT + ["".join(rng.choices('",\n\r\\ #a', k=rng.randrange(6))) for _ in range(150)]
+    noise = ["".join(rng.choices('",\n\r\\ #a', k=rng.randrange(6))) for _ in range(150)]
+    texts = AWKWARD_TEXT + noise
     full = [(n, *rng.choices(texts, k=3), text) for n, text in enumerate(texts)]
     large, small = tmp_path / "large.csv", tmp_path / "deep" / "a b+c%.csv"
     write_csv(large, [("article_id", "Title", "Tag", "Time", "Content"), *full], line_end)
-    reordered = [("Content", "Extra, unused", "Time", "Title"), (), ("Body", "x", "1/2/2020", "Head")]
+    header = ("Content", "Extra, unused", "Time", "Title")
+    reordered = [header, (), ("Body", "x", "1/2/2020", "Head")]
     write_csv(small, reordered, line_end, "utf-8-sig", quoting=csv.QUOTE_ALL)
     write_csv(tmp_path / "incomplete.csv", [("Title", "content"), ("Head", "Body")])
     write_csv(tmp_path / "notes.txt", [("Title", "Time", "Content"), ("Not", "a", "feed")])
@@ -123,7 +125,9 @@ def test_series_files_of_all_formats(spark, tmp_path):
 def test_checkpoints_become_one_cache_in_date_order(spark, frame, tmp_path):
     rng = random.Random(0)
     days = [None, *[date(2020, 1, day) for day in range(1, 9)]]
-    scores = [(1, rng.choice(days), text or None, rng.random() / 3, "neutral") for text in AWKWARD_TEXT]
+    scores = [
+        (1, rng.choice(days), text or None, rng.random() / 3, "neutral") for text in AWKWARD_TEXT
+    ]
     for name in ("batch_00000.csv", "batch_00001.csv", "other.csv"):
         write_csv(tmp_path / "batches" / name, [CACHE_HEADER, *scores])
 

@@ -30,7 +30,8 @@ def deliver(spark, tmp_path):
     landing = tmp_path / "landing"
 
     def run(make_job, *specs):
-        shuffled = {spec: random.Random(0).sample(rows, len(rows)) for spec, rows in odd_tables().items()}
+        rng = random.Random(0)
+        shuffled = {spec: rng.sample(rows, len(rows)) for spec, rows in odd_tables().items()}
 
         def job_after_part(part: int):
             for spec in specs:
@@ -67,7 +68,9 @@ def test_monthly_sentiment(deliver, job_folder, odd_folder):
 
 
 def test_every_raw_row_is_scored_or_set_aside_once(spark, deliver, job_folder, odd):
-    result = deliver(lambda rows: news.scoring_job(rows, letter_count_classifier, job_folder), RAW_NEWS)
+    result = deliver(
+        lambda rows: news.scoring_job(rows, letter_count_classifier, job_folder), RAW_NEWS
+    )
     assert_matches_sql(result, results_sql.STREAM_NEWS_SCORING, odd.folder)
     rejected = StoredTable(spark, f"{job_folder}/rejected", REJECTED_SCHEMA).read()
     assert result.count() + rejected.count() == odd.raw_news.count()

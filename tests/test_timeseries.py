@@ -56,9 +56,10 @@ def test_growth_bridges_nothing_and_has_no_zero_base(monthly):
 
 
 def test_unpivoting_undoes_alignment(frame):
-    rows = [(1, month(1), "A", 1.0), (1, month(1), "B", None), (2, month(1), "A", 3.0), (2, month(1), "B", 4.0)]
+    values = [(1, "A", 1.0), (1, "B", None), (2, "A", 3.0), (2, "B", 4.0)]
+    rows = [(key, month(1), code, value) for key, code, value in values]
     long = frame("key int, month_date date, indicator_code string, month_value double", rows)
-    panel = timeseries.align_series(long, ["key"], {"A": "A", "B": "B"})
+    panel = timeseries.align_series(long, ["key"], {"A": "A", "B": "B"}, "month_value")
     assert rows_of(timeseries.unpivot_series(panel, ["key", "month_date"], ["A", "B"])) == rows
 
 
@@ -76,7 +77,7 @@ def test_a_gap_or_another_state_ends_a_spell(monthly):
 
 
 def test_latest_values_never_come_from_the_future_or_another_key(frame, monthly):
-    asked = [(1, month(1)), (1, month(2)), (1, month(4)), (1, month(90)), (2, month(4)), (None, month(4))]
+    asked = [(key, month(n)) for key, n in [(1, 1), (1, 2), (1, 4), (1, 90), (2, 4), (None, 4)]]
     rows = frame("n int, key int, day date", [(n, *row) for n, row in enumerate(asked)])
     joined = timeseries.join_latest(rows, monthly({2: 1.0, 3: None, 5: 2.0}), "key", F.col("day"))
     assert [row[1] for row in rows_of(joined, "n", "v")] == [None, 1.0, 1.0, 2.0, None, None]
@@ -86,8 +87,10 @@ def test_growth_agrees_with_pandas(spark, odd):
     one_series = (F.col("agency_code") == "A1") & (F.col("indicator_code") == "INDPRO")
     readings = odd.readings.where(one_series & STUDY_PERIOD.covers("obs_date")).toPandas().dropna()
     ordered = readings.sort_values(["obs_date", "fetched_at", "obs_value"])
-    values = ordered.set_index(pd.to_datetime(ordered["obs_date"]))["obs_value"].resample("MS").last()
-    result = series_percent_change(spark, odd.folder).where(one_series).orderBy("month_date").toPandas()
+    daily = ordered.set_index(pd.to_datetime(ordered["obs_date"]))["obs_value"]
+    values = daily.resample("MS").last()
+    growth = series_percent_change(spark, odd.folder).where(one_series)
+    result = growth.orderBy("month_date").toPandas()
     for column, series, months in [("mom_pct", values, 1), ("yoy_pct_filled", values.ffill(), 12)]:
         base = series.shift(months)
         expected = (series / base.where(base != 0) - 1) * 100

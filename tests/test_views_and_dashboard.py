@@ -40,7 +40,9 @@ def case(tmp_path_factory) -> str:
         schemas.AGENCIES: [(1, "A", "First", 1), (2, "B", "Second", 1)],
         schemas.INDICATORS: [(1, "CPIAUCSL", "Prices"), (2, "UNRATE", "Unemployment")],
         schemas.MACRO: [(n, *row) for n, row in enumerate(observations, 1)],
-        schemas.NEWS: [(n, day, "Title", "Wire", *rest) for n, (day, *rest) in enumerate(articles, 1)],
+        schemas.NEWS: [
+            (n, day, "Title", "Wire", *rest) for n, (day, *rest) in enumerate(articles, 1)
+        ],
     }
     folder = tmp_path_factory.mktemp("case")
     for spec, rows in tables.items():
@@ -68,7 +70,9 @@ def test_wide_view_of_other_indicators(spark, case):
 
 def test_long_view_needs_news_but_no_score_and_answers_sql(spark, case):
     assert values_of(views.monthly_long_view(spark, case), "month_date") == [JAN, JAN, JAN, APR]
-    query = "SELECT indicator_mom, avg_monthly_sentiment FROM monthly_long_view WHERE month_date = :m"
+    query = """
+        SELECT indicator_mom, avg_monthly_sentiment FROM monthly_long_view WHERE month_date = :m
+    """
     assert rows_of(spark.sql(query, {"m": APR})) == [(3.0, None)]
 
 
@@ -84,7 +88,8 @@ def test_the_last_month_shown_has_the_sentiment_of_the_whole_month(spark, case):
 
 def test_the_trend_averages_only_the_days_shown(spark, case):
     trend = dashboard.dashboard_sentiment_trend(spark, case, FROM_MID_JANUARY)
-    assert rows_of(trend, "month_date", "sentiment_score") == [(JAN, -0.25), (APR, None), (MAY, 1.0)]
+    expected = [(JAN, -0.25), (APR, None), (MAY, 1.0)]
+    assert rows_of(trend, "month_date", "sentiment_score") == expected
 
 
 @pytest.mark.parametrize("report", [dashboard.dashboard_monthly, dashboard.news_feed])
@@ -99,6 +104,7 @@ def test_page_number_and_size_are_parameters(spark, case):
 
 def test_links_reach_only_articles_of_the_feed(spark, frame, case):
     feed = dashboard.feed_of(Tables(spark, case), FROM_MID_JANUARY)
-    links = frame("request_text string", [(text,) for text in ("1", "2", "2", "003", "+4", "6", None)])
+    texts = ("1", "2", "2", "003", "+4", "6", None)
+    links = frame("request_text string", [(text,) for text in texts])
     opened = dashboard.select_articles(feed, links)
     assert rows_of(opened, "request_text", "article_id") == [("003", 3), ("2", 2)]

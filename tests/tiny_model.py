@@ -29,7 +29,8 @@ def _message(*fields: tuple[int, int | str | bytes]) -> bytes:
 
 
 def _tensor(name: str, kind: int, values: np.ndarray) -> bytes:
-    return _message(*[(1, size) for size in values.shape], (2, kind), (8, name), (9, values.tobytes()))
+    shape = [(1, size) for size in values.shape]
+    return _message(*shape, (2, kind), (8, name), (9, values.tobytes()))
 
 
 def _port(name: str, kind: int) -> bytes:
@@ -37,10 +38,10 @@ def _port(name: str, kind: int) -> bytes:
 
 
 def write_tiny_model(folder: Path) -> str:
-    drop_summed_axis = _message((1, "keepdims"), (3, 0), (20, 2))
+    drop_axis = _message((1, "keepdims"), (3, 0), (20, 2))
     graph = _message(
         (1, _message((1, "votes"), (1, "input_ids"), (2, "cast"), (4, "Gather"))),
-        (1, _message((1, "cast"), (1, "axes"), (2, "logits"), (4, "ReduceSum"), (5, drop_summed_axis))),
+        (1, _message((1, "cast"), (1, "axes"), (2, "logits"), (4, "ReduceSum"), (5, drop_axis))),
         (2, "word_votes"),
         (5, _tensor("votes", _FLOAT, np.array(list(VOTES.values()), np.float32))),
         (5, _tensor("axes", _INT64, np.array([1], np.int64))),

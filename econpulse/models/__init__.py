@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 
-def non_empty(examples: DataFrame) -> DataFrame:
-    """The examples to train on, of which there must be at least one."""
-    if examples.isEmpty():
+def training_size(examples: DataFrame) -> int:
+    """The number of examples to train on, which must be at least one."""
+    size = examples.count()
+    if size == 0:
         raise ValueError("there are no examples to train the model on")
-    return examples
+    return size

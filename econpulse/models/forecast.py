@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from econpulse.functions.dates import month_number, month_start
-from econpulse.models import non_empty
+from econpulse.models import training_size
 from econpulse.operators.joins import broadcast_if_small
 from econpulse.operators.relational import drop_incomplete, first_per_key
 from econpulse.plans.studies import agency_inflation, price_levels
@@ -26,8 +26,8 @@ PREDICTORS = ["inflation", "quarter_mean", "year_mean", "regional_inflation", "r
 # A month's mood counts this many neutral articles besides the real ones, which calms thin months.
 NEUTRAL_ARTICLES = 3
 
-# Just enough of a ridge to solve for a region whose only agency equals its mean.
-RIDGE = 1e-4
+# A slight ridge penalty, because a region's only agency has exactly its region's inflation.
+PENALTY = 0.1
 
 
 def forecast_inputs(prices: DataFrame, news: DataFrame) -> DataFrame:
@@ -66,14 +66,15 @@ def forecast_inputs(prices: DataFrame, news: DataFrame) -> DataFrame:
 
 def train_forecaster(inputs: DataFrame) -> PipelineModel:
     """Fit the rows with a known outcome, in one pass."""
+    examples = drop_incomplete(inputs, ["actual_inflation"])
     regression = LinearRegression(
         labelCol="actual_inflation",
         predictionCol="predicted_inflation",
         solver="normal",
-        regParam=RIDGE,
+        regParam=PENALTY / training_size(examples),
     )
     stages = [VectorAssembler(inputCols=PREDICTORS, outputCol="features"), regression]
-    return Pipeline(stages=stages).fit(non_empty(drop_incomplete(inputs, ["actual_inflation"])))
+    return Pipeline(stages=stages).fit(examples)
 
 
 def inflation_forecast(

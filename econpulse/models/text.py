@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from econpulse.functions.text import normalize_tag, words
-from econpulse.models import non_empty
+from econpulse.models import training_size
 from econpulse.operators.relational import drop_incomplete, first_per_key
 from econpulse.plans.lake import usable_articles
 from econpulse.schemas import RAW_ROW_KEY
@@ -30,6 +30,11 @@ WORD_BUCKETS = 2**15
 MAX_TAGS = 1_000
 CLASSIFIERS_CHECKED_FROM = date(2021, 1, 1)
 SCORES_CHECKED_FROM = date(2022, 1, 1)
+TRAINING_STEPS = 15
+
+# Ridge penalties on the summed loss, so that they fade as the examples grow in number.
+LABEL_PENALTY = 20
+SCORE_PENALTY = 5
 
 
 def article_words() -> Column:
@@ -68,9 +73,12 @@ def train_label_model(examples: DataFrame) -> LogisticRegressionModel:
     """Logistic regression from `features` to `cached_label`."""
     labels = StringIndexerModel.from_labels(list(SENTIMENT_LABELS), "cached_label", "label")
     classifier = LogisticRegression(
-        family="multinomial", maxIter=15, regParam=1e-3, standardization=False
+        family="multinomial",
+        maxIter=TRAINING_STEPS,
+        regParam=LABEL_PENALTY / training_size(examples),
+        standardization=False,
     )
-    return classifier.fit(labels.transform(non_empty(examples)))
+    return classifier.fit(labels.transform(examples))
 
 
 def predict_labels(model: LogisticRegressionModel, articles: DataFrame) -> DataFrame:
@@ -85,22 +93,27 @@ def predict_labels(model: LogisticRegressionModel, articles: DataFrame) -> DataF
 
 
 def train_tag_model(examples: DataFrame) -> PipelineModel:
-    """Naive Bayes from `features` to `given_tag`, which takes one pass for any number of tags."""
-    distinct_tags = non_empty(examples).select("given_tag").distinct()
-    tags = sorted(tag for (tag,) in distinct_tags.take(MAX_TAGS + 1))
-    if len(tags) > MAX_TAGS:
-        raise ValueError(f"more than {MAX_TAGS} different tags are free text rather than topics")
+    """Naive Bayes from `features` to `given_tag`, which takes one pass for any number of tags.
+
+    The complement form (Rennie et al., 2003) does not favour the tags with the most examples.
+    """
+    tags = sorted(tag for (tag,) in examples.select("given_tag").distinct().take(MAX_TAGS + 1))
+    if not 0 < len(tags) <= MAX_TAGS:
+        raise ValueError(f"the examples must have from 1 to {MAX_TAGS} different tags")
     indexed = StringIndexerModel.from_labels(tags, "given_tag", "label").transform(examples)
     names = IndexToString(inputCol="prediction", outputCol="predicted_tag", labels=tags)
-    return Pipeline(stages=[NaiveBayes(smoothing=0.1), names]).fit(indexed)
+    return Pipeline(stages=[NaiveBayes(modelType="complement"), names]).fit(indexed)
 
 
 def train_score_model(examples: DataFrame) -> LinearRegressionModel:
     """Ridge regression from `features` to `stored_score`."""
     regression = LinearRegression(
-        labelCol="stored_score", maxIter=15, regParam=1e-4, standardization=False
+        labelCol="stored_score",
+        maxIter=TRAINING_STEPS,
+        regParam=SCORE_PENALTY / training_size(examples),
+        standardization=False,
     )
-    return regression.fit(non_empty(examples))
+    return regression.fit(examples)
 
 
 def sentiment_label_model(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from econpulse.functions.dates import month_start
 from econpulse.functions.text import words
-from econpulse.models import non_empty
+from econpulse.models import training_size
 from econpulse.operators.joins import splittable
 from econpulse.operators.relational import first_per_key
 from econpulse.plans.lake import first_scores, usable_articles
@@ -38,14 +38,15 @@ def distinct_articles(raw: DataFrame) -> DataFrame:
 
 def assign_themes(articles: DataFrame, themes: int = THEMES) -> DataFrame:
     """Replace `words` by a `theme_id` from 1 and that theme's most telling `theme_words`."""
-    articles = non_empty(materialize(articles))
+    articles = materialize(articles)
+    size = training_size(articles)
     kept = [name for name in articles.columns if name != "words"]
     counts = CountVectorizer(
         inputCol="words",
         outputCol="present",
         vocabSize=VOCABULARY_SIZE,
-        minDF=RAREST_WORD_SHARE,
-        maxDF=COMMONEST_WORD_SHARE,
+        minDF=max(RAREST_WORD_SHARE * size, 1),
+        maxDF=max(COMMONEST_WORD_SHARE * size, 1),
     )
     stages = [
         counts,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from econpulse.functions import ColumnOrName
 from econpulse.functions.text import caseless_key
+from econpulse.operators.joins import narrowed_to
 from econpulse.operators.relational import tally
 from econpulse.schemas import NOW, Field, TableSpec
 
@@ -37,7 +38,8 @@ def clashing_keys(
 ) -> DataFrame:
     """The values of a unique key that a new row shares with a stored row or another new one."""
     incoming, existing = F.col("incoming_rows"), F.col("stored_rows")
-    counts = tally(new, stored, compared_key(spec, key))
+    new, stored = (rows.select(compared_key(spec, key)) for rows in (new, stored))
+    counts = tally(new, narrowed_to(stored, new, key), key)
     return counts.where((incoming > 0) & (incoming + existing > 1)).select(*key)
 
 

@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows.
+"""Joins that move little data, and stay balanced when one key holds a large share of the rows.
 
 A plain join of two scanned tables needs none of this: Spark broadcasts a side whose files are
 small, and otherwise splits oversized partitions as it runs. It can do neither in advance for a
@@ -51,6 +51,21 @@ def splittable(aggregated: DataFrame) -> DataFrame:
     return aggregated if is_broadcast_size(aggregated) else aggregated.hint("rebalance")
 
 
+def narrowed_to(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], max_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """The key columns of `stored`, less most of the rows that match nothing in a small `batch`.
+
+    This lets a daily load be compared with years of rows without shuffling them. Only the batch's
+    key hashes are broadcast, and only after counting it; for a larger batch nothing is left out.
+    """
+    stored, key_hash = stored.select(*keys), F.xxhash64(*keys)
+    if is_broadcast_size(stored) or batch.limit(max_rows + 1).count() > max_rows:
+        return stored
+    wanted = F.broadcast(batch.select(key_hash.alias("_wanted")))
+    return stored.join(wanted, key_hash == F.col("_wanted"), "left_semi")
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> dict[int, int]:
     """The hashes of the largest keys, at most `SALTED_KEYS`, and how many salts each one needs."""
     fraction = min(1.0, SIGHTINGS_PER_SALT / rows_per_salt)

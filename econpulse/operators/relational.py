@@ -40,16 +40,20 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def filter_regions(df: DataFrame, regions: RegionChoice) -> DataFrame:
+    """The rows of the chosen regions. Choosing no region gives no rows, never all of them."""
+    if regions is None:
+        return df
+    if isinstance(regions, DataFrame):
+        return df.join(regions, "region_id", "left_semi").select(df.columns)
+    return df.where(F.col("region_id").isin(list(regions)))
+
+
 def filter_period(
     df: DataFrame, date_col: str, period: Period, regions: RegionChoice = None
 ) -> DataFrame:
-    """The rows of a period and of the chosen regions. Choosing no region gives no rows."""
-    rows = df.where(period.covers(date_col))
-    if regions is None:
-        return rows
-    if isinstance(regions, DataFrame):
-        return rows.join(regions, "region_id", "left_semi").select(df.columns)
-    return rows.where(F.col("region_id").isin(list(regions)))
+    """The rows of a period and of the chosen regions."""
+    return filter_regions(df.where(period.covers(date_col)), regions)
 
 
 def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
@@ -112,13 +116,13 @@ def insert_if_absent(
     return candidates.join(stored, same_key, "left_anti")
 
 
-def tally(incoming: DataFrame, existing: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
+def tally(incoming: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key on either side, its `incoming_rows` and `stored_rows`. Nulls count as equal.
 
     One aggregation compares the two sides, so there is no join for a hot key to skew.
     """
     incoming, existing = incoming.select(*keys), existing.select(*keys)
     both = incoming.withColumn("_new", F.lit(True)).union(existing.withColumn("_new", F.lit(False)))
-    return both.groupBy(incoming.columns).agg(
+    return both.groupBy(*keys).agg(
         F.count_if("_new").alias("incoming_rows"), F.count_if(~F.col("_new")).alias("stored_rows")
     )

@@ -59,8 +59,12 @@ def unpivot_series(
     name_col: str = "indicator_code",
     value_col: str = "indicator_value",
 ) -> DataFrame:
-    """Turn a column per series back into a row per series. Null values keep their row."""
-    return panel.unpivot(list(ids), list(columns), name_col, value_col)
+    """Turn a column per series back into a row per series. Null values keep their row.
+
+    Unlike `DataFrame.unpivot`, this keeps the panel's partitioning for the steps that follow.
+    """
+    rows = [F.struct(F.lit(name).alias(name_col), F.col(name).alias(value_col)) for name in columns]
+    return panel.select(*ids, F.inline(F.array(*rows)))
 
 
 def fill_calendar(monthly: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 from econpulse.functions.numbers import parse_id
 from econpulse.functions.sentiment import feed_labels
+from econpulse.operators.joins import is_broadcast_size
 from econpulse.operators.ordering import assign_ids, page_of, paginate
-from econpulse.operators.relational import RegionChoice, drop_incomplete, filter_period
+from econpulse.operators.relational import (
+    RegionChoice,
+    drop_incomplete,
+    filter_period,
+    filter_regions,
+)
 from econpulse.operators.timeseries import unpivot_series
-from econpulse.plans.views import VALUE_COLUMNS, monthly_sentiment, monthly_wide, view_inputs
+from econpulse.plans.views import VALUE_COLUMNS, monthly_sentiment, monthly_wide
 from econpulse.schemas import NEWS
 from econpulse.settings import DASHBOARD_PERIOD, PAGE_SIZE, Period
 from econpulse.sources.tables import Tables
@@ -38,13 +44,17 @@ def feed_of(
 def months_of(tables: Tables, period: Period, regions: RegionChoice) -> DataFrame:
     """The wide view's rows for a period and the chosen regions.
 
-    Later observations cannot affect them, so those are not read; earlier ones are, for the
-    first month's change. News is read in whole months.
+    Later observations and other regions' series cannot affect them and are left out early. Earlier
+    observations stay, for the first month's change, and news is read in whole months.
     """
-    news, macro, *lookups = view_inputs(tables)
-    news = news.where(F.col("news_date").between(period.start, F.last_day(F.lit(period.end))))
-    wide = monthly_wide(news, macro.where(F.col("month_date") <= period.end), *lookups)
-    return filter_period(wide, "month_date", period, chosen_regions(tables, regions))
+    chosen, agencies = chosen_regions(tables, regions), tables.agencies
+    whole_months = F.col("news_date").between(period.start, F.last_day(F.lit(period.end)))
+    macro = tables.macro.where(F.col("month_date") <= period.end)
+    if regions is not None and is_broadcast_size(agencies):
+        macro = macro.join(filter_regions(agencies, chosen), "agency_id", "left_semi")
+    news = tables.news.where(whole_months)
+    wide = monthly_wide(news, macro, agencies, tables.regions, tables.indicators)
+    return filter_period(wide, "month_date", period, chosen)
 
 
 def indicator_series(

@@ -14,7 +14,7 @@ from econpulse.functions.text import (
     null_if_empty,
     strip,
 )
-from econpulse.operators.joins import salted_join
+from econpulse.operators.joins import narrowed_to, salted_join
 from econpulse.operators.relational import drop_incomplete, first_per_key, union_all
 from econpulse.schemas import RAW_ROW_KEY, TITLE_LENGTH
 from econpulse.session import materialize
@@ -58,9 +58,13 @@ def usable_articles(raw: DataFrame) -> DataFrame:
     return prepare_articles(raw).where(is_usable())
 
 
-def stored_title_keys(news: DataFrame) -> DataFrame:
-    """The distinct `title_key`s of stored articles."""
-    return news.select(normalize_title("title").alias("title_key")).distinct()
+def with_title_key(articles: DataFrame) -> DataFrame:
+    return articles.withColumn("title_key", normalize_title("title"))
+
+
+def stored_title_keys(news: DataFrame, batch: DataFrame) -> DataFrame:
+    """The distinct `title_key`s of stored articles, or at least all those that `batch` has too."""
+    return narrowed_to(with_title_key(news), batch, ["title_key"]).distinct()
 
 
 def _on_day_or_any(day: Column) -> Column:
@@ -149,12 +153,12 @@ def reconcile_files(raw: DataFrame, scores: DataFrame, news: DataFrame) -> DataF
         )
     )
     usable = rows.where("usable")
-    scored_ids = scores.select("article_id").distinct()
+    scored_ids, headlines = scores.select("article_id").distinct(), stored_title_keys(news, usable)
     stages = {
         "raw_rows": rows,
         "usable_rows": usable,
         "scored_rows": salted_join(usable, scored_ids, ["article_id"], "left_semi"),
-        "stored_rows": salted_join(usable, stored_title_keys(news), ["title_key"], "left_semi"),
+        "stored_rows": salted_join(usable, headlines, ["title_key"], "left_semi"),
     }
     reached = union_all(
         stage.select("file_path", F.lit(name).alias("stage")) for name, stage in stages.items()

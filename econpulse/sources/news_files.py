@@ -7,10 +7,9 @@ Ordinary files need no shuffle for that, and large ones are shared among tasks b
 """
 
 import logging
-from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from econpulse.functions.text import null_if_empty
@@ -34,9 +33,7 @@ SPLIT_ABOVE_BYTES = 32 * 1024 * 1024
 _FIELD = r'(?:"[^"]*+")*+[^,\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 _COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
-
-# Reads the news files as text, with further options.
-_Scan = Callable[..., DataFrame]
+_FIRST_LINE = r"\A\ufeff?[\r\n]*([^\n]*)"
 
 
 class RawNewsFiles(NamedTuple):
@@ -56,14 +53,22 @@ def _is_blank(line_col: str) -> Column:
     return F.col(line_col).isin("", "\r")
 
 
-def _lines(scan: _Scan, larger_than: int = 0) -> DataFrame:
-    """The files' lines. Within a file, `block` and `line_id` give their order."""
+def _ordinary_files(reader: DataFrameReader, path: str, up_to_bytes: int) -> DataFrame:
+    """One row per file, with all its `text`."""
+    return (
+        reader.text(path, wholetext=True)
+        .where(F.col("_metadata.file_size") <= up_to_bytes)
+        .select(F.col("_metadata.file_path").alias("uri"), F.col("value").alias("text"))
+    )
+
+
+def _lines_of_large_files(reader: DataFrameReader, path: str, above_bytes: int) -> DataFrame:
+    """One row per `line`. Within a file, `block` and `line_id` give their order."""
     return (
-        scan(lineSep="\n")
-        .where(F.col("_metadata.file_size") > larger_than)
+        reader.text(path, lineSep="\n")
+        .where(F.col("_metadata.file_size") > above_bytes)
         .select(
             F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_size").alias("file_size"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("line_id"),
             F.col("value").alias("line"),
@@ -71,29 +76,24 @@ def _lines(scan: _Scan, larger_than: int = 0) -> DataFrame:
     )
 
 
-def _headers(scan: _Scan) -> DataFrame:
-    """Per file: its size, its header names and the required ones that it lacks."""
+def _headers(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per file: whether it `is_large`, its header names and the required ones that it lacks."""
     first_lines = (
-        _lines(scan)
-        .where((F.col("block") == 0) & ~_is_blank("line"))
-        .groupBy("uri", "file_size")
-        .agg(F.min_by("line", "line_id").alias("line"))
+        lines.where((F.col("block") == 0) & ~_is_blank("line"))
+        .groupBy("uri")
+        .agg(F.min_by("line", "line_id").alias("line"), F.lit(True).alias("is_large"))
+        .union(files.select("uri", F.regexp_extract("text", _FIRST_LINE, 1), F.lit(False)))
     )
     quoted_names = F.split("line", _COMMA_OUTSIDE_QUOTES)
     names = F.transform(quoted_names, lambda name: F.btrim(name, F.lit('"\r')))
-    return first_lines.select("uri", "file_size", names.alias("header")).withColumn(
+    return first_lines.select("uri", "is_large", names.alias("header")).withColumn(
         "missing_headers", F.array_except(F.lit(list(REQUIRED_HEADERS)), "header")
     )
 
 
-def _records_of_ordinary_files(scan: _Scan, up_to: int) -> DataFrame:
-    records = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 0))
-    return (
-        scan(wholetext=True)
-        .where(F.col("_metadata.file_size") <= up_to)
-        .select(F.col("_metadata.file_path").alias("uri"), "value")
-        .select("uri", records.alias("row_no", "record"))
-    )
+def _records_in_files(files: DataFrame) -> DataFrame:
+    records = F.regexp_extract_all("text", F.lit(_RECORD), 0)
+    return files.select("uri", F.posexplode(records).alias("row_no", "record"))
 
 
 def _sum_so_far(lines: DataFrame, amount: Column, total_col: str) -> DataFrame:
@@ -112,14 +112,14 @@ def _sum_so_far(lines: DataFrame, amount: Column, total_col: str) -> DataFrame:
     )
 
 
-def _records_of_large_files(scan: _Scan, above: int) -> DataFrame:
+def _records_in_lines(lines: DataFrame) -> DataFrame:
     """A line starts a record if an even number of quotes precedes it, as RFC 4180 implies.
 
     A quote inside an unquoted field would glue records together, so it fails the job.
     """
     quotes = F.length("line") - F.length(F.replace("line", F.lit('"')))
-    lines = materialize(
-        _sum_so_far(_lines(scan, above), quotes, "quotes_so_far")
+    marked = materialize(
+        _sum_so_far(lines, quotes, "quotes_so_far")
         .withColumn("starts", (F.col("quotes_so_far") - quotes) % 2 == 0)
         .where(~(F.col("starts") & _is_blank("line")))
     )
@@ -128,7 +128,7 @@ def _records_of_large_files(scan: _Scan, above: int) -> DataFrame:
         F.raise_error(F.format_string("stray quote in row %d of %s", "row_no", "uri"))
     )
     return (
-        _sum_so_far(lines, F.col("starts").cast("int"), "records_so_far")
+        _sum_so_far(marked, F.col("starts").cast("int"), "records_so_far")
         .groupBy("uri", (F.col("records_so_far") - 1).alias("row_no"))
         .agg(F.array_join(in_order["line"], "\n").alias("record"))
         .withColumn("record", checked)
@@ -171,22 +171,21 @@ def read_raw_news(
     `row_no` counts a file's rows from 1. Absent columns and empty text give null, and all other
     text is kept as it is. A file without `Title`, `Time` or `Content` is skipped and reported.
     """
+    matching = {"pathGlobFilter": pattern, "recursiveFileLookup": True}
+    files = _ordinary_files(spark.read.options(**matching), path, split_above_bytes)
+    lines = _lines_of_large_files(spark.read.options(**matching), path, split_above_bytes)
 
-    def scan(**options) -> DataFrame:
-        files = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
-        return files.load(path, "text", **options)
-
-    headers = materialize(_headers(scan))
+    headers = materialize(_headers(files, lines))
     incomplete = F.size("missing_headers") > 0
-    width, largest, skipped = headers.agg(
-        F.max(F.size("header")), F.max("file_size"), F.count_if(incomplete)
+    width, any_large, skipped = headers.agg(
+        F.max(F.size("header")), F.bool_or("is_large"), F.count_if(incomplete)
     ).first()
     if skipped:
         log.warning("skipping %d news files in %s that lack a required column", skipped, path)
 
-    records = _records_of_ordinary_files(scan, split_above_bytes)
-    if (largest or 0) > split_above_bytes:
-        records = records.unionByName(_records_of_large_files(scan, split_above_bytes))
+    records = _records_in_files(files)
+    if any_large:
+        records = records.unionByName(_records_in_lines(lines))
     return RawNewsFiles(
         _pick_fields(records, headers.where(~incomplete), width or 1),
         headers.where(incomplete).select(_plain_path("uri").alias("file_path"), "missing_headers"),

@@ -52,16 +52,17 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The rows stored now. Later writes do not change the result."""
         version = self.version()
-        if version == 0:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self._scan(self._version_folder(version))
+        return self._scan(self._version_folder(version)) if version else self._no_rows()
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add rows and return them as stored. A label that is stored already adds nothing."""
-        load = f"{self.location()}/{label or f'load-{len(self.loads()) + 1:06d}'}"
-        if label is None or not folders.exists(self.spark, load):
+        """Add rows and return them as stored. Empty input or a stored label adds nothing."""
+        label = label or f"load-{len(self.loads()) + 1:06d}-{uuid.uuid4().hex[:8]}"
+        load = f"{self.location()}/{label}"
+        if not folders.exists(self.spark, load):
             staged = self._staging_folder()
             self._write(rows, staged)
+            if self._scan(staged).isEmpty():
+                return self._no_rows()
             folders.publish(self.spark, staged, load)
         return self._scan(load)
 
@@ -72,6 +73,9 @@ class StoredTable:
         folders.publish(self.spark, staged, version)
         return self._scan(version)
 
+    def _no_rows(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema).limit(0)
+
     def _version_folder(self, version: int) -> str:
         return f"{self.path}/v{version:06d}"
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from econpulse.functions.dates import month_start
+from econpulse.operators.joins import narrowed_to
 from econpulse.operators.relational import first_per_key
-from econpulse.plans.lake import is_usable, prepare_articles, stored_title_keys
+from econpulse.plans.lake import is_usable, prepare_articles, stored_title_keys, with_title_key
 from econpulse.plans.views import REGION_MONTH
 from econpulse.schemas import NEWS, RAW_NEWS, RAW_ROW_KEY, SCORES
 from econpulse.scoring.classifiers import ClassifierFactory, letter_count_classifier
@@ -15,7 +16,7 @@ from econpulse.session import work_folder
 from econpulse.sources.stored import KeyedTable, StoredTable
 from econpulse.sources.tables import Tables
 from econpulse.streaming.job import StreamJob
-from econpulse.warehouse.news_load import ID_ORDER, loadable_scores, with_title_key
+from econpulse.warehouse.news_load import ID_ORDER, loadable_scores
 
 _HEADLINE_SCHEMA = (
     "title_key string, news_date date, title string, sentiment_score double, sentiment_label string"
@@ -51,8 +52,8 @@ def new_headlines_job(scores: DataFrame, stored_news: DataFrame, job_folder: str
     def append_unseen(batch: DataFrame, label: str) -> None:
         unseen = (
             first_per_key(batch, ["title_key"], ID_ORDER)
-            .join(stored_title_keys(stored_news), "title_key", "left_anti")
-            .join(table.read(), "title_key", "left_anti")
+            .join(stored_title_keys(stored_news, batch), "title_key", "left_anti")
+            .join(narrowed_to(table.read(), batch, ["title_key"]), "title_key", "left_anti")
         )
         table.append(unseen, label)
 

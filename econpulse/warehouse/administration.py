@@ -94,9 +94,8 @@ def import_users(
     report = warehouse.insert(
         USERS, screened.where(passed), ["username"], offered=screened, rules=[REQUIRED], now=now
     )
-    if report.skipped_rows:
-        log.warning("refused %d of %d accounts", report.skipped_rows, report.input_rows)
-    return UserImport(report, screened.where(~passed).select("username", "email", "reasons"))
+    refused = screened.where(~passed).select("username", "email", "reasons")
+    return UserImport(report, warehouse.record_refused("accounts", refused))
 
 
 def delete_users(warehouse: Warehouse, user_ids: DataFrame) -> int:

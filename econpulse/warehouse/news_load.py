@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from econpulse.functions.text import cut, normalize_title
+from econpulse.functions.text import cut
 from econpulse.operators.joins import salted_join
 from econpulse.operators.relational import drop_incomplete, tally
-from econpulse.plans.lake import stored_title_keys
+from econpulse.plans.lake import stored_title_keys, with_title_key
 from econpulse.schemas import LABEL_LENGTH, NEWS, POINTER_LENGTH, TITLE_LENGTH
 from econpulse.settings import DEFAULT_NEWS_FILE, FALLBACK_REGION_ID, NEWS_REGION_CODE, NEWS_SOURCE
 from econpulse.sources.tables import Tables
@@ -27,10 +27,6 @@ def loadable_scores(scores: DataFrame) -> DataFrame:
     )
 
 
-def with_title_key(articles: DataFrame) -> DataFrame:
-    return articles.withColumn("title_key", normalize_title("title"))
-
-
 def shape_news_rows(
     scores: DataFrame, source_name: str, region_id: int, pointer: str | Column
 ) -> DataFrame:
@@ -45,8 +41,8 @@ def shape_news_rows(
 
 def new_articles(incoming: DataFrame, existing: DataFrame) -> DataFrame:
     """The articles whose headline is not stored under any date. Repeats among them all stay."""
-    stored = stored_title_keys(existing)
-    fresh = salted_join(with_title_key(incoming), stored, ["title_key"], "left_anti")
+    keyed = with_title_key(incoming)
+    fresh = salted_join(keyed, stored_title_keys(existing, keyed), ["title_key"], "left_anti")
     return fresh.select(incoming.columns)
 
 

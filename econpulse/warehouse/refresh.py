@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from econpulse.operators.relational import filter_period, tally
 from econpulse.plans.audits import row_count_and_range
+from econpulse.plans.lake import with_title_key
 from econpulse.plans.views import monthly_long, monthly_wide, registered, view_inputs
 from econpulse.schemas import MACRO, NEWS, STORED_SERIES
 from econpulse.session import concurrently
 from econpulse.settings import STUDY_PERIOD, Period
 from econpulse.sources.tables import Tables
-from econpulse.warehouse.news_load import load_news, loadable_scores, with_title_key
+from econpulse.warehouse.news_load import load_news, loadable_scores
 from econpulse.warehouse.series_load import SeriesLoad, accepted_series, load_macro, series_ids
 from econpulse.warehouse.store import LoadReport, Warehouse
 

@@ -1,26 +1,22 @@
 """Loading fetched readings into the monthly table, with or without their revisions."""
 
-import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from econpulse.functions.dates import month_start
-from econpulse.operators.joins import splittable
+from econpulse.operators.joins import narrowed_to, splittable
 from econpulse.operators.ordering import assign_ids
 from econpulse.operators.relational import Lookup, drop_incomplete, filter_period
 from econpulse.operators.timeseries import ranked_reading, resample_monthly
 from econpulse.schemas import FETCHED_SERIES, MACRO, OBSERVATION_KEY, STORED_SERIES
-from econpulse.session import materialize
+from econpulse.session import concurrently, materialize
 from econpulse.settings import STUDY_PERIOD, Period
 from econpulse.sources.tables import Tables
 from econpulse.warehouse.store import LoadReport, Warehouse
 
-log = logging.getLogger(__name__)
-
 ID_ORDER = (*STORED_SERIES, "month_date")
-REFUSALS_LOGGED = 100
 
 
 class SeriesLoad(NamedTuple):
@@ -73,28 +69,30 @@ def incoming_observations(readings: DataFrame, series: DataFrame) -> DataFrame:
 
 def new_observations(incoming: DataFrame, existing: DataFrame) -> DataFrame:
     """The observations whose month, agency and indicator are not stored, not even as null."""
-    return incoming.join(existing, list(OBSERVATION_KEY), "left_anti").select(incoming.columns)
+    stored = narrowed_to(existing, incoming, OBSERVATION_KEY)
+    return incoming.join(stored, list(OBSERVATION_KEY), "left_anti").select(incoming.columns)
 
 
 def _accept(
     warehouse: Warehouse, readings: DataFrame, period: Period
 ) -> tuple[DataFrame, DataFrame]:
-    """Split readings into the observations to load and the agencies refused, and log those."""
+    """Split readings into the observations to load and the agencies to refuse."""
     readings = filter_period(readings, "obs_date", period)
     series = series_ids(readings, warehouse.agencies, warehouse.indicators)
     series = materialize(series.drop("months"))
-    refused = refused_agencies(series)
-    for agency in refused.orderBy("agency_code").take(REFUSALS_LOGGED):
-        log.warning("refused %s", agency.asDict())
-    return incoming_observations(readings, series), refused
+    return incoming_observations(readings, series), refused_agencies(series)
 
 
 def load_macro(
     warehouse: Warehouse, readings: DataFrame, period: Period = STUDY_PERIOD
 ) -> SeriesLoad:
     """Append the monthly values that are not stored yet. Stored rows never change."""
-    incoming, refused = _accept(warehouse, readings, period)
-    incoming = materialize(incoming)
+    accepted, faulty = _accept(warehouse, readings, period)
+    incoming, refused = concurrently(
+        warehouse.spark,
+        lambda: materialize(accepted),
+        lambda: warehouse.record_refused("agencies", faulty),
+    )
     fresh = new_observations(incoming, warehouse.macro)
     return SeriesLoad(warehouse.insert(MACRO, fresh, ID_ORDER, offered=incoming), refused)
 
@@ -106,7 +104,8 @@ def merge_macro(
 
     Returns the whole table with each row's `previous_value` and `merge_action`.
     """
-    incoming, _ = _accept(warehouse, readings, period)
+    incoming, refused = _accept(warehouse, readings, period)
+    warehouse.record_refused("agencies", refused)
     value = F.coalesce("indicator_value", "previous_value")
     action = (
         F.when(F.isnull("record_id"), "inserted")

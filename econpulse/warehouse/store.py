@@ -22,6 +22,7 @@ from econpulse.operators.ordering import assign_ids_and_count
 from econpulse.operators.relational import union_all
 from econpulse.schemas import TableSpec
 from econpulse.session import concurrently, work_folder
+from econpulse.sources.stored import StoredTable
 from econpulse.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -79,6 +80,14 @@ class Warehouse(Tables):
         """Make `rows` the table's content, all or nothing."""
         return self.stored(spec).replace(_conformed(rows, spec))
 
+    def record_refused(self, name: str, refused: DataFrame) -> DataFrame:
+        """Keep what the latest load refused in the table `refused/<name>`, and warn if any."""
+        table = StoredTable(self.spark, f"{self.folder}/refused/{name}", refused.schema.toDDL())
+        recorded = table.replace(refused)
+        if count := recorded.count():
+            log.warning("refused %d %s; they are listed in %s", count, name, table.location())
+        return recorded
+
     def size_and_next_id(self, spec: TableSpec) -> tuple[int, int]:
         size, largest = self.read_table(spec).agg(F.count("*"), F.max(spec.id_col)).first()
         return size, (largest or 0) + 1

@@ -40,9 +40,8 @@ def affected_rows(
     A late observation also changes its series' next stored month, whose change it is the base of.
     """
     late = late_macro.groupBy(*STORED_SERIES).agg(F.collect_set("month_date").alias("late_months"))
-    from_then_on = macro.join(late, list(STORED_SERIES)).where(
-        F.col("month_date") >= F.array_min("late_months")
-    )
+    earliest = late_macro.agg(F.min("month_date")).scalar()
+    from_then_on = macro.where(F.col("month_date") >= earliest).join(late, list(STORED_SERIES))
     touched = with_changes(from_then_on).where(
         F.arrays_overlap("late_months", F.array("month_date", "previous_month"))
     )

@@ -1,5 +1,6 @@
 """The jobs that write to the warehouse: reruns, stops and refusals. Accounts are made up."""
 
+import re
 from datetime import UTC, date, datetime
 
 import pytest
@@ -39,7 +40,8 @@ def test_series_load_reports_refusals_and_inserts_once(warehouse, odd, caplog):
         ("A5", True, ["UNRATE ", "unrate"]),
         ("A7", False, []),
     ]
-    assert "['UNRATE ', 'unrate']" in caplog.text
+    (listing,) = re.findall(r"refused 3 agencies; they are listed in (\S+)", caplog.text)
+    assert_same_frames(warehouse.spark.read.parquet(f"{listing}/*"), first.refused)
     offered, _, inserted, total = counts(first.report)
     assert inserted > 0 and total == odd.macro.count() + inserted == warehouse.macro.count()
 

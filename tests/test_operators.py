@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from econpulse.operators import integrity, ordering, relational
 from econpulse.operators.components import connected_components
-from econpulse.operators.joins import broadcast_if_small, salted_join
+from econpulse.operators.joins import broadcast_if_small, narrowed_to, salted_join
 from econpulse.operators.relational import Lookup
 from econpulse.operators.statistics import describe_series, exact_quantiles
 from econpulse.schemas import ASSETS, GRANT_KEY, GRANTS, REGIONS, USERS
@@ -47,6 +47,13 @@ def test_exact_copies_are_numbered_by_many_tasks(spark):
     assert largest_partition(numbered) <= 200
 
 
+def test_ids_are_kept_in_files_and_never_recomputed(spark):
+    new_on_every_read = F.expr("reflect('java.util.UUID', 'randomUUID')")
+    numbered = ordering.assign_ids(spark.range(50).select(new_on_every_read).toDF("u"), ["u"], "id")
+    assert rows_of(numbered) == rows_of(numbered.where("id > 0"))
+    assert b"ReliableCheckpointRDD" in numbered.rdd.toDebugString()
+
+
 def test_numbering_no_rows(frame):
     numbered, count = ordering.assign_ids_and_count(frame("n int"), ["n"], "id")
     assert (rows_of(numbered), count) == ([], 0)
@@ -85,6 +92,12 @@ def test_a_summary_is_broadcast_only_within_its_bound(spark, capsys, max_rows, b
     assert joined.count() == 10
 
 
+def test_stored_keys_are_narrowed_only_to_a_small_batch(frame, skewed):
+    batch = frame("key bigint", [(4,), (None,), (-1,)])
+    assert set(values_of(narrowed_to(skewed, batch, ["key"], max_rows=3), "key")) == {4, None}
+    assert narrowed_to(skewed, batch, ["key"], max_rows=2).count() == 900
+
+
 def test_exact_quantiles_agree_with_numpy(frame):
     rng = random.Random(0)
     many = [float(rng.randrange(40)) for _ in range(400)]

@@ -38,6 +38,12 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
         assert values_of(table.read(), "id") == [0, 1]
 
 
+def test_appending_no_rows_adds_no_load(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint")
+    assert table.append(spark.range(9).where("id < 0")).count() == 0
+    assert table.loads() == []
+
+
 def test_a_label_is_appended_once_and_readers_keep_their_rows(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "id bigint")
     table.append(spark.range(2), "first")

@@ -6,13 +6,14 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from econpulse.plans.lake import with_title_key
 from econpulse.schemas import MACRO, NEWS, RAW_NEWS, READINGS, SCORES
 from econpulse.scoring.classifiers import letter_count_classifier
 from econpulse.scoring.runs import REJECTED_SCHEMA
 from econpulse.sources.stored import StoredTable
 from econpulse.sources.tables import Tables
 from econpulse.streaming import news, results_sql, series, wide_view
-from econpulse.warehouse.news_load import loadable_scores, new_articles, with_title_key
+from econpulse.warehouse.news_load import loadable_scores, new_articles
 from econpulse.warehouse.store import Warehouse
 from tests.comparison import assert_matches_sql, rows_of, values_of
 from tests.odd_tables import odd_tables, write_table

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from econpulse.functions import ColumnOrName
 from econpulse.functions.text import caseless_key
-from econpulse.operators.joins import narrowed_to
+from econpulse.operators.joins import broadcast_if_small, is_broadcast_size, narrowed_to
 from econpulse.operators.relational import tally
 from econpulse.schemas import NOW, Field, TableSpec
 
@@ -46,11 +46,16 @@ def clashing_keys(
 def check_references(
     child: DataFrame, parent: DataFrame, child_key: str, parent_key: str
 ) -> DataFrame:
-    """The child rows whose foreign key is set but has no parent."""
-    parents = parent.select(F.col(parent_key).alias("_parent"))
-    return child.where(F.isnotnull(child_key)).join(
-        parents, F.col(child_key) == F.col("_parent"), "left_anti"
-    )
+    """The child rows whose foreign key is set but has no parent.
+
+    A large parent table is compared with the distinct keys alone, so the rows are not shuffled.
+    """
+    child = child.where(F.isnotnull(child_key))
+    parents = parent.select(F.col(parent_key).alias(child_key))
+    if is_broadcast_size(parents):
+        return child.join(parents, child_key, "left_anti").select(child.columns)
+    missing = child.select(child_key).distinct().join(parents, child_key, "left_anti")
+    return child.join(broadcast_if_small(missing), child_key, "left_semi").select(child.columns)
 
 
 def breaches(field: Field) -> dict[str, Column]:

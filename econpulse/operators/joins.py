@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from econpulse.session import materialize
 
+# The most narrow rows that are broadcast after being counted.
 BROADCAST_ROWS = 200_000
+
+# A key gets one salt for this many rows, and only the largest keys are salted at all.
 ROWS_PER_SALT = 50_000
 SALTED_KEYS = 10_000
 
-# Key sizes are estimated from so few rows that a key just large enough to salt shows up this often.
+# Key sizes are estimated from a sample in which one salt's worth of rows shows up this often.
 SIGHTINGS_PER_SALT = 100
 
 
@@ -60,7 +63,7 @@ def narrowed_to(
     key hashes are broadcast, and only after counting it; for a larger batch nothing is left out.
     """
     stored, key_hash = stored.select(*keys), F.xxhash64(*keys)
-    if is_broadcast_size(stored) or batch.limit(max_rows + 1).count() > max_rows:
+    if is_broadcast_size(stored) or batch.count() > max_rows:
         return stored
     wanted = F.broadcast(batch.select(key_hash.alias("_wanted")))
     return stored.join(wanted, key_hash == F.col("_wanted"), "left_semi")

@@ -50,7 +50,10 @@ def assign_ids_and_count(
 
 
 def top_n(df: DataFrame, order_by: Sequence[ColumnOrName], n: int) -> DataFrame:
-    """The first `n` rows in the given order, with their `position` from 1."""
+    """The first `n` rows in the given order, with their `position` from 1.
+
+    Every task keeps only its own first `n`, and the window numbers just the `n` that remain.
+    """
     position = F.row_number().over(Window.orderBy(*order_by)).cast("bigint")
     return df.orderBy(*order_by).limit(n).select(position.alias("position"), "*")
 

@@ -12,7 +12,7 @@ from econpulse.operators.integrity import (
     compared_key,
 )
 from econpulse.operators.ordering import top_n
-from econpulse.operators.relational import filter_period, union_all
+from econpulse.operators.relational import drop_incomplete, filter_period, union_all
 from econpulse.plans.views import enrich_observations
 from econpulse.schemas import (
     ASSETS,
@@ -99,6 +99,28 @@ def fetched_series_coverage(
     )
 
 
+def revision_history(spark: SparkSession, folder: str, period: Period = STUDY_PERIOD) -> DataFrame:
+    """How often and how far each series' readings changed between their first and last fetch.
+
+    These are the changes that the insert-only load can miss, so they show where a merge pays off.
+    """
+    readings = filter_period(Tables(spark, folder).readings, "obs_date", period)
+    fetch = F.unix_micros("fetched_at")
+    last, first = (F.max(F.struct(order, "obs_value"))["obs_value"] for order in (fetch, -fetch))
+    return (
+        drop_incomplete(readings, ["obs_value"])
+        .groupBy(*FETCHED_SERIES, "obs_date")
+        .agg(F.when(last != first, last - first).alias("revision"))
+        .groupBy(*FETCHED_SERIES)
+        .agg(
+            F.count("*").alias("valued_dates"),
+            F.count("revision").alias("revised_dates"),
+            F.avg("revision").alias("mean_revision"),
+            F.max(F.abs("revision")).alias("largest_revision"),
+        )
+    )
+
+
 def _leading_series(tables: Tables, count: int) -> DataFrame:
     """The known series that start first, by id and by date. The first rows are all in those."""
     starts = tables.macro.groupBy(*STORED_SERIES).agg(

@@ -22,6 +22,19 @@ SELECT agency_code, indicator_code, count(*) AS total_rows,
 FROM readings GROUP BY ALL
 """
 
+REVISION_HISTORY = f"""
+WITH {READINGS},
+dates AS (
+    SELECT agency_code, indicator_code, obs_date,
+           nullif(first(obs_value ORDER BY fetched_at DESC, obs_value DESC)
+                  - first(obs_value ORDER BY fetched_at, obs_value DESC), 0) AS revision
+    FROM readings WHERE obs_value IS NOT NULL GROUP BY ALL
+)
+SELECT agency_code, indicator_code, count(*) AS valued_dates, count(revision) AS revised_dates,
+       avg(revision) AS mean_revision, max(abs(revision)) AS largest_revision
+FROM dates GROUP BY ALL
+"""
+
 FIRST_ROWS_CHECK = """
 WITH observations (row_id, row_date, subject, detail, row_value) AS (
     SELECT record_id, month_date, indicator_code, agency_code, indicator_value

@@ -107,7 +107,7 @@ def attach_article_content(
     The article's own file is searched before the default file, and files outside `root` never.
     The first file with the title wins; within it, the first row of the article's date, or else
     the first row. Raw rows are reduced to one per search key beforehand, so a standing headline
-    does not multiply, and the long texts move only once, for the rows that were chosen.
+    does not multiply, and the long texts stay out of the search and are moved only once.
     """
     raw = raw.where(pointer_in_root("file_path", root))
     found = salted_join(_searches(news, default_path), _first_raw_rows(raw), _SEARCH_KEY, "left")

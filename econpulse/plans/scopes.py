@@ -181,7 +181,7 @@ def _asset_scopes(users: DataFrame, grants: DataFrame) -> DataFrame:
         .agg(F.min("scope_kind").alias("scope_kind"))
         .join(active_users(users), "user_id", "left_semi")
     )
-    return held.join(widest, ["user_id", "scope_kind"], "left_semi").distinct()
+    return held.distinct().join(splittable(widest), ["user_id", "scope_kind"], "left_semi")
 
 
 def visible_assets(

@@ -1,8 +1,8 @@
 """Scoring runs that save their work as they go, and that pick up where they stopped.
 
-A run keeps everything under one folder: `articles` (prepared, with their ids), `rejected`,
-`attempts` (scores, and the errors of failed batches) and the CSV `cache`. Work is tracked by file
-and row, not by position, so it stays valid when more news arrives.
+Runs keep everything under one folder: `articles` (prepared, with their ids), the rows `rejected` by
+the latest run, `attempts` (scores, and the errors of failed batches) and the CSV `cache`. Work is
+tracked by file and row, not by batch number, so it stays valid when more news arrives.
 """
 
 import logging

@@ -13,10 +13,12 @@ from econpulse.sources.tables import without_nan
 
 log = logging.getLogger(__name__)
 
-# RFC 4180 quoting. With these, all text survives a round trip, except that empty turns null.
-CSV_OPTIONS = {
+# RFC 4180: a quote is escaped by doubling it. Left at its default, the second option drops NULs.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+# With these, all text survives a round trip, except that empty text turns null.
+CSV_OPTIONS = QUOTING | {
     "header": "true",
-    "escape": '"',
     "quoteAll": "true",
     "multiLine": "true",
     "enforceSchema": "false",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from econpulse.functions.text import null_if_empty
 from econpulse.schemas import RAW_NEWS
 from econpulse.session import materialize
+from econpulse.sources.csv_exports import QUOTING
 
 log = logging.getLogger(__name__)
 
@@ -146,7 +147,7 @@ def _pick_fields(records: DataFrame, headers: DataFrame, width: int) -> DataFram
         ],
     )
     by_position = ", ".join(f"field_{index} string" for index in range(width))
-    parsed = F.from_csv(F.rtrim("record", F.lit("\r")), by_position, {"escape": '"'})
+    parsed = F.from_csv(F.rtrim("record", F.lit("\r")), by_position, QUOTING)
     values = [
         null_if_empty(F.get("fields", name)).try_cast(RAW_NEWS.field(name).type).alias(name)
         for name in HEADERS.values()

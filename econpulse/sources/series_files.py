@@ -19,12 +19,12 @@ _JSON_SCHEMA = (
 )
 
 
-def _scan(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+def _scan(spark: SparkSession, path: str, file_format: str, multi_line: bool) -> DataFrame:
     if file_format == "parquet":
         return spark.read.schema(READINGS.schema).parquet(path)
     if file_format == "csv":
-        # A reading takes one line, so many tasks can share a large file.
-        return spark.read.load(path, "csv", _CSV_SCHEMA, **CSV_OPTIONS | {"multiLine": "false"})
+        options = CSV_OPTIONS | {"multiLine": multi_line}
+        return spark.read.load(path, "csv", _CSV_SCHEMA, **options).fillna("", FETCHED_SERIES)
     if file_format == "json":
         return spark.read.json(path, _JSON_SCHEMA, mode="FAILFAST").select(
             *FETCHED_SERIES, "fetched_at", F.inline("observations").alias("obs_date", "obs_value")
@@ -38,13 +38,15 @@ def read_series(
     file_format: str,
     codes: Sequence[str] | None = HEADLINE_CODES,
     period: Period = STUDY_PERIOD,
+    multi_line: bool = False,
 ) -> DataFrame:
     """The typed readings of the named series (of all, for None) within a period.
 
     A value that is no finite number, such as the `.` that marks a missing one, becomes null.
+    `multi_line` allows line breaks in CSV fields, at the price of one task for each whole file.
     """
     value = F.col("obs_value").try_cast("double")
-    readings = _scan(spark, path, file_format).select(
+    readings = _scan(spark, path, file_format, multi_line).select(
         *FETCHED_SERIES,
         F.col("obs_date").try_cast("date").alias("obs_date"),
         F.when(F.abs(value) < float("inf"), value).alias("obs_value"),
@@ -60,10 +62,11 @@ def read_landed_series(
     paths: Mapping[str, str],
     codes: Sequence[str] | None = HEADLINE_CODES,
     period: Period = STUDY_PERIOD,
+    multi_line: bool = False,
 ) -> DataFrame:
     """The readings of several formats in one table. `paths` maps each `file_format` to its path."""
     return union_all(
-        read_series(spark, path, file_format, codes, period).withColumn(
+        read_series(spark, path, file_format, codes, period, multi_line).withColumn(
             "file_format", F.lit(file_format)
         )
         for file_format, path in paths.items()

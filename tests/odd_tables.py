@@ -50,6 +50,7 @@ AWKWARD_TEXT = [
     "\N{CHART WITH UPWARDS TREND}" * 501,
     "long  title " * 50,
     "t" * 31 + "e" * 31,
+    '\0"nul"\0',
 ]
 TIME_TEXTS = [
     None,
@@ -124,6 +125,7 @@ def _series(rng: random.Random) -> dict[TableSpec, list[tuple]]:
         *readings[:40],
         ("A5", "unrate", date(2020, 1, 1), None, fetched_at),
         ("A5", "UNRATE ", date(2020, 1, 1), 1.0, fetched_at),
+        ("A\n8", "UNRATE", date(2019, 1, 1), 1.0, fetched_at),
         ("A4", "OUT_OF_PERIOD", date(2024, 1, 1), 1.0, fetched_at),
         (' A,"1" ', "UNRATE", date(2019, 1, 1), None, fetched_at),
     ]

@@ -37,10 +37,11 @@ def test_series_load_reports_refusals_and_inserts_once(warehouse, odd, caplog):
     first = load_macro(warehouse, odd.readings)
     assert rows_of(first.refused, "agency_code", "agency_known", "unknown_indicators") == [
         (' A,"1" ', False, []),
+        ("A\n8", False, []),
         ("A5", True, ["UNRATE ", "unrate"]),
         ("A7", False, []),
     ]
-    (listing,) = re.findall(r"refused 3 agencies; they are listed in (\S+)", caplog.text)
+    (listing,) = re.findall(r"refused 4 agencies; they are listed in (\S+)", caplog.text)
     assert_same_frames(warehouse.spark.read.parquet(f"{listing}/*"), first.refused)
     offered, _, inserted, total = counts(first.report)
     assert inserted > 0 and total == odd.macro.count() + inserted == warehouse.macro.count()

@@ -1,12 +1,13 @@
-"""The command line: set a warehouse up, load it, and run reports."""
+"""The command line: set a warehouse up, load it, follow streams and run reports."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from econpulse.reports import available_reports
+from econpulse.schemas import NEWS, READINGS
 from econpulse.scoring.classifiers import pretrained_classifier
 from econpulse.scoring.runs import ingest_news
 from econpulse.session import build_session
@@ -15,10 +16,19 @@ from econpulse.sources.csv_exports import CSV_OPTIONS, read_scores
 from econpulse.sources.news_files import read_raw_news
 from econpulse.sources.series_files import read_series
 from econpulse.sources.tables import Tables
+from econpulse.streaming.news import monthly_sentiment_job
+from econpulse.streaming.series import latest_readings_job, monthly_values_job
 from econpulse.warehouse.bootstrap import create_warehouse, publish_catalog
 from econpulse.warehouse.refresh import refresh_warehouse
 from econpulse.warehouse.store import Warehouse
 
+# Per streaming job that needs no further input, the table that it follows and how to set it up.
+STREAMS = {
+    "monthly-series": (READINGS, monthly_values_job),
+    "series-latest": (READINGS, latest_readings_job),
+    "monthly-sentiment": (NEWS, monthly_sentiment_job),
+}
+
 
 def _list(_: argparse.Namespace) -> None:
     """List the reports."""
@@ -60,21 +70,31 @@ def _ingest_news(args: argparse.Namespace) -> None:
     publish_catalog(warehouse, args.prefix)
 
 
+def _stream(args: argparse.Namespace) -> None:
+    """Bring a live table up to date, and with an interval keep it so."""
+    spec, make_job = STREAMS[args.name]
+    job = make_job(Tables(build_session(), args.tables).stream_table(spec), args.job_folder)
+    if args.interval:
+        job.start(args.interval).awaitTermination()
+    else:
+        job.catch_up().show()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="econpulse", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, run, writes: bool = True) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, on_warehouse: bool = True) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
-        if writes:
+        if on_warehouse:
             added.add_argument("--warehouse", required=True, help="location of the warehouse")
             added.add_argument("--prefix", default="", help="prefix of its SQL namespaces")
         return added
 
-    command("list", _list, writes=False)
+    command("list", _list, on_warehouse=False)
 
-    report = command("report", _report, writes=False)
+    report = command("report", _report, on_warehouse=False)
     report.add_argument("name", choices=available_reports(), metavar="NAME")
     report.add_argument("--tables", required=True, help="folder of tables, or a warehouse")
     report.add_argument("--output", help="new folder to write the result to")
@@ -94,6 +114,12 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--news", required=True, help="folder of raw news CSV files")
     ingest.add_argument("--model", required=True, help="ONNX model folder, on every executor")
     ingest.add_argument("--strict", action="store_true", help="fail on an invalid date")
+
+    stream = command("stream", _stream, on_warehouse=False)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--tables", required=True, help="folder in which the table's files land")
+    stream.add_argument("--job-folder", required=True, help="where the job keeps its state")
+    stream.add_argument("--interval", help="how often to look for new files, such as '1 minute'")
     return parser
 
 

@@ -27,13 +27,13 @@ def _banded_factor(size: int, smoothing: float) -> np.ndarray:
     return factor
 
 
-def _trends(values: np.ndarray, lengths: np.ndarray, smoothing: float) -> np.ndarray:
+def _padded_trends(values: np.ndarray, lengths: np.ndarray, smoothing: float) -> np.ndarray:
     """The trends of many series, given and returned end to end.
 
     A trend is `y - D' x`, where `(I / smoothing + D D') x = D y`. The factor for a short series is
     the top of the one for the longest, so all series are solved together, a month at a time.
     """
-    months = max(int(lengths.max(initial=0)), 2)
+    months = max(int(lengths.max()), 2)
     present = np.arange(months) < lengths[:, None]
     padded = np.zeros(present.shape)
     padded[present] = values
@@ -48,6 +48,16 @@ def _trends(values: np.ndarray, lengths: np.ndarray, smoothing: float) -> np.nda
     return values - np.diff(x, 2, axis=0).T[present]
 
 
+def _trends(values: np.ndarray, lengths: np.ndarray, smoothing: float) -> np.ndarray:
+    """`_padded_trends` by classes of similar length, so padding at most doubles the memory used."""
+    trends, size_class = np.empty_like(values), np.ceil(np.log2(lengths))
+    for each in np.unique(size_class):
+        members = size_class == each
+        theirs = np.repeat(members, lengths)
+        trends[theirs] = _padded_trends(values[theirs], lengths[members], smoothing)
+    return trends
+
+
 def smooth_trend(macro: DataFrame, smoothing: float = MONTHLY_SMOOTHING) -> DataFrame:
     """Every observation that has a value, with its series' `trend`. Gaps are ignored.
 

@@ -47,6 +47,22 @@ def exact_quantiles(
     )
 
 
+def _moments(value_col: str) -> list[Column]:
+    return [
+        F.count(value_col).alias("value_count"),
+        F.avg(value_col).alias("mean_value"),
+        F.stddev_samp(value_col).alias("std_value"),
+        F.min(value_col).alias("min_value"),
+        F.max(value_col).alias("max_value"),
+    ]
+
+
+def _described_in_memory(value_col: str) -> Column:
+    found = F.percentile(value_col, list(QUARTILES.values()))
+    quartiles = [found[index].alias(name) for index, name in enumerate(QUARTILES)]
+    return F.struct(*_moments(value_col), *quartiles).alias(value_col)
+
+
 def describe_series(
     df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), decimals: int | None = None
 ) -> DataFrame:
@@ -55,21 +71,12 @@ def describe_series(
     With `keys`, each key must name one monthly series, which the calendar bounds. Without, all
     rows are described together, however many they are. `decimals` rounds half-even.
     """
-    values = unpivot_series(df, keys, columns, "feature", "value").where(F.isnotnull("value"))
-    moments = (
-        F.count("*").alias("value_count"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("std_value"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
     if keys:
-        quartiles = F.percentile("value", list(QUARTILES.values()))
-        summary = values.groupBy(*keys, "feature").agg(
-            *moments, *[quartiles[index].alias(name) for index, name in enumerate(QUARTILES)]
-        )
+        per_key = df.groupBy(*keys).agg(*map(_described_in_memory, columns))
+        summary = unpivot_series(per_key, keys, columns, "feature", "stats").select("*", "stats.*")
     else:
-        summary = exact_quantiles(values, ["feature"], "value", QUARTILES, *moments)
+        values = unpivot_series(df, keys, columns, "feature", "value")
+        summary = exact_quantiles(values, ["feature"], "value", QUARTILES, *_moments("value"))
     figures = ["mean_value", "std_value", "min_value", *QUARTILES, "max_value"]
     if decimals is not None:
         summary = summary.withColumns({name: F.bround(name, decimals) for name in figures})

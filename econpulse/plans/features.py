@@ -190,10 +190,11 @@ def sentiment_coverage(
 def research_dataset_export(
     spark: SparkSession, folder: str, path: str | None = None, cutoff: date = RESEARCH_CUTOFF
 ) -> DataFrame:
-    """Export the research dataset as CSV, by agency and month, and return it as read back."""
+    """Export the research dataset as CSV, each agency's months in order, and read it back."""
     path = path or work_folder(spark, "research-dataset")
     volume = sentiment_volume(Tables(spark, folder).scores)
     dataset = research_dataset(macro_feature_table(spark, folder), volume, cutoff=cutoff)
-    exported = export_csv(dataset, path, [*AGENCY, "month_date"])
+    by_agency = dataset.repartition(*AGENCY).sortWithinPartitions(*AGENCY, "month_date")
+    exported = export_csv(by_agency, path)
     log.info("research dataset %s: %s", path, months_covered(exported, [], cutoff).first().asDict())
     return exported

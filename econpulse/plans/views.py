@@ -63,9 +63,9 @@ def enrich_changes(
 
 def observations_of(tables: Tables, *codes: str) -> DataFrame:
     """The stored observations of the given indicators, with their code, agency and region id."""
-    chosen = tables.indicators.where(F.col("indicator_code").isin(*codes))
-    # Codes are unique, so this broadcasts one row per code and other indicators are never shuffled.
-    return enrich_observations(tables.macro, tables.agencies, F.broadcast(chosen))
+    ids = tables.indicators.select("indicator_id", "indicator_code")
+    chosen = broadcast_if_small(ids.where(F.col("indicator_code").isin(*codes)))
+    return enrich_observations(tables.macro, tables.agencies, chosen)
 
 
 def monthly_sentiment(news: DataFrame) -> DataFrame:

@@ -50,7 +50,8 @@ def _as_scores(cache: DataFrame) -> DataFrame:
 def write_scores(scores: DataFrame, path: str) -> DataFrame:
     """Overwrite the score cache, in date order with undated rows last, and read it back."""
     cache = scores.select(SCORES.columns).toDF(*CACHE_HEADER)
-    return _as_scores(export_csv(cache, path, [F.asc_nulls_last("Date"), "article_id"]))
+    export_csv(cache, path, [F.asc_nulls_last("Date"), "article_id"])
+    return read_scores(scores.sparkSession, path)
 
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:

@@ -39,3 +39,9 @@ def test_set_up_load_and_report(spark, tmp_path):
     expected = [(date(2020, 1, 1), "US", 0.5, None), (date(2020, 2, 1), "US", 0.0, 2.0)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/out"), *columns) == expected
     assert rows_of(spark.table("cli_analytics.monthly_region_wide_view"), *columns) == expected
+
+
+def test_a_stream_catches_up_and_shows_its_table(spark, odd_folder, tmp_path, capsys):
+    main(f"stream monthly-sentiment --tables {odd_folder} --job-folder {tmp_path}".split())
+    assert "avg_monthly_sentiment" in capsys.readouterr().out
+    assert (tmp_path / "checkpoint" / "commits" / "0").exists()

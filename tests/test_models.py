@@ -41,7 +41,7 @@ def test_trends_of_stored_series(spark, odd):
     assert_optimal_trends(trends)
 
 
-@pytest.mark.parametrize("lengths", [[1], [1, 2, 3, 4, 5, 204]])
+@pytest.mark.parametrize("lengths", [[1], [1, 2, 3, 4, 5, 8, 130, 204]])
 def test_trends_of_very_short_and_long_series(frame, lengths):
     rng = random.Random(0)
     rows = [(0, month(n), size, 1, rng.uniform(-5, 300)) for size in lengths for n in range(size)]

@@ -4,11 +4,13 @@ import csv
 import json
 import random
 from datetime import UTC, date, datetime
+from itertools import groupby
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from econpulse.plans.features import research_dataset_export
 from econpulse.schemas import NEWS, READINGS, SCORES
 from econpulse.settings import Period
 from econpulse.sources import stored
@@ -157,3 +159,17 @@ def test_assembly_fails_without_checkpoints(spark, tmp_path):
     write_csv(tmp_path / "other.csv", [CACHE_HEADER])
     with pytest.raises(FileNotFoundError, match="batch_"):
         assemble_scores(spark, str(tmp_path), str(tmp_path / "cache"))
+
+
+@pytest.mark.usefixtures("like_large_tables")
+def test_the_research_export_lists_each_agencys_months_in_order(spark, odd, tmp_path, caplog):
+    caplog.set_level("INFO", "econpulse")
+    exported = research_dataset_export(spark, odd.folder, str(tmp_path))
+    written = []
+    for part in tmp_path.glob("v*/*/*.csv"):
+        with part.open(newline="", encoding="utf-8") as file:
+            written += [(row["agency_code"], row["month_date"]) for row in csv.DictReader(file)]
+    runs = [list(rows) for _, rows in groupby(written, key=lambda row: row[0])]
+    assert len(runs) == len(set(values_of(exported, "agency_code"))) > 1
+    assert all(rows == sorted(rows) for rows in runs)
+    assert "months_without_sentiment" in caplog.text

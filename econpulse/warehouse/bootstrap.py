@@ -11,6 +11,7 @@ from econpulse.operators.relational import Lookup, insert_if_absent, resolve_key
 from econpulse.plans import accounts, views
 from econpulse.schemas import AGENCIES, INDICATORS, REGIONS, ROLES, WAREHOUSE_TABLES, TableSpec
 from econpulse.session import concurrently
+from econpulse.sources import folders
 from econpulse.sources.tables import Tables
 from econpulse.warehouse.store import Warehouse
 
@@ -75,6 +76,12 @@ def _set_up(warehouse: Warehouse, *specs: TableSpec) -> None:
             _seed(warehouse, spec)
 
 
+def _location_clause(spark: SparkSession, path: str) -> str:
+    """The path is made absolute, or the catalog would look for it below its own folder."""
+    escaped = folders.absolute(spark, path).replace("'", r"\'")
+    return f"LOCATION '{escaped}'"
+
+
 def publish_catalog(warehouse: Warehouse, prefix: str = "") -> None:
     """Put the tables into the namespaces `core` and `auth`, and the views into `analytics`.
 
@@ -84,15 +91,17 @@ def publish_catalog(warehouse: Warehouse, prefix: str = "") -> None:
     spark = warehouse.spark
     namespaces = {name: f"`{prefix}{name}`" for name in NAMESPACES}
     for name, namespace in namespaces.items():
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{warehouse.folder}/{name}'")
+        # Dropping a namespace removes its folder, so that is not the one with the data.
+        location = _location_clause(spark, f"{warehouse.folder}/catalog/{name}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} {location}")
     for spec in WAREHOUSE_TABLES:
         table = f"{namespaces[spec.namespace]}.{spec.name}"
-        location = warehouse.stored(spec).location()
+        location = _location_clause(spark, warehouse.stored(spec).location())
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({spec.schema}) USING parquet "
-            f"OPTIONS (recursiveFileLookup 'true') LOCATION '{location}'"
+            f"OPTIONS (recursiveFileLookup 'true') {location}"
         )
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        spark.sql(f"ALTER TABLE {table} SET {location}")
     for view in VIEWS:
         query = (files(__package__) / "views" / f"{view.__name__}.sql").read_text()
         name = f"{namespaces['analytics']}.{view.__name__}"

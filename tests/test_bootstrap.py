@@ -1,9 +1,11 @@
 """Setting a warehouse up, and querying it through SQL."""
 
+import os
+
 import pytest
 
 from econpulse.plans.accounts import user_permissions
-from econpulse.schemas import WAREHOUSE_TABLES
+from econpulse.schemas import REGIONS, WAREHOUSE_TABLES
 from econpulse.warehouse import bootstrap
 from econpulse.warehouse.administration import delete_users
 from econpulse.warehouse.store import Warehouse
@@ -56,3 +58,13 @@ def test_the_catalog_follows_a_replaced_table(spark, warehouse):
     delete_users(warehouse, warehouse.users.where("user_id = 20"))
     bootstrap.publish_catalog(warehouse)
     assert logins("user20") == []
+
+
+def test_the_catalog_follows_appends_at_a_relative_location(spark, odd, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "it's here"))
+    for spec in WAREHOUSE_TABLES:
+        warehouse.take_over(spec)
+    for copies in (1, 2):
+        warehouse.append_table(REGIONS, odd.regions)
+        bootstrap.publish_catalog(warehouse, "relative_")
+        assert spark.table("relative_core.source_regions").count() == copies * odd.regions.count()

@@ -66,6 +66,19 @@ def across_cores(scan: DataFrame, *keys: str) -> DataFrame:
     return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
+def per_worker[T](spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:
+    """A function that gives tasks the result of `make()`, built once in each Python worker."""
+    # A worker keeps its copy of a broadcast variable from one task to the next.
+    built = spark.sparkContext.broadcast([])
+
+    def get() -> T:
+        if not built.value:
+            built.value.append(make())
+        return built.value[0]
+
+    return get
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions) or 1) as pool:

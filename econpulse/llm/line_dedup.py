@@ -9,7 +9,6 @@ the rest as a run of level 0. When a level is full, its runs are compacted into
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from econpulse.operators.joins import splittable
 from econpulse.session import work_folder
 from econpulse.sources import folders
 
+_RUN_SCHEMA = "hash binary, n_docs long"
 _WHITE_SPACE = " \t\n\v\f\r"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -107,7 +107,11 @@ class LineIndex:
     def _merged(self, runs: list[Run]) -> DataFrame:
         if not runs:
             return self.spark.sql("SELECT X'' AS hash, 0L AS n_docs LIMIT 0")
-        rows = reduce(DataFrame.union, map(self._read, runs)).repartition(runs[0].buckets, "hash")
+        # Read as plain files: Spark 4.1 takes a union of bucketed scans to be partitioned by hash
+        # although it is not, and would then leave the runs' counts apart.
+        paths = [f"{self.folder}/{run.name}" for run in runs]
+        rows = self.spark.read.schema(_RUN_SCHEMA).parquet(*paths)
+        rows = rows.repartition(runs[0].buckets, "hash")
         return rows.groupBy("hash").agg(F.sum("n_docs").alias("n_docs"))
 
     def _read(self, run: Run) -> DataFrame:
@@ -115,7 +119,7 @@ class LineIndex:
         table = f"line_run_{uuid.uuid4().hex}"
         location = f"{self.folder}/{run.name}".replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
-            f"CREATE TABLE {table} (hash binary, n_docs long) USING parquet CLUSTERED BY (hash) "
+            f"CREATE TABLE {table} ({_RUN_SCHEMA}) USING parquet CLUSTERED BY (hash) "
             f"SORTED BY (hash) INTO {run.buckets} BUCKETS LOCATION '{location}'"
         )
         rows = self.spark.table(table).select("hash", "n_docs")

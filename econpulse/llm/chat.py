@@ -64,24 +64,26 @@ class ChatTemplate:
         return _replaced(content, [(_code(each), each) for each in reversed(self._escapable)])
 
     def parse(self, rendered: Column) -> Column:
-        """The array of `role` and `text` that a text stands for, or null if it breaks the grammar."""
-        middle, end = re.escape(self.text_start), re.escape(self.turn_end)
+        """The array of `role` and `text` in a text, or null if that breaks the grammar.
+
+        It reads from left to right, and a field ends at the first marker that can end it.
+        """
+        start, middle, end = map(re.escape, (self.turn_start, self.text_start, self.turn_end))
 
         def turn(fields: Column) -> Column:
-            role, text = F.substr(fields[0], F.lit(len(self.turn_start) + 1)), F.get(fields, 1)
+            role, text = fields[0], fields[1]
             stray = [field.contains(control) for field in (role, text) for control in self.controls]
-            return F.when(
-                fields[0].startswith(self.turn_start) & ~reduce(or_, stray),
-                F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text")),
-            )
+            plain = F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text"))
+            return F.when(~reduce(or_, stray), plain)
 
         def turns(pieces: Column) -> Column:
-            closed = F.slice(pieces, 1, F.size(pieces) - 1)
-            parsed = F.transform(closed, lambda piece: let(F.split(piece, middle, 2), turn))
-            whole = let(parsed, lambda each: F.when(F.forall(each, F.isnotnull), each))
-            return F.when(F.element_at(pieces, -1) == "", whole)
+            markers = F.size(pieces) * len(self.turn_start + self.turn_end)
+            all_read = F.length(F.array_join(pieces, "")) + markers == F.length(rendered)
+            parsed = F.transform(pieces, lambda piece: let(F.split(piece, middle, 2), turn))
+            return let(parsed, lambda each: F.when(all_read & F.forall(each, F.isnotnull), each))
 
-        return let(F.split(rendered, end), turns)
+        next_turn = rf"(?s)\G{start}((?>.*?{middle}).*?){end}"
+        return let(F.regexp_extract_all(rendered, F.lit(next_turn)), turns)
 
 
 def _rendered(role: Column, text: Column, template: ChatTemplate) -> Column:

@@ -14,11 +14,14 @@ its size. Only members that just miss the threshold cost a comparison with their
 """
 
 import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +37,9 @@ from econpulse.session import materialize
 BLOCK_MEMBERS = (64, 512)
 BLOCK_SHINGLES = 500_000
 
+# In place of a node's number, which is never negative: more than one node.
+_SEVERAL = -1
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -103,7 +109,9 @@ def _link_within_blocks(
     In a star of several blocks, members also keep their set's `difference` from the leader's.
     """
     blocks = stars.groupBy("leader").agg(_blocks_for(F.col("size")).alias("blocks"))
-    seats = stars.join(splittable(blocks), "leader").select(
+    crowded = broadcast_if_small(blocks.where("blocks > 1"))
+    seats = stars.join(crowded, "leader", "left").fillna({"blocks": 1})
+    seats = seats.select(
         "leader",
         "blocks",
         F.pmod(F.xxhash64("node"), "blocks").alias("block"),
@@ -129,6 +137,7 @@ def _link_within_blocks(
         return pa.table(
             {
                 "leader": block["leader"],
+                "blocks": block["blocks"],
                 "node": nodes,
                 "root": nodes[minhash.union_find(len(nodes), *pairs)],
                 "size": sizes,
@@ -137,19 +146,55 @@ def _link_within_blocks(
         ).slice(1)
 
     members = seats.distinct().join(texts.dropDuplicates(["row"]), "row")
-    schema = "leader long, node long, root long, size long, difference array<long>"
+    schema = "leader long, blocks long, node long, root long, size long, difference array<long>"
     return materialize(members.groupBy("leader", "block").applyInArrow(link, schema))
 
 
+def _as_sets(lists: pa.ListArray) -> Sets:
+    return Sets(lists.flatten().to_numpy(), lists.value_lengths().to_numpy())
+
+
+def _holders_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct shingles in neighbouring members' differences, each with the node that holds it.
+
+    They are dealt into as many shards as their star has blocks, and packed into a row per shard.
+    """
+    for batch in batches:
+        firsts = np.flatnonzero(arrays.run_starts(batch["leader"].to_numpy()))
+        for first, end in pairwise([*firsts, len(batch)]):
+            members = batch[first:end]
+            differences = _as_sets(members["difference"])
+            shingles, at, counts = np.unique(differences.values, return_index=True, return_counts=True)
+            nodes = np.where(counts == 1, members["node"].to_numpy()[differences.owners[at]], _SEVERAL)
+            dealt = shingles % members["blocks"][0].as_py()
+            order, (shards, sizes) = np.argsort(dealt), np.unique(dealt, return_counts=True)
+            yield pa.record_batch(
+                {
+                    "leader": pa.repeat(members["leader"][0], len(shards)),
+                    "shard": shards,
+                    "shingles": arrays.list_array(shingles[order], sizes),
+                    "nodes": arrays.list_array(nodes[order], sizes),
+                }
+            )
+
+
+def _count_own(shard: pa.Table) -> pa.Table:
+    shingles, nodes = (pc.list_flatten(shard[name]).to_numpy() for name in ("shingles", "nodes"))
+    nodes, own = np.unique(nodes[~arrays.repeated(shingles) & (nodes != _SEVERAL)], return_counts=True)
+    return pa.table({"leader": pa.repeat(shard["leader"][0], len(nodes)), "node": nodes, "own": own})
+
+
 def _linkable(members: DataFrame, threshold: Fraction) -> DataFrame:
     """The members less those that differ from all others in their star in too many shingles.
 
     Linked sets differ in at most (1 - t) / t times the size of either, and a shingle that is in one
     member's `difference` alone sets that member apart from each of the others.
     """
-    entries = members.select("leader", "node", F.explode("difference").alias("shingle"))
-    holders = entries.groupBy("leader", "shingle").agg(F.min("node").alias("node"), F.count("*").alias("n"))
-    own = holders.where(F.col("n") == 1).groupBy("leader", "node").agg(F.count("*").alias("own"))
+    holders = members.mapInArrow(
+        _holders_by_shard, "leader long, shard long, shingles array<long>, nodes array<long>"
+    )
+    own = holders.groupBy("leader", "shard").applyInArrow(_count_own, "leader long, node long, own long")
+    own = own.groupBy("leader", "node").agg(F.sum("own").alias("own"))
     slack = (threshold.denominator - threshold.numerator) * F.col("size")
     counted = members.join(own, ["leader", "node"], "left")
     return counted.where(threshold.numerator * F.nvl("own", F.lit(0)) <= slack).drop("own")
@@ -168,15 +213,14 @@ def _link_across_blocks(members: DataFrame, threshold: Fraction) -> DataFrame:
     block = F.when(outside, F.pmod(dealt, outer)).otherwise(outer + F.pmod(dealt, inner))
     met = F.sequence(F.lit(0), outer + F.when(outside, inner).otherwise(0) - 1)
     tiles = (
-        members.join(splittable(blocks.where(outer > 0)), "leader")
+        members.join(broadcast_if_small(blocks.where(outer > 0)), "leader")
         .withColumn("met", F.explode(met))
         .withColumns({"low": F.least(block, "met"), "high": F.greatest(block, "met")})
         .select("leader", "low", "high", "root", "size", "difference")
     )
 
     def link(tile: pa.Table) -> pa.Table:
-        lists = tile["difference"].combine_chunks()
-        differences = Sets(lists.flatten().to_numpy(), lists.value_lengths().to_numpy())
+        differences = _as_sets(tile["difference"].combine_chunks())
         ones, others = minhash.similar_pairs(differences, tile["size"].to_numpy(), threshold)
         roots, groups = np.unique(tile["root"].to_numpy(), return_inverse=True)
         merged = roots[minhash.union_find(len(roots), groups[ones], groups[others])]
@@ -188,7 +232,7 @@ def _link_across_blocks(members: DataFrame, threshold: Fraction) -> DataFrame:
 def _components(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """Each linked `node`, but for the least of a component, with that `component`."""
     members = _link_within_blocks(docs, sketches, _stars(sketches), similarity)
-    edges, split = members.select("node", "root"), members.where(F.col("difference").isNotNull())
+    edges, split = members.select("node", "root"), members.where("blocks > 1")
     if not split.where(F.col("root") != F.col("leader")).isEmpty():
         edges = edges.union(_link_across_blocks(split, similarity.ratio))
     return connected_components(edges, "node", "root")

@@ -138,7 +138,9 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     )
 
 
-def masked_texts(formatted: Column, spans: Column, template: ChatTemplate = ChatTemplate()) -> Column:
+def masked_texts(
+    formatted: Column, spans: Column, template: ChatTemplate = ChatTemplate()
+) -> Column:
     """The array of texts that lie under a conversation's loss mask, unescaped."""
 
     def cut(pages: Column, span: Column) -> Column:

@@ -64,14 +64,18 @@ def _hits(docs: DataFrame, items: pa.Table, window: int) -> Column:
     return measured(find, "n_words long, hit_words array<int>, item_ids array<string>")
 
 
-def _judged(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> tuple[DataFrame, str]:
+def _judged(
+    docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule
+) -> tuple[DataFrame, str]:
     """`docs` with hits and verdict in one struct, and that column's name."""
     name, latest = unused_name(docs, "_hits"), unused_name(docs, "_shard_hits")
     found, more = F.col(name), F.col(latest)
     shards = _shards(benchmark, rule.shard_bytes)
     searched = docs.withColumn(name, _hits(docs, next(shards), rule.window))
     for items in shards:
-        both = [F.array_union(found[each], more[each]).alias(each) for each in ("hit_words", "item_ids")]
+        both = [
+            F.array_union(found[each], more[each]).alias(each) for each in ("hit_words", "item_ids")
+        ]
         # Storing each pass keeps a single shard in the executors' memory at a time.
         searched = materialize(searched).withColumn(latest, _hits(docs, items, rule.window))
         searched = searched.withColumn(name, F.struct(found.n_words.alias("n_words"), *both))
@@ -95,7 +99,7 @@ def find_contamination(
     ASCII punctuation and white space separate words, and the case of A to Z is ignored. An item's
     windows are all its runs of `rule.window` words, or the whole of a shorter item.
 
-    - `n_words`; `hit_words`, the positions from 0 of the words inside a window; `n_hit`, their count.
+    - `n_words`, the positions from 0 of the `hit_words` inside a window, and their count `n_hit`.
     - `item_ids`: the distinct items whose windows occur, as sorted strings.
     - `contaminated`: whether any word is hit, and at least `rule.hit_percent` of them.
 

@@ -53,7 +53,9 @@ def _in_declared_article(lines: list[Line]) -> list[Line]:
     marked = [line for line in lines if line.element.article]
     for inside in ([line for line in marked if line.element.article.tag == "article"], marked):
         titled = any(line.element.heading and not line.link_chars for line in inside)
-        if inside and (titled or sum(map(_own_chars, inside)) >= REGION_SHARE * sum(map(_own_chars, lines))):
+        if inside and (
+            titled or sum(map(_own_chars, inside)) >= REGION_SHARE * sum(map(_own_chars, lines))
+        ):
             return inside
     return lines
 
@@ -90,7 +92,9 @@ def main_text(html: str) -> str:
         return ""
     regions = dict.fromkeys(_content_regions(lines), True) | {None: False}
     lines = [line for line in lines if _lies_in(_region(line), regions)]
-    links = [line.link_chars > LINK_SHARE * len(line.text) and not line.element.heading for line in lines]
+    links = [
+        line.link_chars > LINK_SHARE * len(line.text) and not line.element.heading for line in lines
+    ]
     # A link between two paragraphs belongs to the text. Next to another, or at an end, it is a menu.
     around = zip([True, *links], links, [*links[1:], True])
     menu = [link and (before or after) for before, link, after in around]

@@ -15,8 +15,9 @@ BLOCKS = (
     CONTAINERS
     | HEADINGS
     | frozenset(
-        "address aside blockquote caption center dd details dialog dl dt fieldset figcaption figure "
-        "footer form header hgroup hr legend li menu nav ol p pre summary table th tr ul".split()
+        "address aside blockquote caption center dd details dialog dl dt fieldset figcaption "
+        "figure footer form header hgroup hr legend li menu nav ol p pre summary table th tr "
+        "ul".split()
     )
 )
 
@@ -32,13 +33,14 @@ FURNITURE_TAGS = frozenset(
     "style svg template textarea title video".split()
 )
 FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
+    "search".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies footer gdpr masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe "
-    "widget".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
+    "comments consent cookie cookies footer gdpr masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo related replies reply share sidebar social sponsor "
+    "sponsored subscribe widget".split()
 )
 
 # A class name with one of these words describes its element, as "has-sidebar" does.
@@ -78,7 +80,8 @@ def _name_words(attributes: dict) -> set[str]:
 
 def _is_hidden(attributes: dict) -> bool:
     style = (attributes.get("style") or "").replace(" ", "").lower()
-    return "hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in style
+    flagged = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    return flagged or "display:none" in style
 
 
 def _opened(tag: str, attributes: dict, parent: Element) -> Element:
@@ -88,7 +91,7 @@ def _opened(tag: str, attributes: dict, parent: Element) -> Element:
         named = tag != "main" and tag not in HEADINGS and not words.isdisjoint(FURNITURE_WORDS)
         furniture = furniture or named or role in FURNITURE_ROLES or _is_hidden(attributes)
         header = header or "header" in words
-        article = article or role in ("article", "main") or attributes.get("itemprop") == "articleBody"
+        article |= role in ("article", "main") or attributes.get("itemprop") == "articleBody"
     # A form may wrap a whole page, and a menu may lack its end tag; `main` is content even there.
     inherits = tag != "main"
     element = Element(

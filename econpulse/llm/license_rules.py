@@ -51,7 +51,7 @@ SENTENCES = {
     "AllRightsReserved": r"all rights reserved",
     "MitGrant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "MitNotice": r"the above copyright notice and this permission notice shall be included",
-    "IscGrant": r"permission to use copy modify and(?: or)? distribute this software for any purpose",
+    "IscGrant": r"permission to use copy modify and(?: or)? distribute this software",
     "BsdGrant": r"redistribution and use in source and binary forms with or without modification",
     "BsdSource": r"redistributions of source code must retain",
     "BsdBinary": r"redistributions in binary form must reproduce",

@@ -37,7 +37,10 @@ def normalise(sentence: Column) -> Column:
 def _identifiers(normalised: Column) -> Column:
     """The known sentences that a sentence contains, in the order in which they stand."""
     found = [
-        F.struct(F.regexp_instr(normalised, F.lit(rf"\b(?:{pattern})\b")).alias("at"), F.lit(name).alias("id"))
+        F.struct(
+            F.regexp_instr(normalised, F.lit(rf"\b(?:{pattern})\b")).alias("at"),
+            F.lit(name).alias("id"),
+        )
         for name, pattern in known.SENTENCES.items()
     ]
     return F.sort_array(F.filter(F.array(*found), lambda each: each.at > 0)).id

@@ -37,7 +37,8 @@ def line_hashes(docs: DataFrame, min_chars: int = 1) -> DataFrame:
     lines = lines.select("key", F.posexplode("lines").alias("position", "line"))
     content = F.btrim("line", F.lit(_WHITE_SPACE))
     digest = F.unhex(F.md5(F.translate(content, _UPPER_CASE, _UPPER_CASE.lower())))
-    return lines.where(F.length(content) >= min_chars).select("key", "position", digest.alias("hash"))
+    lines = lines.where(F.length(content) >= min_chars)
+    return lines.select("key", "position", digest.alias("hash"))
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,9 @@ class LineIndex:
 
     def __init__(self, spark: SparkSession, folder: str, min_docs: int = 10, fanout: int = 3):
         if min_docs < 1 or fanout < 2:
-            raise ValueError(f"min_docs must be at least 1 and fanout 2, not {min_docs} and {fanout}")
+            raise ValueError(
+                f"min_docs must be at least 1 and fanout 2, not {min_docs} and {fanout}"
+            )
         self.spark, self.folder = spark, folders.absolute(spark, folder)
         self.min_docs, self.fanout = min_docs, fanout
 
@@ -79,7 +82,7 @@ class LineIndex:
         return sorted(live, key=lambda run: run.first)
 
     def add(self, lines: DataFrame, batch: int) -> None:
-        """Count the `line_hashes` of new documents. A `batch` number that is not new adds nothing."""
+        """Count the `line_hashes` of new documents, if `batch` is above all earlier numbers."""
         runs = self.runs()
         if not runs or batch > runs[-1].last:
             tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
@@ -170,8 +173,8 @@ def remove_common_lines(
 ) -> DataFrame:
     """Remove from every `text` the lines found in `min_docs` documents or more.
 
-    Adds `n_lines`, counted before, and `n_dropped`. The whole corpus enters a new index in `batches`
-    before any line is removed, so the result does not depend on their number.
+    Adds `n_lines`, counted before, and `n_dropped`. The whole corpus enters a new index in
+    `batches` before any line is removed, so the result does not depend on their number.
 
     A null or empty text is one empty line and comes back empty, as does a text that loses every
     line. Documents are told apart by id and text together, a null id being one more value. So a

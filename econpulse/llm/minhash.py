@@ -80,7 +80,8 @@ def signatures(sets: Sets, width: int) -> np.ndarray:
         if not unfinished.any():
             break
         going_on = np.repeat(unfinished, sizes[running])
-        elements, first_slots, running = elements[going_on], first_slots[going_on], running[unfinished]
+        elements, first_slots = elements[going_on], first_slots[going_on]
+        running = running[unfinished]
         if rank:
             rows = rows[going_on]
         else:

@@ -54,7 +54,7 @@ def _size_and_letter_share(texts: Texts) -> dict[str, np.ndarray]:
 
 
 def _with_draws(docs: DataFrame, mixture: Mixture) -> tuple[DataFrame, str]:
-    """`docs` with each one's `size` and exponential `draw` in one struct, and that column's name."""
+    """`docs` with `size` and exponential `draw` in one struct, and that column's name."""
     name = unused_name(docs, "_draw")
     found = F.col(name)
     quality = F.col(mixture.quality).cast("double") if mixture.quality else found.letter_share

@@ -81,13 +81,15 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _stars(sketches: DataFrame) -> DataFrame:
-    """Each `node`, with its `size`, under every other node that is `leader` of one of its buckets."""
+    """Each `node`, with its `size`, under every other that is `leader` of one of its buckets."""
     nodes = sketches.where(F.col("size") > 0).groupBy("digest", "size")
     nodes = nodes.agg(F.min("row").alias("node"), F.first("buckets").alias("buckets"))
     entries = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
     neighbours = F.sum(F.col("count") - 1).over(Window.partitionBy("node"))
-    entries = materialize(entries.join(splittable(shared), "bucket").withColumn("count", neighbours))
+    entries = materialize(
+        entries.join(splittable(shared), "bucket").withColumn("count", neighbours)
+    )
     leaders = entries.groupBy("bucket").agg(F.max(F.struct("count", "node")).node.alias("leader"))
     led = entries.join(splittable(leaders), "bucket").where(F.col("node") != F.col("leader"))
     return materialize(led.select("leader", "node", "size").distinct())
@@ -141,7 +143,9 @@ def _link_within_blocks(
                 "node": nodes,
                 "root": nodes[minhash.union_find(len(nodes), *pairs)],
                 "size": sizes,
-                "difference": pa.array([None] * len(nodes) if whole_star else apart, pa.list_(pa.int64())),
+                "difference": pa.array(
+                    [None] * len(nodes) if whole_star else apart, pa.list_(pa.int64())
+                ),
             }
         ).slice(1)
 
@@ -164,8 +168,12 @@ def _holders_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         for first, end in pairwise([*firsts, len(batch)]):
             members = batch[first:end]
             differences = _as_sets(members["difference"])
-            shingles, at, counts = np.unique(differences.values, return_index=True, return_counts=True)
-            nodes = np.where(counts == 1, members["node"].to_numpy()[differences.owners[at]], _SEVERAL)
+            shingles, at, counts = np.unique(
+                differences.values, return_index=True, return_counts=True
+            )
+            nodes = np.where(
+                counts == 1, members["node"].to_numpy()[differences.owners[at]], _SEVERAL
+            )
             dealt = shingles % members["blocks"][0].as_py()
             order, (shards, sizes) = np.argsort(dealt), np.unique(dealt, return_counts=True)
             yield pa.record_batch(
@@ -180,8 +188,10 @@ def _holders_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def _count_own(shard: pa.Table) -> pa.Table:
     shingles, nodes = (pc.list_flatten(shard[name]).to_numpy() for name in ("shingles", "nodes"))
-    nodes, own = np.unique(nodes[~arrays.repeated(shingles) & (nodes != _SEVERAL)], return_counts=True)
-    return pa.table({"leader": pa.repeat(shard["leader"][0], len(nodes)), "node": nodes, "own": own})
+    held_by_one = ~arrays.repeated(shingles) & (nodes != _SEVERAL)
+    nodes, own = np.unique(nodes[held_by_one], return_counts=True)
+    leader = pa.repeat(shard["leader"][0], len(nodes))
+    return pa.table({"leader": leader, "node": nodes, "own": own})
 
 
 def _linkable(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -193,7 +203,9 @@ def _linkable(members: DataFrame, threshold: Fraction) -> DataFrame:
     holders = members.mapInArrow(
         _holders_by_shard, "leader long, shard long, shingles array<long>, nodes array<long>"
     )
-    own = holders.groupBy("leader", "shard").applyInArrow(_count_own, "leader long, node long, own long")
+    own = holders.groupBy("leader", "shard").applyInArrow(
+        _count_own, "leader long, node long, own long"
+    )
     own = own.groupBy("leader", "node").agg(F.sum("own").alias("own"))
     slack = (threshold.denominator - threshold.numerator) * F.col("size")
     counted = members.join(own, ["leader", "node"], "left")
@@ -239,7 +251,7 @@ def _components(docs: DataFrame, sketches: DataFrame, similarity: Similarity) ->
 
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row: `key`, `n_shingles`, `component_id`, `kept`, and a `group` if it has any duplicate."""
+    """Per row: `key`, `n_shingles`, `component_id`, `kept`, and a `group` if it has a duplicate."""
     sketches = _sketches(docs, similarity)
     sets = sketches.where(F.col("size") > 0).groupBy("digest")
     sets = sets.agg(

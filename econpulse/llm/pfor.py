@@ -7,7 +7,7 @@ need more are exceptions, whose high bits are patched in afterwards. A block's b
 | Bytes                    | Content                                                        |
 | ------------------------ | -------------------------------------------------------------- |
 | 4                        | the minimum, little-endian                                     |
-| 1, 1, 1, 1               | `count`, `width`, number of `exceptions`, `patch_bytes` of each |
+| 1, 1, 1, 1               | count, width, number of exceptions, bytes of each patch        |
 | width x ceil(count / 8)  | per bit, lowest first: that bit of every offset, first lowest  |
 | exceptions x (1 + patch) | an exception's position, then its high bits, little-endian     |
 
@@ -21,7 +21,13 @@ from econpulse.llm import arrays
 BLOCK_VALUES = 128
 
 HEADER = np.dtype(
-    [("minimum", "<u4"), ("count", "u1"), ("width", "u1"), ("exceptions", "u1"), ("patch_bytes", "u1")]
+    [
+        ("minimum", "<u4"),
+        ("count", "u1"),
+        ("width", "u1"),
+        ("exceptions", "u1"),
+        ("patch_bytes", "u1"),
+    ]
 )
 _PLANE_BYTES = BLOCK_VALUES // 8
 _EXCEPTION = np.dtype([("position", "u1"), ("high", "<u4")])
@@ -55,7 +61,9 @@ def block_counts(lengths: np.ndarray) -> np.ndarray:
     return -(-lengths // BLOCK_VALUES)
 
 
-def encode(values: np.ndarray, lengths: np.ndarray, percentile: int) -> tuple[np.ndarray, np.ndarray]:
+def encode(
+    values: np.ndarray, lengths: np.ndarray, percentile: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of consecutive non-empty sequences, and the size of each block.
 
     Every sequence starts a new block.
@@ -67,7 +75,8 @@ def encode(values: np.ndarray, lengths: np.ndarray, percentile: int) -> tuple[np
     headers["count"] = counts
     headers["minimum"] = np.minimum.reduceat(values, arrays.bounds_of(counts)[:-1])
     offsets = np.zeros((len(counts), BLOCK_VALUES), np.uint32)
-    offsets[_leading(headers["count"], BLOCK_VALUES)] = values - np.repeat(headers["minimum"], counts)
+    filled = _leading(headers["count"], BLOCK_VALUES)
+    offsets[filled] = values - np.repeat(headers["minimum"], counts)
 
     ordered = np.sort(offsets, axis=1)
     widths = _bit_lengths(ordered[rows, -1 - counts * (100 - percentile) // 100])
@@ -88,7 +97,9 @@ def encode(values: np.ndarray, lengths: np.ndarray, percentile: int) -> tuple[np
     listed = _leading(outliers, outliers.max())
     exceptions["position"][listed], exceptions["high"][listed] = position, highs[block, position]
 
-    sections = [each.view(np.uint8).reshape(len(counts), -1) for each in (headers, planes, exceptions)]
+    sections = [
+        each.view(np.uint8).reshape(len(counts), -1) for each in (headers, planes, exceptions)
+    ]
     stored = np.hstack(_stored_cells(headers))
     return np.hstack(sections)[stored], np.count_nonzero(stored, axis=1)
 

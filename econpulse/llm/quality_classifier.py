@@ -60,7 +60,8 @@ class QualityModel:
     def score(self, features: Column) -> Column:
         *slopes, constant = self.weights
         terms = F.zip_with(features, F.lit(slopes), lambda value, slope: value * slope)
-        return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(constant), lambda total, term: total + term)))
+        margin = F.aggregate(terms, F.lit(constant), lambda total, term: total + term)
+        return 1 / (1 + F.exp(-margin))
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,9 @@ class Risk:
     hessian: np.ndarray
 
     def __add__(self, other: "Risk") -> "Risk":
-        return Risk(self.value + other.value, self.gradient + other.gradient, self.hessian + other.hessian)
+        return Risk(
+            self.value + other.value, self.gradient + other.gradient, self.hessian + other.hessian
+        )
 
     def __rmul__(self, factor: float) -> "Risk":
         return Risk(factor * self.value, factor * self.gradient, factor * self.hessian)
@@ -83,14 +86,16 @@ class Risk:
 
 @dataclass(frozen=True)
 class Losses:
-    """The mean logistic losses of calling the trusted documents good or bad, and all of them bad."""
+    """The mean logistic losses of calling trusted documents good or bad, and all documents bad."""
 
     trusted_good: Risk
     trusted_bad: Risk
     unlabelled_bad: Risk
 
 
-def _partition_sums(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _partition_sums(
+    weights: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """For each of the `Losses`: the rows' number, and their summed loss, gradient and Hessian."""
     sums = np.zeros((3, 2 + _WIDTH + _WIDTH**2))
     for batch in batches:
@@ -148,7 +153,9 @@ def _minimise(
         if least - max(risk.after(step) for risk in pair) < training.tolerance:
             break
     else:
-        warnings.warn(f"the risk was still falling after {training.max_passes} passes", stacklevel=2)
+        warnings.warn(
+            f"the risk was still falling after {training.max_passes} passes", stacklevel=2
+        )
     return tuple(weights.tolist())
 
 
@@ -180,7 +187,7 @@ def estimate_prior(examples: DataFrame, training: Training = Training()) -> floa
 
 
 def quality_examples(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Per row of `docs`, stored: `doc_id`, `features`, and whether `trusted` lists that `doc_id`."""
+    """Per row of `docs`, stored: `doc_id`, `features`, and whether `trusted` lists that id."""
     ids = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct().hint("rebalance")
     rows = docs.select("doc_id", text_features().alias("features")).join(ids, "doc_id", "left")
     return materialize(rows.fillna({"trusted": False}))
@@ -202,7 +209,9 @@ def verdict(features: Column, model: QualityModel, threshold: float) -> Column:
     """A struct of `score`, from 0 to 1, and `predicted`, which is 1 from `threshold` on."""
     return let(
         model.score(features),
-        lambda score: F.struct(score.alias("score"), (score >= threshold).cast("int").alias("predicted")),
+        lambda score: F.struct(
+            score.alias("score"), (score >= threshold).cast("int").alias("predicted")
+        ),
     )
 
 

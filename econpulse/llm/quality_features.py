@@ -44,7 +44,8 @@ _KIND_OF_BYTE = np.array([list(arrays.byte_class(kind)) for kind in BYTE_KINDS.v
 def feature_matrix(texts: Texts) -> np.ndarray:
     """A row of `FEATURES` per text, each a share from 0 to 1 of its bytes or of its words."""
     histograms = [np.bincount(np.frombuffer(row, np.uint8), minlength=256) for row in texts.rows]
-    of_bytes = np.array(histograms) @ _KIND_OF_BYTE / np.maximum(np.diff(texts.bounds) - 1, 1)[:, None]
+    n_bytes = np.maximum(np.diff(texts.bounds) - 1, 1)
+    of_bytes = np.array(histograms) @ _KIND_OF_BYTE / n_bytes[:, None]
     words = texts.words()
     lengths, hashes, owners = words.ends - words.starts, texts.hashes(words), words.owners
     marks = [lengths <= SHORT_WORD, lengths >= LONG_WORD]

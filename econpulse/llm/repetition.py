@@ -145,7 +145,7 @@ def apply_quality_rules(docs: DataFrame, rules: RepetitionRules = RepetitionRule
     - `n_words`, `word_chars`, and `n_symbols` for the characters `#*$%&|<>`.
     - `n_dup_lines`: lines with a word that equal an earlier line.
     - `n_repeat_words`: words in three-word windows that occur twice or more, the first included.
-    - `dup_line_share`, `dup_<n>gram_share`: characters in lines or n-grams seen earlier in the text.
+    - `dup_line_share`, `dup_<n>gram_share`: characters in lines or n-grams that came before.
     - `base_failed`: too few words, or too many repeated ones. `exceeded`: shares over their limit.
 
     A document is kept if it fails neither. Rows are judged one by one, so null ids and repeated

@@ -46,7 +46,7 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repetition_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's counts of words, symbols and repeats, and whether the quality rules keep it."""
+    """Each document's words, symbols and repeats, and whether the quality rules keep it."""
     judged = apply_quality_rules(_texts(spark, folder)).drop("text")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     leading = ["doc_id", *counts, "base_failed", "kept"]
@@ -105,7 +105,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def encode_corpus(docs: DataFrame, path: str | None = None, tokenizers: str | None = None) -> DataFrame:
+def encode_corpus(
+    docs: DataFrame, path: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
     """Write token files to `path`, and read back each document's place and checksum.
 
     Without a `path` they go to a new folder in the session's shared one.

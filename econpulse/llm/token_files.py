@@ -2,7 +2,7 @@
 
 A corpus folder holds two Parquet tables, which Spark commits whole even if executors are lost:
 
-- `shards`: files in ascending `doc_id` order. A document's row has its ids as `blocks` (see `pfor`),
+- `shards`: files in ascending `doc_id` order. A document's row has its ids as `pfor` `blocks`,
   the byte at which each block starts, and its `offset` in tokens within its `shard`.
 - `index`: each `shard` with the number of tokens in all shards before it.
 """

@@ -71,7 +71,8 @@ class Encoder:
         cuts[texts.bounds[:-1]] = cuts[separators] = True
         edges = np.append(np.flatnonzero(cuts), len(cuts))
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(texts.data)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+        pieces = pieces.dictionary_encode()
 
         encoded = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
         chosen, last_pieces = pieces.indices.to_numpy().copy(), np.searchsorted(edges, separators)

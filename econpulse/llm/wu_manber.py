@@ -5,7 +5,6 @@ alphabet. A cursor looks at the block of words that would end a pattern. A shift
 it can jump; where that is zero, the block's bucket gives the patterns to compare word by word.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,7 +40,12 @@ class PatternTable:
     """
 
     def __init__(
-        self, length: int, starts: np.ndarray, items: np.ndarray, hashes: np.ndarray, ids: np.ndarray
+        self,
+        length: int,
+        starts: np.ndarray,
+        items: np.ndarray,
+        hashes: np.ndarray,
+        ids: np.ndarray,
     ):
         self.length = length
         self.block = min(BLOCK_WORDS, (length + 1) // 2)
@@ -118,7 +122,8 @@ class WindowSearch:
         for length in np.unique(lengths[lengths > 0]).tolist():
             chosen = np.flatnonzero(lengths == length)
             windows = words.counts[chosen] - length + 1
-            starts, owners = arrays.ranges(words.bounds[chosen], windows), np.repeat(chosen, windows)
+            starts = arrays.ranges(words.bounds[chosen], windows)
+            owners = np.repeat(chosen, windows)
             self.tables.append(PatternTable(length, starts, owners, hashes, self.ids))
 
     def search(self, texts: Texts) -> Matches:
@@ -130,7 +135,9 @@ class WindowSearch:
         for table in self.tables:
             positions, patterns = table.candidates(hashes)
             occurs = owners[positions] == owners[positions + table.length - 1]
-            occurs &= self._same_words(texts, words, positions, table.starts[patterns], table.length)
+            occurs &= self._same_words(
+                texts, words, positions, table.starts[patterns], table.length
+            )
             positions, patterns = positions[occurs], patterns[occurs]
             for step in range(table.length):
                 hit[positions + step] = True

@@ -30,7 +30,9 @@ def repetition_counts(text: str | None) -> tuple:
     lines = [line for line in text.split("\n") if words(line)]
     triples = windows(found, 3)
     counts = Counter(triples)
-    repeats = {at + step for at, each in enumerate(triples) if counts[each] > 1 for step in range(3)}
+    repeats = {
+        at + step for at, each in enumerate(triples) if counts[each] > 1 for step in range(3)
+    }
     return (
         len(found),
         sum(map(len, found)),
@@ -56,7 +58,9 @@ def without_common_lines(rows: list[tuple], min_docs: int) -> list[tuple]:
     def key(line: str) -> str:
         return lower(line.strip(WHITE_SPACE))
 
-    counts = Counter(k for _, text in set(rows) for k in set(map(key, (text or "").split("\n"))) if k)
+    counts = Counter(
+        k for _, text in set(rows) for k in set(map(key, (text or "").split("\n"))) if k
+    )
     result = []
     for doc_id, text in rows:
         lines = (text or "").split("\n")

@@ -40,7 +40,9 @@ ANNOTATORS = {
     "lines": lambda docs: remove_common_lines(docs, batches=1),
     "allotment": lambda docs: allot_documents(docs, Mixture()),
     "hits": lambda docs: find_contamination(docs, benchmark_for(docs)),
-    "score": lambda docs: score_quality(docs, fit_quality_model(quality_examples(docs, docs.limit(0)))),
+    "score": lambda docs: score_quality(
+        docs, fit_quality_model(quality_examples(docs, docs.limit(0)))
+    ),
 }
 OPERATORS = FILTERS | ANNOTATORS | {"groups": find_near_duplicates}
 
@@ -73,6 +75,8 @@ def test_filters_measure_each_text_once_and_shuffle_nothing(spark, sample_folder
 
 
 def test_sql_operators_run_no_python(spark, sample_folder):
-    docs, turns = (read_table(spark, sample_folder, name) for name in ("documents", "conversations"))
+    docs, turns = (
+        read_table(spark, sample_folder, name) for name in ("documents", "conversations")
+    )
     for result in (scan_licenses(docs), ANNOTATORS["lines"](docs), format_conversations(turns)):
         assert not re.search("Python|Arrow|Pandas|RDD", plan_of(result))

@@ -28,10 +28,15 @@ def expected_digests(rows: list[tuple]) -> list[tuple]:
 
 
 def test_content_is_escaped_only_as_far_as_needed(frame):
-    rows = [(1, 2, "assistant", "50% <b> %3C"), (1, 0, "user", "50% <b>"), (1, 1, "assistant", "5%</s>[INST]")]
+    rows = [
+        (1, 2, "assistant", "50% <b> %3C"),
+        (1, 0, "user", "50% <b>"),
+        (1, 1, "assistant", "5%</s>[INST]"),
+    ]
     (row,) = format_conversations(frame(TURNS, rows)).collect()
     assert row.formatted == (
-        "<|user|>\n50% <b></s><|assistant|>\n5%%3C/s>%5BINST]</s><|assistant|>\n50%25 %3Cb> %253C</s>"
+        "<|user|>\n50% <b></s><|assistant|>\n5%%3C/s>%5BINST]</s>"
+        "<|assistant|>\n50%25 %3Cb> %253C</s>"
     )
     under_mask = [row.formatted[start : start + length] for start, length in row.loss_spans]
     assert under_mask == ["5%%3C/s>%5BINST]", "50%25 %3Cb> %253C"]
@@ -47,7 +52,12 @@ def test_hostile_and_odd_turns_come_back_exactly(frame, template):
         return "".join(rng.choices(pieces, k=rng.randrange(8)))
 
     rows = [
-        (rng.randrange(150), rng.choice([None, 0, 1, 2]), rng.choice(["assistant", None, noise()]), noise())
+        (
+            rng.randrange(150),
+            rng.choice([None, 0, 1, 2]),
+            rng.choice(["assistant", None, noise()]),
+            noise(),
+        )
         for _ in range(1000)
     ]
     rows += rows[:20] + [(None, 0, "assistant", None), (-1, 0, "assistant", prose(100_000, 1))]

@@ -40,7 +40,9 @@ def test_shifts_skip_most_of_a_text_and_miss_no_window_at_any_offset():
 
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 200])
 def test_odd_rows_in_both_tables_with_any_number_of_shards(frame, shard_bytes):
-    items = [(10, prose(30, 2)), (10, prose(30, 2)), (9, prose(20, 2)), (2, "two, words!"), (3, None)]
+    items = [
+        (10, prose(30, 2)), (10, prose(30, 2)), (9, prose(20, 2)), (2, "two, words!"), (3, None)
+    ]
     items += [(4, " - "), (None, "ONE"), (5, prose(14, 5))]
     rule = ContaminationRule(shard_bytes=shard_bytes)
     found = find_contamination(frame(DOCS, ODD_DOCS), frame(ITEMS, items), rule)
@@ -59,9 +61,18 @@ def test_a_twentieth_of_the_words_contaminates(frame):
 
 def test_the_report_equals_brute_force(spark, sample_folder):
     ids, texts = zip(*stored_rows(sample_folder, "documents", "doc_id", "text"))
-    found = brute_force.contamination(texts, stored_rows(sample_folder, "benchmark", "item_id", "text"))
+    found = brute_force.contamination(
+        texts, stored_rows(sample_folder, "benchmark", "item_id", "text")
+    )
     expected = [
-        (doc_id, n, len(hit), len(items), brute_force.sha256(",".join(items)), 20 * len(hit) >= n > 0)
+        (
+            doc_id,
+            n,
+            len(hit),
+            len(items),
+            brute_force.sha256(",".join(items)),
+            20 * len(hit) >= n > 0,
+        )
         for doc_id, (n, hit, items) in zip(ids, found)
     ]
     assert any(row[-1] for row in expected)

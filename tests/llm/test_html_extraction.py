@@ -22,15 +22,15 @@ LINKS = "<ul>" + "<li><a href='/x'>Elsewhere on this site</a>" * 6 + "</ul>"
 @pytest.mark.parametrize(
     "page",
     [
-        f"<title>Site</title><header><h1>Site</h1></header><nav>{LINKS}</nav><article>{STORY}</article>"
-        f"<aside><p>{ASIDE}</aside><footer>{ASIDE}</footer>",
+        f"<title>Site</title><header><h1>Site</h1></header><nav>{LINKS}</nav>"
+        f"<article>{STORY}</article><aside><p>{ASIDE}</aside><footer>{ASIDE}</footer>",
         f"<body class='has-sidebar'><div id='cookieBanner'>{ASIDE}</div><div class='post'>{STORY}"
-        f"<div class='ad-slot'>Buy</div><form><label>Mail</label></form><script>'</p>'</script></div>"
-        f"<section class='comments'><article><p>{ASIDE}</article></section>",
-        f"<div><div>{LINKS}<p>Welcome back</p></div><div>{STORY}</div><div>{LINKS}<p>Imprint</div></div>",
+        f"<div class='ad-slot'>Buy</div><form><label>Mail</label></form><script>'</p>'</script>"
+        f"</div><section class='comments'><article><p>{ASIDE}</article></section>",
+        f"<div><div>{LINKS}<p>Welcome back</p></div><div>{STORY}</div><div>{LINKS}<p>Imprint</div>",
         f"<table><tr><td>{LINKS}<td>{STORY}</td><td><b>Weather</b> <i>sunny</i></table>",
         f"<form><nav>{LINKS}<main>{STORY}{LINKS}<p hidden>{ASIDE}</p></main><div>{ASIDE}</div>",
-        f"<main><article>{STORY}</article><article><h3><a href='/y'>Next</a></h3>A teaser.</article></main>",
+        f"<main><article>{STORY}</article><article><h3><a href='/y'>Next</a></h3>A teaser.</main>",
     ],
 )
 def test_the_article_is_found_whole_in_any_layout(page):
@@ -59,10 +59,16 @@ def test_smoothing_carries_a_short_line_with_its_dense_neighbours():
     assert np.flatnonzero(upper_cluster(smoothed(ratios))).tolist() == [7, 8, 9, 10, 11]
 
 
-@given(st.lists(st.sampled_from("<p> </p> <a> <div> </div> <main> <nav> <! <!-- &# ; < > x &nbsp;".split())))
+@given(
+    st.lists(
+        st.sampled_from("<p> </p> <a> <div> </div> <main> <nav> <! <!-- &# ; < > x &nbsp;".split())
+    )
+)
 def test_any_markup_gives_trimmed_blocks(pieces):
     text = main_text("".join(pieces))
-    assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n\n"))
+    assert not text or all(
+        block and block == " ".join(block.split()) for block in text.split("\n\n")
+    )
 
 
 def test_odd_rows(frame):

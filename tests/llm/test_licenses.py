@@ -37,7 +37,11 @@ CASES = [
     (MPL, ["MPL-2.0"], "copyleft"),
     ("Copyright 2021 Example\nSPDX-License-Identifier: Apache-2.0", ["Apache-2.0"], "permissive"),
     ("RELEASED UNDER THE LGPLv3", ["LGPL-3.0"], "copyleft"),
-    ("Available under a Creative Commons Attribution-ShareAlike licence.", ["CC-BY-SA"], "copyleft"),
+    (
+        "Available under a Creative Commons Attribution-ShareAlike licence.",
+        ["CC-BY-SA"],
+        "copyleft",
+    ),
     (
         "Licenced under the MIT licence. Images are licensed under CC BY-NC-ND 3.0.",
         ["MIT", "CC-BY-NC-ND-3.0"],
@@ -66,7 +70,9 @@ def test_sentences_in_order_make_a_licence(frame):
 
 
 def test_odd_rows_state_nothing(frame):
-    found = rows_of(scan_licenses(frame(DOCS, ODD_DOCS)), "licenses", "license_category", "license_sentences")
+    found = rows_of(
+        scan_licenses(frame(DOCS, ODD_DOCS)), "licenses", "license_category", "license_sentences"
+    )
     assert found == [([], "none", [])] * len(ODD_DOCS)
 
 

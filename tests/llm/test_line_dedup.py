@@ -51,6 +51,8 @@ def test_runs_are_sorted_compacted_and_skip_settled_lines(spark, frame, tmp_path
 
 def test_the_report_equals_brute_force(spark, sample_folder):
     rows = stored_rows(sample_folder, "documents", "doc_id", "text")
-    expected = [(*row[:3], brute_force.sha256(row[3])) for row in brute_force.without_common_lines(rows, 10)]
+    expected = [
+        (*row[:3], brute_force.sha256(row[3])) for row in brute_force.without_common_lines(rows, 10)
+    ]
     assert any(row[2] for row in expected)
     assert rows_of(common_line_report(spark, sample_folder)) == in_order(expected)

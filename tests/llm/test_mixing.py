@@ -19,15 +19,20 @@ def assert_meets_targets(allotted) -> None:
     weights = {source: (5, 2, 1)[rank % 3] for rank, source in enumerate(sizes)}
     for source, target in brute_force.mixing_targets(sizes, weights, 1.5, 2).items():
         own = [row for row in rows if row.source == source]
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)
-        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2 + 1e-6
+        assert all(
+            (row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own
+        )
+        miss = abs(sum(row.taken for row in own) - target)
+        assert miss <= max(row.size for row in own) / 2 + 1e-6
         assert max(row.copies for row in own) <= min(2, min(row.copies for row in own) + 1)
 
 
 def test_odd_sources_get_capped_and_reshared_targets(frame):
     shares = {"Z": 3, "a": 300, "é": 150, "～": 40, "\U0001f600": 90, None: 60, "": 200}
     sources = [source for source, count in shares.items() for _ in range(count)]
-    rows = [(number, prose(5 + number % 40, number), source) for number, source in enumerate(sources)]
+    rows = [
+        (number, prose(5 + number % 40, number), source) for number, source in enumerate(sources)
+    ]
     assert_meets_targets(allot_documents(frame(SOURCED, [*rows, (-1, None, "silent")]), MIXTURE))
 
 

@@ -13,7 +13,9 @@ from tests.llm.made_up import DOCS, ODD_DOCS, edited, in_order, prose, stored_ro
 
 
 def signature_without_early_stop(elements: np.ndarray, width: int) -> list[int]:
-    slots, draws = [2**64 - 1] * width, [minhash.draws(elements, rank, width) for rank in range(width)]
+    slots, draws = [2**64 - 1] * width, [
+        minhash.draws(elements, rank, width) for rank in range(width)
+    ]
     for element in range(len(elements)):
         order = list(range(width))
         for rank, (places, fractions) in enumerate(draws):

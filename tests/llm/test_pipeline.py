@@ -16,7 +16,9 @@ def write_tables(frame, folder, rows) -> str:
 
 
 def test_each_stage_removes_its_own_cases_and_no_clean_document(spark, frame, tmp_path):
-    clean = [(number, prose(200, number), None, ["a", "b", None][number % 3]) for number in range(30)]
+    clean = [
+        (number, prose(200, number), None, ["a", "b", None][number % 3]) for number in range(30)
+    ]
     poor = [(100, None), (101, "too short"), (102, "again and again " * 50)]
     copies = [(200, prose(200, 0)), (201, edited(prose(200, 1), 2, 0)), clean[2]]
     quoting = [(300, f"{prose(200, 50)} {ITEM}")]

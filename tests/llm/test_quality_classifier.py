@@ -46,7 +46,9 @@ def test_prior_and_classes_are_learned_without_negatives(frame, model):
 
 
 def test_the_weights_minimise_the_non_negative_risk(model):
-    rows = np.column_stack([feature_matrix(Texts([text.encode() for text in TEXTS])), np.ones(N_ALL)])
+    rows = np.column_stack(
+        [feature_matrix(Texts([text.encode() for text in TEXTS])), np.ones(N_ALL)]
+    )
     ridge = Training().penalty * np.maximum(rows.var(axis=0), LEAST_DEVIATION**2)
 
     def risk(weights: np.ndarray) -> float:
@@ -62,7 +64,9 @@ def test_the_weights_minimise_the_non_negative_risk(model):
 def test_odd_rows_get_scores_from_their_text_alone(frame, model):
     scored = rows_of(score_quality(frame(DOCS, ODD_DOCS).repartition(4), model), "text", "score")
     assert len(scored) == len(ODD_DOCS) and all(0 <= score <= 1 for _, score in scored)
-    assert len({(text or "", score) for text, score in scored}) == len({text or "" for text, _ in scored})
+    assert len({(text or "", score) for text, score in scored}) == len(
+        {text or "" for text, _ in scored}
+    )
 
 
 @pytest.mark.parametrize("trusted", [[], [(8,)], [(doc_id,) for doc_id, _ in ODD_DOCS]])
@@ -78,9 +82,13 @@ def test_running_out_of_passes_is_reported(examples):
         fit_quality_model(examples, Training(prior=0.7, max_passes=2))
 
 
-def test_the_report_is_accurate_on_held_out_rows_whose_labels_it_never_sees(spark, sample_folder, tmp_path):
+def test_the_report_is_accurate_on_held_out_rows_whose_labels_it_never_sees(
+    spark, sample_folder, tmp_path
+):
     report = quality_scores(spark, sample_folder).toPandas().set_index("doc_id").sort_index()
-    assert report.held_out.tolist() == [zlib.crc32(b"%d" % doc_id) % 5 == 0 for doc_id in report.index]
+    assert report.held_out.tolist() == [
+        zlib.crc32(b"%d" % doc_id) % 5 == 0 for doc_id in report.index
+    ]
     labels = stored_rows(sample_folder, "labels", "doc_id", "quality")
     for quality in (0, 1):
         own = report.loc[[doc_id for doc_id, label in labels if label == quality]]

@@ -32,7 +32,10 @@ def plain_ids(texts: list[str | None]) -> list[bytes]:
     return [np.array([*each.ids, END_ID], "<u4").tobytes() for each in encoded]
 
 
-@given(st.lists(st.tuples(st.lists(VALUES, min_size=1), st.integers(1, 40)), min_size=1), st.integers(1, 100))
+@given(
+    st.lists(st.tuples(st.lists(VALUES, min_size=1), st.integers(1, 40)), min_size=1),
+    st.integers(1, 100),
+)
 def test_blocks_survive_a_round_trip(sequences, percentile):
     sequences = [values * times for values, times in sequences]
     values = np.concatenate(sequences).astype(np.uint32)

@@ -1,7 +1,25 @@
 """Fitted and learned results: trends, a consensus index, forecasts, regimes and text models."""
 
+import logging
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Convergence:
+    """An iterative fit ends when it moves less than `tolerance`, or else after `max_steps`."""
+
+    tolerance: float = 1e-3
+    max_steps: int = 200
+
+    def check(self, model_name: str, steps: int) -> None:
+        """Warn if a fit was ended by the bound."""
+        if steps >= self.max_steps:
+            log.warning("the %s had not settled after %d steps", model_name, steps)
+
 
 def training_size(examples: DataFrame) -> int:
     """The number of examples to train on, which must be at least one."""

@@ -13,7 +13,8 @@ from econpulse.functions.dates import month_number, month_start
 from econpulse.models import training_size
 from econpulse.operators.joins import broadcast_if_small
 from econpulse.operators.relational import drop_incomplete, first_per_key
-from econpulse.plans.studies import agency_inflation, price_levels
+from econpulse.operators.timeseries import percent_change
+from econpulse.plans.studies import price_levels
 from econpulse.plans.views import REGION_MONTH
 from econpulse.session import concurrently, materialize, work_folder
 from econpulse.sources.tables import Tables
@@ -33,15 +34,17 @@ PENALTY = 0.1
 def forecast_inputs(prices: DataFrame, news: DataFrame) -> DataFrame:
     """Per agency and `month_date` to forecast: what was known by the end of the month before.
 
-    `actual_inflation` is the outcome, null where it is not known yet.
+    There is a row for the month after every price. A predictor is null where the prices that it
+    needs are missing, and so is the outcome, `actual_inflation`.
     """
 
     def own_mean(first: int, last: int) -> Column:
         calendar = Window.partitionBy("agency_id").orderBy(month_number("month_date"))
         return F.avg("inflation").over(calendar.rangeBetween(first, last))
 
+    inflation = percent_change("indicator_value", ["agency_id"]).alias("inflation")
     own = materialize(
-        agency_inflation(prices, 1).withColumns(
+        prices.select("agency_id", *REGION_MONTH, inflation).withColumns(
             {
                 "quarter_mean": own_mean(-2, 0),
                 "year_mean": own_mean(-11, 0),
@@ -64,9 +67,15 @@ def forecast_inputs(prices: DataFrame, news: DataFrame) -> DataFrame:
     )
 
 
+def with_fallbacks(inputs: DataFrame, usual_inflation: float) -> DataFrame:
+    """Fill an agency's missing predictors with its region's inflation, or else with the usual."""
+    regional = F.coalesce("regional_inflation", F.lit(usual_inflation))
+    return inputs.withColumns({name: F.coalesce(name, regional) for name in PREDICTORS})
+
+
 def train_forecaster(inputs: DataFrame) -> PipelineModel:
-    """Fit the rows with a known outcome, in one pass."""
-    examples = drop_incomplete(inputs, ["actual_inflation"])
+    """Fit the rows with all predictors and a known outcome, in one pass."""
+    examples = drop_incomplete(inputs, [*PREDICTORS, "actual_inflation"])
     regression = LinearRegression(
         labelCol="actual_inflation",
         predictionCol="predicted_inflation",
@@ -92,7 +101,8 @@ def inflation_forecast(
     inputs = forecast_inputs(price_levels(tables), tables.news)
     later = F.col("month_date") >= backtest_from
     model = train_forecaster(inputs.where(~later))
-    backtest = model.transform(drop_incomplete(inputs.where(later), ["actual_inflation"])).select(
+    checkable = drop_incomplete(inputs.where(later), [*PREDICTORS, "actual_inflation"])
+    backtest = model.transform(checkable).select(
         "agency_id", "month_date", "actual_inflation", "predicted_inflation"
     )
     miss = F.abs(F.col("predicted_inflation") - F.col("actual_inflation"))
@@ -103,14 +113,17 @@ def inflation_forecast(
 
 
 def inflation_outlook(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """Each agency's forecast for the month after its latest, by a saved or newly fitted model."""
+    """Each agency's forecast for the month after its latest price, by a saved or new model.
+
+    Where the price of the month before is missing, as for a quarterly agency, so is
+    `previous_inflation`, and the forecast leans on the region's.
+    """
     tables = Tables(spark, folder)
     inputs = forecast_inputs(price_levels(tables), tables.news)
     model = PipelineModel.load(model_path) if model_path else train_forecaster(inputs)
-    return model.transform(first_per_key(inputs, ["agency_id"], [F.desc("month_date")])).select(
-        "agency_id",
-        "region_id",
-        "month_date",
-        F.col("inflation").alias("previous_inflation"),
-        "predicted_inflation",
+    latest = first_per_key(inputs, ["agency_id"], [F.desc("month_date")])
+    latest = latest.withColumn("previous_inflation", F.col("inflation"))
+    usual = inputs.agg(F.avg("inflation")).first()[0] or 0.0
+    return model.transform(with_fallbacks(latest, usual)).select(
+        "agency_id", "region_id", "month_date", "previous_inflation", "predicted_inflation"
     )

@@ -1,4 +1,4 @@
-"""Cheap models of news text that learn from the labels, scores and tags already at hand.
+"""Cheap models of news text that learn from the labels and scores already at hand.
 
 All use hashed words, which need no vocabulary and keep a model's size fixed however much
 text there is. Each is trained on older articles and checked on newer ones.
@@ -7,18 +7,16 @@ text there is. Each is trained on older articles and checked on newer ones.
 import logging
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from econpulse.functions.text import normalize_tag, words
-from econpulse.models import training_size
+from econpulse.functions.text import words
+from econpulse.models import Convergence, training_size
 from econpulse.operators.relational import drop_incomplete, first_per_key
-from econpulse.plans.lake import usable_articles
 from econpulse.schemas import RAW_ROW_KEY
 from econpulse.session import across_cores, concurrently, materialize, work_folder
 from econpulse.settings import SENTIMENT_LABELS
@@ -27,10 +25,8 @@ from econpulse.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 WORD_BUCKETS = 2**15
-MAX_TAGS = 1_000
 CLASSIFIERS_CHECKED_FROM = date(2021, 1, 1)
 SCORES_CHECKED_FROM = date(2022, 1, 1)
-TRAINING_STEPS = 15
 
 # Ridge penalties on the summed loss, so that they fade as the examples grow in number.
 LABEL_PENALTY = 20
@@ -50,7 +46,7 @@ def with_features(rows: DataFrame, text_words: Column) -> DataFrame:
     return hashing.transform(rows.withColumn("words", text_words)).drop("words")
 
 
-def _share_equal(predictions: DataFrame, given: str, predicted: str) -> float | None:
+def share_equal(predictions: DataFrame, given: str, predicted: str) -> float | None:
     return predictions.agg(F.avg((F.col(given) == F.col(predicted)).cast("int"))).first()[0]
 
 
@@ -69,16 +65,21 @@ def labelled_examples(raw: DataFrame, scores: DataFrame) -> DataFrame:
     return with_features(examples, article_words()).select(*labels.columns, "features")
 
 
-def train_label_model(examples: DataFrame) -> LogisticRegressionModel:
+def train_label_model(
+    examples: DataFrame, until: Convergence = Convergence()
+) -> LogisticRegressionModel:
     """Logistic regression from `features` to `cached_label`."""
     labels = StringIndexerModel.from_labels(list(SENTIMENT_LABELS), "cached_label", "label")
     classifier = LogisticRegression(
         family="multinomial",
-        maxIter=TRAINING_STEPS,
+        maxIter=until.max_steps,
+        tol=until.tolerance,
         regParam=LABEL_PENALTY / training_size(examples),
         standardization=False,
     )
-    return classifier.fit(labels.transform(examples))
+    model = classifier.fit(labels.transform(examples))
+    until.check("label model", model.summary.totalIterations)
+    return model
 
 
 def predict_labels(model: LogisticRegressionModel, articles: DataFrame) -> DataFrame:
@@ -92,28 +93,20 @@ def predict_labels(model: LogisticRegressionModel, articles: DataFrame) -> DataF
     return labelled.withColumn("sentiment_score", F.col("p_positive") - F.col("p_negative"))
 
 
-def train_tag_model(examples: DataFrame) -> PipelineModel:
-    """Naive Bayes from `features` to `given_tag`, which takes one pass for any number of tags.
-
-    The complement form (Rennie et al., 2003) does not favour the tags with the most examples.
-    """
-    tags = sorted(tag for (tag,) in examples.select("given_tag").distinct().take(MAX_TAGS + 1))
-    if not 0 < len(tags) <= MAX_TAGS:
-        raise ValueError(f"the examples must have from 1 to {MAX_TAGS} different tags")
-    indexed = StringIndexerModel.from_labels(tags, "given_tag", "label").transform(examples)
-    names = IndexToString(inputCol="prediction", outputCol="predicted_tag", labels=tags)
-    return Pipeline(stages=[NaiveBayes(modelType="complement"), names]).fit(indexed)
-
-
-def train_score_model(examples: DataFrame) -> LinearRegressionModel:
+def train_score_model(
+    examples: DataFrame, until: Convergence = Convergence()
+) -> LinearRegressionModel:
     """Ridge regression from `features` to `stored_score`."""
     regression = LinearRegression(
         labelCol="stored_score",
-        maxIter=TRAINING_STEPS,
+        maxIter=until.max_steps,
+        tol=until.tolerance,
         regParam=SCORE_PENALTY / training_size(examples),
         standardization=False,
     )
-    return regression.fit(examples)
+    model = regression.fit(examples)
+    until.check("score model", model.summary.totalIterations)
+    return model
 
 
 def sentiment_label_model(
@@ -121,6 +114,7 @@ def sentiment_label_model(
     folder: str,
     checked_from: date = CLASSIFIERS_CHECKED_FROM,
     model_path: str | None = None,
+    until: Convergence = Convergence(),
 ) -> DataFrame:
     """Learn the cached model's labels from older articles, and label the newer ones.
 
@@ -130,39 +124,22 @@ def sentiment_label_model(
     model_path = model_path or work_folder(spark, "label-model")
     examples = materialize(labelled_examples(tables.raw_news, tables.scores))
     newer = F.col("news_date") >= checked_from
-    model = train_label_model(examples.where(~newer))
+    model = train_label_model(examples.where(~newer), until)
     predictions = predict_labels(model, examples.where(newer))
     accuracy, _ = concurrently(
         spark,
-        lambda: _share_equal(predictions, "cached_label", "predicted_label"),
+        lambda: share_equal(predictions, "cached_label", "predicted_label"),
         lambda: model.save(model_path),
     )
     log.info("label model %s: accuracy %s from %s on", model_path, accuracy, checked_from)
     return predictions
 
 
-def news_tag_model(
-    spark: SparkSession, folder: str, checked_from: date = CLASSIFIERS_CHECKED_FROM
-) -> DataFrame:
-    """Learn topic tags from older tagged articles, and predict one for every other article."""
-    usable = usable_articles(across_cores(Tables(spark, folder).raw_news, *RAW_ROW_KEY))
-    articles = materialize(
-        with_features(usable, article_words()).select(
-            *RAW_ROW_KEY, "news_date", normalize_tag("tag").alias("given_tag"), "features"
-        )
-    )
-    training = F.isnotnull("given_tag") & (F.col("news_date") < checked_from)
-    model = train_tag_model(articles.where(training))
-    predictions = model.transform(articles.where(~training)).select(
-        *RAW_ROW_KEY, "given_tag", "predicted_tag"
-    )
-    accuracy = _share_equal(predictions, "given_tag", "predicted_tag")
-    log.info("tag model: accuracy %s from %s on", accuracy, checked_from)
-    return predictions
-
-
 def sentiment_score_backfill_model(
-    spark: SparkSession, folder: str, checked_from: date = SCORES_CHECKED_FROM
+    spark: SparkSession,
+    folder: str,
+    checked_from: date = SCORES_CHECKED_FROM,
+    until: Convergence = Convergence(),
 ) -> DataFrame:
     """Estimate scores from headlines: for unscored articles, and as a check for recent ones."""
     titled = drop_incomplete(across_cores(Tables(spark, folder).news, "article_id"), ["title"])
@@ -172,7 +149,7 @@ def sentiment_score_backfill_model(
         )
     )
     training = F.isnotnull("stored_score") & (F.col("news_date") < checked_from)
-    model = train_score_model(articles.where(training))
+    model = train_score_model(articles.where(training), until)
     within_range = F.least(F.greatest("prediction", F.lit(-1.0)), F.lit(1.0))
     predictions = model.transform(articles.where(~training)).select(
         "article_id", "news_date", "stored_score", within_range.alias("predicted_score")

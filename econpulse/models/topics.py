@@ -1,30 +1,25 @@
 """Themes in the news, found without tags by clustering the articles' TF-IDF vectors."""
 
-import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from econpulse.functions.dates import month_start
 from econpulse.functions.text import words
-from econpulse.models import training_size
+from econpulse.models import Convergence, training_size
+from econpulse.models.text import WORD_BUCKETS
 from econpulse.operators.joins import splittable
-from econpulse.operators.relational import first_per_key
+from econpulse.operators.relational import first_per_key, top_n_per_group
 from econpulse.plans.lake import first_scores, usable_articles
 from econpulse.schemas import RAW_ROW_KEY
 from econpulse.session import materialize
 from econpulse.sources.tables import Tables
 
 THEMES = 20
-VOCABULARY_SIZE = 20_000
 WORDS_PER_NAME = 6
 
-# A word in a larger share of the articles is boilerplate, and one in a smaller share is noise.
-COMMONEST_WORD_SHARE = 0.1
-RAREST_WORD_SHARE = 0.002
-
 
 def distinct_articles(raw: DataFrame) -> DataFrame:
     """The usable articles with their different `words`. One delivered again counts once."""
@@ -36,36 +31,43 @@ def distinct_articles(raw: DataFrame) -> DataFrame:
     )
 
 
-def assign_themes(articles: DataFrame, themes: int = THEMES) -> DataFrame:
-    """Replace `words` by a `theme_id` from 1 and that theme's most telling `theme_words`."""
+def _theme_names(themed: DataFrame, size: int) -> DataFrame:
+    """Per theme, the words with the greatest TF-IDF weight over its articles, out of all words."""
+    counts = themed.select("theme_id", F.explode("words").alias("word"))
+    everywhere = F.sum("count").over(Window.partitionBy("word"))
+    weight = F.col("count") * F.log((size + 1) / (everywhere + 1))
+    weighted = counts.groupBy("theme_id", "word").count().withColumn("weight", weight)
+    leading = top_n_per_group(weighted, ["theme_id"], [F.desc("weight"), "word"], WORDS_PER_NAME)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))
+    return leading.groupBy("theme_id").agg(F.array_join(in_order.word, " ").alias("theme_words"))
+
+
+def assign_themes(
+    articles: DataFrame, themes: int = THEMES, until: Convergence = Convergence(tolerance=0.005)
+) -> DataFrame:
+    """Replace `words` by a `theme_id` from 1 and that theme's most telling `theme_words`.
+
+    Every word counts: it is hashed, and weighs less the more articles have it.
+    """
     articles = materialize(articles)
     size = training_size(articles)
-    kept = [name for name in articles.columns if name != "words"]
-    counts = CountVectorizer(
-        inputCol="words",
-        outputCol="present",
-        vocabSize=VOCABULARY_SIZE,
-        minDF=max(RAREST_WORD_SHARE * size, 1),
-        maxDF=max(COMMONEST_WORD_SHARE * size, 1),
-    )
     stages = [
-        counts,
+        HashingTF(inputCol="words", outputCol="present", numFeatures=WORD_BUCKETS, binary=True),
         IDF(inputCol="present", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-    ]
-    weighting = Pipeline(stages=stages).fit(articles)
-    vectors = materialize(weighting.transform(articles).select(*kept, "features"))
-    clusters = KMeans(k=themes, maxIter=12, tol=0.01, seed=0).fit(vectors)
-    vocabulary = np.array(weighting.stages[0].vocabulary)
-    names = [
-        " ".join(vocabulary[np.argsort(-centre)[:WORDS_PER_NAME]])
-        for centre in clusters.clusterCenters()
+        VectorAssembler(inputCols=["weighted", "faint"], outputCol="features"),
     ]
-    return clusters.transform(vectors).select(
-        *kept,
-        (F.col("prediction") + 1).alias("theme_id"),
-        F.lit(names)[F.col("prediction")].alias("theme_words"),
-    )
+    # An article without any telling word still needs a direction.
+    padded = articles.withColumn("faint", F.lit(1e-3))
+    weighted = Pipeline(stages=stages).fit(padded).transform(padded)
+    vectors = materialize(weighted.select(*articles.columns, "features"))
+    clusters = KMeans(
+        k=themes, distanceMeasure="cosine", maxIter=until.max_steps, tol=until.tolerance, seed=0
+    ).fit(vectors)
+    until.check("topic model", clusters.summary.numIter)
+    theme_id = (F.col("prediction") + 1).alias("theme_id")
+    themed = clusters.transform(vectors).select(*articles.columns, theme_id)
+    names = F.broadcast(_theme_names(themed, size))
+    return themed.drop("words").join(names, "theme_id", "left").fillna({"theme_words": ""})
 
 
 def news_topic_model(spark: SparkSession, folder: str, themes: int = THEMES) -> DataFrame:

@@ -11,13 +11,14 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from econpulse.functions.text import normalize_tag
-from econpulse.models import forecast, regimes, text, topics
+from econpulse.models import Convergence, forecast, regimes, tags, text, topics
 from econpulse.models.consensus import consensus_index, regional_consensus_index
 from econpulse.models.trend import MONTHLY_SMOOTHING, series_smooth_trend, smooth_trend
 from econpulse.plans.studies import agency_inflation, price_levels
-from econpulse.schemas import MACRO, RAW_ROW_KEY
+from econpulse.schemas import AGENCIES, INDICATORS, MACRO, NEWS, RAW_NEWS, RAW_ROW_KEY
 from econpulse.sources.tables import Tables
 from tests.comparison import assert_same_frames, rows_of, values_of
+from tests.odd_tables import write_table
 
 PRICES = "region_id bigint, agency_id bigint, month_date date, indicator_value double"
 
@@ -90,8 +91,29 @@ def test_forecast_beats_the_mean_and_its_saved_model_is_reusable(spark, sample_f
     assert error.notna().all() and error.mean() <= 0.8 * naive.mean()
 
     outlook = forecast.inflation_outlook(spark, sample_folder, path)
-    coming = (months.groupby(inflation["agency_id"]).max() + 1).dt.start_time.dt.date
-    assert rows_of(outlook.dropna(), "agency_id", "month_date") == list(coming.items())
+    coming = price_levels(tables).groupBy("agency_id").agg(F.add_months(F.max("month_date"), 1))
+    predicted = outlook.dropna(subset="predicted_inflation")
+    assert rows_of(predicted, "agency_id", "month_date") == rows_of(coming)
+
+
+def test_the_outlook_starts_from_the_latest_price_despite_gaps(spark, tmp_path):
+    reported = {1: range(25), 2: [*range(20), 24], 3: range(0, 25, 3), 4: [30]}
+    prices = [
+        (agency, n, 100 * 1.01**n + n % 3) for agency, months in reported.items() for n in months
+    ]
+    write_table(tmp_path, MACRO, [(0, month(n), agency, 1, price) for agency, n, price in prices])
+    write_table(tmp_path, AGENCIES, [(agency, str(agency), "", 1) for agency in reported])
+    write_table(tmp_path, INDICATORS, [(1, "CPIAUCSL")])
+    write_table(tmp_path, NEWS, [])
+    outlook = forecast.inflation_outlook(spark, str(tmp_path))
+    plausible = F.col("predicted_inflation").between(-3, 5)
+    columns = ("agency_id", "month_date", F.isnull("previous_inflation"), plausible)
+    assert rows_of(outlook, *columns) == [
+        (1, month(25), False, True),
+        (2, month(25), True, True),
+        (3, month(25), True, True),
+        (4, month(31), True, True),
+    ]
 
 
 def test_forecast_inputs_know_nothing_of_their_own_month(odd):
@@ -144,12 +166,40 @@ def test_label_model_on_newer_articles(spark, sample_folder, tmp_path):
 
 
 def test_tag_model_on_newer_articles(spark, sample_folder):
-    rows = text.news_tag_model(spark, sample_folder).toPandas()
+    rows = tags.news_tag_model(spark, sample_folder).toPandas()
     tagged = rows.dropna(subset="given_tag")
     assert len(tagged) < len(rows) and set(rows["predicted_tag"]) <= set(tagged["given_tag"])
     assert error_against_commonest(tagged["given_tag"], tagged["predicted_tag"]) <= 0.55
 
 
+def test_tag_model_with_thousands_of_tags(spark, tmp_path):
+    rng = random.Random(0)
+    vocabularies = [["".join(rng.choices("abcdefgh", k=9)) for _ in range(6)] for _ in range(5000)]
+    rows = [
+        (year, number, None, "Title", f"tag {number}", f"1/1/{year}", " ".join(words))
+        for year in ("2019", "2020", "2022")
+        for number, words in enumerate(vocabularies)
+    ]
+    write_table(tmp_path, RAW_NEWS, rows)
+    predictions = tags.news_tag_model(spark, str(tmp_path)).toPandas()
+    assert len(predictions) == 5000
+    assert (predictions["given_tag"] == predictions["predicted_tag"]).mean() > 0.99
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, odd_folder, caplog):
+    text.sentiment_score_backfill_model(spark, odd_folder, until=Convergence(max_steps=2))
+    assert "the score model had not settled after 2 steps" in caplog.text
+
+
+def test_themes_are_found_by_words_however_common(frame):
+    groups = [["rates", "bank"], ["oil", "barrel"]]
+    articles = frame(
+        "n int, words array<string>", [(n, [*groups[n % 2], "the"]) for n in range(40)]
+    )
+    names = values_of(topics.assign_themes(articles, themes=2), "theme_words")
+    assert Counter(names) == {"bank rates the": 20, "barrel oil the": 20}
+
+
 def test_score_model_on_recent_articles(spark, sample_folder):
     news = Tables(spark, sample_folder).news.dropna(subset="title").toPandas()
     rows = text.sentiment_score_backfill_model(spark, sample_folder).toPandas()
@@ -165,7 +215,7 @@ def test_themes_recover_the_tags_they_never_saw(spark, sample_folder):
     raw = Tables(spark, sample_folder).raw_news
     themed = topics.assign_themes(topics.distinct_articles(raw)).join(raw, list(RAW_ROW_KEY))
     rows = themed.select("theme_id", normalize_tag("tag").alias("tag")).dropna().toPandas()
-    in_commonest_tag = rows.groupby("theme_id")["tag"].agg(lambda tags: max(Counter(tags).values()))
+    in_commonest_tag = rows.groupby("theme_id")["tag"].agg(lambda own: max(Counter(own).values()))
     assert in_commonest_tag.sum() / len(rows) > 0.5
 
 
@@ -180,7 +230,7 @@ def test_theme_shares_cover_every_month(spark, odd):
     [
         (forecast.inflation_outlook, "predicted_inflation"),
         (text.sentiment_label_model, "sentiment_score"),
-        (text.news_tag_model, "predicted_tag"),
+        (tags.news_tag_model, "predicted_tag"),
         (text.sentiment_score_backfill_model, "predicted_score"),
     ],
 )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from econpulse.functions.dates import month_start
@@ -97,16 +97,20 @@ def research_dataset(
     return joined.select(*features.columns, "news_sentiment", "article_count")
 
 
-def months_covered(dataset: DataFrame, keys: Sequence[str], cutoff: date) -> DataFrame:
-    """Count a research dataset's months, and those up to the cutoff with and without sentiment."""
+def _coverage(cutoff: date) -> list[Column]:
     kept = F.col("month_date") <= cutoff
-    return dataset.groupBy(*keys).agg(
+    return [
         F.count("*").alias("feature_months"),
-        F.count_if(kept & F.isnotnull("news_sentiment")).alias("months_with_sentiment"),
-        F.count_if(kept & F.isnull("news_sentiment")).alias("months_without_sentiment"),
+        F.count(F.when(kept, F.col("news_sentiment"))).alias("months_with_sentiment"),
+        F.count(F.when(kept & F.isnull("news_sentiment"), 1)).alias("months_without_sentiment"),
         F.min(F.when(kept, F.col("month_date"))).alias("first_month"),
         F.max(F.when(kept, F.col("month_date"))).alias("last_month"),
-    )
+    ]
+
+
+def months_covered(dataset: DataFrame, keys: Sequence[str], cutoff: date) -> DataFrame:
+    """Count a research dataset's months, and those up to the cutoff with and without sentiment."""
+    return dataset.groupBy(*keys).agg(*_coverage(cutoff))
 
 
 def monthly_series_panel(
@@ -195,6 +199,7 @@ def research_dataset_export(
     volume = sentiment_volume(Tables(spark, folder).scores)
     dataset = research_dataset(macro_feature_table(spark, folder), volume, cutoff=cutoff)
     by_agency = dataset.repartition(*AGENCY).sortWithinPartitions(*AGENCY, "month_date")
-    exported = export_csv(by_agency, path)
-    log.info("research dataset %s: %s", path, months_covered(exported, [], cutoff).first().asDict())
+    written = Observation()
+    exported = export_csv(by_agency.observe(written, *_coverage(cutoff)), path)
+    log.info("research dataset %s: %s", path, written.get)
     return exported

@@ -1,23 +1,27 @@
 """CSV exports, and the score cache with its checkpoint files."""
 
 import logging
+import uuid
 from collections.abc import Sequence
+from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from econpulse.functions import ColumnOrName
 from econpulse.schemas import SCORES
-from econpulse.sources.stored import StoredTable
+from econpulse.session import materialize
+from econpulse.sources import folders
+from econpulse.sources.csv_records import read_complete_csv
 from econpulse.sources.tables import without_nan
 
 log = logging.getLogger(__name__)
 
-# RFC 4180: a quote is escaped by doubling it. Left at its default, the second option drops NULs.
-QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-
-# With these, all text survives a round trip, except that empty text turns null.
-CSV_OPTIONS = QUOTING | {
+# With these, all text survives a round trip, except that empty text turns null. A quote is escaped
+# by doubling it (RFC 4180). Left at its default, the second option drops NULs.
+CSV_OPTIONS = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "header": "true",
     "quoteAll": "true",
     "multiLine": "true",
@@ -28,48 +32,78 @@ CSV_OPTIONS = QUOTING | {
 
 # The header of the score cache and of its checkpoint files, in the order of `SCORES`.
 CACHE_HEADER = ("article_id", "Date", "Title", "Sentiment_Score", "Label")
-CACHE_SCHEMA = ", ".join(f"{name} {each.type}" for name, each in zip(CACHE_HEADER, SCORES.fields))
 CHECKPOINT_PATTERN = "batch_*.csv"
 
+_PARTS, _COMPLETE = "part-*.csv", "_SUCCESS"
+
+
+def _swap_files(spark: SparkSession, staged: str, path: str) -> None:
+    """Put the staged files in place of the export's, which are kept under `_previous`.
+
+    `_SUCCESS` leaves first and arrives last, so it is there only while the export is complete.
+    """
+    previous = f"{path}/_previous/{uuid.uuid4().hex}"
+    for source, target, patterns in (
+        (path, previous, (_COMPLETE, _PARTS)),
+        (staged, path, (_PARTS, _COMPLETE)),
+    ):
+        for pattern in patterns:
+            for name in folders.names(spark, f"{source}/{pattern}"):
+                folders.publish(spark, f"{source}/{name}", f"{target}/{name}")
+
 
 def export_csv(df: DataFrame, path: str, order_by: Sequence[ColumnOrName] = ()) -> DataFrame:
-    """Overwrite the CSV export at `path`, all or nothing, and return it as read back.
+    """Overwrite the CSV export in the folder `path`, and return it as read back.
 
-    Many tasks write it. Taken by name, its files follow one another in `order_by`.
+    Any CSV reader gets just the new rows from there. The old files stay until all new ones are
+    written, and are then moved to `_previous`; nothing is deleted. A folder with files of another
+    origin is refused. Taken by name, the files follow one another in `order_by`.
     """
+    spark = df.sparkSession
+    visible = folders.names(spark, f"{path}/[^_.]*")
+    if foreign := [name for name in visible if not fnmatch(name, _PARTS)]:
+        raise FileExistsError(f"{path} is no export: it holds {foreign[0]}")
     if order_by:
         by_origin = df.withColumn("_origin", F.spark_partition_id())
         df = by_origin.orderBy(*order_by, "_origin").drop("_origin")
-    return StoredTable(df.sparkSession, path, df.schema.toDDL(), "csv", CSV_OPTIONS).replace(df)
+    staged = f"{path}/_staging/{uuid.uuid4().hex}"
+    df.write.save(staged, "csv", **CSV_OPTIONS)
+    _swap_files(spark, staged, path)
+    # One task wrote each file, so one task can read it.
+    return spark.read.load(path, "csv", df.schema, **CSV_OPTIONS)
 
 
 def _as_scores(cache: DataFrame) -> DataFrame:
-    return without_nan(cache.toDF(*SCORES.columns), SCORES)
+    typed = [F.col(name).try_cast(field.type) for name, field in zip(CACHE_HEADER, SCORES.fields)]
+    return without_nan(cache.select(typed).toDF(*SCORES.columns), SCORES)
 
 
 def write_scores(scores: DataFrame, path: str) -> DataFrame:
     """Overwrite the score cache, in date order with undated rows last, and read it back."""
     cache = scores.select(SCORES.columns).toDF(*CACHE_HEADER)
-    export_csv(cache, path, [F.asc_nulls_last("Date"), "article_id"])
-    return read_scores(scores.sparkSession, path)
+    return _as_scores(export_csv(cache, path, [F.asc_nulls_last("Date"), "article_id"]))
 
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
-    """Read a score cache: one that `write_scores` made, or any CSV file or folder like it."""
-    cache = StoredTable(spark, path, CACHE_SCHEMA, "csv", CSV_OPTIONS)
-    if cache.exists():
-        return _as_scores(cache.read())
-    return _as_scores(spark.read.load(path, "csv", CACHE_SCHEMA, **CSV_OPTIONS))
+    """Read a score cache: one that `write_scores` made, or any CSV file or folder like it.
+
+    A large file is shared among tasks.
+    """
+    if folders.exists(spark, f"{path}/_staging") and not folders.exists(
+        spark, f"{path}/{_COMPLETE}"
+    ):
+        raise OSError(f"the export to {path} has not finished; write it again")
+    return _as_scores(read_complete_csv(spark, path, CACHE_HEADER))
 
 
 def assemble_scores(spark: SparkSession, checkpoint_folder: str, cache_path: str) -> DataFrame:
     """Combine the `batch_*.csv` files of a scoring run into the cache, keeping repeated rows."""
-    batches = spark.read.load(
-        checkpoint_folder, "csv", CACHE_SCHEMA, pathGlobFilter=CHECKPOINT_PATTERN, **CSV_OPTIONS
-    )
-    if not batches.inputFiles():
+    if not folders.names(spark, f"{checkpoint_folder}/{CHECKPOINT_PATTERN}"):
         raise FileNotFoundError(f"no {CHECKPOINT_PATTERN} in {checkpoint_folder}; score news first")
-    cache = write_scores(_as_scores(batches), cache_path)
+    batches = read_complete_csv(
+        spark, checkpoint_folder, CACHE_HEADER, pathGlobFilter=CHECKPOINT_PATTERN
+    )
+    cache = write_scores(materialize(_as_scores(batches)), cache_path)
     articles, first, last = cache.agg(F.count("*"), F.min("news_date"), F.max("news_date")).first()
     log.info("score cache %s: %d articles from %s to %s", cache_path, articles, first, last)
     return cache

@@ -1,21 +1,13 @@
-"""Raw news CSV files, whose headers differ and whose fields hold line breaks.
-
-Spark's multi-line CSV source applies one header to all files, numbers no rows, rewrites CRLF inside
-fields and gives each file to a single task, however large. So files are read as text and cut into
-numbered records, `from_csv` parses those, and each row picks its fields by its own file's header.
-Ordinary files need no shuffle for that, and large ones are shared among tasks block by block.
-"""
+"""Raw news CSV files, read by header name into one table that keeps each row's file and place."""
 
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from econpulse.functions.text import null_if_empty
 from econpulse.schemas import RAW_NEWS
-from econpulse.session import materialize
-from econpulse.sources.csv_exports import QUOTING
+from econpulse.sources.csv_records import read_csv
 
 log = logging.getLogger(__name__)
 
@@ -29,13 +21,6 @@ HEADERS = {
 }
 REQUIRED_HEADERS = ("Title", "Time", "Content")
 
-SPLIT_ABOVE_BYTES = 32 * 1024 * 1024
-
-_FIELD = r'(?:"[^"]*+")*+[^,\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
-_FIRST_LINE = r"\A\ufeff?[\r\n]*([^\n]*)"
-
 
 class RawNewsFiles(NamedTuple):
     """The `rows` read, and the files `skipped` with the `missing_headers` of each."""
@@ -44,150 +29,30 @@ class RawNewsFiles(NamedTuple):
     skipped: DataFrame
 
 
-def _plain_path(uri_col: str) -> Column:
+def _file_path() -> Column:
     """A file's URI as the path that pointers use: no scheme, host or percent escapes."""
-    path = F.regexp_replace(uri_col, r"\A[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-
-
-def _is_blank(line_col: str) -> Column:
-    return F.col(line_col).isin("", "\r")
-
-
-def _ordinary_files(reader: DataFrameReader, path: str, up_to_bytes: int) -> DataFrame:
-    """One row per file, with all its `text`."""
-    return (
-        reader.text(path, wholetext=True)
-        .where(F.col("_metadata.file_size") <= up_to_bytes)
-        .select(F.col("_metadata.file_path").alias("uri"), F.col("value").alias("text"))
-    )
-
-
-def _lines_of_large_files(reader: DataFrameReader, path: str, above_bytes: int) -> DataFrame:
-    """One row per `line`. Within a file, `block` and `line_id` give their order."""
-    return (
-        reader.text(path, lineSep="\n")
-        .where(F.col("_metadata.file_size") > above_bytes)
-        .select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("value").alias("line"),
-        )
-    )
-
-
-def _headers(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per file: whether it `is_large`, its header names and the required ones that it lacks."""
-    first_lines = (
-        lines.where((F.col("block") == 0) & ~_is_blank("line"))
-        .groupBy("uri")
-        .agg(F.min_by("line", "line_id").alias("line"), F.lit(True).alias("is_large"))
-        .union(files.select("uri", F.regexp_extract("text", _FIRST_LINE, 1), F.lit(False)))
-    )
-    quoted_names = F.split("line", _COMMA_OUTSIDE_QUOTES)
-    names = F.transform(quoted_names, lambda name: F.btrim(name, F.lit('"\r')))
-    return first_lines.select("uri", "is_large", names.alias("header")).withColumn(
-        "missing_headers", F.array_except(F.lit(list(REQUIRED_HEADERS)), "header")
-    )
+    path = F.regexp_replace("uri", r"\A[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))).alias("file_path")
 
 
-def _records_in_files(files: DataFrame) -> DataFrame:
-    records = F.regexp_extract_all("text", F.lit(_RECORD), 0)
-    return files.select("uri", F.posexplode(records).alias("row_no", "record"))
-
-
-def _sum_so_far(lines: DataFrame, amount: Column, total_col: str) -> DataFrame:
-    """A running total over each file: within a block by a window, plus the blocks before it."""
-    blocks = Window.partitionBy("uri").orderBy("block")
-    before = (
-        lines.groupBy("uri", "block")
-        .agg(F.sum(amount).alias("own"))
-        .select("uri", "block", (F.sum("own").over(blocks) - F.col("own")).alias("before"))
-    )
-    in_block = F.sum(amount).over(Window.partitionBy("uri", "block").orderBy("line_id"))
-    return (
-        lines.join(before, ["uri", "block"])
-        .withColumn(total_col, F.col("before") + in_block)
-        .drop("before")
-    )
-
-
-def _records_in_lines(lines: DataFrame) -> DataFrame:
-    """A line starts a record if an even number of quotes precedes it, as RFC 4180 implies.
-
-    A quote inside an unquoted field would glue records together, so it fails the job.
-    """
-    quotes = F.length("line") - F.length(F.replace("line", F.lit('"')))
-    marked = materialize(
-        _sum_so_far(lines, quotes, "quotes_so_far")
-        .withColumn("starts", (F.col("quotes_so_far") - quotes) % 2 == 0)
-        .where(~(F.col("starts") & _is_blank("line")))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_id", "line")))
-    checked = F.when(F.col("record").rlike(rf"\A{_RECORD}\z"), F.col("record")).otherwise(
-        F.raise_error(F.format_string("stray quote in row %d of %s", "row_no", "uri"))
-    )
-    return (
-        _sum_so_far(marked, F.col("starts").cast("int"), "records_so_far")
-        .groupBy("uri", (F.col("records_so_far") - 1).alias("row_no"))
-        .agg(F.array_join(in_order["line"], "\n").alias("record"))
-        .withColumn("record", checked)
-    )
-
-
-def _pick_fields(records: DataFrame, headers: DataFrame, width: int) -> DataFrame:
-    """Parse records of up to `width` fields and take the news columns by their file's header."""
-    places = headers.select(
-        "uri",
-        _plain_path("uri").alias("file_path"),
-        *[
-            (F.array_position("header", header) - 1).cast("int").alias(name)
-            for header, name in HEADERS.items()
-        ],
-    )
-    by_position = ", ".join(f"field_{index} string" for index in range(width))
-    parsed = F.from_csv(F.rtrim("record", F.lit("\r")), by_position, QUOTING)
-    values = [
-        null_if_empty(F.get("fields", name)).try_cast(RAW_NEWS.field(name).type).alias(name)
-        for name in HEADERS.values()
-    ]
-    return (
-        records.where(F.col("row_no") > 0)
-        .select("uri", F.col("row_no").cast("bigint"), parsed.alias("parsed"))
-        .select("uri", "row_no", F.array("parsed.*").alias("fields"))
-        .join(places, "uri")
-        .select("file_path", "row_no", *values)
-    )
-
-
-def read_raw_news(
-    spark: SparkSession,
-    path: str,
-    pattern: str = "*.csv",
-    split_above_bytes: int = SPLIT_ABOVE_BYTES,
-) -> RawNewsFiles:
+def read_raw_news(spark: SparkSession, path: str, pattern: str = "*.csv") -> RawNewsFiles:
     """Read the UTF-8 files named like `pattern`, at or below `path`, as a raw news table.
 
     `row_no` counts a file's rows from 1. Absent columns and empty text give null, and all other
     text is kept as it is. A file without `Title`, `Time` or `Content` is skipped and reported.
     """
-    matching = {"pathGlobFilter": pattern, "recursiveFileLookup": True}
-    files = _ordinary_files(spark.read.options(**matching), path, split_above_bytes)
-    lines = _lines_of_large_files(spark.read.options(**matching), path, split_above_bytes)
-
-    headers = materialize(_headers(files, lines))
-    incomplete = F.size("missing_headers") > 0
-    width, any_large, skipped = headers.agg(
-        F.max(F.size("header")), F.bool_or("is_large"), F.count_if(incomplete)
-    ).first()
-    if skipped:
+    files = read_csv(
+        spark, path, list(
+            HEADERS
+        ), REQUIRED_HEADERS, pathGlobFilter=pattern, recursiveFileLookup=True
+    )
+    if skipped := files.skipped.count():
         log.warning("skipping %d news files in %s that lack a required column", skipped, path)
-
-    records = _records_in_files(files)
-    if any_large:
-        records = records.unionByName(_records_in_lines(lines))
+    values = [
+        F.col(header).try_cast(RAW_NEWS.field(name).type).alias(name)
+        for header, name in HEADERS.items()
+    ]
     return RawNewsFiles(
-        _pick_fields(records, headers.where(~incomplete), width or 1),
-        headers.where(incomplete).select(_plain_path("uri").alias("file_path"), "missing_headers"),
+        files.rows.select(_file_path(), "row_no", *values),
+        files.skipped.select(_file_path(), "missing_headers"),
     )

@@ -9,6 +9,7 @@ from econpulse.operators.relational import union_all
 from econpulse.schemas import FETCHED_SERIES, READINGS
 from econpulse.settings import HEADLINE_CODES, STUDY_PERIOD, Period
 from econpulse.sources.csv_exports import CSV_OPTIONS
+from econpulse.sources.csv_records import read_complete_csv
 
 _CSV_SCHEMA = ", ".join(f"{name} string" for name in READINGS.columns)
 
@@ -23,8 +24,11 @@ def _scan(spark: SparkSession, path: str, file_format: str, multi_line: bool) ->
     if file_format == "parquet":
         return spark.read.schema(READINGS.schema).parquet(path)
     if file_format == "csv":
-        options = CSV_OPTIONS | {"multiLine": multi_line}
-        return spark.read.load(path, "csv", _CSV_SCHEMA, **options).fillna("", FETCHED_SERIES)
+        if multi_line:
+            rows = read_complete_csv(spark, path, READINGS.columns)
+        else:
+            rows = spark.read.load(path, "csv", _CSV_SCHEMA, **CSV_OPTIONS | {"multiLine": False})
+        return rows.fillna("", FETCHED_SERIES)
     if file_format == "json":
         return spark.read.json(path, _JSON_SCHEMA, mode="FAILFAST").select(
             *FETCHED_SERIES, "fetched_at", F.inline("observations").alias("obs_date", "obs_value")
@@ -43,18 +47,29 @@ def read_series(
     """The typed readings of the named series (of all, for None) within a period.
 
     A value that is no finite number, such as the `.` that marks a missing one, becomes null.
-    `multi_line` allows line breaks in CSV fields, at the price of one task for each whole file.
+    A reading of those series without a readable date fails the job; `undated_readings` lists all
+    of them. `multi_line` allows line breaks in CSV fields, at the price of a shuffle.
     """
-    value = F.col("obs_value").try_cast("double")
-    readings = _scan(spark, path, file_format, multi_line).select(
+    day, value = F.col("obs_date").try_cast("date"), F.col("obs_value").try_cast("double")
+    wanted = F.lit(True) if codes is None else F.col("indicator_code").isin(list(codes))
+    complaint = F.format_string("unreadable date '%s' in series %s %s", "obs_date", *FETCHED_SERIES)
+    dated = F.when(wanted & day.isNull(), F.raise_error(complaint)).otherwise(True)
+    in_period = day.between(period.start, period.end) | day.isNull()
+    readings = _scan(spark, path, file_format, multi_line).where(wanted & in_period & dated)
+    return readings.select(
         *FETCHED_SERIES,
-        F.col("obs_date").try_cast("date").alias("obs_date"),
+        day.alias("obs_date"),
         F.when(F.abs(value) < float("inf"), value).alias("obs_value"),
         F.col("fetched_at").try_cast("timestamp").alias("fetched_at"),
     )
-    if codes is not None:
-        readings = readings.where(F.col("indicator_code").isin(list(codes)))
-    return readings.where(period.covers("obs_date"))
+
+
+def undated_readings(
+    spark: SparkSession, path: str, file_format: str, multi_line: bool = False
+) -> DataFrame:
+    """The readings whose date is missing or unreadable, as the files have them."""
+    readings = _scan(spark, path, file_format, multi_line).select(READINGS.columns)
+    return readings.where(F.col("obs_date").try_cast("date").isNull())
 
 
 def read_landed_series(

@@ -18,7 +18,8 @@ from econpulse.sources.series_files import read_series
 from econpulse.sources.tables import Tables
 from econpulse.streaming.news import monthly_sentiment_job
 from econpulse.streaming.series import latest_readings_job, monthly_values_job
-from econpulse.warehouse.bootstrap import create_warehouse, publish_catalog
+from econpulse.warehouse.bootstrap import create_warehouse
+from econpulse.warehouse.catalog import publish_catalog
 from econpulse.warehouse.refresh import refresh_warehouse
 from econpulse.warehouse.store import Warehouse
 

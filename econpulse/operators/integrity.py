@@ -72,6 +72,14 @@ def breaches(field: Field) -> dict[str, Column]:
     return tests
 
 
+def broken_rules(fields: Sequence[Field]) -> Column:
+    """The array of the rules that a row breaks in these fields, each as "<rule> <column>"."""
+    tests = [
+        (f"{rule} {field.name}", test) for field in fields for rule, test in breaches(field).items()
+    ]
+    return F.array_compact(F.array(*[F.when(broken, name) for name, broken in tests]))
+
+
 def check_columns(
     df: DataFrame, spec: TableSpec, rules: Collection[str] = COLUMN_RULES
 ) -> DataFrame:

@@ -54,21 +54,28 @@ def splittable(aggregated: DataFrame) -> DataFrame:
     return aggregated if is_broadcast_size(aggregated) else aggregated.hint("rebalance")
 
 
-def narrowed_to(
+def matching(
     stored: DataFrame, batch: DataFrame, keys: Sequence[str], max_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
-    """The key columns of `stored`, less most of the rows that match nothing in a small `batch`.
+    """The rows of `stored`, less most of those whose keys match nothing in a small `batch`.
 
     This lets a daily load be compared with years of rows without shuffling them. Only the batch's
     key hashes are broadcast, and only after counting it; for a larger batch nothing is left out.
     """
-    stored, key_hash = stored.select(*keys), F.xxhash64(*keys)
     if is_broadcast_size(stored) or batch.count() > max_rows:
         return stored
+    key_hash = F.xxhash64(*keys)
     wanted = F.broadcast(batch.select(key_hash.alias("_wanted")))
     return stored.join(wanted, key_hash == F.col("_wanted"), "left_semi")
 
 
+def narrowed_to(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], max_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """The key columns of the rows `matching` a batch."""
+    return matching(stored.select(*keys), batch, keys, max_rows)
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> dict[int, int]:
     """The hashes of the largest keys, at most `SALTED_KEYS`, and how many salts each one needs."""
     fraction = min(1.0, SIGHTINGS_PER_SALT / rows_per_salt)

@@ -16,11 +16,19 @@ from econpulse.settings import Period
 # No filter (None), a list of region ids, or a DataFrame with a `region_id` column.
 RegionChoice = DataFrame | Sequence[int] | None
 
-CODES_IN_ERROR = 100
+CODES_IN_MESSAGE = 20
 
 
 class UnknownCodeError(LookupError):
-    """Rows use codes that their lookup table lacks."""
+    """Rows use codes that their lookup table lacks. `codes` holds all `total` of them."""
+
+    def __init__(self, codes: DataFrame, total: int):
+        (name,) = codes.columns
+        shown = [code for (code,) in codes.orderBy(name).take(CODES_IN_MESSAGE)]
+        more = total - len(shown)
+        rest = f" and {more} more; see the error's `codes`" if more else ""
+        super().__init__(f"{total} unknown {name}: {shown}{rest}")
+        self.codes, self.total = codes, total
 
 
 class Lookup(NamedTuple):
@@ -82,9 +90,8 @@ def resolve_keys(df: DataFrame, lookup: Lookup, default: int | None = None) -> D
     if default is not None:
         return resolved.fillna({lookup.id_col: default})
     unknown = resolved.where(F.isnull(lookup.id_col)).select(lookup.code_col).distinct()
-    codes = [row[0] for row in unknown.orderBy(lookup.code_col).take(CODES_IN_ERROR)]
-    if codes:
-        raise UnknownCodeError(f"unknown {lookup.code_col}: {codes}")
+    if total := unknown.count():
+        raise UnknownCodeError(unknown, total)
     return resolved
 
 

@@ -25,15 +25,18 @@ def ranked_reading() -> Column:
     return F.when(valid, F.struct("obs_date", "fetched_at", "obs_value"))
 
 
-def resample_monthly(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+def resample_monthly(readings: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
     """Each series' last valid reading in each month, as `obs_date` and `month_value`.
 
-    A month whose readings are all missing has a row with nulls. Also works on a stream.
+    A month whose readings are all missing has a row with nulls. `measures` are further aggregates
+    of a month's readings. Also works on a stream.
     """
+    named = [measure.alias(name) for name, measure in measures.items()]
     return (
         readings.groupBy(*keys, month_start("obs_date").alias("month_date"))
-        .agg(F.max(ranked_reading()).alias("last"))
-        .select(*keys, "month_date", "last.obs_date", F.col("last.obs_value").alias("month_value"))
+        .agg(F.max(ranked_reading()).alias("last"), *named)
+        .withColumns({"obs_date": F.col("last.obs_date"), "month_value": F.col("last.obs_value")})
+        .drop("last")
     )
 
 

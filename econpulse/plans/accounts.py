@@ -38,7 +38,7 @@ def user_permissions(
     if roles is not None:
         description = F.col("description").alias("role_description")
         described = roles.select("role_id", "role_name", description)
-        named, role_columns = named.join(described, "role_name"), described.columns
+        named, role_columns = named.join(described, "role_name", "left"), described.columns
     return named.select(
         *PROFILE_COLUMNS,
         *role_columns,

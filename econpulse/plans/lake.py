@@ -14,7 +14,7 @@ from econpulse.functions.text import (
     null_if_empty,
     strip,
 )
-from econpulse.operators.joins import narrowed_to, salted_join
+from econpulse.operators.joins import broadcast_if_small, narrowed_to, salted_join
 from econpulse.operators.relational import drop_incomplete, first_per_key, union_all
 from econpulse.schemas import RAW_ROW_KEY, TITLE_LENGTH
 from econpulse.session import materialize
@@ -23,8 +23,7 @@ from econpulse.sources.tables import Tables
 
 RAW_TEXT_COLUMNS = ("title", "tag", "time_text", "content")
 
-# The hash leads so that sorting for the join compares numbers rather than long texts.
-_SEARCH_KEY = ["key_hash", "title", "file_path", "day"]
+_SEARCH_KEY = ["title_digest", "file_path", "day"]
 _ANY_DAY = 2**31 - 1
 
 
@@ -62,9 +61,9 @@ def with_title_key(articles: DataFrame) -> DataFrame:
     return articles.withColumn("title_key", normalize_title("title"))
 
 
-def stored_title_keys(news: DataFrame, batch: DataFrame) -> DataFrame:
+def stored_title_keys(title_keys: DataFrame, batch: DataFrame) -> DataFrame:
     """The distinct `title_key`s of stored articles, or at least all those that `batch` has too."""
-    return narrowed_to(with_title_key(news), batch, ["title_key"]).distinct()
+    return narrowed_to(title_keys, batch, ["title_key"]).distinct()
 
 
 def _on_day_or_any(day: Column) -> Column:
@@ -72,12 +71,16 @@ def _on_day_or_any(day: Column) -> Column:
     return F.array(F.unix_date(day), F.lit(_ANY_DAY))
 
 
+def _with_title_digest(rows: DataFrame, title: Column) -> DataFrame:
+    """A title is searched by 128 bits of its SHA-256, so no long text enters the search."""
+    return rows.withColumn("title_digest", F.unhex(F.substring(F.sha2(strip(title), 256), 1, 32)))
+
+
 def _first_raw_rows(raw: DataFrame) -> DataFrame:
     """The first `row_no` of every file, title and day."""
     return (
-        raw.withColumn("title", strip(F.coalesce("title", F.lit(""))))
+        _with_title_digest(raw, F.coalesce("title", F.lit("")))
         .withColumn("day", F.explode(_on_day_or_any(parse_day_first("time_text"))))
-        .withColumn("key_hash", F.xxhash64(*_SEARCH_KEY[1:]))
         .groupBy(_SEARCH_KEY)
         .agg(F.min("row_no").alias("row_no"))
     )
@@ -90,39 +93,48 @@ def _searches(news: DataFrame, default_path: str) -> DataFrame:
     days = F.posexplode(_on_day_or_any(F.col("news_date"))).alias("day_rank", "day")
     preference = F.col("file_rank") * 2 + F.col("day_rank")
     return (
-        news.withColumn("title", strip("title"))
+        _with_title_digest(news, F.col("title"))
         .select("*", files)
         .where(F.isnotnull("file_path"))
         .select("*", days)
-        .withColumn("key_hash", F.xxhash64(*_SEARCH_KEY[1:]))
         .select("article_id", preference.alias("preference"), *_SEARCH_KEY)
     )
 
 
-def attach_article_content(
+def raw_rows_of(
     news: DataFrame, raw: DataFrame, root: str = DATA_ROOT, default_path: str = DEFAULT_NEWS_FILE
 ) -> DataFrame:
-    """Find each stored article's raw row. Without one, all but `article_id` is null.
+    """Each stored `article_id` with the `file_path` and `row_no` of its raw row, null if none.
 
     The article's own file is searched before the default file, and files outside `root` never.
     The first file with the title wins; within it, the first row of the article's date, or else
     the first row. Raw rows are reduced to one per search key beforehand, so a standing headline
-    does not multiply, and the long texts stay out of the search and are moved only once.
+    does not multiply.
     """
-    raw = raw.where(pointer_in_root("file_path", root))
-    found = salted_join(_searches(news, default_path), _first_raw_rows(raw), _SEARCH_KEY, "left")
+    readable = _first_raw_rows(raw.where(pointer_in_root("file_path", root)))
+    found = salted_join(_searches(news, default_path), readable, _SEARCH_KEY, "left")
     hit = F.when(F.isnotnull("row_no"), F.struct("preference", *RAW_ROW_KEY))
-    chosen = materialize(
-        found.groupBy("article_id")
-        .agg(F.min(hit).alias("best"))
-        .select("article_id", "best.file_path", "best.row_no")
-    )
+    best = found.groupBy("article_id").agg(F.min(hit).alias("best"))
+    return materialize(best.select("article_id", "best.file_path", "best.row_no"))
+
 
+def attach_article_content(
+    news: DataFrame, raw: DataFrame, root: str = DATA_ROOT, default_path: str = DEFAULT_NEWS_FILE
+) -> DataFrame:
+    """`raw_rows_of` with those rows' texts, which stay out of the search and move only once."""
     renamed = [F.col(name).alias(f"raw_{name}") for name in RAW_TEXT_COLUMNS]
-    texts = raw.select(*RAW_ROW_KEY, *renamed)
+    chosen, texts = raw_rows_of(news, raw, root, default_path), raw.select(*RAW_ROW_KEY, *renamed)
     return salted_join(chosen, texts, RAW_ROW_KEY, "left").select("article_id", *texts.columns)
 
 
+def with_article_content(articles: DataFrame, raw: DataFrame) -> DataFrame:
+    """A few stored articles with their raw rows. Raw rows of other titles are not even shuffled."""
+    titles = broadcast_if_small(articles.select(F.xxhash64(strip("title")).alias("title_hash")))
+    same_title = F.xxhash64(strip(F.coalesce("title", F.lit("")))) == F.col("title_hash")
+    content = attach_article_content(articles, raw.join(titles, same_title, "left_semi"))
+    return articles.join(content, "article_id")
+
+
 def audit_pointers(news: DataFrame, raw: DataFrame, root: str = DATA_ROOT) -> DataFrame:
     """Per distinct pointer: its normal form, whether it leads to a raw file, and its articles."""
     files = raw.select(F.col("file_path").alias("normalized_path")).distinct()
@@ -142,7 +154,7 @@ def audit_pointers(news: DataFrame, raw: DataFrame, root: str = DATA_ROOT) -> Da
     )
 
 
-def reconcile_files(raw: DataFrame, scores: DataFrame, news: DataFrame) -> DataFrame:
+def reconcile_files(raw: DataFrame, scores: DataFrame, title_keys: DataFrame) -> DataFrame:
     """Per raw file: how many rows it has, and how many are usable, scored, pending and stored."""
     rows = materialize(
         prepare_articles(raw).select(
@@ -153,7 +165,8 @@ def reconcile_files(raw: DataFrame, scores: DataFrame, news: DataFrame) -> DataF
         )
     )
     usable = rows.where("usable")
-    scored_ids, headlines = scores.select("article_id").distinct(), stored_title_keys(news, usable)
+    scored_ids = scores.select("article_id").distinct()
+    headlines = stored_title_keys(title_keys, usable)
     stages = {
         "raw_rows": rows,
         "usable_rows": usable,
@@ -200,7 +213,7 @@ def lake_pointer_audit(spark: SparkSession, folder: str) -> DataFrame:
 def lake_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """How far each raw file's rows have come on their way into the warehouse."""
     tables = Tables(spark, folder)
-    return reconcile_files(tables.raw_news, tables.scores, tables.news)
+    return reconcile_files(tables.raw_news, tables.scores, tables.title_keys)
 
 
 def tag_sentiment_monthly(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from econpulse.functions.dates import month_start
 from econpulse.functions.text import normalize_title
 from econpulse.operators.relational import drop_incomplete
 from econpulse.operators.statistics import QUARTILES
+from econpulse.schemas import READINGS
 from econpulse.settings import SENTIMENT_LABELS
 from econpulse.sources.tables import Tables
 
@@ -74,7 +75,8 @@ def sentiment_label_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def approx_indicator_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each indicator's fetched values at a glance: exact count and range, estimated quartiles."""
     return (
-        drop_incomplete(Tables(spark, folder).readings, ["obs_value"])
+        Tables(spark, folder)
+        .read_table(READINGS, complete=["obs_value"])
         .groupBy("indicator_code")
         .agg(
             F.count("*").alias("value_count"),

@@ -4,19 +4,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from econpulse.functions.dates import month_start
-from econpulse.operators.joins import broadcast_if_small
+from econpulse.operators.joins import broadcast_if_small, salted_join
 from econpulse.operators.relational import drop_incomplete
 from econpulse.operators.statistics import exact_quantiles
 from econpulse.operators.timeseries import align_series, join_latest, months_earlier, percent_change
 from econpulse.plans.views import (
     REGION_MONTH,
     VALUE_COLUMNS,
-    enrich_observations,
     monthly_sentiment,
     observations_of,
     with_changes,
 )
-from econpulse.schemas import STORED_SERIES
+from econpulse.schemas import MACRO, STORED_SERIES
 from econpulse.settings import CONSUMER_PRICES, POLICY_RATE
 from econpulse.sources.tables import Tables
 
@@ -192,7 +191,11 @@ def agency_disagreement(spark: SparkSession, folder: str) -> DataFrame:
     """Where a region's agencies report different values, and whose the wide view shows."""
     tables = Tables(spark, folder)
     keys, value = [*REGION_MONTH, "indicator_code"], "indicator_value"
-    reports = enrich_observations(tables.macro, tables.agencies, tables.indicators)
+    # A few headline indicators hold most of the rows.
+    reports = salted_join(
+        tables.read_table(MACRO, complete=[value]), tables.indicators, ["indicator_id"]
+    )
+    reports = reports.join(tables.agencies, "agency_id")
     highest_first = F.struct((-F.col(value)).alias("negated"), "agency_code")
     spread = exact_quantiles(
         reports.select(*keys, value, "agency_code"),

@@ -34,12 +34,16 @@ class Field:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's fields and unique keys. In the warehouse the first field is a generated id."""
+    """A table's fields and unique keys. In the warehouse the first field is a generated id.
+
+    The warehouse partitions a table by the year of its `date_col`, if it names one.
+    """
 
     name: str
     fields: tuple[Field, ...]
     namespace: str = "landing"
     unique: tuple[tuple[str, ...], ...] = ()
+    date_col: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -141,6 +145,7 @@ MACRO = TableSpec(
         Field("indicator_value", "double"),
     ),
     unique=(("month_date", "agency_id", "indicator_id"),),
+    date_col="month_date",
 )
 
 NEWS = TableSpec(
@@ -156,6 +161,7 @@ NEWS = TableSpec(
         Field("sentiment_label", "string", max_length=LABEL_LENGTH),
         Field("lake_pointer_url", "string", max_length=POINTER_LENGTH),
     ),
+    date_col="news_date",
 )
 
 ROLES = TableSpec(
@@ -243,6 +249,9 @@ WAREHOUSE_TABLES = (
     GRANTS,
 )
 
+# The tables that hold data. The three roles are fixed.
+DATA_TABLES = tuple(spec for spec in WAREHOUSE_TABLES if spec is not ROLES)
+
 FETCHED_SERIES = ("agency_code", "indicator_code")
 STORED_SERIES = ("agency_id", "indicator_id")
 (RAW_ROW_KEY,) = RAW_NEWS.unique

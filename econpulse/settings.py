@@ -18,6 +18,10 @@ class Period:
         if self.start > self.end:
             raise ValueError(f"the period starts on {self.start}, after its end on {self.end}")
 
+    @property
+    def years(self) -> range:
+        return range(self.start.year, self.end.year + 1)
+
     def covers(self, date_col: str) -> Column:
         return F.col(date_col).between(self.start, self.end)
 

@@ -1,35 +1,42 @@
-"""Tables kept as plain files, each write to which shows completely or not at all.
+"""Tables kept as plain Parquet files, each write to which shows completely or not at all.
 
 A write goes to `<table>/_staging` and is published by renaming its folder to
-`<table>/v000001/<load>`. Appending adds a load to the newest version, and replacing starts the
-next version. Nothing is ever removed, so a running query keeps its files; older versions are left
-to the retention policy of the file system.
+`<table>/v000001/load=<label>`. Appending adds a load to the newest version, and replacing starts
+the next version. A version that rewrites only some partitions leaves the others to the versions
+before it. Nothing is ever removed, so a running query keeps its files.
 
 This asks what Structured Streaming asks for its checkpoints: atomic renames and a single writer.
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from econpulse.operators.relational import first_per_key
+from econpulse.operators.joins import matching
+from econpulse.operators.relational import first_per_key, union_all
 from econpulse.sources import folders
 
 LOADS_BEFORE_COMPACTION = 16
 
+# The first load of a version that replaces everything, and of one that replaces some partitions.
+_WHOLE, _PARTIAL = "load=whole", "load=partial"
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table that is appended to or replaced as a whole."""
+    """A table that is appended to, or replaced whole or by values of its integer `partition`.
+
+    Each load notes how many rows it adds and its largest `id_col`, so neither takes a scan.
+    """
 
     spark: SparkSession
     path: str
     schema: str
-    file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    partition: str | None = None
+    id_col: str | None = None
 
     def version(self) -> int:
         """The number of the newest version; 0 before the first write."""
@@ -40,55 +47,115 @@ class StoredTable:
         return self.version() > 0
 
     def location(self) -> str:
-        """The folder that holds the current rows."""
-        return self._version_folder(max(self.version(), 1))
+        """The folder that holds the current rows, or a glob pattern if several folders do."""
+        patterns = [
+            f"{version}/*/{self.partition}={{{','.join(map(str, kept))}}}" if kept else version
+            for version, kept in self._current().items()
+        ]
+        if len(patterns) <= 1:
+            return self._newest()
+        return f"{self.path}/{{{','.join(patterns)}}}"
 
     def loads(self) -> list[str]:
-        return folders.names(self.spark, f"{self.location()}/*")
+        """The labels of the newest version's loads."""
+        names = folders.names(self.spark, f"{self._newest()}/load=*")
+        return [name.removeprefix("load=") for name in names]
 
     def create(self) -> None:
-        folders.create(self.spark, self.location())
+        folders.create(self.spark, self._newest())
 
     def read(self) -> DataFrame:
         """The rows stored now. Later writes do not change the result."""
-        version = self.version()
-        return self._scan(self._version_folder(version)) if version else self._no_rows()
+        parts = []
+        for version, kept in self._current().items():
+            rows = self._scan(f"{self.path}/{version}")
+            parts.append(rows.where(F.col(self.partition).isin(kept)) if kept else rows)
+        return union_all(parts) if parts else self._no_rows()
+
+    def size_and_largest_id(self) -> tuple[int, int | None]:
+        notes = [
+            name.split("_")[2:]
+            for version, _ in self._lineage()
+            for name in folders.names(self.spark, f"{self.path}/{version}/load=*/_totals_*")
+        ]
+        ids = [int(largest) for _, largest in notes if largest != "None"]
+        return sum(int(added) for added, _ in notes), max(ids, default=None)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows and return them as stored. Empty input or a stored label adds nothing."""
-        label = label or f"load-{len(self.loads()) + 1:06d}-{uuid.uuid4().hex[:8]}"
-        load = f"{self.location()}/{label}"
+        load = f"{self._newest()}/load={label or 'append-' + uuid.uuid4().hex}"
         if not folders.exists(self.spark, load):
             staged = self._staging_folder()
-            self._write(rows, staged)
-            if self._scan(staged).isEmpty():
+            if not self._write(rows, staged):
                 return self._no_rows()
             folders.publish(self.spark, staged, load)
         return self._scan(load)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's content and return them as stored. They may derive from it."""
-        staged, version = self._staging_folder(), self._version_folder(self.version() + 1)
-        self._write(rows, f"{staged}/load-000001")
+        staged = self._staging_folder()
+        self._write(rows, f"{staged}/{_WHOLE}")
+        return self._scan(self._publish_version(staged))
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Make `rows` the content of the partitions that they fall in. Others are not rewritten."""
+        staged = self._staging_folder()
+        if self._write(rows, f"{staged}/{_PARTIAL}", replacing=self.read()):
+            self._publish_version(staged)
+
+    def _lineage(self) -> list[tuple[str, set[int]]]:
+        """The versions back to the last whole one, each with the partitions replaced since."""
+        lineage, replaced = [], set()
+        for number in range(self.version(), 0, -1):
+            lineage.append((f"v{number:06d}", replaced))
+            if not (rewritten := self._partitions(f"{self.path}/v{number:06d}/{_PARTIAL}")):
+                break
+            replaced = replaced | rewritten
+        return lineage
+
+    def _current(self) -> dict[str, list[int] | None]:
+        """The versions with current rows, and their partitions that count; None for all."""
+        current = {}
+        for version, replaced in self._lineage():
+            if not replaced:
+                current[version] = None
+            elif kept := self._partitions(f"{self.path}/{version}/load=*") - replaced:
+                current[version] = sorted(kept)
+        return current
+
+    def _partitions(self, loads: str) -> set[int]:
+        names = folders.names(self.spark, f"{loads}/{self.partition}=*") if self.partition else ()
+        return {int(name.rpartition("=")[2]) for name in names}
+
+    def _newest(self) -> str:
+        return f"{self.path}/v{max(self.version(), 1):06d}"
+
+    def _publish_version(self, staged: str) -> str:
+        version = f"{self.path}/v{self.version() + 1:06d}"
         folders.publish(self.spark, staged, version)
-        return self._scan(version)
-
-    def _no_rows(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema).limit(0)
-
-    def _version_folder(self, version: int) -> str:
-        return f"{self.path}/v{version:06d}"
+        return version
 
     def _staging_folder(self) -> str:
         return f"{self.path}/_staging/{uuid.uuid4().hex}"
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.format(self.file_format).options(**self.options).save(folder)
+    def _write(self, rows: DataFrame, load: str, replacing: DataFrame | None = None) -> int:
+        """Write a load with its note, and return its number of rows."""
+        if self.partition:
+            rows = rows.hint("rebalance", self.partition)
+        rows.write.parquet(load, partitionBy=self.partition)
+        ids = F.col(self.id_col) if self.id_col else F.lit(0)
+        count, largest = self._scan(load).agg(F.count("*"), F.max(ids)).first()
+        added = count
+        if replacing is not None:
+            added -= replacing.where(F.col(self.partition).isin(self._partitions(load))).count()
+        folders.create(self.spark, f"{load}/_totals_{added}_{largest}")
+        return count
 
     def _scan(self, folder: str) -> DataFrame:
-        return self.spark.read.load(
-            folder, self.file_format, self.schema, recursiveFileLookup=True, **self.options
-        )
+        return self.spark.read.schema(self.schema).parquet(folder).drop("load")
+
+    def _no_rows(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema).limit(0)
 
 
 class KeyedTable:
@@ -102,8 +169,11 @@ class KeyedTable:
         self.stored = StoredTable(spark, path, f"{schema}, revision int")
         self.keys = keys
 
-    def read(self) -> DataFrame:
+    def read(self, batch: DataFrame | None = None) -> DataFrame:
+        """All rows, or at least those with the keys of a `batch`; others are then not shuffled."""
         rows = self.stored.read()
+        if batch is not None:
+            rows = matching(rows, batch, self.keys)
         if len(self.stored.loads()) > 1:
             rows = first_per_key(rows, self.keys, [F.desc("revision")])
         return rows.drop("revision")

@@ -1,15 +1,20 @@
 """The tables of a folder, read with their declared schemas."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from econpulse import schemas
 from econpulse.functions.numbers import nan_to_null
+from econpulse.functions.text import normalize_title
+from econpulse.operators.relational import drop_incomplete
 from econpulse.schemas import TableSpec
 from econpulse.sources import folders
 from econpulse.sources.stored import StoredTable
 
+_DERIVED_TYPES = {"title_key": "string", "year": "int"}
+
 
 def without_nan(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """NaN means missing. Left in, a single one would turn every mean and maximum into NaN."""
@@ -17,6 +22,12 @@ def without_nan(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.withColumns(doubles) if doubles else rows
 
 
+def derived_columns(spec: TableSpec) -> dict[str, Column]:
+    """What a warehouse stores beside a table's own columns: its headline keys and its year."""
+    derived = {"title_key": normalize_title("title")} if spec is schemas.NEWS else {}
+    return derived | ({"year": F.year(spec.date_col)} if spec.date_col else {})
+
+
 def _table(spec: TableSpec) -> property:
     return property(lambda tables: tables.read_table(spec), doc=f"The table `{spec.name}`.")
 
@@ -24,6 +35,9 @@ def _table(spec: TableSpec) -> property:
 class Tables:
     """A folder that holds each table as `<name>.parquet`, or the location of a warehouse."""
 
+    # Whether this is a scratch copy, whose place in the SQL catalog another warehouse may take.
+    is_working_copy = False
+
     readings = _table(schemas.READINGS)
     raw_news = _table(schemas.RAW_NEWS)
     scores = _table(schemas.SCORES)
@@ -44,14 +58,52 @@ class Tables:
 
     def stored(self, spec: TableSpec) -> StoredTable:
         """Where a warehouse at this folder keeps the table."""
-        return StoredTable(self.spark, f"{self.folder}/{spec.namespace}/{spec.name}", spec.schema)
+        derived = [f"{name} {_DERIVED_TYPES[name]}" for name in derived_columns(spec)]
+        return StoredTable(
+            self.spark,
+            f"{self.folder}/{spec.namespace}/{spec.name}",
+            ", ".join([spec.schema, *derived]),
+            partition="year" if spec.date_col else None,
+            id_col=spec.id_col,
+        )
 
     def has(self, spec: TableSpec) -> bool:
         return folders.exists(self.spark, self._file(spec)) or self.stored(spec).exists()
 
-    def read_table(self, spec: TableSpec, columns: Sequence[str] | None = None) -> DataFrame:
-        rows = without_nan(self._scan(spec), spec)
-        return rows.select(*columns) if columns else rows
+    def read_table(
+        self,
+        spec: TableSpec,
+        columns: Sequence[str] | None = None,
+        years: Collection[int] | None = None,
+        complete: Sequence[str] = (),
+    ) -> DataFrame:
+        """A table's own columns, or the given ones, which may include its `derived_columns`.
+
+        Only the rows of `years` are read, and those with a value in all columns of `complete`.
+        """
+        rows = self._scan(spec)
+        if complete:
+            # Tested on the stored values too, where the scan can take the test over.
+            rows = drop_incomplete(without_nan(drop_incomplete(rows, complete), spec), complete)
+        else:
+            rows = without_nan(rows, spec)
+        if (columns or years is not None) and spec.date_col and "year" not in rows.columns:
+            rows = rows.withColumns(derived_columns(spec))
+        if isinstance(years, range):
+            rows = rows.where(F.col("year").between(years.start, years.stop - 1))
+        elif years is not None:
+            rows = rows.where(F.col("year").isin(list(years)))
+        return rows.select(*(columns or spec.columns))
+
+    def in_years_of(self, spec: TableSpec, batch: DataFrame) -> DataFrame:
+        """A table's rows of the years in which a batch has rows."""
+        (years,) = batch.agg(F.collect_set(F.year(spec.date_col))).first()
+        return self.read_table(spec, years=years)
+
+    @property
+    def title_keys(self) -> DataFrame:
+        """The `title_key` of every stored article, which a warehouse need not compute again."""
+        return self.read_table(schemas.NEWS, ["title_key"])
 
     def stream_table(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
         """`<name>.parquet` as a stream of the files that are there and that land there later."""

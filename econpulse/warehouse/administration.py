@@ -20,7 +20,7 @@ from econpulse.schemas import ASSETS, GRANT_KEY, GRANTS, USERS, VALUATION_KEY
 from econpulse.session import materialize
 from econpulse.settings import ROLE_NAMES
 from econpulse.sources.tables import Tables
-from econpulse.warehouse.store import LoadReport, Warehouse
+from econpulse.warehouse.store import ENFORCED_RULES, LoadReport, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -43,18 +43,20 @@ def _scope_lookups(tables: Tables) -> list[Lookup]:
 
 
 def load_valuations(
-    warehouse: Warehouse, requests: DataFrame, now: datetime | None = None
+    warehouse: Warehouse, requests: DataFrame, now: datetime | None = None, strict: bool = False
 ) -> LoadReport:
     """Insert valuations that name a `region_code` and a `company_name`, either of them optional.
 
     Of several for one asset name and date, the first by `requested_at` and `request_id` is
-    inserted, and none if that pair is stored. Overlong text is kept whole, for the audit to show.
+    inserted, and none if that pair is stored. Overlong text is kept whole, for the audit to show;
+    with `strict` it refuses the whole load.
     """
     warehouse.take_over(ASSETS)
     order = ["requested_at", "request_id"]
     resolved = rows_from_natural_keys(requests, _scope_lookups(warehouse))
     fresh = insert_if_absent(resolved, warehouse.assets, VALUATION_KEY, order)
-    return warehouse.insert(ASSETS, fresh, order, offered=requests, rules=[REQUIRED], now=now)
+    rules = ENFORCED_RULES if strict else [REQUIRED]
+    return warehouse.insert(ASSETS, fresh, order, offered=requests, rules=rules, now=now)
 
 
 def load_grants(
@@ -113,13 +115,16 @@ def delete_users(warehouse: Warehouse, user_ids: DataFrame) -> int:
     return count
 
 
+def closed_accounts(users: DataFrame, closed_before: date = CLOSED_BEFORE) -> DataFrame:
+    return users.where(~F.col("is_active") & (F.col("updated_at") < closed_before))
+
+
 def delete_users_cascade(
     spark: SparkSession, folder: str, closed_before: date = CLOSED_BEFORE
 ) -> DataFrame:
     """The users and grants that remain after the closed accounts are deleted."""
     warehouse = Warehouse.copy_of(Tables(spark, folder))
-    closed = warehouse.users.where(~F.col("is_active") & (F.col("updated_at") < closed_before))
-    delete_users(warehouse, closed)
+    delete_users(warehouse, closed_accounts(warehouse.users, closed_before))
     return union_all(
         warehouse.read_table(spec).select(
             F.lit(spec.name).alias("table_name"), F.col(spec.id_col).alias("row_id"), "user_id"

@@ -1,30 +1,18 @@
 """Setting a warehouse up: its tables, its seed rows and its entries in the SQL catalog."""
 
 from functools import partial
-from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from econpulse.operators.relational import Lookup, insert_if_absent, resolve_keys, union_all
-from econpulse.plans import accounts, views
 from econpulse.schemas import AGENCIES, INDICATORS, REGIONS, ROLES, WAREHOUSE_TABLES, TableSpec
 from econpulse.session import concurrently
-from econpulse.sources import folders
 from econpulse.sources.tables import Tables
+from econpulse.warehouse.catalog import publish_catalog
 from econpulse.warehouse.store import Warehouse
 
-NAMESPACES = ("core", "auth", "analytics")
-
-VIEWS = (
-    views.monthly_long_view,
-    views.monthly_region_wide_view,
-    accounts.user_permissions_view,
-    accounts.user_access_summary_view,
-    accounts.user_login_view,
-)
-
 # The rows that every warehouse starts with, each table's under a line of column names.
 SEEDS = {
     REGIONS: [
@@ -58,7 +46,8 @@ SEEDS = {
 }
 
 
-def _seed(warehouse: Warehouse, spec: TableSpec) -> None:
+def add_seeds(warehouse: Warehouse, spec: TableSpec) -> None:
+    """Insert those of a table's `SEEDS` that it lacks."""
     names, *rows = SEEDS[spec]
     seeds = warehouse.spark.createDataFrame(
         pa.Table.from_pylist([dict(zip(names, row), place=place) for place, row in enumerate(rows)])
@@ -73,45 +62,7 @@ def _set_up(warehouse: Warehouse, *specs: TableSpec) -> None:
     for spec in specs:
         warehouse.take_over(spec)
         if spec in SEEDS:
-            _seed(warehouse, spec)
-
-
-def _location_clause(spark: SparkSession, path: str) -> str:
-    """The path is made absolute, or the catalog would look for it below its own folder."""
-    escaped = folders.absolute(spark, path).replace("'", r"\'")
-    return f"LOCATION '{escaped}'"
-
-
-def publish_catalog(warehouse: Warehouse, prefix: str = "") -> None:
-    """Put the tables into the namespaces `core` and `auth`, and the views into `analytics`.
-
-    `prefix` goes before those names, so that several warehouses can share a catalog. The tables
-    are external. Call this again after a load to point them at the current files.
-    """
-    spark = warehouse.spark
-    namespaces = {name: f"`{prefix}{name}`" for name in NAMESPACES}
-    for name, namespace in namespaces.items():
-        # Dropping a namespace removes its folder, so that is not the one with the data.
-        location = _location_clause(spark, f"{warehouse.folder}/catalog/{name}")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} {location}")
-    for spec in WAREHOUSE_TABLES:
-        table = f"{namespaces[spec.namespace]}.{spec.name}"
-        location = _location_clause(spark, warehouse.stored(spec).location())
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({spec.schema}) USING parquet "
-            f"OPTIONS (recursiveFileLookup 'true') {location}"
-        )
-        spark.sql(f"ALTER TABLE {table} SET {location}")
-    for view in VIEWS:
-        query = (files(__package__) / "views" / f"{view.__name__}.sql").read_text()
-        name = f"{namespaces['analytics']}.{view.__name__}"
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query.format(**namespaces)}")
-
-
-def register_views(spark: SparkSession, folder: str) -> None:
-    """Let this session's SQL query the five views of a folder's tables, without a catalog."""
-    for view in VIEWS:
-        view(spark, folder)
+            add_seeds(warehouse, spec)
 
 
 def create_warehouse(warehouse: Warehouse, prefix: str = "") -> None:
@@ -137,9 +88,14 @@ def table_sizes(spark: SparkSession, prefix: str = "") -> DataFrame:
     )
 
 
-def warehouse_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
-    """The table sizes of a warehouse newly set up from a folder, under namespaces of its own."""
-    warehouse = Warehouse.copy_of(Tables(spark, folder))
-    prefix = f"copy_{warehouse.folder[-8:]}_"
+def warehouse_bootstrap(
+    spark: SparkSession, folder: str, location: str | None = None, prefix: str = ""
+) -> DataFrame:
+    """The table sizes of a warehouse set up from a folder as `core`, `auth` and `analytics`.
+
+    Without a `location` it is a working copy, which takes the place of an earlier one.
+    """
+    tables = Tables(spark, folder)
+    warehouse = Warehouse(spark, location, tables) if location else Warehouse.copy_of(tables)
     create_warehouse(warehouse, prefix)
     return table_sizes(spark, prefix)

@@ -2,7 +2,7 @@
 
 from econpulse.functions.text_sql import title_key
 from econpulse.plans.features_sql import MONTHLY_VALUES, READINGS
-from econpulse.plans.views_sql import MONTHLY_REGION_WIDE_VIEW
+from econpulse.plans.views_sql import MONTHLY_LONG_VIEW, MONTHLY_REGION_WIDE_VIEW
 
 UNKNOWN_SERIES_CODES = f"""
 WITH {READINGS}
@@ -132,3 +132,30 @@ UNION ALL SELECT 'auth', 'app_users', count(*) FROM app_users
 UNION ALL SELECT 'auth', 'companies', count(*) FROM companies
 UNION ALL SELECT 'auth', 'user_access', count(*) FROM user_access
 """
+
+
+def _views_after(stage: int) -> str:
+    """The five views' totals once the first `stage` changes have been made."""
+    macro = "merged" if stage >= 1 else "main.monthly_macro_indicators"
+    news = "extended" if stage >= 2 else "main.daily_news"
+    users = "remaining" if stage >= 3 else "main.app_users"
+    sentiment = "sum(abs(avg_monthly_sentiment))"
+    return f"""
+SELECT {stage} AS stage, * FROM (
+    WITH monthly_macro_indicators AS (FROM {macro}), daily_news AS (FROM {news})
+    SELECT 'long' AS view_name, count(*) AS row_count, sum(abs(indicator_value)) AS value_total,
+           {sentiment} AS sentiment_total FROM ({MONTHLY_LONG_VIEW})
+    UNION ALL SELECT 'wide', count(*), sum(abs(cpi_value)), {sentiment}
+              FROM ({MONTHLY_REGION_WIDE_VIEW})
+    UNION ALL SELECT 'permissions', count(*), NULL, NULL
+              FROM user_access JOIN {users} USING (user_id)
+    UNION ALL SELECT unnest(['access_summary', 'login']), count(*), NULL, NULL FROM {users}
+)"""
+
+
+LIVE_WAREHOUSE_VIEWS = f"""
+WITH merged AS ({MACRO_REVISION_UPSERT}),
+extended AS (FROM daily_news UNION ALL ({SCORED_NEWS_LOAD})),
+remaining AS (FROM app_users WHERE is_active OR updated_at >= DATE '2023-01-01')
+{" UNION ALL ".join(map(_views_after, range(4)))}
+"""

@@ -10,6 +10,7 @@ from econpulse.operators.joins import salted_join
 from econpulse.operators.relational import drop_incomplete, tally
 from econpulse.plans.lake import stored_title_keys, with_title_key
 from econpulse.schemas import LABEL_LENGTH, NEWS, POINTER_LENGTH, TITLE_LENGTH
+from econpulse.session import concurrently, materialize
 from econpulse.settings import DEFAULT_NEWS_FILE, FALLBACK_REGION_ID, NEWS_REGION_CODE, NEWS_SOURCE
 from econpulse.sources.tables import Tables
 from econpulse.warehouse.store import LoadReport, Warehouse
@@ -39,10 +40,11 @@ def shape_news_rows(
     return loadable_scores(scores).drop("article_id").withColumns(stamps)
 
 
-def new_articles(incoming: DataFrame, existing: DataFrame) -> DataFrame:
-    """The articles whose headline is not stored under any date. Repeats among them all stay."""
-    keyed = with_title_key(incoming)
-    fresh = salted_join(keyed, stored_title_keys(existing, keyed), ["title_key"], "left_anti")
+def new_articles(incoming: DataFrame, title_keys: DataFrame) -> DataFrame:
+    """The articles whose `title_key` is not stored under any date. Repeats among them all stay."""
+    fresh = salted_join(
+        incoming, stored_title_keys(title_keys, incoming), ["title_key"], "left_anti"
+    )
     return fresh.select(incoming.columns)
 
 
@@ -62,16 +64,22 @@ def load_news(
 ) -> LoadReport:
     """Append the scored articles with unseen headlines, stamped with a source, region and file."""
     region_id = region_id_of(warehouse.regions, region_code)
-    incoming = shape_news_rows(scores, source_name, region_id, pointer)
-    fresh = new_articles(incoming, warehouse.news)
+    shaped = shape_news_rows(scores, source_name, region_id, pointer)
+    incoming, _ = concurrently(
+        warehouse.spark,
+        lambda: materialize(with_title_key(shaped)),
+        lambda: warehouse.take_over(NEWS),
+    )
+    fresh = new_articles(incoming, warehouse.title_keys)
     return warehouse.insert(NEWS, fresh, order_by, offered=incoming)
 
 
 def lost_headlines(scores: DataFrame, news: DataFrame) -> DataFrame:
-    """The headlines under which the load skips an article although none is stored for its date."""
-    per_day = tally(
-        with_title_key(loadable_scores(scores)), with_title_key(news), ["title_key", "news_date"]
-    )
+    """The headlines under which the load skips an article although none is stored for its date.
+
+    `news` has the stored articles' `title_key` and `news_date`.
+    """
+    per_day = tally(with_title_key(loadable_scores(scores)), news, ["title_key", "news_date"])
     lost = F.col("stored_rows") == 0
     return (
         per_day.groupBy("title_key")
@@ -95,4 +103,4 @@ def scored_news_load(spark: SparkSession, folder: str) -> DataFrame:
 def headline_skip_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The recurring headlines whose new articles are dropped because the load ignores dates."""
     tables = Tables(spark, folder)
-    return lost_headlines(tables.scores, tables.news)
+    return lost_headlines(tables.scores, tables.read_table(NEWS, ["title_key", "news_date"]))

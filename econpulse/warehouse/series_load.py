@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from econpulse.functions.dates import month_start
-from econpulse.operators.joins import narrowed_to, splittable
+from econpulse.operators.joins import matching, narrowed_to, splittable
 from econpulse.operators.ordering import assign_ids
 from econpulse.operators.relational import Lookup, drop_incomplete, filter_period
 from econpulse.operators.timeseries import ranked_reading, resample_monthly
@@ -26,15 +26,19 @@ class SeriesLoad(NamedTuple):
     refused: DataFrame
 
 
+def _with_ids(rows: DataFrame, agencies: DataFrame, indicators: DataFrame) -> DataFrame:
+    rows = rows.join(Lookup(agencies, "agency_code", "agency_id").ids(), "agency_code", "left")
+    indicator_ids = Lookup(indicators, "indicator_code", "indicator_id").ids()
+    return rows.join(indicator_ids, "indicator_code", "left")
+
+
 def series_ids(readings: DataFrame, agencies: DataFrame, indicators: DataFrame) -> DataFrame:
     """Per fetched series: its reading count, its `months` with a value, and its ids if known."""
     valid_month = F.when(ranked_reading().isNotNull(), month_start("obs_date"))
-    return (
-        readings.groupBy(*FETCHED_SERIES)
-        .agg(F.count("*").alias("reading_count"), F.collect_set(valid_month).alias("months"))
-        .join(Lookup(agencies, "agency_code", "agency_id").ids(), "agency_code", "left")
-        .join(Lookup(indicators, "indicator_code", "indicator_id").ids(), "indicator_code", "left")
+    series = readings.groupBy(*FETCHED_SERIES).agg(
+        F.count("*").alias("reading_count"), F.collect_set(valid_month).alias("months")
     )
+    return _with_ids(series, agencies, indicators)
 
 
 def refused_agencies(series: DataFrame) -> DataFrame:
@@ -58,15 +62,6 @@ def accepted_series(series: DataFrame) -> DataFrame:
     return series.join(refused, "agency_code", "left_anti")
 
 
-def incoming_observations(readings: DataFrame, series: DataFrame) -> DataFrame:
-    """The accepted agencies' monthly values, in the columns of the monthly table."""
-    return (
-        drop_incomplete(resample_monthly(readings, FETCHED_SERIES), ["month_value"])
-        .join(accepted_series(series), list(FETCHED_SERIES))
-        .select(*OBSERVATION_KEY, F.col("month_value").alias("indicator_value"))
-    )
-
-
 def new_observations(incoming: DataFrame, existing: DataFrame) -> DataFrame:
     """The observations whose month, agency and indicator are not stored, not even as null."""
     stored = narrowed_to(existing, incoming, OBSERVATION_KEY)
@@ -76,24 +71,29 @@ def new_observations(incoming: DataFrame, existing: DataFrame) -> DataFrame:
 def _accept(
     warehouse: Warehouse, readings: DataFrame, period: Period
 ) -> tuple[DataFrame, DataFrame]:
-    """Split readings into the observations to load and the agencies to refuse."""
+    """The observations to load and the agencies refused, from a single scan of the readings."""
     readings = filter_period(readings, "obs_date", period)
-    series = series_ids(readings, warehouse.agencies, warehouse.indicators)
-    series = materialize(series.drop("months"))
-    return incoming_observations(readings, series), refused_agencies(series)
+    monthly = resample_monthly(readings, FETCHED_SERIES, reading_count=F.count("*"))
+    monthly = _with_ids(monthly, warehouse.agencies, warehouse.indicators)
+    monthly = materialize(monthly.drop("obs_date"))
+    refused = warehouse.record_refused("agencies", refused_agencies(monthly))
+    accepted = drop_incomplete(monthly, ["month_value"]).join(refused, "agency_code", "left_anti")
+    return accepted.select(*OBSERVATION_KEY, F.col("month_value").alias("indicator_value")), refused
 
 
 def load_macro(
     warehouse: Warehouse, readings: DataFrame, period: Period = STUDY_PERIOD
 ) -> SeriesLoad:
-    """Append the monthly values that are not stored yet. Stored rows never change."""
-    accepted, faulty = _accept(warehouse, readings, period)
-    incoming, refused = concurrently(
+    """Append the monthly values that are not stored yet. Stored rows never change.
+
+    Of the stored table, only the years of the readings are read.
+    """
+    (incoming, refused), _ = concurrently(
         warehouse.spark,
-        lambda: materialize(accepted),
-        lambda: warehouse.record_refused("agencies", faulty),
+        lambda: _accept(warehouse, readings, period),
+        lambda: warehouse.take_over(MACRO),
     )
-    fresh = new_observations(incoming, warehouse.macro)
+    fresh = new_observations(incoming, warehouse.in_years_of(MACRO, incoming))
     return SeriesLoad(warehouse.insert(MACRO, fresh, ID_ORDER, offered=incoming), refused)
 
 
@@ -102,31 +102,26 @@ def merge_macro(
 ) -> DataFrame:
     """Insert new monthly values and replace revised ones, all or nothing.
 
-    Returns the whole table with each row's `previous_value` and `merge_action`.
+    Only the years of the readings are read, and only those with a change are rewritten. Returns
+    the whole table with each row's `previous_value` and `merge_action`.
     """
-    incoming, refused = _accept(warehouse, readings, period)
-    warehouse.record_refused("agencies", refused)
-    value = F.coalesce("indicator_value", "previous_value")
-    action = (
-        F.when(F.isnull("record_id"), "inserted")
-        .when(value.eqNullSafe(F.col("previous_value")), "unchanged")
-        .otherwise("updated")
-    )
-    compared = materialize(
-        warehouse.macro.withColumnRenamed("indicator_value", "previous_value")
-        .join(incoming, list(OBSERVATION_KEY), "full")
-        .withColumns({"indicator_value": value, "merge_action": action})
-        .select(*MACRO.columns, "previous_value", "merge_action")
+    before, (incoming, _) = warehouse.macro, _accept(warehouse, readings, period)
+    stored = matching(warehouse.in_years_of(MACRO, incoming), incoming, OBSERVATION_KEY)
+    stored = stored.withColumnRenamed("indicator_value", "previous_value")
+    differing = ~F.col("indicator_value").eqNullSafe(F.col("previous_value"))
+    action = F.when(F.isnull("record_id"), "inserted").otherwise("updated")
+    changed = incoming.join(stored, list(OBSERVATION_KEY), "left").where(differing)
+    changed = materialize(changed.withColumn("merge_action", action))
+    if not changed.isEmpty():
+        _, first_id = warehouse.size_and_next_id(MACRO)
+        unnumbered = changed.where(F.isnull("record_id")).drop("record_id")
+        inserted = assign_ids(unnumbered, ID_ORDER, "record_id", first_id)
+        changed = drop_incomplete(changed, ["record_id"]).unionByName(inserted)
+        warehouse.update_table(MACRO, changed)
+    unchanged = before.join(changed.select("record_id"), "record_id", "left_anti").withColumns(
+        {"previous_value": F.col("indicator_value"), "merge_action": F.lit("unchanged")}
     )
-    if compared.where(F.col("merge_action") != "unchanged").isEmpty():
-        return compared
-
-    _, first_id = warehouse.size_and_next_id(MACRO)
-    unnumbered = compared.where(F.isnull("record_id")).drop("record_id")
-    inserted = assign_ids(unnumbered, ID_ORDER, "record_id", first_id)
-    merged = drop_incomplete(compared, ["record_id"]).unionByName(inserted)
-    warehouse.replace_table(MACRO, merged)
-    return merged
+    return unchanged.unionByName(changed)
 
 
 def unknown_series_codes(

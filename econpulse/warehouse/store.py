@@ -23,7 +23,8 @@ from econpulse.operators.relational import union_all
 from econpulse.schemas import TableSpec
 from econpulse.session import concurrently, work_folder
 from econpulse.sources.stored import StoredTable
-from econpulse.sources.tables import Tables
+from econpulse.sources.tables import Tables, derived_columns
+from econpulse.warehouse.catalog import follow_write
 
 log = logging.getLogger(__name__)
 
@@ -62,34 +63,58 @@ class Warehouse(Tables):
     @classmethod
     def copy_of(cls, tables: Tables) -> "Warehouse":
         """A copy of `tables` in the shared work folder."""
-        return cls(tables.spark, work_folder(tables.spark, "warehouse"), tables)
+        copy = cls(tables.spark, work_folder(tables.spark, "warehouse"), tables)
+        copy.is_working_copy = True
+        return copy
 
     def take_over(self, spec: TableSpec) -> None:
         """Create the table, with the origin's rows if there are any, unless it exists."""
         if self._is_at_origin(spec):
-            self.stored(spec).replace(self.origin.read_table(spec))
+            self.replace_table(spec, self.origin.read_table(spec))
         else:
             self.stored(spec).create()
 
     def append_table(self, spec: TableSpec, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Append complete rows as they are, all or nothing, and at most once for a label."""
         self.take_over(spec)
-        return self.stored(spec).append(_conformed(rows, spec), label)
+        appended = self.stored(spec).append(_conformed(rows, spec), label)
+        follow_write(self, spec)
+        return appended.select(spec.columns)
 
     def replace_table(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's content, all or nothing."""
-        return self.stored(spec).replace(_conformed(rows, spec))
+        replaced = self.stored(spec).replace(_conformed(rows, spec))
+        follow_write(self, spec)
+        return replaced.select(spec.columns)
+
+    def update_table(self, spec: TableSpec, changed: DataFrame) -> None:
+        """Insert or replace rows of a fact table by id, all or nothing.
+
+        Only the years of those rows are rewritten, so a replaced row must keep its date.
+        """
+        whole = self._is_at_origin(spec)
+        stored = self.read_table(spec) if whole else self.in_years_of(spec, changed)
+        untouched = stored.join(changed.select(spec.id_col), spec.id_col, "left_anti")
+        rows = untouched.unionByName(changed.select(spec.columns))
+        if whole:
+            self.replace_table(spec, rows)
+        else:
+            self.stored(spec).replace_partitions(_conformed(rows, spec))
+            follow_write(self, spec)
 
     def record_refused(self, name: str, refused: DataFrame) -> DataFrame:
         """Keep what the latest load refused in the table `refused/<name>`, and warn if any."""
         table = StoredTable(self.spark, f"{self.folder}/refused/{name}", refused.schema.toDDL())
         recorded = table.replace(refused)
-        if count := recorded.count():
+        if count := table.size_and_largest_id()[0]:
             log.warning("refused %d %s; they are listed in %s", count, name, table.location())
         return recorded
 
     def size_and_next_id(self, spec: TableSpec) -> tuple[int, int]:
-        size, largest = self.read_table(spec).agg(F.count("*"), F.max(spec.id_col)).first()
+        if self._is_at_origin(spec):
+            size, largest = self.read_table(spec).agg(F.count("*"), F.max(spec.id_col)).first()
+        else:
+            size, largest = self.stored(spec).size_and_largest_id()
         return size, (largest or 0) + 1
 
     def insert(
@@ -100,19 +125,21 @@ class Warehouse(Tables):
         offered: DataFrame | None = None,
         rules: Collection[str] = ENFORCED_RULES,
         now: datetime | None = None,
+        first_id: int | None = None,
     ) -> LoadReport:
         """Give `fresh` rows their defaults and consecutive ids, check them and append them.
 
         `offered` is the input that they were picked from, and is only counted for the report.
         If there are no rows, or any of them breaks a key, a foreign key or one of `rules`,
-        nothing is written.
+        none is written. Ids continue after the table's largest, unless `first_id` is given.
         """
-        (stored_rows, first_id), (numbered, count), input_rows = concurrently(
+        (stored_rows, next_id), (numbered, count), input_rows = concurrently(
             self.spark,
             lambda: self.size_and_next_id(spec),
             lambda: assign_ids_and_count(fresh, order_by, "_place", start=0),
             lambda: None if offered is None else offered.count(),
         )
+        first_id = next_id if first_id is None else first_id
         identified = numbered.withColumn(spec.id_col, F.col("_place") + first_id)
         rows = apply_defaults(identified, spec, now).select(spec.columns)
         if count:
@@ -146,7 +173,8 @@ class Warehouse(Tables):
             F.concat_ws(" ", "rule_name", "column_name").alias("rule")
         )
         for key in spec.unique:
-            clashes = clashing_keys(rows, self.read_table(spec), spec, key)
+            stored = self.in_years_of(spec, rows) if spec.date_col in key else self.read_table(spec)
+            clashes = clashing_keys(rows, stored, spec, key)
             yield clashes.select(named("unique", *key))
         for column in spec.fields:
             if column.parent:
@@ -162,4 +190,5 @@ class Warehouse(Tables):
 
 
 def _conformed(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    return rows.select([F.col(column.name).cast(column.type) for column in spec.fields])
+    typed = rows.select([F.col(column.name).cast(column.type) for column in spec.fields])
+    return typed.withColumns(derived_columns(spec))

@@ -3,19 +3,23 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from econpulse.plans.accounts import user_permissions
-from econpulse.schemas import REGIONS, WAREHOUSE_TABLES
-from econpulse.warehouse import bootstrap
+from econpulse.reports import available_reports
+from econpulse.schemas import NEWS, WAREHOUSE_TABLES
+from econpulse.warehouse import bootstrap, catalog
 from econpulse.warehouse.administration import delete_users
 from econpulse.warehouse.store import Warehouse
 from tests.comparison import assert_same_frames, rows_of, values_of
 
+PREFIX = "main_"
+
 
 @pytest.fixture(scope="module")
 def warehouse(spark, odd, tmp_path_factory) -> Warehouse:
     warehouse = Warehouse(spark, tmp_path_factory.mktemp("warehouse"), odd)
-    bootstrap.create_warehouse(warehouse)
+    bootstrap.create_warehouse(warehouse, PREFIX)
     return warehouse
 
 
@@ -34,37 +38,47 @@ def test_a_second_run_writes_nothing(spark, warehouse):
     def state():
         return [warehouse.stored(spec).loads() for spec in WAREHOUSE_TABLES]
 
-    before, sizes = state(), rows_of(bootstrap.table_sizes(spark))
-    bootstrap.create_warehouse(warehouse)
-    assert (state(), rows_of(bootstrap.table_sizes(spark))) == (before, sizes)
+    before, sizes = state(), rows_of(bootstrap.table_sizes(spark, PREFIX))
+    bootstrap.create_warehouse(warehouse, PREFIX)
+    assert (state(), rows_of(bootstrap.table_sizes(spark, PREFIX))) == (before, sizes)
 
 
 def test_catalog_views_equal_the_dataframe_views(spark, warehouse):
-    bootstrap.register_views(spark, warehouse.folder)
-    expected = {view.__name__: spark.table(view.__name__) for view in bootstrap.VIEWS}
+    expected = {name: available_reports()[name](spark, warehouse.folder) for name in catalog.VIEWS}
     expected["user_permissions_view"] = user_permissions(
         warehouse.grants, warehouse.users, warehouse.companies, warehouse.regions, warehouse.roles
     )
     for name, view in expected.items():
-        assert_same_frames(spark.table(f"analytics.{name}"), view)
+        assert_same_frames(spark.table(f"{PREFIX}analytics.{name}"), view)
 
 
-def test_the_catalog_follows_a_replaced_table(spark, warehouse):
-    def logins(name: str) -> list[int]:
-        query = "SELECT user_id FROM analytics.user_login_view WHERE username = :name"
-        return values_of(spark.sql(query, {"name": name}), "user_id")
+def test_a_deleted_account_leaves_the_sign_in_view_at_once(spark, warehouse):
+    def logins(view: str) -> list[int]:
+        query = f"SELECT user_id FROM {view} WHERE username = :name"
+        return values_of(spark.sql(query, {"name": "user20"}), "user_id")
 
-    assert logins("user20") == [20]
-    delete_users(warehouse, warehouse.users.where("user_id = 20"))
-    bootstrap.publish_catalog(warehouse)
-    assert logins("user20") == []
+    catalog.register_views(spark, PREFIX)
+    views = (f"{PREFIX}analytics.user_login_view", "user_login_view")
+    assert list(map(logins, views)) == [[20], [20]]
+    delete_users(Warehouse(spark, warehouse.folder), warehouse.users.where("user_id = 20"))
+    assert list(map(logins, views)) == [[], []]
 
 
-def test_the_catalog_follows_appends_at_a_relative_location(spark, odd, tmp_path):
+def test_the_catalog_follows_appends_and_updates_at_a_relative_location(spark, odd, tmp_path):
     warehouse = Warehouse(spark, os.path.relpath(tmp_path / "it's here"))
     for spec in WAREHOUSE_TABLES:
         warehouse.take_over(spec)
-    for copies in (1, 2):
-        warehouse.append_table(REGIONS, odd.regions)
-        bootstrap.publish_catalog(warehouse, "relative_")
-        assert spark.table("relative_core.source_regions").count() == copies * odd.regions.count()
+    catalog.publish_catalog(warehouse, "relative_")
+    renamed = odd.news.where("year(news_date) = 2021").withColumn("title", F.lit("Renamed"))
+    for write, rows in ((warehouse.append_table, odd.news), (warehouse.update_table, renamed)):
+        write(NEWS, rows)
+        assert_same_frames(spark.table("relative_core.daily_news"), warehouse.news)
+    assert warehouse.news.count() == odd.news.count()
+    assert warehouse.news.where("title = 'Renamed'").count() == renamed.count() > 0
+
+
+def test_namespaces_of_others_are_never_repointed(spark, warehouse, odd):
+    spark.sql("CREATE DATABASE foreign_auth")
+    for prefix in (PREFIX, "foreign_"):
+        with pytest.raises(catalog.NamespaceInUseError, match=f"{prefix}auth"):
+            catalog.publish_catalog(Warehouse.copy_of(odd), prefix)

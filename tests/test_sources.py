@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from econpulse.plans.features import research_dataset_export
 from econpulse.schemas import NEWS, READINGS, SCORES
 from econpulse.settings import Period
-from econpulse.sources import stored
+from econpulse.sources import csv_records, stored
 from econpulse.sources.csv_exports import CACHE_HEADER, assemble_scores, read_scores, write_scores
 from econpulse.sources.news_files import read_raw_news
-from econpulse.sources.series_files import read_landed_series
+from econpulse.sources.series_files import read_landed_series, read_series, undated_readings
 from econpulse.sources.stored import KeyedTable, StoredTable
 from econpulse.sources.tables import Tables
 from tests.comparison import rows_of, values_of
@@ -29,6 +29,16 @@ def write_csv(path: Path, rows, line_end: str = "\n", encoding: str = "utf-8", *
         csv.writer(file, lineterminator=line_end, **options).writerows(rows)
 
 
+@pytest.fixture(params=["whole", "in_blocks"])
+def any_block_size(request, configure, monkeypatch):
+    """Runs a test with each file read in one piece, and in pieces of a few lines."""
+    if request.param == "in_blocks":
+        configure(
+            {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}
+        )
+        monkeypatch.setattr(csv_records, "LINES_PER_CHUNK", 2)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "id bigint")
     assert table.read().count() == 0
@@ -56,6 +66,23 @@ def test_a_label_is_appended_once_and_readers_keep_their_rows(spark, tmp_path):
     assert (values_of(earlier, "id"), values_of(table.read(), "id")) == ([0, 1], [0, 0])
 
 
+def test_replacing_partitions_keeps_the_others_and_the_totals(spark, frame, tmp_path):
+    schema = "id bigint, year int"
+    table = StoredTable(spark, str(tmp_path), schema, partition="year", id_col="id")
+    for write, rows, expected in [
+        (table.append, [(1, 2001), (2, 2002), (3, 2002), (4, 2003)], [1, 2, 3, 4]),
+        (table.replace_partitions, [(5, 2002)], [1, 4, 5]),
+        (table.append, [(6, 2001), (7, 2002)], [1, 4, 5, 6, 7]),
+        (table.replace_partitions, [(8, 2001), (9, 2004)], [4, 5, 7, 8, 9]),
+        (table.replace_partitions, [], [4, 5, 7, 8, 9]),
+        (table.replace, [(2, 2003)], [2]),
+    ]:
+        write(frame(schema, rows))
+        by_location = spark.read.parquet(table.location(), recursiveFileLookup=True)
+        assert values_of(table.read(), "id") == values_of(by_location, "id") == expected
+        assert table.size_and_largest_id() == (len(expected), max(expected))
+
+
 def test_upserts_survive_compaction(spark, frame, tmp_path, monkeypatch):
     monkeypatch.setattr(stored, "LOADS_BEFORE_COMPACTION", 3)
     table, expected = KeyedTable(spark, str(tmp_path), "key int, n int", ["key"]), {}
@@ -74,9 +101,8 @@ def test_nan_is_read_as_null_and_a_missing_table_is_an_error(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("split_above_bytes", [10**9, 1000], ids=["whole", "in_blocks"])
-def test_news_files_survive_a_round_trip(spark, tmp_path, configure, line_end, split_above_bytes):
-    configure({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"})
+@pytest.mark.usefixtures("any_block_size")
+def test_news_files_survive_a_round_trip(spark, tmp_path, line_end):
     rng = random.Random(0)
     noise = ["".join(rng.choices('",\n\r\\ #a', k=rng.randrange(6))) for _ in range(150)]
     texts = AWKWARD_TEXT + noise
@@ -89,7 +115,7 @@ def test_news_files_survive_a_round_trip(spark, tmp_path, configure, line_end, s
     write_csv(tmp_path / "incomplete.csv", [("Title", "content"), ("Head", "Body")])
     write_csv(tmp_path / "notes.txt", [("Title", "Time", "Content"), ("Not", "a", "feed")])
 
-    files = read_raw_news(spark, str(tmp_path), split_above_bytes=split_above_bytes)
+    files = read_raw_news(spark, str(tmp_path))
 
     assert rows_of(files.rows) == [
         (str(small), 1, None, "Head", None, "1/2/2020", "Body"),
@@ -98,11 +124,32 @@ def test_news_files_survive_a_round_trip(spark, tmp_path, configure, line_end, s
     assert rows_of(files.skipped) == [(str(tmp_path / "incomplete.csv"), ["Time", "Content"])]
 
 
-def test_a_stray_quote_never_glues_rows_together(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('Title,Time,Content\n5" disks,1/1/2020,x\nNext,2/1/2020,y\n')
-    assert values_of(read_raw_news(spark, str(tmp_path)).rows, "title") == ['5" disks', "Next"]
-    with pytest.raises(Exception, match="stray quote in row 1 of"):
-        read_raw_news(spark, str(tmp_path), split_above_bytes=0).rows.collect()
+@pytest.mark.usefixtures("any_block_size")
+def test_stray_quotes_are_text_at_any_block_size(spark, tmp_path):
+    rng = random.Random(0)
+    fields = ['5" disks', 'a""b', 'x"', '"two\nlines"', '"""\n\n""\n"', '"a"b', '",\n,"', "", '""']
+    lines = [",".join(rng.choices(fields, k=3)) for _ in range(300)]
+    (tmp_path / "a.csv").write_text("\n".join(["Title,Time,Content", *lines]))
+    with (tmp_path / "a.csv").open(newline="") as file:
+        expected = [(n, *[text or None for text in row]) for n, row in enumerate(csv.reader(file))]
+    rows = read_raw_news(spark, str(tmp_path)).rows
+    assert rows_of(rows, "row_no", "title", "time_text", "content") == expected[1:]
+
+
+def test_a_quote_that_is_never_closed_is_an_error(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('Title,Time,Content\nA,1/1/2020,"x\nNext,2/1/2020,y\n')
+    with pytest.raises(Exception, match="quote in row 1 of .* is never closed"):
+        read_raw_news(spark, str(tmp_path)).rows.collect()
+
+
+def test_unreadable_series_dates_are_reported(spark, tmp_path):
+    days = ["2020-01-01", "01/02/2020", "2020M03"]
+    rows = [("A", "UNRATE", day, 1, None) for day in days] + [("A", "INDPRO", days[0], 1, None)]
+    write_csv(tmp_path / "a.csv", [READINGS.columns, *rows])
+    with pytest.raises(Exception, match="unreadable date '01/02/2020' in series A UNRATE"):
+        read_series(spark, str(tmp_path), "csv").count()
+    assert read_series(spark, str(tmp_path), "csv", ["INDPRO"]).count() == 1
+    assert values_of(undated_readings(spark, str(tmp_path), "csv"), "obs_date") == days[1:]
 
 
 def test_series_files_of_all_formats(spark, tmp_path):
@@ -143,16 +190,39 @@ def test_checkpoints_become_one_cache_in_date_order(spark, frame, tmp_path):
 
     assert rows_of(cache) == rows_of(frame(SCORES, scores * 2))
     written = []
-    for part in sorted((tmp_path / "cache").glob("v*/*/*.csv")):
+    for part in sorted((tmp_path / "cache").glob("*.csv")):
         with part.open(newline="", encoding="utf-8") as file:
             written += [row["Date"] or "last" for row in csv.DictReader(file)]
     assert written == sorted(written) and len(written) == 2 * len(scores)
 
 
-def test_a_new_cache_replaces_the_old_one(spark, frame, tmp_path):
+def test_a_new_cache_replaces_the_old_one_for_any_reader_and_deletes_nothing(
+    spark, frame, tmp_path
+):
     for article_id in (1, 2):
         write_scores(frame(SCORES, [(article_id,)]), str(tmp_path))
     assert values_of(read_scores(spark, str(tmp_path)), "article_id") == [2]
+    for recursive in (False, True):
+        plain = spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=recursive)
+        assert values_of(plain, "article_id") == ["2"]
+    assert len(list(tmp_path.glob("_previous/*/*.csv"))) == 1
+
+
+def test_an_export_leaves_a_folder_of_other_files_alone(frame, tmp_path):
+    (tmp_path / "notes.csv").write_text("mine")
+    with pytest.raises(FileExistsError, match="notes.csv"):
+        write_scores(frame(SCORES, [(1,)]), str(tmp_path))
+
+
+@pytest.mark.usefixtures("any_block_size")
+def test_one_cache_file_is_read_alike_by_one_task_or_many(spark, frame, tmp_path):
+    scores = [(n, date(2020, 1, 1), f"two\nlines {n}", n / 7, None) for n in range(200)]
+    write_csv(tmp_path / "cache.csv", [CACHE_HEADER, *scores])
+    assert rows_of(read_scores(spark, str(tmp_path / "cache.csv"))) == scores
+
+
+def test_an_empty_research_dataset_is_exported_too(spark, odd, tmp_path):
+    assert research_dataset_export(spark, odd.folder, str(tmp_path), date(1990, 1, 1)).isEmpty()
 
 
 def test_assembly_fails_without_checkpoints(spark, tmp_path):
@@ -166,7 +236,7 @@ def test_the_research_export_lists_each_agencys_months_in_order(spark, odd, tmp_
     caplog.set_level("INFO", "econpulse")
     exported = research_dataset_export(spark, odd.folder, str(tmp_path))
     written = []
-    for part in tmp_path.glob("v*/*/*.csv"):
+    for part in tmp_path.glob("*.csv"):
         with part.open(newline="", encoding="utf-8") as file:
             written += [(row["agency_code"], row["month_date"]) for row in csv.DictReader(file)]
     runs = [list(rows) for _, rows in groupby(written, key=lambda row: row[0])]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from econpulse.functions.dates import month_number, month_start
 from econpulse.operators.joins import broadcast_if_small, is_broadcast_size
+from econpulse.operators.relational import RegionChoice, filter_regions
 from econpulse.operators.timeseries import period_change
 from econpulse.schemas import STORED_SERIES
 from econpulse.settings import CONSUMER_PRICES, POLICY_RATE, PRODUCTION, UNEMPLOYMENT
@@ -68,6 +69,12 @@ def observations_of(tables: Tables, *codes: str) -> DataFrame:
     return enrich_observations(tables.macro, tables.agencies, chosen)
 
 
+def observations_in(macro: DataFrame, agencies: DataFrame, regions: RegionChoice) -> DataFrame:
+    """The observations of the chosen regions' agencies. Series stay whole, and so their changes."""
+    chosen = broadcast_if_small(filter_regions(agencies, regions).select("agency_id"))
+    return macro.join(chosen, "agency_id", "left_semi")
+
+
 def monthly_sentiment(news: DataFrame) -> DataFrame:
     """The mean score of each month and region that has articles; null if none has a score."""
     return (

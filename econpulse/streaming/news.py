@@ -1,18 +1,20 @@
 """Scoring, loading and averaging news as it lands."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from econpulse.functions.dates import month_start
 from econpulse.operators.joins import narrowed_to
 from econpulse.operators.relational import first_per_key
-from econpulse.plans.lake import is_usable, prepare_articles, stored_title_keys, with_title_key
+from econpulse.plans.lake import is_usable, prepare_articles, with_title_key
 from econpulse.plans.views import REGION_MONTH
 from econpulse.schemas import NEWS, RAW_NEWS, RAW_ROW_KEY, SCORES
 from econpulse.scoring.classifiers import ClassifierFactory, letter_count_classifier
 from econpulse.scoring.inference import score_articles
 from econpulse.scoring.runs import ARTICLE_COLUMNS, REJECTED_COLUMNS, REJECTED_SCHEMA, SCORED_SCHEMA
-from econpulse.session import work_folder
+from econpulse.session import materialize, per_worker, work_folder
 from econpulse.sources.stored import KeyedTable, StoredTable
 from econpulse.sources.tables import Tables
 from econpulse.streaming.job import StreamJob
@@ -31,6 +33,7 @@ def scoring_job(raw: DataFrame, make_classifier: ClassifierFactory, job_folder:
     """Append each usable article's score to `scores`, and each other row to `rejected`."""
     scores = StoredTable(raw.sparkSession, f"{job_folder}/scores", SCORED_SCHEMA)
     rejected = StoredTable(raw.sparkSession, f"{job_folder}/rejected", REJECTED_SCHEMA)
+    make_classifier = per_worker(raw.sparkSession, make_classifier)
 
     def score(prepared: DataFrame, label: str) -> None:
         rejected.append(prepared.where(~is_usable()).select(*REJECTED_COLUMNS), label)
@@ -41,18 +44,20 @@ def scoring_job(raw: DataFrame, make_classifier: ClassifierFactory, job_folder:
     return StreamJob(prepare_articles(raw), score, scores.read, job_folder)
 
 
-def new_headlines_job(scores: DataFrame, stored_news: DataFrame, job_folder: str) -> StreamJob:
-    """Append one article for each headline that neither `stored_news` nor an earlier batch has.
+def new_headlines_job(scores: DataFrame, title_keys: DataFrame, job_folder: str) -> StreamJob:
+    """Append one article for each headline that neither `title_keys` nor an earlier batch has.
 
     Headlines must be remembered for ever, so the table serves as the memory instead of a state
     store. Each batch is reduced to one row per headline first, which defuses standing headlines.
+    The stored keys are worked out once per run, and a small batch shuffles only those that it has.
     """
     table = StoredTable(scores.sparkSession, f"{job_folder}/headlines", _HEADLINE_SCHEMA)
+    stored = cache(lambda: materialize(title_keys.distinct()))
 
     def append_unseen(batch: DataFrame, label: str) -> None:
         unseen = (
             first_per_key(batch, ["title_key"], ID_ORDER)
-            .join(stored_title_keys(stored_news, batch), "title_key", "left_anti")
+            .join(narrowed_to(stored(), batch, ["title_key"]), "title_key", "left_anti")
             .join(narrowed_to(table.read(), batch, ["title_key"]), "title_key", "left_anti")
         )
         table.append(unseen, label)
@@ -84,7 +89,7 @@ def stream_news_load(spark: SparkSession, folder: str) -> DataFrame:
     """One scored article for every headline that the warehouse does not have."""
     tables = Tables(spark, folder)
     job_folder = work_folder(spark, "news-load")
-    return new_headlines_job(tables.stream_table(SCORES), tables.news, job_folder).catch_up()
+    return new_headlines_job(tables.stream_table(SCORES), tables.title_keys, job_folder).catch_up()
 
 
 def stream_monthly_sentiment(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,7 +67,7 @@ def latest_readings_job(readings: DataFrame, job_folder: str) -> StreamJob:
     table = KeyedTable(spark, f"{job_folder}/newest", _NEWEST_SCHEMA, FETCHED_SERIES)
 
     def merge(batch: DataFrame, _: str) -> None:
-        stored = table.read().withColumnRenamed("newest", "stored")
+        stored = table.read(batch).withColumnRenamed("newest", "stored")
         both = F.sort_array(F.concat("newest", F.coalesce("stored", F.array())), asc=False)
         latest = F.col("both")[0]
         earlier = F.filter("both", lambda reading: reading["obs_date"] < latest["obs_date"])

@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from econpulse.functions.dates import month_start
-from econpulse.operators.relational import first_per_key
+from econpulse.operators.joins import broadcast_if_small, narrowed_to
+from econpulse.operators.relational import filter_regions, first_per_key, insert_if_absent
 from econpulse.plans.views import (
     REGION_COLUMNS,
     REGION_MONTH,
     WIDE_COLUMNS,
     monthly_wide,
+    observations_in,
     view_inputs,
     widen_changes,
     with_changes,
 )
-from econpulse.schemas import MACRO, NEWS, REGIONS, STORED_SERIES
+from econpulse.schemas import MACRO, NEWS, OBSERVATION_KEY, REGIONS, STORED_SERIES, TableSpec
 from econpulse.session import concurrently, materialize
 from econpulse.sources.stored import KeyedTable
 from econpulse.warehouse.store import Warehouse
@@ -41,7 +43,8 @@ def affected_rows(
     """
     late = late_macro.groupBy(*STORED_SERIES).agg(F.collect_set("month_date").alias("late_months"))
     earliest = late_macro.agg(F.min("month_date")).scalar()
-    from_then_on = macro.where(F.col("month_date") >= earliest).join(late, list(STORED_SERIES))
+    from_then_on = macro.where(F.col("month_date") >= earliest)
+    from_then_on = from_then_on.join(broadcast_if_small(late), list(STORED_SERIES))
     touched = with_changes(from_then_on).where(
         F.arrays_overlap("late_months", F.array("month_date", "previous_month"))
     )
@@ -85,28 +88,40 @@ class WideTable:
         self.table.replace(monthly_wide(*view_inputs(self.warehouse)))
 
     def apply(self, late_macro: DataFrame, late_news: DataFrame, label: str) -> None:
-        """Add a batch of rows to both fact tables and bring the stored view up to date.
+        """Add a batch's new rows to both fact tables and bring the stored view up to date.
 
-        The label names the batch: applying it again, as after a stop, changes nothing.
+        Observations and articles that are stored already are skipped, so applying a batch again,
+        under the same label or another, changes nothing.
         """
-        stored = concurrently(
+        concurrently(
             self.warehouse.spark,
-            lambda: self.warehouse.append_table(MACRO, late_macro, label),
-            lambda: self.warehouse.append_table(NEWS, late_news, label),
+            lambda: self._append_new(MACRO, late_macro, OBSERVATION_KEY, label),
+            lambda: self._append_new(NEWS, late_news, ["article_id", "news_date"], label),
         )
-        self.refresh(*stored)
+        self.refresh(late_macro, late_news)
 
     def refresh(self, late_macro: DataFrame, late_news: DataFrame) -> None:
-        """Replace just the rows of the view that these newly stored rows affect."""
+        """Replace just the rows of the view that these stored rows affect.
+
+        Other regions' observations are dropped as they are read, before any shuffle.
+        """
         if not self.table.stored.loads():
             self.rebuild()
             return
-        news, macro, agencies, regions, indicators = view_inputs(self.warehouse)
+        warehouse = self.warehouse
+        _, macro, agencies, regions, indicators = view_inputs(warehouse)
         affected = materialize(affected_rows(late_macro, late_news, macro, agencies))
-        months = affected.agg(F.collect_set("month_date")).first()[0]
-        if not months:
+        months, region_ids = affected.agg(*map(F.collect_set, REGION_MONTH)).first()
+        if not region_ids:
             return
-        in_months = month_start("news_date").isin(months)
-        news = news.where((F.col("news_date") >= min(months)) & in_months)
-        rows = widen_changes(news, changes_in(macro, months), agencies, regions, indicators)
+        news = warehouse.read_table(NEWS, years={month.year for month in months})
+        news = filter_regions(news.where(month_start("news_date").isin(months)), region_ids)
+        macro = warehouse.read_table(MACRO, years=range(max(months).year + 1))
+        changes = changes_in(observations_in(macro, agencies, region_ids), months)
+        rows = widen_changes(news, changes, agencies, regions, indicators)
         self.table.upsert(rows.join(affected, REGION_MONTH, "left_semi"))
+
+    def _append_new(self, spec: TableSpec, late: DataFrame, key: Sequence[str], label: str) -> None:
+        stored = narrowed_to(self.warehouse.in_years_of(spec, late), late, key)
+        fresh = insert_if_absent(late.select(spec.columns), stored, key, [spec.id_col])
+        self.warehouse.append_table(spec, fresh, label)

@@ -78,8 +78,8 @@ def test_every_raw_row_is_scored_or_set_aside_once(spark, deliver, job_folder, o
 
 
 def test_each_new_headline_is_stored_once_from_one_row(deliver, job_folder, odd):
-    result = deliver(lambda rows: news.new_headlines_job(rows, odd.news, job_folder), SCORES)
-    candidates = with_title_key(new_articles(loadable_scores(odd.scores), odd.news))
+    result = deliver(lambda rows: news.new_headlines_job(rows, odd.title_keys, job_folder), SCORES)
+    candidates = new_articles(with_title_key(loadable_scores(odd.scores)), odd.title_keys)
     assert values_of(result, "title_key") == sorted(set(values_of(candidates, "title_key")))
     assert set(rows_of(result)) <= set(rows_of(candidates, *result.columns))
 

@@ -2,22 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from econpulse.functions.numbers import parse_id
 from econpulse.functions.sentiment import feed_labels
-from econpulse.operators.joins import is_broadcast_size
 from econpulse.operators.ordering import assign_ids, page_of, paginate
-from econpulse.operators.relational import (
-    RegionChoice,
-    drop_incomplete,
-    filter_period,
-    filter_regions,
-)
+from econpulse.operators.relational import RegionChoice, drop_incomplete, filter_period
 from econpulse.operators.timeseries import unpivot_series
-from econpulse.plans.views import VALUE_COLUMNS, monthly_sentiment, monthly_wide
-from econpulse.schemas import NEWS
+from econpulse.plans.views import VALUE_COLUMNS, monthly_sentiment, monthly_wide, observations_in
+from econpulse.schemas import MACRO, NEWS
 from econpulse.settings import DASHBOARD_PERIOD, PAGE_SIZE, Period
 from econpulse.sources.tables import Tables
 
@@ -38,7 +32,8 @@ def feed_of(
     tables: Tables, period: Period = DASHBOARD_PERIOD, regions: RegionChoice = None
 ) -> DataFrame:
     """The stored articles of a period and of the chosen regions."""
-    return filter_period(tables.news, "news_date", period, chosen_regions(tables, regions))
+    news = tables.read_table(NEWS, years=period.years)
+    return filter_period(news, "news_date", period, chosen_regions(tables, regions))
 
 
 def months_of(tables: Tables, period: Period, regions: RegionChoice) -> DataFrame:
@@ -49,12 +44,17 @@ def months_of(tables: Tables, period: Period, regions: RegionChoice) -> DataFram
     """
     chosen, agencies = chosen_regions(tables, regions), tables.agencies
     whole_months = F.col("news_date").between(period.start, F.last_day(F.lit(period.end)))
-    macro = tables.macro.where(F.col("month_date") <= period.end)
-    if regions is not None and is_broadcast_size(agencies):
-        macro = macro.join(filter_regions(agencies, chosen), "agency_id", "left_semi")
-    news = tables.news.where(whole_months)
+    news = tables.read_table(NEWS, years=period.years).where(whole_months)
+    macro = tables.read_table(MACRO, years=range(period.years.stop))
+    macro = observations_in(macro.where(F.col("month_date") <= period.end), agencies, chosen)
     wide = monthly_wide(news, macro, agencies, tables.regions, tables.indicators)
-    return filter_period(wide, "month_date", period, chosen)
+    return wide.where(period.covers("month_date"))
+
+
+def in_month_order(months: DataFrame) -> DataFrame:
+    """Number rows per month and region from 1. The calendar and the regions bound their number."""
+    order = Window.orderBy("month_date", "region_name", "region_id")
+    return months.select(F.row_number().over(order).cast("bigint").alias("position"), "*")
 
 
 def indicator_series(
@@ -98,8 +98,7 @@ def dashboard_monthly(
     regions: RegionChoice = None,
 ) -> DataFrame:
     """The wide view for a period and regions, with each row's `position` by month and name."""
-    months = months_of(Tables(spark, folder), period, regions)
-    return assign_ids(months, ["month_date", "region_name", "region_id"], "position")
+    return in_month_order(months_of(Tables(spark, folder), period, regions))
 
 
 def dashboard_indicator_series(

@@ -1,60 +1,184 @@
 """The dashboard as its users get it: the shared data, cut down to what each may see."""
 
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from econpulse.operators.joins import broadcast_if_small
+from econpulse.operators.ordering import paginate
 from econpulse.operators.relational import first_per_key
 from econpulse.plans.accounts import active_users, capabilities
-from econpulse.plans.dashboard import feed_of, months_of, sentiment_trend
+from econpulse.plans.dashboard import (
+    feed_of,
+    in_month_order,
+    months_of,
+    newest_first,
+    select_articles,
+    sentiment_trend,
+)
+from econpulse.plans.lake import with_article_content
 from econpulse.plans.scopes import (
     ALL_REGIONS_CHOICE,
     Unscoped,
+    assets_of,
     region_menus,
     select_regions,
-    visible_assets,
     visible_regions,
 )
 from econpulse.plans.views import VALUE_COLUMNS
-from econpulse.settings import OPENING_PERIOD, Period
+from econpulse.session import concurrently, materialize
+from econpulse.settings import DASHBOARD_PERIOD, OPENING_PERIOD, PAGE_SIZE, Period
 from econpulse.sources.tables import Tables
 
+# The figures and texts that a row of a served request may carry, with their types.
+_DETAILS = {
+    "sentiment": "double",
+    **dict.fromkeys(VALUE_COLUMNS.values(), "double"),
+    "raw_content": "string",
+    "market_value": "decimal(18,2)",
+}
 
-class UserDashboard(NamedTuple):
-    """The data behind each part of one user's page."""
 
-    capabilities: DataFrame
-    menu: DataFrame
-    months: DataFrame
-    sentiment: DataFrame
-    feed: DataFrame
-    assets: DataFrame
+@dataclass(frozen=True)
+class DashboardRequest:
+    """What one user, named by id or by a typed username, asks to see.
 
+    `open_articles` holds article ids as links spell them.
+    """
 
-def dashboard_for(
-    tables: Tables,
-    typed_name: str,
-    choice: str = ALL_REGIONS_CHOICE,
-    period: Period = OPENING_PERIOD,
-    unscoped: Unscoped = "all",
-) -> UserDashboard:
-    """What a user sees for a menu choice and period. An unknown or inactive one sees nothing."""
-    attempt = tables.spark.sql("SELECT :name AS typed_name", {"name": typed_name})
-    user = active_users(tables.users, attempt)
-    grants = tables.grants.join(F.broadcast(user.limit(1)), "user_id", "left_semi")
-    visible = visible_regions(user, grants, tables.regions, unscoped)
-    chosen = select_regions(visible, choice)
-    feed = feed_of(tables, period, chosen)
-    return UserDashboard(
-        capabilities(user, grants, tables.companies),
-        region_menus(visible),
-        months_of(tables, period, chosen),
-        sentiment_trend(feed, tables.regions),
-        feed,
-        visible_assets(user, grants, tables.assets, tables.regions, tables.companies),
-    )
+    user: int | str | None
+    choice: str = ALL_REGIONS_CHOICE
+    period: Period = OPENING_PERIOD
+    page: int = 1
+    page_size: int = PAGE_SIZE
+    open_articles: Sequence[str] = ()
+    unscoped: Unscoped = "all"
+
+
+class UserDashboard:
+    """The parts of one user's page. Each is computed when it is first asked for.
+
+    An unknown or inactive user sees nothing, and a choice of a region not permitted selects none.
+    """
+
+    def __init__(self, tables: Tables, request: DashboardRequest):
+        self.tables, self.request = tables, request
+        self.user_id = self._sign_in()
+        own = F.col("user_id") == F.lit(self.user_id)
+        self._user, self._grants = tables.users.where(own), tables.grants.where(own)
+        self._visible = visible_regions(self._user, self._grants, tables.regions, request.unscoped)
+
+    @cached_property
+    def capabilities(self) -> DataFrame:
+        return capabilities(self._user, self._grants, self.tables.companies)
+
+    @cached_property
+    def menu(self) -> DataFrame:
+        return region_menus(self._visible)
+
+    @cached_property
+    def region_ids(self) -> list[int]:
+        """The chosen regions, as a list that the scans can filter by. There are only a few."""
+        chosen = select_regions(self._visible, self.request.choice)
+        return [region_id for (region_id,) in chosen.select("region_id").collect()]
+
+    @cached_property
+    def months(self) -> DataFrame:
+        """The wide view's rows, with their `position` by month and region name."""
+        return in_month_order(months_of(self.tables, self.request.period, self.region_ids))
+
+    @cached_property
+    def feed(self) -> DataFrame:
+        return feed_of(self.tables, self.request.period, self.region_ids)
+
+    @cached_property
+    def sentiment(self) -> DataFrame:
+        """The feed's monthly means, with their `position` by month and region name."""
+        return in_month_order(sentiment_trend(self.feed, self.tables.regions))
+
+    @cached_property
+    def page(self) -> DataFrame:
+        """The requested page of the feed, newest first, each article with its raw text."""
+        page = paginate(self.feed, newest_first(), self.request.page, self.request.page_size)
+        return with_article_content(materialize(page), self.tables.raw_news)
+
+    @cached_property
+    def opened(self) -> DataFrame:
+        """Those of the articles to open that are in the feed, each with its raw text."""
+        links = F.lit(list(self.request.open_articles)).cast("array<string>")
+        requests = self.tables.spark.range(1).select(F.explode(links).alias("request_text"))
+        articles = select_articles(self.feed, requests).drop("request_text").distinct()
+        return with_article_content(materialize(articles), self.tables.raw_news)
+
+    @cached_property
+    def assets(self) -> DataFrame:
+        """The user's assets with their `position`, newest first."""
+        tables = self.tables
+        return assets_of(self._user, self._grants, tables.assets, tables.regions, tables.companies)
+
+    def sections(self) -> DataFrame:
+        """Months, sentiment, news page and assets as one table; empty if there is no month."""
+        months, own_rows = materialize(self.months), F.count("*").over(Window.partitionBy())
+        place = ("region_id", "month_date", "region_name")
+        monthly = months.withColumnRenamed("avg_monthly_sentiment", "sentiment")
+        served = self._section("monthly", monthly, place, own_rows)
+        if months.isEmpty():
+            return served
+        page, assets = concurrently(self.tables.spark, lambda: self.page, lambda: self.assets)
+        for name, rows, item, size in (
+            ("trend", self.sentiment, place, own_rows),
+            ("news", page, ("article_id", "news_date", "title"), F.col("total_rows")),
+            ("asset", assets, ("asset_id", "as_of_date", "asset_name"), F.lit(assets.count())),
+        ):
+            rows = rows.withColumnRenamed("sentiment_score", "sentiment")
+            served = served.union(self._section(name, rows, item, size))
+        return served
+
+    def _sign_in(self) -> int | None:
+        user, users = self.request.user, self.tables.users
+        if isinstance(user, str):
+            attempt = self.tables.spark.sql("SELECT :name AS typed_name", {"name": user})
+            found = active_users(users, attempt).first()
+        else:
+            found = active_users(users).where(F.col("user_id") == F.lit(user)).first()
+        return found and found["user_id"]
+
+    def _section(self, name: str, rows: DataFrame, item: Sequence[str], size: Column) -> DataFrame:
+        present = set(rows.columns)
+        return rows.select(
+            F.lit(self.user_id).cast("bigint").alias("user_id"),
+            F.lit(name).alias("section"),
+            "position",
+            size.cast("bigint").alias("section_rows"),
+            *[F.col(own).alias(f"item_{part}") for own, part in zip(item, ("id", "date", "name"))],
+            *[
+                (F.col(detail) if detail in present else F.lit(None)).cast(kind).alias(detail)
+                for detail, kind in _DETAILS.items()
+            ],
+        )
+
+
+def busiest_user(tables: Tables) -> int | None:
+    """The active user with the most grants, and of those the one with the lowest id."""
+    counts = tables.grants.groupBy("user_id").count()
+    ranked = active_users(tables.users).join(counts, "user_id", "left")
+    found = ranked.orderBy(F.desc_nulls_last("count"), "user_id").first()
+    return found and found["user_id"]
+
+
+def user_dashboard_request(
+    spark: SparkSession, folder: str, request: DashboardRequest | None = None
+) -> DataFrame:
+    """All that one request shows: monthly figures, sentiment, a page of news with texts, assets.
+
+    By default it is the second page of the user who has the most grants.
+    """
+    tables = Tables(spark, folder)
+    request = request or DashboardRequest(busiest_user(tables), period=DASHBOARD_PERIOD, page=2)
+    return UserDashboard(tables, request).sections()
 
 
 def user_latest_indicators(

@@ -10,7 +10,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from econpulse.operators.joins import splittable
+from econpulse.operators.joins import broadcast_if_small, splittable
 from econpulse.operators.ordering import assign_ids, page_of, top_n_per_group
 from econpulse.operators.relational import filter_period
 from econpulse.plans.accounts import active_users
@@ -31,6 +31,17 @@ ALL_REGIONS_CHOICE = "Global"
 # Assets are numbered for a user in blocks of at most this many, so no task sorts them all.
 ASSETS_PER_BLOCK = 20_000
 
+_ASSET_COLUMNS = (
+    "asset_id",
+    "asset_name",
+    "asset_class",
+    "region_name",
+    "company_name",
+    "market_value",
+    "currency_code",
+    "as_of_date",
+    "notes",
+)
 _SCOPE = ["scope_kind", "scope_id"]
 _EVERYTHING, _REGION, _COMPANY = range(3)
 
@@ -184,6 +195,23 @@ def _asset_scopes(users: DataFrame, grants: DataFrame) -> DataFrame:
     return held.distinct().join(splittable(widest), ["user_id", "scope_kind"], "left_semi")
 
 
+def _ranked_assets(assets: DataFrame, regions: DataFrame, companies: DataFrame) -> DataFrame:
+    named = assets.join(regions.select("region_id", "region_name"), "region_id", "left").join(
+        companies.select("company_id", "company_name"), "company_id", "left"
+    )
+    return assign_ids(named, [F.desc("as_of_date"), "asset_name", "asset_id"], "rank")
+
+
+def assets_of(
+    user: DataFrame, grants: DataFrame, assets: DataFrame, regions: DataFrame, companies: DataFrame
+) -> DataFrame:
+    """`visible_assets` for a single user, without `user_id`. Only that user's assets are ranked."""
+    held = broadcast_if_small(_asset_scopes(user, grants))
+    scoped = _in_scopes(assets, _scope(_REGION, "region_id"), _scope(_COMPANY, "company_id"))
+    ranked = _ranked_assets(scoped.join(held, _SCOPE, "left_semi"), regions, companies)
+    return ranked.select(F.col("rank").alias("position"), *_ASSET_COLUMNS)
+
+
 def visible_assets(
     users: DataFrame,
     grants: DataFrame,
@@ -201,10 +229,7 @@ def visible_assets(
     rank within a block plus the user's count in earlier blocks, which spreads a user who sees
     everything over as many tasks as there are blocks.
     """
-    named = assets.join(regions.select("region_id", "region_name"), "region_id", "left").join(
-        companies.select("company_id", "company_name"), "company_id", "left"
-    )
-    ranked = assign_ids(named, [F.desc("as_of_date"), "asset_name", "asset_id"], "rank")
+    ranked = _ranked_assets(assets, regions, companies)
     scoped = _in_scopes(
         ranked.withColumn("block", F.floor(F.col("rank") / block_size)),
         _scope(_REGION, "region_id"),
@@ -222,19 +247,7 @@ def visible_assets(
     return (
         shares.join(offsets, ["user_id", "block"])
         .join(scoped, [*_SCOPE, "block"])
-        .select(
-            "user_id",
-            (F.col("earlier") + in_block).alias("position"),
-            "asset_id",
-            "asset_name",
-            "asset_class",
-            "region_name",
-            "company_name",
-            "market_value",
-            "currency_code",
-            "as_of_date",
-            "notes",
-        )
+        .select("user_id", (F.col("earlier") + in_block).alias("position"), *_ASSET_COLUMNS)
     )
 
 

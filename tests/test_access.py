@@ -5,7 +5,9 @@ from datetime import date
 import pytest
 
 from econpulse import schemas
-from econpulse.plans import accounts, personal, scopes
+from econpulse.plans import accounts, scopes
+from econpulse.plans.lake import article_content_lookup
+from econpulse.plans.personal import DashboardRequest, UserDashboard, busiest_user
 from econpulse.plans.scopes_sql import ACCESSIBLE_ASSETS
 from tests.comparison import assert_matches_sql, rows_of, values_of
 
@@ -97,13 +99,30 @@ def test_one_users_dashboard_agrees_with_the_reports_for_all(spark, odd):
     user = values_of(restricted.join(all_assets, "user_id"), "user_id")[0]
     own_regions = set(values_of(everyone.where(f"user_id = {user}"), "region_id"))
 
-    page = personal.dashboard_for(odd, f" USER{user} ")
+    inside, outside = (
+        values_of(odd.news.where(f"region_id = {n}"), "article_id")[-1] for n in (1, 99)
+    )
+    links = [f"00{inside}", str(inside), str(outside), "x"]
+    page = UserDashboard(
+        odd, DashboardRequest(f" USER{user} ", page=2, page_size=3, open_articles=links)
+    )
 
     assert values_of(page.capabilities, "can_view_assets") == [True]
-    assert rows_of(page.assets) == rows_of(all_assets.where(f"user_id = {user}"))
+    assert rows_of(page.assets) == rows_of(all_assets.where(f"user_id = {user}").drop("user_id"))
     for part in (page.months, page.sentiment, page.feed):
         assert {1} <= set(values_of(part, "region_id")) <= own_regions
+    assert values_of(page.page, "position") == [4, 5, 6]
+    content = article_content_lookup(spark, odd.folder).where(f"article_id = {inside}")
+    assert rows_of(page.opened, *content.columns) == rows_of(content)
 
 
 def test_an_unknown_user_sees_nothing(odd):
-    assert all(part.isEmpty() for part in personal.dashboard_for(odd, "nobody"))
+    page = UserDashboard(odd, DashboardRequest("nobody", open_articles=["1"]))
+    parts = ("capabilities", "menu", "months", "sentiment", "feed", "page", "opened", "assets")
+    assert all(getattr(page, part).isEmpty() for part in parts)
+
+
+def test_an_inactive_user_or_a_forbidden_choice_is_served_no_rows(odd):
+    inactive = values_of(odd.users.where("NOT is_active"), "user_id")[0]
+    for request in (DashboardRequest(inactive), DashboardRequest(busiest_user(odd), "Atlantis")):
+        assert UserDashboard(odd, request).sections().isEmpty()

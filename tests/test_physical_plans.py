@@ -1,11 +1,17 @@
 """Properties of the plans that matter on large tables and that small ones would never reveal."""
 
 import re
+from datetime import date
 
 import pytest
 
-from econpulse.plans import dashboard, features, views
+from econpulse.plans import dashboard, features, profiles, views
 from econpulse.reports import available_reports
+from econpulse.schemas import MACRO, NEWS, READINGS
+from econpulse.settings import DASHBOARD_PERIOD
+from econpulse.warehouse.news_load import load_news
+from econpulse.warehouse.series_load import load_macro
+from econpulse.warehouse.store import Warehouse
 
 READ_ONLY_REPORTS = {
     name: report for name, report in available_reports().items() if ".plans." in report.__module__
@@ -15,29 +21,71 @@ pytestmark = pytest.mark.usefixtures("like_large_tables")
 
 
 @pytest.fixture
-def plan_of(capsys, configure):
+def plan_of(configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
+    return lambda df: df._jdf.queryExecution().executedPlan().toString()
 
-    def explain(df) -> str:
-        capsys.readouterr()
-        df.explain()
-        return capsys.readouterr().out
 
-    return explain
+@pytest.fixture
+def plans_run(spark, plan_of, monkeypatch) -> list[str]:
+    """The plans of all that is checkpointed or collected from now on."""
+    frame_class, plans = type(spark.range(0)), []
+
+    def recording(action):
+        def recorded(df):
+            plans.append(plan_of(df))
+            return action(df)
+
+        return recorded
+
+    for name in ("checkpoint", "collect", "count"):
+        monkeypatch.setattr(frame_class, name, recording(getattr(frame_class, name)))
+    return plans
+
+
+@pytest.fixture
+def warehouse(spark, odd, tmp_path) -> Warehouse:
+    warehouse = Warehouse(spark, tmp_path, odd)
+    for spec in (MACRO, NEWS):
+        warehouse.take_over(spec)
+    return warehouse
+
+
+def scans_of(table: str, plans: list[str]) -> list[str]:
+    return re.findall(f"FileScan .*/core/{table}/v000001].*", "\n".join(plans))
 
 
 @pytest.mark.parametrize("name", READ_ONLY_REPORTS)
-def test_reports_need_no_python_and_no_cross_join(spark, odd_folder, plan_of, monkeypatch, name):
-    frame_class = type(spark.range(0))
-    checkpoint, plans = frame_class.checkpoint, []
+def test_reports_need_no_python_and_no_cross_join(spark, odd_folder, plan_of, plans_run, name):
+    plans_run.append(plan_of(READ_ONLY_REPORTS[name](spark, odd_folder)))
+    assert not re.search("Cartesian|NestedLoopJoin|Python|InPandas|InArrow", "".join(plans_run))
+
+
+def test_a_load_of_one_month_reads_one_stored_year(warehouse, frame, plans_run):
+    load_macro(warehouse, frame(READINGS, [("A1", "UNRATE", date(2015, 8, 1), 1.0)]))
+    scans = scans_of(MACRO.name, plans_run)
+    assert scans and all(re.search(r"PartitionFilters: \[[^]]*2015", scan) for scan in scans)
+
+
+def test_a_news_load_reads_only_the_stored_title_keys(warehouse, odd, plans_run):
+    load_news(warehouse, odd.scores)
+    scans = scans_of(NEWS.name, plans_run)
+    assert scans and all("struct<title_key:string>" in scan for scan in scans)
+
+
+def test_the_feed_reads_only_the_years_of_its_period(warehouse, plan_of):
+    (scan,) = scans_of(NEWS.name, [plan_of(dashboard.feed_of(warehouse))])
+    assert re.search(r"PartitionFilters: \[[^]]*>= 2015[^]]*<= 2022", scan)
+
+
+def test_regions_are_chosen_below_the_window_and_its_shuffle(odd, plan_of):
+    below = plan_of(dashboard.months_of(odd, DASHBOARD_PERIOD, None)).split("Window [")[1]
+    assert re.search("Exchange.*BroadcastHashJoin.*LeftSemi", below.split("FileScan")[0], re.DOTALL)
 
-    def recorded(df):
-        plans.append(plan_of(df))
-        return checkpoint(df.limit(0))
 
-    monkeypatch.setattr(frame_class, "checkpoint", recorded)
-    plans.append(plan_of(READ_ONLY_REPORTS[name](spark, odd_folder)))
-    assert not re.search("CartesianProduct|NestedLoopJoin|Python|InPandas|InArrow", "".join(plans))
+def test_a_test_for_missing_doubles_reaches_the_scan(spark, odd_folder, plan_of):
+    plan = plan_of(profiles.approx_indicator_quartiles(spark, odd_folder))
+    assert "PushedFilters: [IsNotNull(obs_value)]" in plan
 
 
 def test_the_wide_view_reads_three_columns_of_the_news(spark, odd_folder, plan_of):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from econpulse.functions.sentiment import net_sentiment, top_label
 from econpulse.scoring.classifiers import Classifier, ClassifierFactory
+from econpulse.session import per_worker
 
 BATCH_SIZE = 128
 
@@ -37,13 +38,15 @@ def score_articles(
 ) -> DataFrame:
     """Replace `model_text` by a `sentiment_score` and a `sentiment_label`. Works on streams too.
 
-    The classifier gets at most `batch_size` texts at a time. If it fails, so does the job, unless
-    `keep_going`: then that batch's rows get no score, and an `error` column says why.
+    The classifier is made once per Python worker and gets at most `batch_size` texts at a time. If
+    it fails, so does the job, unless `keep_going`: then that batch's rows get no score, and an
+    `error` column says why.
     """
+    workers_classifier = per_worker(articles.sparkSession, make_classifier)
 
     @F.arrow_udf(_OUTCOME_SCHEMA)
     def classify(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        classifier = make_classifier()
+        classifier = workers_classifier()
         for chunk in chunks:
             outcomes = []
             for texts in batched(chunk.to_pylist(), batch_size):

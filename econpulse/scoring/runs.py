@@ -2,7 +2,8 @@
 
 Runs keep everything under one folder: `articles` (prepared, with their ids), the rows `rejected` by
 the latest run, `attempts` (scores, and the errors of failed batches) and the CSV `cache`. Work is
-tracked by file and row, not by batch number, so it stays valid when more news arrives.
+tracked by file, row and a hash of the content, so it stays valid when more news arrives, and a row
+that changes is scored again.
 """
 
 import logging
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 
 from econpulse.operators.joins import salted_join
 from econpulse.operators.ordering import assign_ids
-from econpulse.operators.relational import drop_incomplete
 from econpulse.plans.lake import is_usable, prepare_articles
 from econpulse.schemas import RAW_ROW_KEY
 from econpulse.scoring.classifiers import (
@@ -23,7 +23,7 @@ from econpulse.scoring.classifiers import (
     pretrained_classifier,
 )
 from econpulse.scoring.inference import BATCH_SIZE, score_articles
-from econpulse.session import concurrently, materialize, work_folder
+from econpulse.session import concurrently, materialize, per_worker, work_folder
 from econpulse.sources.csv_exports import write_scores
 from econpulse.sources.stored import StoredTable
 from econpulse.sources.tables import Tables
@@ -37,12 +37,16 @@ REJECTED_COLUMNS = (*RAW_ROW_KEY, "time_text", "reject_reason")
 ARRIVAL_ORDER = ("news_date", *RAW_ROW_KEY)
 
 _ARTICLE = "file_path string, row_no bigint, article_id bigint, news_date date, title string"
-ARTICLE_SCHEMA = f"{_ARTICLE}, model_text string"
+ARTICLE_SCHEMA = f"{_ARTICLE}, model_text string, raw_hash bigint, id_assigned boolean"
 SCORED_SCHEMA = f"{_ARTICLE}, sentiment_score double, sentiment_label string"
 REJECTED_SCHEMA = "file_path string, row_no bigint, time_text string, reject_reason string"
 
-# Scores are saved whenever each core has done about this many, which bounds what a stop can lose.
-ARTICLES_PER_CORE_AND_SAVE = 100_000
+# Tasks are sized by their work and not by the cores at hand, so executors added later get a share.
+ARTICLES_PER_TASK = 10_000
+
+# A stop loses at most this many scores, or in a large run one of so many equal parts.
+ARTICLES_PER_SAVE = 1_000_000
+SAVES_PER_LARGE_RUN = 20
 
 
 class IncompleteRunError(RuntimeError):
@@ -51,7 +55,7 @@ class IncompleteRunError(RuntimeError):
 
 @dataclass(frozen=True)
 class Progress:
-    """Where scoring stands after a run, with all `scores` saved so far and all `failures`."""
+    """Where scoring stands after a run, with the articles' saved `scores` and `failures`."""
 
     total: int
     done_before: int
@@ -67,33 +71,54 @@ def pending_articles(articles: DataFrame, scored: DataFrame) -> DataFrame:
     return salted_join(articles, known, ["article_id"], "left_anti").select(articles.columns)
 
 
+def _retired(stored: DataFrame, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored articles whose raw row changed, and those whose assigned id a file now uses."""
+    keys = list(RAW_ROW_KEY)
+    assigned = stored.where("id_assigned").join(arrived, keys, "left_anti")
+    displaced = assigned.join(arrived.select("article_id").distinct(), "article_id", "left_semi")
+    return stored.join(arrived, keys, "left_semi"), displaced
+
+
 def stage_articles(raw: DataFrame, run_folder: str, strict: bool = False) -> DataFrame:
-    """Store the usable rows not stored yet, set the others aside, and return all stored articles.
+    """Store the usable rows that are new or changed, set others aside, and return all articles.
 
-    Rows without an id are numbered by date after the largest id. That is saved before any
-    scoring, so an article keeps its id in every later run.
+    Rows without an id are numbered by date after the largest id. That is saved before any scoring,
+    so an article keeps its id in later runs, unless a file brings that id for one of its own
+    articles. The numbered one then gets a new id, so no two articles share one by accident.
     """
-    spark = raw.sparkSession
+    spark, keys = raw.sparkSession, list(RAW_ROW_KEY)
     articles = StoredTable(spark, f"{run_folder}/articles", ARTICLE_SCHEMA)
     rejected = StoredTable(spark, f"{run_folder}/rejected", REJECTED_SCHEMA)
     stored = articles.read()
-    unseen = prepare_articles(raw.join(stored, list(RAW_ROW_KEY), "left_anti"), strict)
+    raw = raw.withColumn("raw_hash", F.xxhash64("article_id", "title", "time_text", "content"))
+    unseen = prepare_articles(raw.join(stored, [*keys, "raw_hash"], "left_anti"), strict)
+    unseen = unseen.withColumn("id_assigned", F.isnull("article_id"))
     all_ids = raw.select("article_id").union(stored.select("article_id"))
-    prepared, largest_id = concurrently(
+    arrived, largest_id = concurrently(
         spark,
-        lambda: materialize(unseen.select(*ARTICLE_COLUMNS, "time_text", "reject_reason")),
+        lambda: materialize(unseen.select(*stored.columns, "time_text", "reject_reason")),
         lambda: all_ids.agg(F.max("article_id")).first()[0] or 0,
     )
-    usable = prepared.where(is_usable()).select(*ARTICLE_COLUMNS)
 
-    def store_usable() -> None:
-        without_id = usable.where(F.isnull("article_id")).drop("article_id")
-        numbered = assign_ids(without_id, ARRIVAL_ORDER, "article_id", largest_id + 1)
-        articles.append(drop_incomplete(usable, ["article_id"]).unionByName(numbered))
+    def numbered(rows: DataFrame) -> DataFrame:
+        without_id = rows.where("id_assigned").drop("article_id")
+        with_ids = assign_ids(without_id, ARRIVAL_ORDER, "article_id", largest_id + 1)
+        return rows.where(~F.col("id_assigned")).unionByName(with_ids)
 
-    unusable = prepared.where(~is_usable()).select(*REJECTED_COLUMNS)
+    def store_usable() -> None:
+        usable = arrived.where(is_usable()).select(stored.columns)
+        changed, displaced = _retired(stored, arrived)
+        counts = (changed.count(), displaced.count()) if articles.exists() else ()
+        if any(counts):
+            log.warning("%d articles have changed, and %d lose their assigned id", *counts)
+            kept = stored.join(changed.unionByName(displaced), keys, "left_anti")
+            articles.replace(kept.unionByName(numbered(usable.unionByName(displaced))))
+        else:
+            articles.append(numbered(usable))
+
+    unusable = arrived.where(~is_usable()).select(*REJECTED_COLUMNS)
     concurrently(spark, store_usable, lambda: rejected.replace(unusable))
-    return articles.read()
+    return articles.read().select(*ARTICLE_COLUMNS)
 
 
 def _portions(articles: DataFrame, count: int) -> list[DataFrame]:
@@ -110,6 +135,13 @@ def _portions(articles: DataFrame, count: int) -> list[DataFrame]:
     return [queued.where(F.col("portion") == number).drop("portion") for number in range(count)]
 
 
+def work_plan(waiting: int, cores: int, articles_per_save: int | None = None) -> tuple[int, int]:
+    """The number of saves for so many articles, and the number of tasks in each."""
+    per_save = articles_per_save or max(ARTICLES_PER_SAVE, math.ceil(waiting / SAVES_PER_LARGE_RUN))
+    saves = math.ceil(waiting / per_save)
+    return saves, max(cores, math.ceil(waiting / max(saves, 1) / ARTICLES_PER_TASK))
+
+
 def score_resumable(
     articles: DataFrame,
     make_classifier: ClassifierFactory,
@@ -119,37 +151,49 @@ def score_resumable(
 ) -> Progress:
     """Score the articles that have no saved score yet, saving in several steps along the way.
 
-    A batch on which the classifier fails is recorded and skipped, and the next run retries it.
+    A batch on which the classifier fails is recorded and skipped, and the next run retries it. A
+    score saved for an earlier state of an article no longer counts.
     """
     spark = articles.sparkSession
-    attempts = StoredTable(spark, f"{run_folder}/attempts", f"{SCORED_SCHEMA}, error string")
-    succeeded = F.isnull("error")
-    cores = spark.sparkContext.defaultParallelism
+    schema = f"{SCORED_SCHEMA}, input_hash bigint, error string"
+    attempts = StoredTable(spark, f"{run_folder}/attempts", schema)
+    succeeded, work = F.isnull("error"), [*RAW_ROW_KEY, "input_hash"]
+    articles = articles.select(*ARTICLE_COLUMNS, F.xxhash64(*ARTICLE_COLUMNS).alias("input_hash"))
 
-    saved = attempts.read().where(succeeded)
-    pending = articles.select(*ARTICLE_COLUMNS).join(saved, list(RAW_ROW_KEY), "left_anti")
+    resumed = attempts.exists()
+    pending = articles.join(attempts.read().where(succeeded), work, "left_anti")
     total, waiting = concurrently(spark, articles.count, pending.count)
 
-    failed = 0
-    steps = math.ceil(waiting / (articles_per_save or cores * ARTICLES_PER_CORE_AND_SAVE))
-    for portion in _portions(pending, steps):
-        spread = portion.repartition(cores, *RAW_ROW_KEY)
+    failed, make_classifier = 0, per_worker(spark, make_classifier)
+    saves, tasks = work_plan(waiting, spark.sparkContext.defaultParallelism, articles_per_save)
+    for portion in _portions(pending, saves):
+        spread = portion.repartition(tasks, *RAW_ROW_KEY)
         scored = score_articles(spread, make_classifier, batch_size, keep_going=True)
         failed += attempts.append(scored).where(~succeeded).count()
 
-    saved = attempts.read()
+    saved = attempts.read().join(articles, work, "left_semi") if resumed else attempts.read()
     progress = Progress(
         total=total,
         done_before=total - waiting,
         done=total - failed,
         remaining=failed,
-        scores=saved.where(succeeded).drop("error"),
+        scores=saved.where(succeeded).drop("input_hash", "error"),
         failures=saved.where(~succeeded).select(*RAW_ROW_KEY, "error"),
     )
     log.log(logging.WARNING if failed else logging.INFO, "%s", progress)
     return progress
 
 
+def score_completely(
+    articles: DataFrame, make_classifier: ClassifierFactory, run_folder: str
+) -> DataFrame:
+    """The scores of all articles, saved ones reused. If any is missing, the run has failed."""
+    progress = score_resumable(articles, make_classifier, run_folder)
+    if progress.remaining:
+        raise IncompleteRunError(f"{progress}; the errors are in {run_folder}/attempts")
+    return progress.scores
+
+
 def score_news(
     raw: DataFrame, make_classifier: ClassifierFactory, run_folder: str, strict: bool = False
 ) -> DataFrame:
@@ -157,12 +201,9 @@ def score_news(
 
     Saved scores are reused. The cache is written only once every article has its score.
     """
-    articles = stage_articles(raw, run_folder, strict)
-    progress = score_resumable(articles, make_classifier, run_folder)
-    if progress.remaining:
-        raise IncompleteRunError(f"{progress}; the errors are in {run_folder}/attempts")
-    write_scores(progress.scores, f"{run_folder}/cache")
-    return progress.scores
+    scores = score_completely(stage_articles(raw, run_folder, strict), make_classifier, run_folder)
+    write_scores(scores, f"{run_folder}/cache")
+    return scores
 
 
 def ingest_news(

@@ -1,7 +1,7 @@
 """Scoring runs with the letter-count classifier, in DuckDB's SQL."""
 
 from econpulse.functions.text_sql import title_key
-from econpulse.plans.lake_sql import PREPARED
+from econpulse.plans.lake_sql import ARTICLE_CONTENT_LOOKUP, PREPARED
 from econpulse.warehouse.loads_sql import LAST_ARTICLE_ID, STORED_HEADLINES, US_REGION_ID
 
 SCORED_ARTICLES = f"""
@@ -35,3 +35,17 @@ SELECT {LAST_ARTICLE_ID} + row_number() OVER (ORDER BY news_date, file_path, row
 FROM ({SCORED_ARTICLES})
 WHERE {title_key("substr(title, 1, 500)")} NOT IN (SELECT title_key FROM stored_headlines)
 """
+
+STORED_NEWS_RESCORE = f"""
+SELECT article_id, news_date, region_id, sentiment_score AS previous_score,
+       if(outcome = 'rescored', new_score, sentiment_score) AS sentiment_score,
+       if(outcome = 'rescored', new_label, sentiment_label) AS sentiment_label, outcome
+FROM (
+    SELECT news.*, scored.sentiment_score AS new_score, scored.sentiment_label AS new_label,
+           CASE WHEN row_no IS NULL THEN 'no_text' WHEN scored.news_date IS NULL THEN 'unusable'
+                WHEN scored.news_date <> news.news_date THEN 'other_date'
+                ELSE 'rescored' END AS outcome
+    FROM daily_news news JOIN ({ARTICLE_CONTENT_LOOKUP}) USING (article_id)
+    LEFT JOIN ({SCORED_ARTICLES}) scored USING (file_path, row_no)
+)
+"""

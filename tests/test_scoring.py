@@ -1,6 +1,7 @@
 """Scoring in batches, resuming, and the pretrained model adapter. The articles are made up."""
 
 import math
+import random
 from itertools import count
 
 import pytest
@@ -10,7 +11,8 @@ from econpulse.schemas import RAW_NEWS, SCORES
 from econpulse.scoring import runs
 from econpulse.scoring.classifiers import letter_count_classifier, pretrained_classifier
 from econpulse.scoring.inference import score_articles
-from econpulse.scoring.runs_sql import RAW_NEWS_TO_WAREHOUSE, SCORED_ARTICLES
+from econpulse.scoring.rescoring import rescore_news
+from econpulse.scoring.runs_sql import RAW_NEWS_TO_WAREHOUSE, SCORED_ARTICLES, STORED_NEWS_RESCORE
 from econpulse.sources.csv_exports import read_scores
 from econpulse.sources.stored import StoredTable
 from econpulse.warehouse.store import Warehouse
@@ -96,6 +98,43 @@ def test_assigned_ids_stay_when_older_news_arrives(spark, frame, tmp_path):
     assert_same_frames(read_scores(spark, f"{tmp_path}/cache"), scores.select(SCORES.columns))
 
 
+def test_a_changed_row_is_scored_again_and_a_clashing_id_is_given_up(frame, tmp_path):
+    def run(*rows: tuple) -> list[tuple]:
+        scores = runs.score_news(frame(RAW_NEWS, rows), letter_count_classifier, str(tmp_path))
+        return rows_of(scores, "file_path", "row_no", "article_id", "sentiment_score")
+
+    first = run(article("a", 1, 40, 1), article("a", 2, None, 1), article("a", 3, 7, 1))
+    assert first == [("a", 1, 40, 0), ("a", 2, 41, 0), ("a", 3, 7, 0)]
+    second = run(article("a", 1, 40, 1, "eeee"), article("a", 3, 7, 32), article("b", 1, 41, 1))
+    assert second == [("a", 1, 40, 4 / 64), ("a", 2, 42, 0), ("b", 1, 41, 0)]
+
+
+def test_tasks_follow_the_number_of_articles_and_not_the_cores():
+    assert runs.work_plan(0, cores=2)[0] == 0
+    assert runs.work_plan(500_000, cores=2) == (1, 50)
+    assert runs.work_plan(10**9, cores=2) == (20, 5_000)
+
+
+def test_a_worker_keeps_its_classifier_from_task_to_task(spark):
+    def make():
+        mark = random.SystemRandom().random()
+        return lambda texts: [{"positive": mark}] * len(texts)
+
+    texts = spark.range(0, 200, 1, 200).selectExpr("'text' AS model_text")
+    assert len(set(values_of(score_articles(texts, make), "sentiment_score"))) < 100
+
+
+def test_a_failed_rescoring_changes_nothing_and_is_finished_by_the_next(spark, odd, tmp_path):
+    warehouse, run = Warehouse(spark, tmp_path, odd), f"{tmp_path}/run"
+    with pytest.raises(runs.IncompleteRunError):
+        rescore_news(warehouse, odd.raw_news, failing_on(0), run)
+    assert_same_frames(warehouse.news, odd.news)
+
+    rescore_news(warehouse, odd.raw_news, letter_count_classifier, run)
+    expected = f"SELECT article_id, sentiment_score FROM ({STORED_NEWS_RESCORE})"
+    assert_matches_sql(warehouse.news.select("article_id", "sentiment_score"), expected, odd.folder)
+
+
 def test_a_strict_run_fails_on_an_invalid_date(odd, tmp_path):
     with pytest.raises(Exception, match="not a valid day-first date"):
         runs.score_news(odd.raw_news, letter_count_classifier, str(tmp_path), strict=True)

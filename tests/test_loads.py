@@ -7,12 +7,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from econpulse.plans.views_sql import MONTHLY_REGION_WIDE_VIEW
-from econpulse.schemas import ASSETS, GRANTS, MACRO, NEWS, REGIONS, SCORES, USERS
+from econpulse.schemas import (
+    AGENCIES,
+    ASSETS,
+    GRANTS,
+    INDICATORS,
+    MACRO,
+    NEWS,
+    READINGS,
+    REGIONS,
+    SCORES,
+    USERS,
+)
 from econpulse.warehouse import administration, refresh
 from econpulse.warehouse.loads_sql import FULL_REFRESH
 from econpulse.warehouse.news_load import load_news
+from econpulse.warehouse.registration import register_and_load, register_lookups
 from econpulse.warehouse.series_load import load_macro, merge_macro
 from econpulse.warehouse.store import IntegrityError, Warehouse
+from econpulse.warehouse.strict_import import import_warehouse, quarantine
 from econpulse.warehouse.wide_table import WideTable
 from tests.comparison import assert_matches_sql, assert_same_frames, rows_of, values_of
 
@@ -58,6 +71,73 @@ def test_a_second_merge_changes_nothing(warehouse, odd):
     assert warehouse.stored(MACRO).version() == 1
 
 
+def test_a_merge_rewrites_only_the_years_that_change(warehouse, odd, frame, tmp_path):
+    warehouse.take_over(MACRO)
+    readings = frame(
+        READINGS, [("A1", "UNRATE", date(year, 6, 1), 1.25, NOW) for year in (2010, 2021)]
+    )
+    merged = merge_macro(warehouse, readings)
+    changed = merged.where("merge_action <> 'unchanged'")
+    assert values_of(changed, "merge_action") == ["inserted", "updated"]
+    assert_same_frames(warehouse.macro, merged.select(MACRO.columns))
+    rewritten = tmp_path.glob(f"core/{MACRO.name}/v000002/*/year=*")
+    assert sorted(path.name for path in rewritten) == ["year=2010", "year=2021"]
+    largest = values_of(odd.macro, "record_id")[-1]
+    assert warehouse.size_and_next_id(MACRO) == (odd.macro.count() + 1, largest + 2)
+
+
+def test_a_refused_agency_loads_once_its_codes_are_registered(warehouse, frame):
+    readings = frame(READINGS, [("NEW", "GDP", DAY, 1.0, NOW)])
+    assert load_macro(warehouse, readings).report.inserted_rows == 0
+    agencies = [
+        ("NEW", "New", "NO"), ("NEW", "New", "NO"), ("A1", "Old", "NO"), ("LOST", "Lost", "MARS")
+    ]
+    requests = {
+        REGIONS: frame(
+            "region_code string, region_name string, region_type string",
+            [("NO", "Norway", "country"), ("MARS", "Mars", "planet")],
+        ),
+        AGENCIES: frame("agency_code string, agency_name string, region_code string", agencies),
+        INDICATORS: frame("indicator_code string, indicator_name string", [("GDP", "Output")]),
+    }
+
+    assert rows_of(register_and_load(warehouse, requests, readings)) == [
+        ("indicators", 100, "GDP", None, 1),
+        ("source_agencies", 100, "NEW", 100, 1),
+        ("source_regions", 100, "NO", None, None),
+    ]
+    again = register_lookups(warehouse, requests)
+    assert [each.report.inserted_rows for each in again.values()] == [0, 0, 0]
+    assert values_of(again[REGIONS].refused, "reasons") == [["allowed_value region_type"]]
+    assert values_of(again[AGENCIES].refused, "agency_code") == ["LOST"]
+
+
+def test_a_refused_row_takes_its_dependants_into_quarantine(spark, frame, tmp_path, warehouse):
+    agencies = [
+        (1, "A", "n" * 201, 1), (2, "A", "Twin", 1), (3, "B", "Far", 2), (4, "C", "Fine", 1)
+    ]
+    delivery = {
+        MACRO: frame(MACRO, [(1, DAY, 3, 1), (2, DAY, 4, 1), (3, DAY, 4, 1)]),
+        AGENCIES: frame(AGENCIES, agencies),
+        REGIONS: frame(REGIONS, [(1, "US", "US", "country", DAY), (2, "X", "X", "planet", DAY)]),
+        INDICATORS: frame(INDICATORS, [(1, "GDP", "Output")]),
+    }
+    empty = Warehouse(spark, tmp_path / "new")
+    for _ in range(2):
+        outcomes = [outcome for *_, outcome in rows_of(import_warehouse(empty, delivery))]
+        assert outcomes == [
+            *["loaded"],
+            *["reference", "loaded", "duplicate"],
+            *["column", "duplicate", "reference", "loaded"],
+            *["loaded", "column"],
+        ]
+    assert rows_of(quarantine(empty, AGENCIES).read())[0] == (
+        *agencies[0], "column", "length agency_name"
+    )
+    with pytest.raises(ValueError, match="already has rows"):
+        import_warehouse(warehouse, delivery)
+
+
 def test_news_is_compared_by_title_and_only_with_stored_rows(spark, frame, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     warehouse.append_table(REGIONS, frame(REGIONS, [(1, "XX")]))
@@ -125,6 +205,10 @@ def test_valuations_are_inserted_once_with_the_load_time(warehouse, frame):
     assert rows_of(inserted, *columns) == [(1, None, 3, "first", True)]
     assert counts(administration.load_valuations(warehouse, requests)) == (3, 3, 0, 1)
 
+    overlong = requests.withColumn("asset_name", F.lit("n" * 201))
+    with pytest.raises(IntegrityError, match="length asset_name"):
+        administration.load_valuations(warehouse, overlong, strict=True)
+
 
 def test_a_misspelt_scope_grants_nothing(warehouse, frame):
     warehouse.stored(GRANTS).create()
@@ -191,7 +275,10 @@ def test_late_rows_replace_only_their_part_of_the_wide_table(warehouse, odd):
     wide.rebuild()
     rows_before = wide.read().count()
 
-    for _ in range(2):
-        wide.apply(odd.macro.where(late_observation), odd.news.where(late_article), "late")
+    for label in ("late", "late", "late again"):
+        wide.apply(odd.macro.where(late_observation), odd.news.where(late_article), label)
         assert_matches_sql(wide.read(), MONTHLY_REGION_WIDE_VIEW, odd.folder)
+    assert (warehouse.macro.count(), warehouse.news.count()) == (
+        odd.macro.count(), odd.news.count()
+    )
     assert 0 < wide.table.stored.read().where("revision = 1").count() < rows_before / 4

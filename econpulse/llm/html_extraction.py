@@ -6,14 +6,15 @@ lines then select the regions of the page that they lie in, so that an article k
 headings and closing lines. Each page is parsed where it is read, so nothing is shuffled.
 """
 
-from collections import Counter
+from collections import defaultdict
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from econpulse.llm import arrays
 from econpulse.llm.arrays import Texts
 from econpulse.llm.columns import measured, with_fields
-from econpulse.llm.html_lines import Element, Line, page_lines
+from econpulse.llm.html_lines import CONTAINERS, Element, Line, page_lines
 
 # The Gaussian's standard deviation, in lines.
 SIGMA = 1.0
@@ -21,9 +22,12 @@ SIGMA = 1.0
 # A line is a link to elsewhere if this share of it is link text.
 LINK_SHARE = 0.6
 
-# Beside the strongest region, those with this share of its dense text are content too.
+# Beside the strongest region, its like with this share of its dense text are content too.
 REGION_SHARE = 0.3
 
+# Text under the page's headline counts this many times, so that long comments do not outweigh it.
+HEADLINE_WEIGHT = 4
+
 
 def smoothed(ratios: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
     radius = int(np.ceil(3 * sigma))
@@ -32,8 +36,8 @@ def smoothed(ratios: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
     return (np.convolve(ratios, kernel) / weights)[radius:-radius]
 
 
-def upper_cluster(values: np.ndarray) -> np.ndarray:
-    """Which values lie above the threshold that splits them into the two tightest clusters.
+def cluster_threshold(values: np.ndarray) -> float:
+    """The least value of the upper cluster, when the values are split into the two tightest.
 
     A zero joins the values, so that the lower cluster is never made of content alone.
     """
@@ -41,64 +45,109 @@ def upper_cluster(values: np.ndarray) -> np.ndarray:
     below, sums = np.arange(1, len(ordered)), np.cumsum(ordered)
     above = len(ordered) - below
     gaps = (sums[-1] - sums[:-1]) / above - sums[:-1] / below
-    return values >= ordered[1 + np.argmax(below * above * gaps**2)]
+    return ordered[1 + np.argmax(below * above * gaps**2)]
 
 
 def _own_chars(line: Line) -> int:
     return max(len(line.text) - line.link_chars, 0)
 
 
-def _in_declared_article(lines: list[Line]) -> list[Line]:
-    """The lines that the page itself marks as its article, unless those look like mere teasers."""
-    marked = [line for line in lines if line.element.article]
-    for inside in ([line for line in marked if line.element.article.tag == "article"], marked):
-        titled = any(line.element.heading and not line.link_chars for line in inside)
-        if inside and (
-            titled or sum(map(_own_chars, inside)) >= REGION_SHARE * sum(map(_own_chars, lines))
-        ):
-            return inside
-    return lines
+def _is_headline(line: Line) -> bool:
+    return line.element.heading == "h1" and not line.link_chars
 
 
-def _region(line: Line) -> Element:
-    return line.element.article or line.element.container or line.element
+def _text_weights(lines: list[Line]) -> np.ndarray:
+    """Each line's characters outside links; none outside an article that the page itself marks.
 
+    Marks are not believed if they hold neither a heading nor much of the text, as with teasers.
+    """
+    chars = np.array([_own_chars(line) for line in lines])
+    headings = np.array([bool(line.element.heading) for line in lines])
+    marks = np.array([line.element.article.tag if line.element.article else "" for line in lines])
+    for inside in (marks == "article", marks != ""):
+        if chars[inside & headings].any() or chars[inside].sum() >= REGION_SHARE * chars.sum():
+            return chars * inside
+    return chars
 
-def _content_regions(lines: list[Line]) -> set[Element]:
-    ratios = np.array([_own_chars(line) / max(line.tags, 1) for line in lines])
-    dense = Counter()
-    # On a log scale one very long paragraph cannot make all the others look sparse.
-    for line, is_dense in zip(lines, upper_cluster(smoothed(np.log1p(ratios)))):
-        if is_dense:
-            dense[_region(line)] += _own_chars(line)
-    strongest = max(dense.values())
-    return {region for region, chars in dense.items() if chars >= REGION_SHARE * strongest}
 
+def _region(line: Line) -> Element:
+    """The article that a line is in, or else the nearest container that holds other lines too."""
+    region = line.element
+    while region.container and (region.tag not in CONTAINERS or len(region.lines) <= 1):
+        region = region.container
+    return line.element.article or region
 
-def _lies_in(element: Element | None, regions: dict[Element | None, bool]) -> bool:
-    """Whether an element is in a content region. `regions` remembers the answers on the way up."""
-    passed = []
-    while element not in regions:
-        passed.append(element)
-        element = element.container
-    regions.update(dict.fromkeys(passed, regions[element]))
-    return regions[element]
 
+def _kind(element: Element) -> tuple:
+    """What the containers of one article's parts have in common."""
+    holder = element if element.tag in CONTAINERS else element.container
+    return holder.tag, holder.classes, holder.container
 
-def main_text(html: str) -> str:
-    """The blocks of a page's content regions, joined by empty lines."""
-    lines = _in_declared_article(page_lines(html))
-    if not lines:
-        return ""
-    regions = dict.fromkeys(_content_regions(lines), True) | {None: False}
-    lines = [line for line in lines if _lies_in(_region(line), regions)]
+
+def _content_regions(lines: list[Line]) -> dict[Element, list[int]]:
+    """The region with the most dense text and those that continue it, with their dense lines."""
+    chars = _text_weights(lines)
+    ratios = chars / [max(line.tags, 1) for line in lines]
+    # On a log scale one very long paragraph cannot make all the others look sparse.
+    smooth = np.log1p(smoothed(ratios))
+    # A dense line is so both by itself and with its neighbours. The densest always counts.
+    density, dense = np.minimum(np.log1p(ratios), smooth), defaultdict(list)
+    is_dense = density >= min(cluster_threshold(smooth), density.max())
+    for place in np.flatnonzero(is_dense & (chars > 0)).tolist():
+        dense[_region(lines[place])].append(place)
+
+    headlines = arrays.bounds_of([_is_headline(line) for line in lines])
+    strength = {region: chars[places].sum() for region, places in dense.items()}
+
+    def standing(region: Element) -> int:
+        titled = headlines[region.lines.stop] > headlines[max(region.lines.start - 1, 0)]
+        return strength[region] * (HEADLINE_WEIGHT if titled else 1)
+
+    best = max(dense, key=standing, default=None)
+    return {
+        region: places
+        for region, places in dense.items()
+        if _kind(region) == _kind(best)
+        and (region.tag == "section" or strength[region] >= REGION_SHARE * strength[best])
+    }
+
+
+def _extent(region: Element, dense: list[int], lines: list[Line]) -> range:
+    """A marked article whole; else the dense lines, and the like lines on either side of them."""
+    first, last = dense[0], dense[-1]
+
+    def continues(place: int, edge: int) -> bool:
+        if place not in region.lines:
+            return False
+        element = lines[place].element
+        return region is region.article or _kind(element) == _kind(lines[edge].element)
+
+    while continues(first - 1, first):
+        first -= 1
+    while continues(last + 1, last):
+        last += 1
+    return range(first, last + 1)
+
+
+def _without_menus(lines: list[Line]) -> list[Line]:
+    """A link between paragraphs belongs to the text. Next to another, or at an end, it does not."""
     links = [
         line.link_chars > LINK_SHARE * len(line.text) and not line.element.heading for line in lines
     ]
-    # A link between two paragraphs belongs to the text. Next to another, or at an end, it is a menu.
     around = zip([True, *links], links, [*links[1:], True])
     menu = [link and (before or after) for before, link, after in around]
-    return "\n\n".join(line.text for line, in_menu in zip(lines, menu) if not in_menu)
+    return [line for line, in_menu in zip(lines, menu) if not in_menu]
+
+
+def main_text(html: str) -> str:
+    """The blocks of a page's content regions under their headline, joined by empty lines."""
+    lines = page_lines(html)
+    regions = _content_regions(lines) if lines else {}
+    places = sorted({at for region, own in regions.items() for at in _extent(region, own, lines)})
+    content = [lines[place] for place in places]
+    if places and places[0] and not any(map(_is_headline, content)):
+        content[:0] = filter(_is_headline, [lines[places[0] - 1]])
+    return "\n\n".join(line.text for line in _without_menus(content))
 
 
 def _extracted(pages: Texts) -> dict[str, list[str]]:
@@ -110,7 +159,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments
     are left out. White space in a block, line breaks included, becomes one space, and blocks are
-    joined by two line feeds. Broken markup is read as far as it goes. Null or empty HTML, and a page
-    without content, give the empty text. Rows are handled one by one, whatever else they hold.
+    joined by two line feeds. Broken markup is read as far as it goes. Null or empty HTML, and a
+    page without content, give the empty text. Rows are handled one by one, so null ids and repeated
+    rows need no rule.
     """
     return with_fields(pages, measured(_extracted, "text string", column="html"))

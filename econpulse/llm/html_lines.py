@@ -52,14 +52,16 @@ _HUGE_REFERENCE = re.compile(r"&#0*+[0-9]{8,};?")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An open element, with what it inherits from those around it."""
+    """An element, with what it inherits from those around it, and the `lines` that it holds."""
 
-    tag: str = ""
+    tag: str
+    classes: str = ""
     container: "Element | None" = None
     article: "Element | None" = None
     furniture: bool = False
     header: bool = False
-    heading: bool = False
+    heading: str = ""
+    lines: range = range(0)
 
 
 @dataclass(slots=True)
@@ -96,11 +98,12 @@ def _opened(tag: str, attributes: dict, parent: Element) -> Element:
     inherits = tag != "main"
     element = Element(
         tag,
+        attributes.get("class") or "",
         parent if parent.tag in CONTAINERS else parent.container,
         parent.article,
         furniture or (inherits and parent.furniture),
         header or (inherits and parent.header),
-        parent.heading or tag in HEADINGS,
+        tag if tag in HEADINGS else parent.heading,
     )
     if article:
         element.article = element
@@ -128,7 +131,9 @@ class LineParser(HTMLParser):
         if tag == "br":
             self._pieces.append(" ")
         if tag not in VOID:
-            self._open.append(_opened(tag, dict(attrs), self._open[-1]))
+            element = _opened(tag, dict(attrs), self._open[-1])
+            element.lines = range(len(self.lines), len(self.lines))
+            self._open.append(element)
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -154,12 +159,19 @@ class LineParser(HTMLParser):
     def close(self) -> None:
         super().close()
         self._end_line()
+        while self._open:
+            self._close_innermost()
 
     def _close(self, tag: str) -> None:
         """End the innermost open `tag`, if any, and all that was left open inside it."""
         remaining = max(self._open_tags[tag] - 1, 0)
         while self._open_tags[tag] > remaining:
-            self._open_tags[self._open.pop().tag] -= 1
+            self._close_innermost()
+
+    def _close_innermost(self) -> None:
+        element = self._open.pop()
+        element.lines = range(element.lines.start, len(self.lines))
+        self._open_tags[element.tag] -= 1
 
     def _end_line(self) -> None:
         if self._began and (text := " ".join("".join(self._pieces).split())):
@@ -170,7 +182,7 @@ class LineParser(HTMLParser):
 
 def page_lines(html: str) -> list[Line]:
     """The page's blocks of text in order, with references decoded and white space collapsed."""
-    parser = LineParser()
-    parser.feed(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("﻿")))
+    parser, html = LineParser(), html.removeprefix("\N{BYTE ORDER MARK}")
+    parser.feed(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     parser.close()
     return parser.lines

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from econpulse.llm.html_extraction import extract_main_text, main_text, smoothed, upper_cluster
+from econpulse.llm.html_extraction import cluster_threshold, extract_main_text, main_text, smoothed
 from econpulse.llm.reports import page_texts
 from tests.comparison import rows_of
 from tests.llm.made_up import prose, stored_rows
@@ -31,6 +31,12 @@ LINKS = "<ul>" + "<li><a href='/x'>Elsewhere on this site</a>" * 6 + "</ul>"
         f"<table><tr><td>{LINKS}<td>{STORY}</td><td><b>Weather</b> <i>sunny</i></table>",
         f"<form><nav>{LINKS}<main>{STORY}{LINKS}<p hidden>{ASIDE}</p></main><div>{ASIDE}</div>",
         f"<main><article>{STORY}</article><article><h3><a href='/y'>Next</a></h3>A teaser.</main>",
+        f"<div class=a>{STORY}</div><div class=b><div><b>Ann</b><p>{ASIDE}</div><div><p>{ASIDE}",
+        f"<div><h1>Title</h1><div class=t><p>{FIRST}<h2>More</h2></div><div class=x>Buy now</div>"
+        f"<div class=t><p>{SECOND}<p>End.</div></div><div class=z>Imprint</div>",
+        "<div class=top>Log in</div><h1>Title</h1>"
+        + "".join(f"<div class=w><p>{text}</div>" for text in (FIRST, "More", SECOND, "End."))
+        + "<div class=z>Imprint</div>",
     ],
 )
 def test_the_article_is_found_whole_in_any_layout(page):
@@ -55,8 +61,8 @@ def test_text_is_decoded_and_broken_markup_tolerated(page, text):
 
 
 def test_smoothing_carries_a_short_line_with_its_dense_neighbours():
-    ratios = np.array([0, 0, 0, 1, 0, 0, 0, 6, 6, 1, 6, 6, 0, 0, 0.0])
-    assert np.flatnonzero(upper_cluster(smoothed(ratios))).tolist() == [7, 8, 9, 10, 11]
+    smooth = smoothed(np.array([0, 0, 0, 1, 0, 0, 0, 6, 6, 1, 6, 6, 0, 0, 0.0]))
+    assert np.flatnonzero(smooth >= cluster_threshold(smooth)).tolist() == [7, 8, 9, 10, 11]
 
 
 @given(

@@ -1,6 +1,6 @@
 """What the licence scan knows: the sentences of common licences, and the order they come in."""
 
-# Stems of which every known sentence has one. Other sentences are not looked at further.
+# Only a sentence with one of these stems is looked at further.
 KEYWORDS = (
     "licen",
     "copyright",
@@ -39,10 +39,11 @@ SPELLINGS = {
 
 _UNDER = (
     r"(?:(?<!not )(?<!never )(?<!longer )"
-    r"(?:licensed|released|distributed|published|available|provided|covered|modify it)"
-    r" (?:under|by)|subject to|spdx license identifier|^license|governed by)"
+    r"(?:(?:licensed|released|distributed|published|available|provided|modify it) under"
+    r"|covered by|governed by|subject to)|spdx license identifier|^license)"
     r"(?: the terms (?:and conditions )?of)?(?: the| an?)? "
 )
+_NAMES_A_LICENSE = r"(?: license|$|(?<=identifier ...|licensed under ...))"
 _GNU_VERSION = r"(?: [al]?gpl)?(?: as published by the free software foundation)?(?: either)? "
 
 # Each sentence identifier with the pattern that finds it in a normalised sentence.
@@ -61,8 +62,8 @@ SENTENCES = {
     "NoLiability": r"in no event (?:shall|will) (?:\w+ ){1,10}liable",
     "ApacheCompliance": r"you may not use this file except in compliance with the license",
     "GnuLater": r"or (?:at your option )?(?:any )?later",
-    "UnderMit": _UNDER + "mit",
-    "UnderIsc": _UNDER + "isc",
+    "UnderMit": _UNDER + "mit" + _NAMES_A_LICENSE,
+    "UnderIsc": _UNDER + "isc" + _NAMES_A_LICENSE,
     "UnderApache2": _UNDER + r"apache(?: software)?(?: license)? 2",
     "UnderBsd3": _UNDER + r"(?:bsd 3 clause|(?:3 clause|new|modified) bsd)",
     "UnderBsd2": _UNDER + r"(?:bsd 2 clause|(?:2 clause|simplified) bsd)",

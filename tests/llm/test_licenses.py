@@ -48,6 +48,8 @@ CASES = [
         "restricted",
     ),
     ("This map is in the public domain.", ["Public-Domain"], "public_domain"),
+    ("// SPDX-License-Identifier: MIT\nint main() {}", ["MIT"], "permissive"),
+    ("Published under MIT Press licence terms.", [], "none"),
     (ENDORSEMENT, [], "unknown"),
     ("This is not licensed under the MIT License.", [], "none"),
     ("We discussed the MIT License and a driving licence under a tree.", [], "none"),

@@ -100,6 +100,18 @@ def _rendered(role: Column, text: Column, template: ChatTemplate) -> Column:
     return F.coalesce(*attempts, F.raise_error(f"the markers of {template} are ambiguous"))
 
 
+def render_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Each row's `conv_id`, `turn` and `role`, rendered as `head` and `body` at an escape `level`.
+
+    Head, body and the template's `turn_end`, turn after turn, make the conversation's text. Nothing
+    is shuffled, so this also serves a conversation that is too long to be one row.
+    """
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    parts = turns.select("conv_id", "turn", role, text)
+    parts = parts.withColumn("part", _rendered(F.col("role"), F.col("text"), template))
+    return parts.select("conv_id", "turn", "role", "part.*")
+
+
 def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """One row per `conv_id` from rows of `conv_id`, `turn`, `role` and `text`.
 
@@ -112,11 +124,6 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     ties are ordered by role and text, and a repeated row is a further turn. Rows without `conv_id`
     form one conversation. Other columns are ignored, and no turns give no rows.
     """
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    parts = turns.select("conv_id", "turn", role, text)
-    parts = parts.withColumn("part", _rendered(F.col("role"), F.col("text"), template))
-    parts = parts.select("conv_id", "turn", "role", "part.*")
-
     order = F.col("turn").asc_nulls_last(), "role", template.unescape(F.col("body"))
     so_far = Window.partitionBy("conv_id").orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -125,7 +132,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     span = F.struct("start", F.length("body").cast("long").alias("length"))
     in_order = F.sort_array(F.collect_list(F.struct("start", whole.alias("whole"))))
     return (
-        parts.withColumn("start", start)
+        render_turns(turns, template)
+        .withColumn("start", start)
         .groupBy("conv_id")
         .agg(
             F.array_join(in_order.whole, "").alias("formatted"),

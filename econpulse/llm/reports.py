@@ -4,6 +4,8 @@ The folder holds `documents`, `benchmark`, `labels`, `pages` and `conversations`
 `<name>.parquet`. A report has a row per input and gives digests in place of long outputs.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from econpulse.llm.repetition import apply_quality_rules
 from econpulse.llm.token_files import read_tokens, tokenizer_file, write_tokens
 from econpulse.session import work_folder
 
+log = logging.getLogger(__name__)
+
 SIMILARITY = Similarity(shingle_words=3, threshold=0.85)
 MIXTURE = Mixture(weights=(5, 2, 1), budget=1.5, max_epochs=2)
 QUALITY_THRESHOLD = 0.3
@@ -114,6 +118,7 @@ def encode_corpus(
     """
     path = path or work_folder(docs.sparkSession, "tokens")
     write_tokens(docs, path, tokenizer_file(TOKENIZER, tokenizers), END_ID)
+    log.info("token files are in %s", path)
     stored = read_tokens(docs.sparkSession, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 

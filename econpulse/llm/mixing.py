@@ -103,30 +103,26 @@ def _with_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
 def _last_draws(draws: DataFrame, sources: DataFrame) -> DataFrame:
     """Per source, the draw up to which the sorted documents' sizes come nearest its `remainder`.
 
-    The prefix sum runs over strata of the draws' logarithms, and then over the documents of the one
-    stratum in which the remainder ends. Whatever the weights, those logarithms have a density below
-    1/e, so for a source of n documents no task sorts much more than the square root of n rows.
+    A range sort cuts a large source into many parts. The sizes before a document are those before
+    it in its part plus those of the source's earlier parts, so no task holds a whole source.
     """
-    stratum = F.floor(F.log("draw") * F.sqrt("n_docs") / 4)
-    scales = broadcast_if_small(sources.where("remainder > 0").select("key", "n_docs", "remainder"))
-    draws = draws.join(scales, "key").withColumn("stratum", stratum)
-
-    def sizes_before(order: str) -> Column:
-        return F.sum("size").over(Window.partitionBy("key").orderBy(order)) - F.col("size")
-
-    strata = draws.groupBy("key", "remainder", "stratum").agg(F.sum("size").alias("size"))
-    strata = strata.withColumn("left", F.col("remainder") - sizes_before("stratum"))
-    last = strata.where("left > 0 AND left <= size").select("key", "stratum", "left")
-    ends = draws.join(broadcast_if_small(last), ["key", "stratum"])
-    ends = ends.groupBy("key", "left", "draw").agg(F.sum("size").alias("size"))
-    ends = ends.withColumn("fits", sizes_before("draw") + F.col("size") / 2 <= F.col("left"))
-    return ends.groupBy("key").agg(
-        F.min("draw").alias("all_below"), F.max(F.when(F.col("fits"), F.col("draw"))).alias("up_to")
-    )
+
+    def sizes_before(order: str, *groups: str) -> Column:
+        return F.sum("size").over(Window.partitionBy(*groups).orderBy(order)) - F.col("size")
+
+    remainders = broadcast_if_small(sources.where("remainder > 0").select("key", "remainder"))
+    distinct = draws.join(remainders, "key").groupBy("key", "remainder", "draw")
+    ordered = distinct.agg(F.sum("size").alias("size")).orderBy("key.source", "draw")
+    ordered = materialize(ordered.withColumn("part", F.spark_partition_id()))
+    parts = ordered.groupBy("key", "part").agg(F.sum("size").alias("size"))
+    parts = parts.select("key", "part", sizes_before("part", "key").alias("earlier"))
+    middle = F.col("earlier") + sizes_before("draw", "key", "part") + F.col("size") / 2
+    taken = ordered.join(parts, ["key", "part"]).withColumn("middle", middle)
+    return taken.where("middle <= remainder").groupBy("key").agg(F.max("draw").alias("last_draw"))
 
 
 def _plan(draws: DataFrame, mixture: Mixture) -> DataFrame:
-    """Per source: its size, target, complete `epochs`, and the draws that earn one more copy."""
+    """Per source: size, target, complete `epochs`, and the last draw that earns a further copy."""
     sources = draws.groupBy("key").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("n_docs")
     )
@@ -143,8 +139,7 @@ def _allotted(docs: DataFrame, mixture: Mixture) -> tuple[DataFrame, str]:
     draws = materialize(drawn.select(_source_key().alias("key"), f"{name}.*"))
     planned, plan_name = look_up(drawn, _source_key(), broadcast_if_small(_plan(draws, mixture)))
     doc, plan = F.col(name), F.col(plan_name)
-    selected = (doc.draw < plan.all_below) | (doc.draw <= plan.up_to)
-    copies = plan.epochs + F.when(selected, 1).otherwise(0)
+    copies = plan.epochs + F.when(doc.draw <= plan.last_draw, 1).otherwise(0)
     allotment = F.struct(
         doc.size.alias("size"),
         plan.source_size.alias("source_size"),

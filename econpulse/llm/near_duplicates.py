@@ -5,41 +5,30 @@
    connected member, and all buckets of one leader form a star. Every candidate pair lies in a star.
 3. A star is cut into bounded blocks, each with a copy of the leader. A task confirms a block's
    links on the full sets and unites them, and returns one edge per member rather than pairs.
-4. Members that did not join their leader may have a partner in another block. Those with too many
-   shingles of their own provably have none; the rest meet the other blocks in bounded tiles.
+4. Members that did not join their leader may have a partner in another block; see `crowded_stars`.
 5. The forests of all tasks are merged into components.
 
-So a crowd of near copies, or of pages that merely share boilerplate, costs work in proportion to
-its size. Only members that just miss the threshold cost a comparison with their whole star.
+No bucket is capped or sampled, no task holds more than two blocks, and no pair becomes a row.
 """
 
 import hashlib
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from econpulse.llm import arrays, minhash
 from econpulse.llm.arrays import Texts
 from econpulse.llm.columns import document_key, look_up, measured
+from econpulse.llm.crowded_stars import blocks_for, link_across_blocks
 from econpulse.llm.minhash import Sets
 from econpulse.operators.components import connected_components
 from econpulse.operators.joins import broadcast_if_small, splittable
 from econpulse.session import materialize
 
-# A block holds between these numbers of members, more in a larger star, and so many shingles.
-BLOCK_MEMBERS = (64, 512)
-BLOCK_SHINGLES = 500_000
-
-# In place of a node's number, which is never negative: more than one node.
-_SEVERAL = -1
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -80,8 +69,8 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(rows.select("key", F.monotonically_increasing_id().alias("row"), "set.*"))
 
 
-def _stars(sketches: DataFrame) -> DataFrame:
-    """Each `node`, with its `size`, under every other that is `leader` of one of its buckets."""
+def _bucket_leaders(sketches: DataFrame) -> DataFrame:
+    """Each `node`, with its `size`, and the `count` of its shared buckets under each `leader`."""
     nodes = sketches.where(F.col("size") > 0).groupBy("digest", "size")
     nodes = nodes.agg(F.min("row").alias("node"), F.first("buckets").alias("buckets"))
     entries = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
@@ -91,16 +80,22 @@ def _stars(sketches: DataFrame) -> DataFrame:
         entries.join(splittable(shared), "bucket").withColumn("count", neighbours)
     )
     leaders = entries.groupBy("bucket").agg(F.max(F.struct("count", "node")).node.alias("leader"))
-    led = entries.join(splittable(leaders), "bucket").where(F.col("node") != F.col("leader"))
-    return materialize(led.select("leader", "node", "size").distinct())
+    led = entries.join(splittable(leaders), "bucket")
+    return materialize(led.groupBy("leader", "node", "size").count())
 
 
-def _blocks_for(shingles: Column) -> Column:
-    """The aggregate number of blocks for rows of these weights. Null weights are not counted."""
-    members, (fewest, most) = F.count(shingles), BLOCK_MEMBERS
-    per_block = F.least(F.greatest(2 * F.sqrt(members), F.lit(fewest)), F.lit(most))
-    needed = F.greatest(members / per_block, F.sum(shingles) / BLOCK_SHINGLES)
-    return F.least(F.ceil(needed), members)
+def _stars(sketches: DataFrame, bands: int) -> DataFrame:
+    """Each `node`, with its `size`, under every other that is `leader` of one of its buckets.
+
+    A leader that follows another in most bands hands its buckets over, so that a family of near
+    copies forms one star around its most typical member rather than many that overlap.
+    """
+    led, not_itself = _bucket_leaders(sketches), F.col("node") != F.col("leader")
+    following = led.where(not_itself & (2 * F.col("count") > bands))
+    following = following.select(F.col("node").alias("leader"), F.col("leader").alias("followed"))
+    stars = led.join(broadcast_if_small(following), "leader", "left")
+    stars = stars.select(F.coalesce("followed", "leader").alias("leader"), "node", "size")
+    return materialize(stars.where(not_itself).distinct())
 
 
 def _link_within_blocks(
@@ -108,9 +103,10 @@ def _link_within_blocks(
 ) -> DataFrame:
     """Each member of a star with the `root` of its group in its block, the leader if it is there.
 
-    In a star of several blocks, members also keep their set's `difference` from the leader's.
+    In a star of several blocks, members also keep their set's symmetric `difference` from the
+    leader's. `missing` counts the leader's shingles in it.
     """
-    blocks = stars.groupBy("leader").agg(_blocks_for(F.col("size")).alias("blocks"))
+    blocks = stars.groupBy("leader").agg(blocks_for(F.col("size")).alias("blocks"))
     crowded = broadcast_if_small(blocks.where("blocks > 1"))
     seats = stars.join(crowded, "leader", "left").fillna({"blocks": 1})
     seats = seats.select(
@@ -143,6 +139,7 @@ def _link_within_blocks(
                 "node": nodes,
                 "root": nodes[minhash.union_find(len(nodes), *pairs)],
                 "size": sizes,
+                "missing": (differences.sizes + sizes[0] - sizes) // 2,
                 "difference": pa.array(
                     [None] * len(nodes) if whole_star else apart, pa.list_(pa.int64())
                 ),
@@ -150,103 +147,19 @@ def _link_within_blocks(
         ).slice(1)
 
     members = seats.distinct().join(texts.dropDuplicates(["row"]), "row")
-    schema = "leader long, blocks long, node long, root long, size long, difference array<long>"
-    return materialize(members.groupBy("leader", "block").applyInArrow(link, schema))
-
-
-def _as_sets(lists: pa.ListArray) -> Sets:
-    return Sets(lists.flatten().to_numpy(), lists.value_lengths().to_numpy())
-
-
-def _holders_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct shingles in neighbouring members' differences, each with the node that holds it.
-
-    They are dealt into as many shards as their star has blocks, and packed into a row per shard.
-    """
-    for batch in batches:
-        firsts = np.flatnonzero(arrays.run_starts(batch["leader"].to_numpy()))
-        for first, end in pairwise([*firsts, len(batch)]):
-            members = batch[first:end]
-            differences = _as_sets(members["difference"])
-            shingles, at, counts = np.unique(
-                differences.values, return_index=True, return_counts=True
-            )
-            nodes = np.where(
-                counts == 1, members["node"].to_numpy()[differences.owners[at]], _SEVERAL
-            )
-            dealt = shingles % members["blocks"][0].as_py()
-            order, (shards, sizes) = np.argsort(dealt), np.unique(dealt, return_counts=True)
-            yield pa.record_batch(
-                {
-                    "leader": pa.repeat(members["leader"][0], len(shards)),
-                    "shard": shards,
-                    "shingles": arrays.list_array(shingles[order], sizes),
-                    "nodes": arrays.list_array(nodes[order], sizes),
-                }
-            )
-
-
-def _count_own(shard: pa.Table) -> pa.Table:
-    shingles, nodes = (pc.list_flatten(shard[name]).to_numpy() for name in ("shingles", "nodes"))
-    held_by_one = ~arrays.repeated(shingles) & (nodes != _SEVERAL)
-    nodes, own = np.unique(nodes[held_by_one], return_counts=True)
-    leader = pa.repeat(shard["leader"][0], len(nodes))
-    return pa.table({"leader": leader, "node": nodes, "own": own})
-
-
-def _linkable(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The members less those that differ from all others in their star in too many shingles.
-
-    Linked sets differ in at most (1 - t) / t times the size of either, and a shingle that is in one
-    member's `difference` alone sets that member apart from each of the others.
-    """
-    holders = members.mapInArrow(
-        _holders_by_shard, "leader long, shard long, shingles array<long>, nodes array<long>"
-    )
-    own = holders.groupBy("leader", "shard").applyInArrow(
-        _count_own, "leader long, node long, own long"
-    )
-    own = own.groupBy("leader", "node").agg(F.sum("own").alias("own"))
-    slack = (threshold.denominator - threshold.numerator) * F.col("size")
-    counted = members.join(own, ["leader", "node"], "left")
-    return counted.where(threshold.numerator * F.nvl("own", F.lit(0)) <= slack).drop("own")
-
-
-def _link_across_blocks(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Edges between roots, from every link of a member that is not in its leader's group yet."""
-    members = materialize(_linkable(members, threshold))
-    outside, weight = F.col("root") != F.col("leader"), F.size("difference")
-    blocks = members.groupBy("leader").agg(
-        _blocks_for(F.when(outside, weight)).alias("outer"),
-        _blocks_for(F.when(~outside, weight)).alias("inner"),
+    schema = (
+        "leader long, blocks long, node long, root long, size long, missing long, "
+        "difference array<long>"
     )
-    outer, inner, dealt = F.col("outer"), F.col("inner"), F.xxhash64("node")
-    # Outer blocks are numbered first and meet all blocks. Inner blocks need not meet each other.
-    block = F.when(outside, F.pmod(dealt, outer)).otherwise(outer + F.pmod(dealt, inner))
-    met = F.sequence(F.lit(0), outer + F.when(outside, inner).otherwise(0) - 1)
-    tiles = (
-        members.join(broadcast_if_small(blocks.where(outer > 0)), "leader")
-        .withColumn("met", F.explode(met))
-        .withColumns({"low": F.least(block, "met"), "high": F.greatest(block, "met")})
-        .select("leader", "low", "high", "root", "size", "difference")
-    )
-
-    def link(tile: pa.Table) -> pa.Table:
-        differences = _as_sets(tile["difference"].combine_chunks())
-        ones, others = minhash.similar_pairs(differences, tile["size"].to_numpy(), threshold)
-        roots, groups = np.unique(tile["root"].to_numpy(), return_inverse=True)
-        merged = roots[minhash.union_find(len(roots), groups[ones], groups[others])]
-        return pa.table({"node": roots, "root": merged}).filter(roots != merged)
-
-    return tiles.groupBy("leader", "low", "high").applyInArrow(link, "node long, root long")
+    return materialize(members.groupBy("leader", "block").applyInArrow(link, schema))
 
 
 def _components(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """Each linked `node`, but for the least of a component, with that `component`."""
-    members = _link_within_blocks(docs, sketches, _stars(sketches), similarity)
+    members = _link_within_blocks(docs, sketches, _stars(sketches, similarity.bands), similarity)
     edges, split = members.select("node", "root"), members.where("blocks > 1")
     if not split.where(F.col("root") != F.col("leader")).isEmpty():
-        edges = edges.union(_link_across_blocks(split, similarity.ratio))
+        edges = edges.union(link_across_blocks(split, similarity.ratio))
     return connected_components(edges, "node", "root")
 
 

@@ -1,9 +1,10 @@
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from econpulse.llm import minhash, near_duplicates
+from econpulse.llm import crowded_stars, minhash
 from econpulse.llm.minhash import Sets
 from econpulse.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from econpulse.llm.reports import SIMILARITY, near_duplicate_groups
@@ -61,17 +62,52 @@ def test_odd_rows_chains_and_the_exact_threshold(frame):
     assert {(21, 17, 20, False), (23, 16, 23, True), (100, 98, 71, False)} <= set(found)
 
 
-def test_no_link_is_lost_where_a_crowd_is_cut_into_blocks(frame, monkeypatch, like_large_tables):
-    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", (8, 8))
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """Records how many rows are sent to the tiles of crowded stars."""
+    make_tiles, sizes = crowded_stars.tiles, []
+
+    def counted(*arguments):
+        tiles = make_tiles(*arguments)
+        sizes.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(crowded_stars, "tiles", counted)
+    return sizes
+
+
+def assert_equals_all_pairs(frame, texts: list[str], similarity: Similarity = SIMILARITY) -> None:
+    rows = list(enumerate(random.Random(0).sample(texts, len(texts))))
+    found = find_near_duplicates(frame(DOCS, rows).repartition(5), similarity)
+    assert rows_of(found) == in_order(brute_force.near_duplicates(rows, 3, 85))
+
+
+@pytest.mark.parametrize("rows_per_band", [7, 1])
+def test_no_link_is_lost_where_a_crowd_is_cut_into_blocks(
+    frame, tile_rows, like_large_tables, monkeypatch, rows_per_band
+):
+    monkeypatch.setattr(crowded_stars, "BLOCK_MEMBERS", (8, 8))
     rng, original = random.Random(3), prose(200, 1)
     distant = [edited(original, rng.randint(4, 9), seed) for seed in range(80)]
     texts = [original] * 50 + distant + [edited(original, 1, seed) for seed in range(100, 160)]
     texts += [edited(text, 4, 200 + seed) for seed, text in enumerate(distant[:40])]
     texts += [f"{original} {prose(70, 300 + seed)}" for seed in range(60)]
-    rng.shuffle(texts)
-    rows = list(enumerate(texts))
-    found = find_near_duplicates(frame(DOCS, rows).repartition(5), SIMILARITY)
-    assert rows_of(found) == in_order(brute_force.near_duplicates(rows, 3, 85))
+    texts += [original[:-150], *[edited(original[:-170], 4, 400 + seed) for seed in range(30)]]
+    assert_equals_all_pairs(frame, texts, replace(SIMILARITY, rows=rows_per_band))
+    assert sum(tile_rows) > 0
+
+
+def test_a_crowd_of_copies_with_words_of_their_own_needs_no_tiles(frame, tile_rows):
+    original = prose(200, 1).replace("\n", " ")
+    assert_equals_all_pairs(frame, [edited(original, seed % 10, seed) for seed in range(400)])
+    assert tile_rows == [0]
+
+
+def test_two_similar_crowds_are_not_compared_member_by_member(frame, tile_rows):
+    versions = [prose(200, 1), edited(prose(200, 1), 8, 0)]
+    copies = [edited(versions[seed % 2], 1, seed) for seed in range(1, 400)]
+    assert_equals_all_pairs(frame, versions + copies)
+    assert sum(tile_rows) < 5 * len(copies)
 
 
 def test_one_row_of_each_group_stays(frame):

@@ -15,6 +15,7 @@ from econpulse.operators.ordering import assign_ids, page_of, top_n_per_group
 from econpulse.operators.relational import filter_period
 from econpulse.plans.accounts import active_users
 from econpulse.plans.dashboard import newest_first
+from econpulse.schemas import NEWS
 from econpulse.settings import (
     ADMIN_ROLE,
     COMPANY_ROLE,
@@ -267,7 +268,7 @@ def user_dashboard_totals(
 ) -> DataFrame:
     """How much news every active user's dashboard shows for a period, and its mean sentiment."""
     tables = Tables(spark, folder)
-    news = filter_period(tables.news, "news_date", period)
+    news = filter_period(tables.read_table(NEWS, years=period.years), "news_date", period)
     return feed_totals(tables.users, tables.grants, tables.regions, news)
 
 
@@ -276,7 +277,7 @@ def user_first_feed_page(
 ) -> DataFrame:
     """The page of news that every active user's dashboard opens with."""
     tables = Tables(spark, folder)
-    news = filter_period(tables.news, "news_date", period).select(
+    news = filter_period(tables.read_table(NEWS, years=period.years), "news_date", period).select(
         "article_id", "news_date", "title", "region_id", "sentiment_score"
     )
     return first_pages(tables.users, tables.grants, tables.regions, news)

@@ -168,7 +168,10 @@ def view_inputs(tables: Tables) -> tuple[DataFrame, ...]:
 
 
 def registered(view: DataFrame, name: str) -> DataFrame:
-    """Let the session's SQL query `view` under `name`."""
+    """Let the session's SQL query `view` under `name`, over the files that it reads now.
+
+    For views that follow a warehouse's writes, see `warehouse.catalog`.
+    """
     view.createOrReplaceTempView(name)
     return view
 

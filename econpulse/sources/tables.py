@@ -35,9 +35,6 @@ def _table(spec: TableSpec) -> property:
 class Tables:
     """A folder that holds each table as `<name>.parquet`, or the location of a warehouse."""
 
-    # Whether this is a scratch copy, whose place in the SQL catalog another warehouse may take.
-    is_working_copy = False
-
     readings = _table(schemas.READINGS)
     raw_news = _table(schemas.RAW_NEWS)
     scores = _table(schemas.SCORES)

@@ -1,12 +1,19 @@
 """A warehouse's tables and views in Spark's SQL catalog, which every write keeps current."""
 
+from __future__ import annotations
+
+from functools import partial
 from importlib.resources import files
+from typing import TYPE_CHECKING
 
 from pyspark.sql import SparkSession
 
 from econpulse.schemas import WAREHOUSE_TABLES, TableSpec
+from econpulse.session import concurrently
 from econpulse.sources import folders
-from econpulse.sources.tables import Tables
+
+if TYPE_CHECKING:
+    from econpulse.warehouse.store import Warehouse
 
 NAMESPACES = ("core", "auth", "analytics")
 
@@ -35,12 +42,12 @@ def _location_clause(spark: SparkSession, path: str) -> str:
     return f"LOCATION {_literal(folders.absolute(spark, path))}"
 
 
-def _home(warehouse: Tables, namespace: str) -> str:
+def _home(warehouse: Warehouse, namespace: str) -> str:
     """A namespace's own folder. Dropping the namespace removes it, so it holds no data."""
     return f"{warehouse.folder}/catalog/{namespace}"
 
 
-def _mark(warehouse: Tables) -> str:
+def _mark(warehouse: Warehouse) -> str:
     kind = _WORKING_COPY if warehouse.is_working_copy else ""
     return f"{kind}econpulse warehouse at {folders.absolute(warehouse.spark, warehouse.folder)}"
 
@@ -52,12 +59,12 @@ def _owner(spark: SparkSession, namespace: str) -> str | None:
     return spark.catalog.getDatabase(namespace).description or ""
 
 
-def _is_available(warehouse: Tables, namespace: str) -> bool:
+def _is_available(warehouse: Warehouse, namespace: str) -> bool:
     owner = _owner(warehouse.spark, namespace)
     return owner is None or owner.startswith(_WORKING_COPY) or owner == _mark(warehouse)
 
 
-def _claim(warehouse: Tables, namespace: str) -> None:
+def _claim(warehouse: Warehouse, namespace: str) -> None:
     spark = warehouse.spark
     location = _location_clause(spark, _home(warehouse, namespace))
     folders.create(spark, _home(warehouse, namespace))
@@ -66,7 +73,7 @@ def _claim(warehouse: Tables, namespace: str) -> None:
     spark.sql(f"ALTER DATABASE `{namespace}` SET {location}")
 
 
-def _point(warehouse: Tables, spec: TableSpec, namespace: str) -> None:
+def _point(warehouse: Warehouse, spec: TableSpec, namespace: str) -> None:
     spark, table = warehouse.spark, f"`{namespace}`.{spec.name}"
     location = _location_clause(spark, warehouse.stored(spec).location())
     spark.sql(
@@ -77,14 +84,14 @@ def _point(warehouse: Tables, spec: TableSpec, namespace: str) -> None:
     spark.sql(f"REFRESH TABLE {table}")
 
 
-def follow_write(warehouse: Tables, spec: TableSpec) -> None:
+def follow_write(warehouse: Warehouse, spec: TableSpec) -> None:
     """Point SQL at a table's current files, under every name that it was published as."""
     for namespace in folders.names(warehouse.spark, _home(warehouse, f"*{spec.namespace}")):
         if _owner(warehouse.spark, namespace) == _mark(warehouse):
             _point(warehouse, spec, namespace)
 
 
-def publish_catalog(warehouse: Tables, prefix: str = "") -> None:
+def publish_catalog(warehouse: Warehouse, prefix: str = "") -> None:
     """Put the tables into the namespaces `core` and `auth`, and the views into `analytics`.
 
     `prefix` goes before those names, so that several warehouses can share a catalog. A namespace of
@@ -94,6 +101,7 @@ def publish_catalog(warehouse: Tables, prefix: str = "") -> None:
     spark, namespaces = warehouse.spark, {name: f"{prefix}{name}" for name in NAMESPACES}
     if taken := [name for name in namespaces.values() if not _is_available(warehouse, name)]:
         raise NamespaceInUseError(f"{taken} exist and do not belong to {warehouse.folder}")
+    concurrently(spark, *[partial(warehouse.take_over, spec) for spec in WAREHOUSE_TABLES])
     for namespace in namespaces.values():
         _claim(warehouse, namespace)
     for spec in WAREHOUSE_TABLES:

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from econpulse.schemas import ROLES, WAREHOUSE_TABLES
+from econpulse.schemas import ROLES
 from econpulse.session import concurrently
 from econpulse.sources.tables import Tables
 from econpulse.warehouse.administration import closed_accounts, delete_users
@@ -44,14 +44,9 @@ def live_warehouse_views(spark: SparkSession, folder: str, prefix: str = "live_"
     """
     tables = Tables(spark, folder)
     warehouse = Warehouse.copy_of(tables)
-
-    def set_up() -> None:
-        concurrently(spark, *[partial(warehouse.take_over, spec) for spec in WAREHOUSE_TABLES])
-        add_seeds(warehouse, ROLES)
-        publish_catalog(warehouse, prefix)
-
+    add_seeds(warehouse, ROLES)
     stages = (
-        set_up,
+        lambda: publish_catalog(warehouse, prefix),
         lambda: merge_macro(warehouse, tables.readings),
         lambda: load_news(warehouse, tables.scores),
         lambda: delete_users(warehouse, closed_accounts(warehouse.users)),

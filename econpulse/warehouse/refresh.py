@@ -89,8 +89,8 @@ def _observations_per_series(series: DataFrame, macro: DataFrame) -> DataFrame:
     )
 
 
-def _articles_per_headline(scores: DataFrame, news: DataFrame) -> DataFrame:
-    headlines = tally(with_title_key(loadable_scores(scores)), with_title_key(news), ["title_key"])
+def _articles_per_headline(scores: DataFrame, title_keys: DataFrame) -> DataFrame:
+    headlines = tally(with_title_key(loadable_scores(scores)), title_keys, ["title_key"])
     skipped = F.when(F.col("stored_rows") > 0, F.col("incoming_rows")).otherwise(0)
     return headlines.withColumn("skipped_rows", skipped)
 
@@ -103,7 +103,7 @@ def load_dry_run_report(
     readings = filter_period(tables.readings, "obs_date", period)
     series = accepted_series(series_ids(readings, tables.agencies, tables.indicators))
     observations = load_report(MACRO.name, _observations_per_series(series, tables.macro))
-    articles = load_report(NEWS.name, _articles_per_headline(tables.scores, tables.news))
+    articles = load_report(NEWS.name, _articles_per_headline(tables.scores, tables.title_keys))
     return observations.union(articles)
 
 

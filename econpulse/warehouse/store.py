@@ -59,10 +59,11 @@ class Warehouse(Tables):
     def __init__(self, spark: SparkSession, location: str, origin: Tables | None = None):
         super().__init__(spark, location)
         self.origin = origin
+        self.is_working_copy = False
 
     @classmethod
     def copy_of(cls, tables: Tables) -> "Warehouse":
-        """A copy of `tables` in the shared work folder."""
+        """A working copy of `tables` in the shared folder. Another may take its place in SQL."""
         copy = cls(tables.spark, work_folder(tables.spark, "warehouse"), tables)
         copy.is_working_copy = True
         return copy

@@ -1,7 +1,7 @@
 """A stored copy of the wide monthly view that is kept current without being rebuilt."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import MAXYEAR, date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,15 +37,14 @@ WIDE_SCHEMA = ", ".join(
 def affected_rows(
     late_macro: DataFrame, late_news: DataFrame, macro: DataFrame, agencies: DataFrame
 ) -> DataFrame:
-    """The months and regions of the view that late rows change. `macro` includes those rows.
+    """The months and regions of the view that late rows change.
 
     A late observation also changes its series' next stored month, whose change it is the base of.
+    So `macro` must hold the late observations and all later ones.
     """
     late = late_macro.groupBy(*STORED_SERIES).agg(F.collect_set("month_date").alias("late_months"))
-    earliest = late_macro.agg(F.min("month_date")).scalar()
-    from_then_on = macro.where(F.col("month_date") >= earliest)
-    from_then_on = from_then_on.join(broadcast_if_small(late), list(STORED_SERIES))
-    touched = with_changes(from_then_on).where(
+    late_series = macro.join(broadcast_if_small(late), list(STORED_SERIES))
+    touched = with_changes(late_series).where(
         F.arrays_overlap("late_months", F.array("month_date", "previous_month"))
     )
     return (
@@ -109,8 +108,10 @@ class WideTable:
             self.rebuild()
             return
         warehouse = self.warehouse
-        _, macro, agencies, regions, indicators = view_inputs(warehouse)
-        affected = materialize(affected_rows(late_macro, late_news, macro, agencies))
+        agencies, regions, indicators = warehouse.agencies, warehouse.regions, warehouse.indicators
+        (first_year,) = late_macro.agg(F.min(F.year("month_date"))).first()
+        from_then_on = warehouse.read_table(MACRO, years=range(first_year or MAXYEAR, MAXYEAR + 1))
+        affected = materialize(affected_rows(late_macro, late_news, from_then_on, agencies))
         months, region_ids = affected.agg(*map(F.collect_set, REGION_MONTH)).first()
         if not region_ids:
             return

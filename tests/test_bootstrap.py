@@ -66,8 +66,6 @@ def test_a_deleted_account_leaves_the_sign_in_view_at_once(spark, warehouse):
 
 def test_the_catalog_follows_appends_and_updates_at_a_relative_location(spark, odd, tmp_path):
     warehouse = Warehouse(spark, os.path.relpath(tmp_path / "it's here"))
-    for spec in WAREHOUSE_TABLES:
-        warehouse.take_over(spec)
     catalog.publish_catalog(warehouse, "relative_")
     renamed = odd.news.where("year(news_date) = 2021").withColumn("title", F.lit("Renamed"))
     for write, rows in ((warehouse.append_table, odd.news), (warehouse.update_table, renamed)):

@@ -9,7 +9,7 @@ This asks what Structured Streaming asks for its checkpoints: atomic renames and
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from econpulse.operators.joins import matching
 from econpulse.operators.relational import first_per_key, union_all
+from econpulse.session import concurrently
 from econpulse.sources import folders
 
 LOADS_BEFORE_COMPACTION = 16
@@ -81,12 +82,18 @@ class StoredTable:
         ids = [int(largest) for _, largest in notes if largest != "None"]
         return sum(int(added) for added, _ in notes), max(ids, default=None)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add rows and return them as stored. Empty input or a stored label adds nothing."""
+    def append(
+        self, rows: DataFrame, label: str | None = None, *checks: Callable[[], None]
+    ) -> DataFrame:
+        """Add rows and return them as stored. Empty input or a stored label adds nothing.
+
+        The `checks` run while the rows are staged. If one of them raises, nothing is added.
+        """
         load = f"{self._newest()}/load={label or 'append-' + uuid.uuid4().hex}"
         if not folders.exists(self.spark, load):
             staged = self._staging_folder()
-            if not self._write(rows, staged):
+            count, *_ = concurrently(self.spark, lambda: self._write(rows, staged), *checks)
+            if not count:
                 return self._no_rows()
             folders.publish(self.spark, staged, load)
         return self._scan(load)

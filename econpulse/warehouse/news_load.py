@@ -10,7 +10,7 @@ from econpulse.operators.joins import salted_join
 from econpulse.operators.relational import drop_incomplete, tally
 from econpulse.plans.lake import stored_title_keys, with_title_key
 from econpulse.schemas import LABEL_LENGTH, NEWS, POINTER_LENGTH, TITLE_LENGTH
-from econpulse.session import concurrently, materialize
+from econpulse.session import materialize
 from econpulse.settings import DEFAULT_NEWS_FILE, FALLBACK_REGION_ID, NEWS_REGION_CODE, NEWS_SOURCE
 from econpulse.sources.tables import Tables
 from econpulse.warehouse.store import LoadReport, Warehouse
@@ -64,12 +64,7 @@ def load_news(
 ) -> LoadReport:
     """Append the scored articles with unseen headlines, stamped with a source, region and file."""
     region_id = region_id_of(warehouse.regions, region_code)
-    shaped = shape_news_rows(scores, source_name, region_id, pointer)
-    incoming, _ = concurrently(
-        warehouse.spark,
-        lambda: materialize(with_title_key(shaped)),
-        lambda: warehouse.take_over(NEWS),
-    )
+    incoming = materialize(with_title_key(shape_news_rows(scores, source_name, region_id, pointer)))
     fresh = new_articles(incoming, warehouse.title_keys)
     return warehouse.insert(NEWS, fresh, order_by, offered=incoming)
 

@@ -70,15 +70,20 @@ def new_observations(incoming: DataFrame, existing: DataFrame) -> DataFrame:
 
 def _accept(
     warehouse: Warehouse, readings: DataFrame, period: Period
-) -> tuple[DataFrame, DataFrame]:
-    """The observations to load and the agencies refused, from a single scan of the readings."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The observations to load, the agencies refused, and the stored rows of the same years."""
     readings = filter_period(readings, "obs_date", period)
     monthly = resample_monthly(readings, FETCHED_SERIES, reading_count=F.count("*"))
     monthly = _with_ids(monthly, warehouse.agencies, warehouse.indicators)
     monthly = materialize(monthly.drop("obs_date"))
-    refused = warehouse.record_refused("agencies", refused_agencies(monthly))
+    refused, stored = concurrently(
+        warehouse.spark,
+        lambda: warehouse.record_refused("agencies", refused_agencies(monthly)),
+        lambda: warehouse.in_years_of(MACRO, monthly),
+    )
     accepted = drop_incomplete(monthly, ["month_value"]).join(refused, "agency_code", "left_anti")
-    return accepted.select(*OBSERVATION_KEY, F.col("month_value").alias("indicator_value")), refused
+    incoming = accepted.select(*OBSERVATION_KEY, F.col("month_value").alias("indicator_value"))
+    return incoming, refused, stored
 
 
 def load_macro(
@@ -88,12 +93,12 @@ def load_macro(
 
     Of the stored table, only the years of the readings are read.
     """
-    (incoming, refused), _ = concurrently(
+    (incoming, refused, stored), _ = concurrently(
         warehouse.spark,
         lambda: _accept(warehouse, readings, period),
         lambda: warehouse.take_over(MACRO),
     )
-    fresh = new_observations(incoming, warehouse.in_years_of(MACRO, incoming))
+    fresh = new_observations(incoming, stored)
     return SeriesLoad(warehouse.insert(MACRO, fresh, ID_ORDER, offered=incoming), refused)
 
 
@@ -105,8 +110,8 @@ def merge_macro(
     Only the years of the readings are read, and only those with a change are rewritten. Returns
     the whole table with each row's `previous_value` and `merge_action`.
     """
-    before, (incoming, _) = warehouse.macro, _accept(warehouse, readings, period)
-    stored = matching(warehouse.in_years_of(MACRO, incoming), incoming, OBSERVATION_KEY)
+    before, (incoming, _, stored) = warehouse.macro, _accept(warehouse, readings, period)
+    stored = matching(stored, incoming, OBSERVATION_KEY)
     stored = stored.withColumnRenamed("indicator_value", "previous_value")
     differing = ~F.col("indicator_value").eqNullSafe(F.col("previous_value"))
     action = F.when(F.isnull("record_id"), "inserted").otherwise("updated")

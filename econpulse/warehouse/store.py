@@ -1,9 +1,10 @@
 """A warehouse of Parquet tables that hands out ids and checks its rules before it writes."""
 
 import logging
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,10 +76,12 @@ class Warehouse(Tables):
         else:
             self.stored(spec).create()
 
-    def append_table(self, spec: TableSpec, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Append complete rows as they are, all or nothing, and at most once for a label."""
+    def append_table(
+        self, spec: TableSpec, rows: DataFrame, label: str | None = None, *checks: Callable
+    ) -> DataFrame:
+        """Append complete rows as they are: all, if the `checks` pass, and once for a label."""
         self.take_over(spec)
-        appended = self.stored(spec).append(_conformed(rows, spec), label)
+        appended = self.stored(spec).append(_conformed(rows, spec), label, *checks)
         follow_write(self, spec)
         return appended.select(spec.columns)
 
@@ -134,20 +137,18 @@ class Warehouse(Tables):
         If there are no rows, or any of them breaks a key, a foreign key or one of `rules`,
         none is written. Ids continue after the table's largest, unless `first_id` is given.
         """
-        (stored_rows, next_id), (numbered, count), input_rows = concurrently(
+        (stored_rows, next_id), (numbered, count), input_rows, _ = concurrently(
             self.spark,
             lambda: self.size_and_next_id(spec),
             lambda: assign_ids_and_count(fresh, order_by, "_place", start=0),
             lambda: None if offered is None else offered.count(),
+            lambda: self.take_over(spec),
         )
         first_id = next_id if first_id is None else first_id
         identified = numbered.withColumn(spec.id_col, F.col("_place") + first_id)
         rows = apply_defaults(identified, spec, now).select(spec.columns)
         if count:
-            concurrently(
-                self.spark, lambda: self.enforce(spec, rows, rules), lambda: self.take_over(spec)
-            )
-            rows = self.append_table(spec, rows)
+            rows = self.append_table(spec, rows, None, partial(self.enforce, spec, rows, rules))
         input_rows = count if input_rows is None else input_rows
         report = LoadReport(
             spec.name, input_rows, input_rows - count, count, stored_rows + count, first_id, rows

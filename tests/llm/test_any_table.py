@@ -1,6 +1,7 @@
 """What holds for all operators on documents: empty tables, other columns, and their plans."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from econpulse.llm.near_duplicates import drop_near_duplicates, find_near_duplic
 from econpulse.llm.quality_classifier import fit_quality_model, quality_examples, score_quality
 from econpulse.llm.repetition import apply_quality_rules, drop_low_quality
 from econpulse.llm.reports import read_table
+from econpulse.operators.joins import broadcast_if_small
 from tests.comparison import rows_of
 from tests.llm.made_up import DOCS, prose
 
@@ -68,6 +70,19 @@ def test_other_columns_pass_through_unless_a_result_replaces_them(frame, name):
     assert found == [dict(zip(plain.columns, row)) | passed for row in rows_of(plain)]
 
 
+@pytest.mark.parametrize(
+    "operator", [drop_near_duplicates, partial(mix_sources, mixture=Mixture(budget=0.5))]
+)
+def test_the_joins_of_large_tables_keep_the_same_rows(
+    spark, sample_folder, configure, monkeypatch, operator
+):
+    docs = read_table(spark, sample_folder, "documents")
+    with_broadcasts = rows_of(operator(docs), "doc_id")
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(broadcast_if_small, "__defaults__", (0,))
+    assert rows_of(operator(docs), "doc_id") == with_broadcasts
+
+
 @pytest.mark.parametrize("name", ["quality", "contamination"])
 def test_filters_measure_each_text_once_and_shuffle_nothing(spark, sample_folder, name):
     plan = plan_of(FILTERS[name](read_table(spark, sample_folder, "documents")))

@@ -23,7 +23,7 @@ from econpulse.sources.tables import Tables
 
 RAW_TEXT_COLUMNS = ("title", "tag", "time_text", "content")
 
-_SEARCH_KEY = ["title_digest", "file_path", "day"]
+_SEARCH_KEY = ["title_hash", "title_check", "file_path", "day"]
 _ANY_DAY = 2**31 - 1
 
 
@@ -72,8 +72,9 @@ def _on_day_or_any(day: Column) -> Column:
 
 
 def _with_title_digest(rows: DataFrame, title: Column) -> DataFrame:
-    """A title is searched by 128 bits of its SHA-256, so no long text enters the search."""
-    return rows.withColumn("title_digest", F.unhex(F.substring(F.sha2(strip(title), 256), 1, 32)))
+    """A title is searched by two different 64-bit hashes, so no long text enters the search."""
+    hashes = {"title_hash": F.xxhash64("title"), "title_check": F.xxhash64(F.lit(1), "title")}
+    return rows.withColumn("title", strip(title)).withColumns(hashes)
 
 
 def _first_raw_rows(raw: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ class Tables:
             rows = rows.where(F.col("year").between(years.start, years.stop - 1))
         elif years is not None:
             rows = rows.where(F.col("year").isin(list(years)))
-        return rows.select(*(columns or spec.columns))
+        return rows.select(*columns) if columns else rows.drop(*_DERIVED_TYPES)
 
     def in_years_of(self, spec: TableSpec, batch: DataFrame) -> DataFrame:
         """A table's rows of the years in which a batch has rows."""

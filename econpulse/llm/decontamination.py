@@ -6,11 +6,13 @@ broadcast is searched for shard by shard, with the same result.
 """
 
 import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from econpulse.llm import arrays
 from econpulse.llm.arrays import Texts
 from econpulse.llm.columns import measured, unused_name, with_fields
 from econpulse.llm.wu_manber import WindowSearch
-from econpulse.session import materialize
+from econpulse.session import materialize, per_worker
 
 
 @dataclass(frozen=True)
@@ -46,10 +48,13 @@ def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
 def _hits(docs: DataFrame, items: pa.Table, window: int) -> Column:
     """The search for one shard's items: the positions of the words hit, and the items found."""
     search = WindowSearch(Texts(items["text"].to_pylist()), window)
-    shared = docs.sparkSession.sparkContext.broadcast((search, items["item_id"].combine_chunks()))
+    # A plain broadcast would name the tables' classes, which executors may not have installed.
+    packed = cloudpickle.dumps((search, items["item_id"].combine_chunks()))
+    shared = docs.sparkSession.sparkContext.broadcast(packed)
+    unpacked = per_worker(docs.sparkSession, lambda: pickle.loads(shared.value))
 
     def find(texts: Texts) -> dict:
-        tables, item_ids = shared.value
+        tables, item_ids = unpacked()
         found = tables.search(texts)
         words, (owners, item_numbers) = found.words, found.pairs.T
         n_hit = arrays.sums_between(found.hit, words.bounds)

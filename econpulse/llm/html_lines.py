@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -38,17 +39,46 @@ FURNITURE_ROLES = frozenset(
 )
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share sidebar social sponsor "
-    "sponsored subscribe widget".split()
+    "commentlist comments consent cookie cookies disqus footer gdpr masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
+    "social sponsor sponsored subscribe widget".split()
 )
 
+# Words in class names and ids under which a header is the story's own and not the site's.
+STORY_WORDS = frozenset("article entry post story".split())
+
+# Elements that may wrap the whole article although they are marked as furniture, and the
+# characters of prose that they must hold for that.
+WRAPPERS = CONTAINERS | {"form", "nav"}
+WRAPPED_PROSE = 100
+
 # A class name with one of these words describes its element, as "has-sidebar" does.
 DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
 # A decimal character reference beyond Unicode, which may be too long to convert to an integer.
 _HUGE_REFERENCE = re.compile(r"&#0*+[0-9]{8,};?")
 
+# The heading of a comment section, in English, German, French or Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?:(?:\d+ |readers?['’]? )?(?:comments?|kommentare?|commentaires?|comentarios?)"
+    r"|\d+ (?:responses?|repl(?:y|ies))|leave a (?:comment|reply))[\d\W]*",
+    re.IGNORECASE,
+)
+
+
+@dataclass(slots=True, eq=False)
+class Furniture:
+    """An element that is marked as no part of the article, by its `number` on the page.
+
+    `prose` counts its characters outside links, headings and any furniture within it.
+    """
+
+    number: int
+    outer: "Furniture | None"
+    may_wrap: bool = False
+    has_headline: bool = False
+    prose: int = 0
+
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -58,8 +88,10 @@ class Element:
     classes: str = ""
     container: "Element | None" = None
     article: "Element | None" = None
-    furniture: bool = False
+    furniture: Furniture | None = None
     header: bool = False
+    story: bool = False
+    code: bool = False
     heading: str = ""
     lines: range = range(0)
 
@@ -86,23 +118,32 @@ def _is_hidden(attributes: dict) -> bool:
     return flagged or "display:none" in style
 
 
-def _opened(tag: str, attributes: dict, parent: Element) -> Element:
-    furniture, header, article = tag in FURNITURE_TAGS, tag == "header", tag in ("article", "main")
+def _opened(tag: str, attributes: dict, parent: Element, number: int, wraps: bool) -> Element:
+    marked, header, article = tag in FURNITURE_TAGS, tag == "header", tag in ("article", "main")
+    story = parent.story
     if attributes and tag not in ("html", "body"):
-        words, role = _name_words(attributes), attributes.get("role")
+        # In source code, a class such as "comment" names a colour.
+        words, role = set() if parent.code else _name_words(attributes), attributes.get("role")
         named = tag != "main" and tag not in HEADINGS and not words.isdisjoint(FURNITURE_WORDS)
-        furniture = furniture or named or role in FURNITURE_ROLES or _is_hidden(attributes)
+        marked = marked or named or role in FURNITURE_ROLES or _is_hidden(attributes)
         header = header or "header" in words
+        story = story or not words.isdisjoint(STORY_WORDS)
         article |= role in ("article", "main") or attributes.get("itemprop") == "articleBody"
     # A form may wrap a whole page, and a menu may lack its end tag; `main` is content even there.
     inherits = tag != "main"
+    furniture = parent.furniture if inherits else None
+    if marked and not wraps:
+        may_wrap = tag in WRAPPERS and (not furniture or furniture.may_wrap)
+        furniture = Furniture(number, furniture, may_wrap)
     element = Element(
         tag,
         attributes.get("class") or "",
         parent if parent.tag in CONTAINERS else parent.container,
         parent.article,
-        furniture or (inherits and parent.furniture),
+        furniture,
         header or (inherits and parent.header),
+        story or article,
+        tag in ("code", "pre") or (parent.code and tag not in BLOCKS),
         tag if tag in HEADINGS else parent.heading,
     )
     if article:
@@ -111,11 +152,16 @@ def _opened(tag: str, attributes: dict, parent: Element) -> Element:
 
 
 class LineParser(HTMLParser):
-    """Collects the lines that may be content. Of page furniture only the tags are counted."""
+    """Collects the lines that may be content. Of page furniture only the tags are counted.
+
+    The elements with the numbers in `wrappers` are no furniture, whatever marks them.
+    """
 
-    def __init__(self):
+    def __init__(self, wrappers: Collection[int] = ()):
         super().__init__()
         self.lines: list[Line] = []
+        self._wrappers, self._elements = wrappers, 0
+        self._around_headlines: list[Furniture] = []
         self._open, self._open_tags = [Element("html")], Counter()
         self._pieces: list[str] = []
         self._began: Element | None = None
@@ -131,10 +177,13 @@ class LineParser(HTMLParser):
         if tag == "br":
             self._pieces.append(" ")
         if tag not in VOID:
-            element = _opened(tag, dict(attrs), self._open[-1])
+            number = self._elements = self._elements + 1
+            element = _opened(tag, dict(attrs), self._open[-1], number, number in self._wrappers)
             element.lines = range(len(self.lines), len(self.lines))
             self._open.append(element)
             self._open_tags[tag] += 1
+        if tag == "h1":
+            self._note_headline(self._open[-1].furniture)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -143,8 +192,10 @@ class LineParser(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
-        # Of headers, only an article's own headline is content.
-        if element.furniture or (element.header and not (element.heading and element.article)):
+        if element.furniture and not element.heading and not self._open_tags["a"]:
+            element.furniture.prose += len(data.strip())
+        # Of headers, only a story's own headline is content.
+        if element.furniture or (element.header and not (element.heading and element.story)):
             return
         self._pieces.append(data)
         if not data.isspace():
@@ -162,6 +213,33 @@ class LineParser(HTMLParser):
         while self._open:
             self._close_innermost()
 
+    def found_wrappers(self) -> set[int]:
+        """The numbers of the furniture that hid the page's headline and most of its prose."""
+        suspects = [each for each in self._around_headlines if each.may_wrap]
+        if not suspects or any(line.element.heading == "h1" for line in self.lines):
+            return set()
+        furniture, numbers = max(suspects, key=lambda each: each.prose), set()
+        shown = sum(len(line.text) - line.link_chars for line in self.lines)
+        if furniture.prose >= max(shown, WRAPPED_PROSE):
+            while furniture:
+                numbers.add(furniture.number)
+                furniture = furniture.outer
+        return numbers
+
+    def _note_headline(self, furniture: Furniture | None) -> None:
+        while furniture and not furniture.has_headline:
+            furniture.has_headline = True
+            self._around_headlines.append(furniture)
+            furniture = furniture.outer
+
+    def _opens_comments(self, text: str, element: Element) -> bool:
+        """Whether a line is the heading of reader comments, and the first of their container."""
+        return (
+            element.heading not in ("", "h1")
+            and 0 < element.container.lines.start == len(self.lines)
+            and bool(_COMMENTS_HEADING.fullmatch(text))
+        )
+
     def _close(self, tag: str) -> None:
         """End the innermost open `tag`, if any, and all that was left open inside it."""
         remaining = max(self._open_tags[tag] - 1, 0)
@@ -175,14 +253,29 @@ class LineParser(HTMLParser):
 
     def _end_line(self) -> None:
         if self._began and (text := " ".join("".join(self._pieces).split())):
-            self.lines.append(Line(text, self._link_chars, self._tags, self._began))
-            self._tags = 0
+            if self._opens_comments(text, self._began):
+                self._began.container.furniture = Furniture(self._elements, None)
+            else:
+                self.lines.append(Line(text, self._link_chars, self._tags, self._began))
+                self._tags = 0
         self._pieces, self._began, self._link_chars = [], None, 0
 
 
-def page_lines(html: str) -> list[Line]:
-    """The page's blocks of text in order, with references decoded and white space collapsed."""
-    parser, html = LineParser(), html.removeprefix("\N{BYTE ORDER MARK}")
-    parser.feed(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
+def _parsed(html: str, wrappers: Collection[int] = ()) -> LineParser:
+    parser = LineParser(wrappers)
+    parser.feed(html)
     parser.close()
-    return parser.lines
+    return parser
+
+
+def page_lines(html: str) -> list[Line]:
+    """The page's blocks of text in order, with references decoded and white space collapsed.
+
+    A page whose article lies in a form, or under a class such as "sidebar-left", is read twice:
+    only its end shows that the element was a wrapper.
+    """
+    html = html.removeprefix("\N{BYTE ORDER MARK}")
+    html = _HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
+    first = _parsed(html)
+    wrappers = first.found_wrappers()
+    return _parsed(html, wrappers).lines if wrappers else first.lines

@@ -37,12 +37,60 @@ LINKS = "<ul>" + "<li><a href='/x'>Elsewhere on this site</a>" * 6 + "</ul>"
         "<div class=top>Log in</div><h1>Title</h1>"
         + "".join(f"<div class=w><p>{text}</div>" for text in (FIRST, "More", SECOND, "End."))
         + "<div class=z>Imprint</div>",
+        "<header><h1>Site</h1></header><div class=post>"
+        + STORY.replace("<h1>Title</h1>", "<header><h1>Title</h1>By me</header>"),
     ],
 )
 def test_the_article_is_found_whole_in_any_layout(page):
     assert main_text(page) == STORY_TEXT
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<form><div class=banner><h1>Site</h1></div>{LINKS}<div>{STORY}</div></form>",
+        f"<div class='sidebar-right'><div>{STORY}</div><div class=sidebar><p>{ASIDE * 3}</div>",
+        f"<form><article class='post comments-open'>{STORY}<div class=ad>Buy</div></article>",
+        f"<nav>{LINKS}<article>{STORY}</article>",
+        f"<div class=cookies><h1>Privacy</h1><p>{ASIDE * 3}</div><div>{STORY}</div>",
+    ],
+    ids=range(5),
+)
+def test_a_wrapper_that_looks_like_furniture_keeps_its_article(page):
+    assert main_text(page) == STORY_TEXT
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<form><h1>Sign in</h1><label>Name</label></form>",
+        f"<template><div class=modal><h1>Offer</h1><p>{ASIDE}</div></template>",
+        f"<div class=sidebar><h2>About</h2><p>{ASIDE}</div>",
+    ],
+    ids=range(3),
+)
+def test_furniture_alone_is_no_article(page):
+    assert main_text(page) == ""
+
+
+@pytest.mark.parametrize(
+    "comments",
+    [
+        f"<section><h2>Comments (1)</h2><article><p>{ASIDE}</article></section>",
+        f"<div><header><h3>3 Kommentare</h3></header><ul><li>{ASIDE}</ul></div>",
+        f"<ol class=commentlist><li>{ASIDE}</ol>",
+    ],
+    ids=range(3),
+)
+def test_comments_inside_the_article_are_left_out(comments):
+    assert main_text(f"<article>{STORY}{comments}</article>") == STORY_TEXT
+
+
+def test_an_article_about_comments_stays_whole():
+    section = "<h2>Comments</h2><pre>x = 1 <span class='code-comment'># one</span></pre>"
+    assert main_text(f"<article>{STORY}{section}") == f"{STORY_TEXT}\n\nComments\n\nx = 1 # one"
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [

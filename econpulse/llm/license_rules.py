@@ -11,6 +11,7 @@ KEYWORDS = (
     "warrant",
     "liab",
     "endorse",
+    "misrepresent",
     "domain",
     "commons",
     "gpl",
@@ -27,7 +28,9 @@ SPELLINGS = {
     r"\b(?:gnu )?affero general public license": "agpl",
     r"\b(?:gnu )?general public license": "gpl",
     r"\bgnu (?=[al]?gpl)": "",
+    r"\bgnu free documentation license": "gfdl",
     r"\bmozilla public license": "mpl",
+    r"\beclipse public license": "epl",
     r"\bcreative commons(?: org licenses)?|\bcreativecommons org licenses": "cc",
     r"\bcc attribution": "cc by",
     r"\bnon ?commercial": "nc",
@@ -39,7 +42,8 @@ SPELLINGS = {
 
 _UNDER = (
     r"(?:(?<!not )(?<!never )(?<!longer )"
-    r"(?:(?:licensed|released|distributed|published|available|provided|modify it) under"
+    r"(?:(?:licensed|released|distributed|published|available|provided) under"
+    r"|modify (?:it|this document) under"
     r"|covered by|governed by|subject to)|spdx license identifier|^license)"
     r"(?: the terms (?:and conditions )?of)?(?: the| an?)? "
 )
@@ -58,6 +62,24 @@ SENTENCES = {
     "BsdBinary": r"redistributions in binary form must reproduce",
     "BsdEndorse": r"be used to endorse or promote products derived from this software",
     "UnlicenseGrant": r"this is free and unencumbered software released",
+    "NoConditions": r"with or without fee is hereby granted$",
+    "ZlibGrant": r"permission is granted to anyone to use this software for any purpose",
+    "ZlibOrigin": r"the origin of this software must not be misrepresented",
+    "TitleApache2": r"apache license 2 0 january 2004",
+    "TitleBoost": r"boost software license 1 0 august 17th 2003",
+    "TitlePsf2": r"^python software foundation license 2",
+    "TitleMpl2": r"^mpl 2 0$",
+    "TitleMpl11": r"^mpl 1 1$",
+    "TitleEpl2": r"^epl 2 0$",
+    "TitleEpl1": r"^epl 1 0$",
+    "TitleAgpl3": r"agpl 3 19 november 2007",
+    "TitleLgpl3": r"lgpl 3 29 june 2007",
+    "TitleLgpl21": r"lgpl 2 1 february 1999",
+    "TitleLgpl2": r"lgpl 2 june 1991",
+    "TitleGpl3": r"gpl 3 29 june 2007",
+    "TitleGpl2": r"gpl 2 june 1991",
+    "TitleGfdl13": r"gfdl 1 3 3 november 2008",
+    "TitleGfdl12": r"gfdl 1 2 november 2002",
     "AsIs": r"(?:provided|distributed) (?:\w+ ){0,10}as is|without any warranty",
     "NoLiability": r"in no event (?:shall|will) (?:\w+ ){1,10}liable",
     "ApacheCompliance": r"you may not use this file except in compliance with the license",
@@ -67,10 +89,18 @@ SENTENCES = {
     "UnderApache2": _UNDER + r"apache(?: software)?(?: license)? 2",
     "UnderBsd3": _UNDER + r"(?:bsd 3 clause|(?:3 clause|new|modified) bsd)",
     "UnderBsd2": _UNDER + r"(?:bsd 2 clause|(?:2 clause|simplified) bsd)",
+    "UnderBoost": _UNDER + r"(?:boost software license|bsl 1 0)",
+    "UnderPsf2": _UNDER + r"(?:python software foundation license|psf) 2",
     "UnderMpl2": _UNDER + "mpl 2",
+    "UnderMpl11": _UNDER + "mpl 1 1",
+    "UnderEpl2": _UNDER + "epl 2",
+    "UnderEpl1": _UNDER + "epl 1",
+    "UnderGfdl13": _UNDER + "gfdl 1 3",
+    "UnderGfdl12": _UNDER + "gfdl 1 2",
     "UnderAgpl3": _UNDER + f"agpl{_GNU_VERSION}3",
     "UnderLgpl3": _UNDER + f"lgpl{_GNU_VERSION}3",
     "UnderLgpl21": _UNDER + f"lgpl{_GNU_VERSION}2 1",
+    "UnderLgpl2": _UNDER + f"lgpl{_GNU_VERSION}2(?! 1)",
     "UnderGpl3": _UNDER + f"gpl{_GNU_VERSION}3",
     "UnderGpl2": _UNDER + f"gpl{_GNU_VERSION}2",
     "UnderGpl": _UNDER + f"gpl(?!{_GNU_VERSION}[23])",
@@ -84,16 +114,32 @@ SENTENCES = {
     "PublicDomain": r"(?:is in|(?:released|placed) in(?:to)?|dedicated to) the public domain",
 }
 
+RIGHTS_RESERVED = "All-Rights-Reserved"
+
 # Kinds of terms, from the most restrictive to the least.
 CATEGORIES = ("proprietary", "restricted", "copyleft", "permissive", "public_domain")
 
+# Licences that are stated by the title of their whole text, or by a notice that names them.
 _GNU_LICENSES = {
-    "AGPL-3.0": "UnderAgpl3",
-    "LGPL-3.0": "UnderLgpl3",
-    "LGPL-2.1": "UnderLgpl21",
-    "GPL-3.0": "UnderGpl3",
-    "GPL-2.0": "UnderGpl2",
+    "AGPL-3.0": "Agpl3",
+    "LGPL-3.0": "Lgpl3",
+    "LGPL-2.1": "Lgpl21",
+    "LGPL-2.0": "Lgpl2",
+    "GPL-3.0": "Gpl3",
+    "GPL-2.0": "Gpl2",
+    "GFDL-1.3": "Gfdl13",
+    "GFDL-1.2": "Gfdl12",
 }
+_TITLED_LICENSES = (
+    ("Apache-2.0", "permissive", "Apache2"),
+    ("BSL-1.0", "permissive", "Boost"),
+    ("PSF-2.0", "permissive", "Psf2"),
+    ("MPL-2.0", "copyleft", "Mpl2"),
+    ("MPL-1.1", "copyleft", "Mpl11"),
+    ("EPL-2.0", "copyleft", "Epl2"),
+    ("EPL-1.0", "copyleft", "Epl1"),
+    *((name, "copyleft", stem) for name, stem in _GNU_LICENSES.items()),
+)
 _CC_LICENSES = (
     ("CC-BY-NC-SA", "restricted", "UnderCc CcNonCommercial CcShareAlike"),
     ("CC-BY-NC-ND", "restricted", "UnderCc CcNonCommercial CcNoDerivatives"),
@@ -109,13 +155,22 @@ RULES = (
     ("MIT", "permissive", "UnderMit? MitGrant MitNotice AsIs? NoLiability?"),
     ("BSD-3-Clause", "permissive", "BsdGrant BsdSource BsdBinary BsdEndorse AsIs? NoLiability?"),
     ("BSD-2-Clause", "permissive", "BsdGrant BsdSource BsdBinary AsIs? NoLiability?"),
+    ("MIT-0", "permissive", "MitGrant AsIs NoLiability?"),
+    ("0BSD", "permissive", "IscGrant NoConditions AsIs? NoLiability?"),
     ("ISC", "permissive", "IscGrant AsIs? NoLiability?"),
+    ("Zlib", "permissive", "AsIs? NoLiability? ZlibGrant ZlibOrigin"),
     ("Unlicense", "public_domain", "UnlicenseGrant PublicDomain"),
     ("Apache-2.0", "permissive", "UnderApache2 ApacheCompliance?"),
-    *((f"{name}-or-later", "copyleft", f"{ids} GnuLater") for name, ids in _GNU_LICENSES.items()),
-    *((name, "copyleft", ids) for name, ids in _GNU_LICENSES.items()),
+    *(
+        (f"{name}-or-later", "copyleft", f"Under{stem} GnuLater")
+        for name, stem in _GNU_LICENSES.items()
+    ),
+    *(
+        (name, category, sentences)
+        for name, category, stem in _TITLED_LICENSES
+        for sentences in (f"Title{stem}", f"Under{stem}")
+    ),
     ("GPL", "copyleft", "UnderGpl"),
-    ("MPL-2.0", "copyleft", "UnderMpl2"),
     *(
         (name + version, category, f"{ids} {version_id}")
         for name, category, ids in _CC_LICENSES
@@ -127,8 +182,17 @@ RULES = (
     ("BSD-2-Clause", "permissive", "UnderBsd2"),
     ("CC0-1.0", "public_domain", "UnderCc0 PublicDomain?"),
     ("Public-Domain", "public_domain", "PublicDomain"),
-    ("All-Rights-Reserved", "proprietary", "AllRightsReserved"),
+    (RIGHTS_RESERVED, "proprietary", "AllRightsReserved"),
 )
 
 # What may stand right before any rule's sentences. Rights reserved there belong to that licence.
-PREAMBLE = "Copyright? AllRightsReserved?"
+PREAMBLE = "AllRightsReserved? Copyright?"
+
+# Removing these, in order, shortens the notices of any number of holders to one preamble.
+FURTHER_HOLDERS = (
+    " Copyright(?= Copyright)",
+    " (?:Copyright|AllRightsReserved)(?=(?: Copyright)? AllRightsReserved)",
+)
+
+# Licences whose own wording says "all rights reserved".
+RESERVING_RIGHTS = ("MPL-1.1", "PSF-2.0")

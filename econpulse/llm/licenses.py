@@ -67,13 +67,20 @@ def _rule_pattern(sentences: str) -> str:
     return "".join(f"(?: {step.rstrip('?')}\\b){'?' * step.endswith('?')}" for step in steps)
 
 
+def _without_own_reservation(names: Column) -> Column:
+    explained = F.arrays_overlap(names, F.lit(list(known.RESERVING_RIGHTS)))
+    return F.when(explained, F.array_remove(names, known.RIGHTS_RESERVED)).otherwise(names)
+
+
 def matched_licenses(sequence: Column) -> Column:
     """The distinct licences whose rules match a `sentence_sequence`, in the text's order."""
     marked = F.concat(F.lit(" "), F.array_join(sequence, " "))
+    for pattern in known.FURTHER_HOLDERS:
+        marked = F.regexp_replace(marked, pattern, "")
     for name, _, sentences in known.RULES:
         marked = F.regexp_replace(marked, _rule_pattern(sentences), f" <{name}>")
     names = F.array_distinct(F.regexp_extract_all(marked, F.lit("<([^>]+)>")))
-    return F.when(F.size(sequence) > 0, names).otherwise(F.array())
+    return F.when(F.size(sequence) > 0, let(names, _without_own_reservation)).otherwise(F.array())
 
 
 def _category(licenses: Column, sentences: Column) -> Column:

@@ -27,8 +27,31 @@ it under the terms of the GNU General Public License as published by
 the Free Software Foundation, either version 2 of the License, or
 (at your option) any later version."""
 MPL = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+GFDL = """Permission is granted to copy, distribute and/or modify this document under the terms
+of the GNU Free Documentation License, Version 1.3 or any later version."""
+ZLIB = """Permission is granted to anyone to use this software for any purpose, subject to:
+1. The origin of this software must not be misrepresented."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose
+with or without fee is hereby granted{}."""
+PSF = """PYTHON SOFTWARE FOUNDATION LICENSE VERSION 2
+
+This agreement is between two parties. The notice "All Rights Reserved" is retained."""
+HOLDERS = "Copyright 2008 One. All rights reserved.\n\n© 2011 Two.\n\n© 2012 Three.\n\n"
 
 CASES = [
+    ("   Apache License\n  Version 2.0, January 2004\n\nTERMS", ["Apache-2.0"], "permissive"),
+    ("GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007", ["LGPL-3.0"], "copyleft"),
+    ("Eclipse Public License - v 2.0\n\n1. DEFINITIONS", ["EPL-2.0"], "copyleft"),
+    ("Eclipse Public License 2.0 came out in 2017.", [], "none"),
+    ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"], "permissive"),
+    ("Released under the LGPL 2.1", ["LGPL-2.1"], "copyleft"),
+    (GFDL, ["GFDL-1.3-or-later"], "copyleft"),
+    (ZLIB, ["Zlib"], "permissive"),
+    (ISC.format(", provided that this notice appears in all copies"), ["ISC"], "permissive"),
+    (ISC.format(""), ["0BSD"], "permissive"),
+    (PSF, ["PSF-2.0"], "permissive"),
+    (HOLDERS * 2000 + "Released under the MIT License.", ["MIT"], "permissive"),
+    (HOLDERS * 2, ["All-Rights-Reserved"], "proprietary"),
     (MIT, ["MIT"], "permissive"),
     (BSD.format(""), ["BSD-2-Clause"], "permissive"),
     (BSD.format("") + ENDORSEMENT, ["BSD-3-Clause"], "permissive"),

@@ -26,9 +26,6 @@ SHARD_SCHEMA = (
 )
 INDEX_SCHEMA = "shard int, shard_start long"
 
-# Larger than other slices, because a word is looked up once per slice.
-_SLICE_BYTES = 2 << 20
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in `folder`, by default the one that `TOKENIZER_DIR` names."""
@@ -71,7 +68,7 @@ def write_tokens(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
         for batch in batches:
-            for texts in arrays.slices(batch["text"], _SLICE_BYTES):
+            for texts in arrays.slices(batch["text"]):
                 rows, batch = batch.slice(0, len(texts)), batch.slice(len(texts))
                 ids, lengths = encoder().encode(texts, end_id)
                 offsets = written + arrays.bounds_of(lengths)

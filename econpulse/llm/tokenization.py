@@ -3,19 +3,22 @@
 import os
 import re
 import string
-from itertools import batched
+from array import array
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from econpulse.llm import arrays
 from econpulse.llm.arrays import Texts
 
-# A worker remembers the ids of this many pieces of text, of at most so many bytes each.
-REMEMBERED_PIECES = 500_000
-LONGEST_REMEMBERED = 32
+# A worker's cache has this many slots, each for a piece of at most so many bytes and ids.
+CACHE_SLOTS = 1 << 20
+_CACHED_BYTES = 23
+_CACHED_IDS = 10
 
 _PIECES_PER_CALL = 4096
 
@@ -48,21 +51,42 @@ def _piece_starts(texts: Texts) -> np.ndarray:
     return spaces | texts.marks(_STOPS) & np.roll(texts.marks(_LETTERS), 1)
 
 
+def _cache_keys(pieces: pa.LargeBinaryArray) -> np.ndarray:
+    """Each piece's leading bytes and its length, as a row of 64-bit integers."""
+    _, offsets, data = pieces.buffers()
+    bounds, room = np.frombuffer(offsets, np.int64, len(pieces) + 1), _CACHED_BYTES + 1
+    lengths = np.minimum(np.diff(bounds), room).astype(np.uint8)
+    padded = np.frombuffer(data.to_pybytes() + bytes(room), np.uint8)
+    keys = np.lib.stride_tricks.sliding_window_view(padded, room)[bounds[:-1]]
+    keys *= np.arange(room, dtype=np.uint8) < lengths[:, None]
+    keys[:, -1] = lengths
+    return keys.view(np.uint64)
+
+
+def _held(entries: np.ndarray) -> np.ndarray:
+    """Which of each cache entry's places for ids are in use."""
+    return np.arange(_CACHED_IDS, dtype=np.uint32) < entries["count"][:, None]
+
+
 class Encoder:
     """Gives texts the ids that the library gives them whole, without special tokens added.
 
-    A byte-level tokenizer encodes each word on its own, so texts are cut into words and only new
-    words go to the library. With any other tokenizer a piece is a whole text.
+    A byte-level tokenizer encodes each word on its own, so texts are cut into words and only those
+    missing from a cache go to the library. The cache never grows: a word takes over the slot that
+    it hashes to, and is recognised there by its bytes. With any other tokenizer a piece is a whole
+    text.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, slots: int = CACHE_SLOTS):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = _encodes_pieces_alone(self.tokenizer)
-        self.remembered: dict[bytes, bytes] = {}
+        id_type = np.min_scalar_type(max(self.tokenizer.get_vocab().values()))
+        key = ("key", np.uint64, (_CACHED_BYTES + 1) // 8)
+        self.cache = np.zeros(slots, [key, ("ids", id_type, _CACHED_IDS), ("count", np.uint32)])
 
     def encode(self, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and how many each text has."""
@@ -74,24 +98,39 @@ class Encoder:
         pieces = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
         pieces = pieces.dictionary_encode()
 
-        encoded = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        chosen, last_pieces = pieces.indices.to_numpy().copy(), np.searchsorted(edges, separators)
-        chosen[last_pieces] = len(encoded)
-        encoded.append(np.uint32(end_id).tobytes())
-        _, offsets, ids = pa.array(encoded, pa.large_binary()).take(chosen).buffers()
-        ends = np.frombuffer(offsets, np.int64, len(chosen) + 1)[last_pieces + 1] // 4
-        return np.frombuffer(ids, np.uint32, ends[-1]), np.diff(ends, prepend=0)
-
-    def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self.remembered) > REMEMBERED_PIECES:
-            self.remembered.clear()
-        encoded = list(map(self.remembered.get, pieces))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for places in batched(missing, _PIECES_PER_CALL):
-            new = [pieces[place].decode(errors="replace") for place in places]
-            results = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for place, result in zip(places, results):
-                encoded[place] = np.array(result.ids, np.uint32).tobytes()
-                if len(pieces[place]) <= LONGEST_REMEMBERED:
-                    self.remembered[pieces[place]] = encoded[place]
-        return encoded
+        ids, starts, counts = self._ids_of(pieces.dictionary)
+        chosen, last_pieces = pieces.indices.to_numpy(), np.searchsorted(edges, separators)
+        starts, counts = starts[chosen], counts[chosen]
+        starts[last_pieces], counts[last_pieces] = len(ids), 1
+        ids = np.append(ids, np.uint32(end_id))[arrays.ranges(starts, counts)]
+        return ids, arrays.sums_between(counts, np.append(0, last_pieces + 1))
+
+    def _ids_of(self, pieces: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of distinct pieces, with where each piece's start and how many it has."""
+        keys = _cache_keys(pieces)
+        slots = reduce(lambda hashes, part: arrays.mix(hashes + part), keys.T, 0) % len(self.cache)
+        entries = self.cache[slots]
+        cached = (entries["key"] == keys).all(axis=1)
+        old, new = entries[cached], pieces.filter(~cached)
+        new_ids, new_counts = self._from_library(new)
+
+        fits = (pc.binary_length(new).to_numpy() <= _CACHED_BYTES) & (new_counts <= _CACHED_IDS)
+        added = np.zeros(fits.sum(), self.cache.dtype)
+        added["key"], added["count"] = keys[~cached][fits], new_counts[fits]
+        added["ids"][_held(added)] = new_ids[np.repeat(fits, new_counts)]
+        self.cache[slots[~cached][fits]] = added
+
+        counts = np.append(old["count"], new_counts)
+        places = np.where(cached, np.cumsum(cached), len(old) + np.cumsum(~cached)) - 1
+        ids = np.append(old["ids"][_held(old)], new_ids)
+        return ids, arrays.bounds_of(counts)[places], counts[places]
+
+    def _from_library(self, pieces: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        ids, counts = array("I"), []
+        for first in range(0, len(pieces), _PIECES_PER_CALL):
+            some = pieces.slice(first, _PIECES_PER_CALL).to_numpy(zero_copy_only=False)
+            decoded = [piece.decode(errors="replace") for piece in some]
+            for result in self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
+                ids.fromlist(result.ids)
+                counts.append(len(result))
+        return np.array(ids, np.uint32), np.array(counts, np.int64)

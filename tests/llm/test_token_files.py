@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
-from econpulse.llm import arrays, pfor, tokenization
+from econpulse.llm import arrays, pfor
 from econpulse.llm.reports import END_ID, TOKENIZER, token_export
 from econpulse.llm.token_files import read_tokens, tokenizer_file, write_tokens
 from econpulse.llm.tokenization import Encoder
@@ -68,11 +68,23 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(encoder, texts):
     assert ids.tolist() == [token for each in expected for token in (*each, END_ID)]
 
 
-def test_the_memory_of_words_is_bounded(encoder, monkeypatch):
-    monkeypatch.setattr(tokenization, "REMEMBERED_PIECES", 100)
-    for seed in range(10):
-        encoder.encode(arrays.Texts([prose(80, seed).encode()]), END_ID)
-    assert len(encoder.remembered) < 200
+@pytest.mark.parametrize("slots", [1, 7, 1000])
+def test_words_that_compete_for_the_cache_keep_their_own_ids(encoder, slots):
+    crowded = Encoder(encoder.tokenizer.to_str(), slots)
+    size = crowded.cache.nbytes
+    alike = [" " + "a" * length + end for length in range(20, 27) for end in ("", "b", "\0")]
+    many_ids = ["中" * length for length in range(1, 9)]
+    for text in [*alike, *many_ids, *(prose(80, seed) for seed in range(10))] * 2:
+        ids, _ = crowded.encode(arrays.Texts([text.encode()]), END_ID)
+        assert ids[:-1].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert crowded.cache.nbytes == size
+
+
+def test_cached_words_are_not_encoded_again(encoder):
+    fresh, texts = Encoder(encoder.tokenizer.to_str()), arrays.Texts([b"Said once, twice."])
+    ids, _ = fresh.encode(texts, END_ID)
+    fresh.tokenizer = None
+    assert fresh.encode(texts, END_ID)[0].tolist() == ids.tolist()
 
 
 def test_odd_rows_come_back_in_id_order_without_gaps(spark, frame, tmp_path, like_large_tables):

@@ -3,13 +3,15 @@
 import os
 import re
 import string
-from array import array
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from econpulse.llm import arrays
@@ -20,7 +22,8 @@ CACHE_SLOTS = 1 << 20
 _CACHED_BYTES = 23
 _CACHED_IDS = 10
 
-_PIECES_PER_CALL = 4096
+_PIECES_PER_TEXT = 64
+_TEXTS_PER_CALL = 256
 
 _SEPARATORS = arrays.byte_class(b" \n")
 _VISIBLE = arrays.byte_class(range(0x21, 0x100))
@@ -32,17 +35,31 @@ _SPACE_LEADS = arrays.byte_class(b"\xc2\xe1\xe2\xe3")
 
 
 def _encodes_pieces_alone(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer itself splits wherever `_piece_starts` does, and looks no further."""
+    """Whether the tokenizer splits wherever `_piece_starts` does, and spells out every byte."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or re.search(r"[\s.,;:!?]", token.content) for token in added)
+        and isinstance(tokenizer.model, BPE)
+        and not (tokenizer.model.continuing_subword_prefix or tokenizer.model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+        and not any(token.lstrip or token.rstrip for token in added)
+        and not any(re.search(r"[\s.,;:!?]", token.content) for token in added)
     )
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id of a byte-level tokenizer stands for."""
+    vocabulary = tokenizer.get_vocab()
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+    for token_id, token in tokenizer.get_added_tokens_decoder().items():
+        lengths[token_id] = len(token.content.encode())
+    return lengths
+
+
 def _piece_starts(texts: Texts) -> np.ndarray:
     """The bytes at which white space follows a visible character, or a stop follows a letter."""
     leads = texts.marks(_SPACE_LEADS)
@@ -51,12 +68,16 @@ def _piece_starts(texts: Texts) -> np.ndarray:
     return spaces | texts.marks(_STOPS) & np.roll(texts.marks(_LETTERS), 1)
 
 
+def _bytes_and_bounds(pieces: pa.LargeBinaryArray) -> tuple[bytes, np.ndarray]:
+    _, offsets, data = pieces.buffers()
+    return data.to_pybytes(), np.frombuffer(offsets, np.int64, len(pieces) + 1)
+
+
 def _cache_keys(pieces: pa.LargeBinaryArray) -> np.ndarray:
     """Each piece's leading bytes and its length, as a row of 64-bit integers."""
-    _, offsets, data = pieces.buffers()
-    bounds, room = np.frombuffer(offsets, np.int64, len(pieces) + 1), _CACHED_BYTES + 1
+    (data, bounds), room = _bytes_and_bounds(pieces), _CACHED_BYTES + 1
     lengths = np.minimum(np.diff(bounds), room).astype(np.uint8)
-    padded = np.frombuffer(data.to_pybytes() + bytes(room), np.uint8)
+    padded = np.frombuffer(data + bytes(room), np.uint8)
     keys = np.lib.stride_tricks.sliding_window_view(padded, room)[bounds[:-1]]
     keys *= np.arange(room, dtype=np.uint8) < lengths[:, None]
     keys[:, -1] = lengths
@@ -73,8 +94,7 @@ class Encoder:
 
     A byte-level tokenizer encodes each word on its own, so texts are cut into words and only those
     missing from a cache go to the library. The cache never grows: a word takes over the slot that
-    it hashes to, and is recognised there by its bytes. With any other tokenizer a piece is a whole
-    text.
+    it hashes to, and is recognised there by its bytes. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str, slots: int = CACHE_SLOTS):
@@ -84,14 +104,21 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = _encodes_pieces_alone(self.tokenizer)
-        id_type = np.min_scalar_type(max(self.tokenizer.get_vocab().values()))
+        self.token_bytes = _token_bytes(self.tokenizer)
+        id_type = np.min_scalar_type(len(self.token_bytes) - 1)
         key = ("key", np.uint64, (_CACHED_BYTES + 1) // 8)
         self.cache = np.zeros(slots, [key, ("ids", id_type, _CACHED_IDS), ("count", np.uint32)])
 
     def encode(self, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by `end_id`, and how many each text has."""
-        separators = texts.bounds[1:] - 1
-        cuts = _piece_starts(texts) if self.by_word else np.zeros(len(texts.data), bool)
+        """The ids of all texts, each followed by `end_id`, and how many each text has.
+
+        Bytes that are not valid UTF-8 are read as replacement characters.
+        """
+        texts = Texts([row.decode(errors="replace").encode() for row in texts.rows])
+        if not self.by_word:
+            rows = [np.array([*ids, end_id], np.uint32) for ids in self._each(texts.rows)]
+            return np.concatenate(rows), np.array([len(row) for row in rows])
+        separators, cuts = texts.bounds[1:] - 1, _piece_starts(texts)
         cuts[texts.bounds[:-1]] = cuts[separators] = True
         edges = np.append(np.flatnonzero(cuts), len(cuts))
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(texts.data)]
@@ -126,11 +153,19 @@ class Encoder:
         return ids, arrays.bounds_of(counts)[places], counts[places]
 
     def _from_library(self, pieces: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = array("I"), []
-        for first in range(0, len(pieces), _PIECES_PER_CALL):
-            some = pieces.slice(first, _PIECES_PER_CALL).to_numpy(zero_copy_only=False)
-            decoded = [piece.decode(errors="replace") for piece in some]
-            for result in self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
-                ids.fromlist(result.ids)
-                counts.append(len(result))
-        return np.array(ids, np.uint32), np.array(counts, np.int64)
+        """The ids of all pieces, and how many each has.
+
+        Every text costs the library a fixed effort, so pieces stay joined where it would split
+        them anyway. The lengths of the tokens then tell which piece each belongs to.
+        """
+        data, bounds = _bytes_and_bounds(pieces)
+        apart = ~_piece_starts(Texts([data]))[bounds]
+        apart[::_PIECES_PER_TEXT] = apart[-1] = True
+        joined = (data[start:end] for start, end in pairwise(bounds[apart].tolist()))
+        ids = np.fromiter(chain.from_iterable(self._each(joined)), np.uint32)
+        return ids, np.diff(np.searchsorted(arrays.bounds_of(self.token_bytes[ids]), bounds))
+
+    def _each(self, texts: Iterable[bytes]) -> Iterator[list[int]]:
+        for some in batched(map(bytes.decode, texts), _TEXTS_PER_CALL):
+            for result in self.tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield result.ids

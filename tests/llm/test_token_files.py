@@ -80,6 +80,14 @@ def test_words_that_compete_for_the_cache_keep_their_own_ids(encoder, slots):
     assert crowded.cache.nbytes == size
 
 
+def test_invalid_bytes_are_replacement_characters(encoder):
+    # This text is corrupted on purpose, for the test.
+    broken = b"cut \xe4\xb8 short \xff and on"
+    expected = encoder.tokenizer.encode(broken.decode(errors="replace"), add_special_tokens=False)
+    assert encoder.encode(arrays.Texts([broken]), END_ID)[0].tolist() == [*expected.ids, END_ID]
+
+
+@pytest.mark.parametrize("encoder", [TOKENIZER], indirect=True)
 def test_cached_words_are_not_encoded_again(encoder):
     fresh, texts = Encoder(encoder.tokenizer.to_str()), arrays.Texts([b"Said once, twice."])
     ids, _ = fresh.encode(texts, END_ID)

@@ -1,5 +1,7 @@
 """Themes in the news, found without tags by clustering the articles' TF-IDF vectors."""
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
@@ -20,6 +22,9 @@ from econpulse.sources.tables import Tables
 THEMES = 20
 WORDS_PER_NAME = 6
 
+# One task clusters the vectors of about this many words, which take some 60 MB of memory.
+WORDS_PER_TASK = 4_000_000
+
 
 def distinct_articles(raw: DataFrame) -> DataFrame:
     """The usable articles with their different `words`. One delivered again counts once."""
@@ -31,6 +36,23 @@ def distinct_articles(raw: DataFrame) -> DataFrame:
     )
 
 
+def _in_bounded_tasks(articles: DataFrame) -> DataFrame:
+    """Stored articles, dealt out afresh if a partition holds more than `WORDS_PER_TASK` words.
+
+    K-means caches each partition as one block and reads it at every step. Spark sizes partitions
+    by their compressed bytes, which say little about the size of the vectors.
+    """
+    entries = F.sum(F.size("words") + 1).alias("entries")
+    partitions = articles.groupBy(F.spark_partition_id()).agg(entries)
+    total, largest = partitions.agg(F.sum("entries"), F.max("entries")).first()
+    if largest <= WORDS_PER_TASK:
+        return articles
+    tasks = max(math.ceil(total / WORDS_PER_TASK), articles.rdd.getNumPartitions())
+    # The first centres are drawn by position, so the order must not be left to the shuffle.
+    place = F.xxhash64(*articles.columns)
+    return articles.repartition(tasks, place).sortWithinPartitions(place)
+
+
 def _theme_names(themed: DataFrame, size: int) -> DataFrame:
     """Per theme, the words with the greatest TF-IDF weight over its articles, out of all words."""
     counts = themed.select("theme_id", F.explode("words").alias("word"))
@@ -58,7 +80,7 @@ def assign_themes(
     ]
     # An article without any telling word still needs a direction.
     padded = articles.withColumn("faint", F.lit(1e-3))
-    weighted = Pipeline(stages=stages).fit(padded).transform(padded)
+    weighted = Pipeline(stages=stages).fit(padded).transform(_in_bounded_tasks(padded))
     vectors = materialize(weighted.select(*articles.columns, "features"))
     clusters = KMeans(
         k=themes, distanceMeasure="cosine", maxIter=until.max_steps, tol=until.tolerance, seed=0

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from econpulse.functions.text import normalize_tag
@@ -200,6 +201,24 @@ def test_themes_are_found_by_words_however_common(frame):
     assert Counter(names) == {"bank rates the": 20, "barrel oil the": 20}
 
 
+def test_many_articles_in_one_partition_are_clustered_in_small_tasks(frame, monkeypatch):
+    fit, sizes = KMeans.fit, []
+
+    def recorded(estimator, vectors):
+        sizes.extend(values_of(vectors.groupBy(F.spark_partition_id()).count(), "count"))
+        return fit(estimator, vectors)
+
+    monkeypatch.setattr(KMeans, "fit", recorded)
+    monkeypatch.setattr(topics, "WORDS_PER_TASK", 400)
+    groups = [["rates", "bank"], ["oil", "barrel"]]
+    articles = frame(
+        "n int, words array<string>", [(n, [*groups[n % 2], "the"]) for n in range(1_000)]
+    )
+    names = values_of(topics.assign_themes(articles.coalesce(1), themes=2), "theme_words")
+    assert Counter(names) == {"bank rates the": 500, "barrel oil the": 500}
+    assert sum(sizes) == 1_000 and max(sizes) <= 150
+
+
 def test_score_model_on_recent_articles(spark, sample_folder):
     news = Tables(spark, sample_folder).news.dropna(subset="title").toPandas()
     rows = text.sentiment_score_backfill_model(spark, sample_folder).toPandas()

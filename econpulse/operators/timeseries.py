@@ -1,11 +1,12 @@
 """Operators over monthly series held as rows with a `month_date`.
 
-Readings are first reduced to one row per series and month, by an aggregation that combines on
-the map side. After that a series is no longer than the calendar, however many readings it had,
-so windows over a series are safe.
+Readings are first reduced to one row per series and month, in tasks of a bounded number of rows.
+After that a series is no longer than the calendar, however many readings it had, so windows over
+a series are safe.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,10 @@ from pyspark.sql import functions as F
 from econpulse.functions import ColumnOrName, as_column
 from econpulse.functions.dates import month_number, month_start
 from econpulse.functions.numbers import growth_percent, nan_to_null
-from econpulse.operators.joins import broadcast_if_small
+from econpulse.operators.joins import broadcast_if_small, is_broadcast_size
+
+# One task sorts at most about this many readings, or months of a filled calendar.
+ROWS_PER_TASK = 2_000_000
 
 
 def ranked_reading() -> Column:
@@ -25,6 +29,33 @@ def ranked_reading() -> Column:
     return F.when(valid, F.struct("obs_date", "fetched_at", "obs_value"))
 
 
+def reduce_readings(
+    readings: DataFrame, keys: Sequence[str], to_months: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply `to_months`, an aggregation by `keys` and month, in tasks that are sized by rows.
+
+    The aggregation and the windows after it sort all rows of a task. Spark sizes tasks by
+    compressed bytes, and a reading takes only a few, so large inputs are counted and dealt out by
+    key. That one shuffle serves the windows too. If a key is too large for one task, its readings
+    are reduced in many, and only its months are brought together. A stream cannot be counted, so
+    its readings are always spread that way.
+    """
+    configured = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = [*keys, "obs_date", "fetched_at", F.spark_partition_id()]
+    if readings.isStreaming:
+        return to_months(readings.repartition(configured, *spread))
+    if is_broadcast_size(readings):
+        return to_months(readings)
+    months = month_number(F.max("obs_date")) - month_number(F.min("obs_date")) + 1
+    sizes = readings.groupBy(*keys).agg(F.greatest(F.count("*"), months).alias("_rows"))
+    total, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
+    if (total or 0) <= ROWS_PER_TASK:
+        return to_months(readings)
+    tasks = max(math.ceil(total / ROWS_PER_TASK), configured)
+    dealt_by = spread if largest > ROWS_PER_TASK else keys
+    return to_months(readings.repartition(tasks, *dealt_by)).repartition(tasks, *keys)
+
+
 def resample_monthly(readings: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
     """Each series' last valid reading in each month, as `obs_date` and `month_value`.
 
@@ -32,9 +63,13 @@ def resample_monthly(readings: DataFrame, keys: Sequence[str], **measures: Colum
     of a month's readings. Also works on a stream.
     """
     named = [measure.alias(name) for name, measure in measures.items()]
+
+    def to_months(rows: DataFrame) -> DataFrame:
+        months = rows.groupBy(*keys, month_start("obs_date").alias("month_date"))
+        return months.agg(F.max(ranked_reading()).alias("last"), *named)
+
     return (
-        readings.groupBy(*keys, month_start("obs_date").alias("month_date"))
-        .agg(F.max(ranked_reading()).alias("last"), *named)
+        reduce_readings(readings, keys, to_months)
         .withColumns({"obs_date": F.col("last.obs_date"), "month_value": F.col("last.obs_value")})
         .drop("last")
     )

@@ -18,6 +18,7 @@ from econpulse.operators.timeseries import (
     fill_calendar,
     percent_change,
     ranked_reading,
+    reduce_readings,
     resample_monthly,
     spells,
     unpivot_series,
@@ -62,7 +63,9 @@ def headline_panel(readings: DataFrame, period: Period = STUDY_PERIOD) -> DataFr
         .where(F.col("indicator_code").isin(*PANEL_COLUMNS))
         .withColumn("month_date", month_start("obs_date"))
     )
-    panel = align_series(headline, AGENCY, PANEL_COLUMNS, ranked_reading())
+    panel = reduce_readings(
+        headline, AGENCY, lambda rows: align_series(rows, AGENCY, PANEL_COLUMNS, ranked_reading())
+    )
     return panel.withColumns({name: F.col(name)["obs_value"] for name in PANEL_COLUMNS.values()})
 
 

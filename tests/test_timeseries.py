@@ -7,16 +7,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from econpulse.operators import timeseries
-from econpulse.plans.features import macro_features, series_percent_change
+from econpulse.plans.features import macro_features, monthly_series_panel, series_percent_change
 from econpulse.schemas import FETCHED_SERIES, READINGS
 from econpulse.settings import STUDY_PERIOD
-from tests.comparison import rows_of, values_of
+from econpulse.sources.tables import Tables
+from econpulse.streaming.job import StreamJob
+from tests.comparison import assert_same_frames, rows_of, values_of
+from tests.odd_tables import write_table
+
+FETCHED_AT = datetime(2024, 1, 1, tzinfo=UTC)
 
 
 def month(number: int) -> date:
     return date(2020 + (number - 1) // 12, (number - 1) % 12 + 1, 1)
 
 
+def task_sizes(df) -> list[int]:
+    return df.rdd.glom().map(len).collect()
+
+
 @pytest.fixture
 def monthly(frame):
     def build(values: dict[int, float | None]):
@@ -95,3 +104,54 @@ def test_growth_agrees_with_pandas(spark, odd):
         base = series.shift(months)
         expected = (series / base.where(base != 0) - 1) * 100
         assert result[column].tolist() == pytest.approx(expected.tolist(), nan_ok=True)
+
+
+@pytest.mark.parametrize("report", [series_percent_change, monthly_series_panel])
+def test_long_calendars_are_filled_in_small_tasks(spark, tmp_path, configure, monkeypatch, report):
+    readings = [
+        (f"A{agency}", "UNRATE", month(number), float(agency + number), FETCHED_AT)
+        for agency in range(500)
+        for number in (1, 2, 40)
+    ]
+    write_table(tmp_path, READINGS, readings)
+    in_one_task = report(spark, tmp_path)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(timeseries, "ROWS_PER_TASK", 1_000)
+    result = report(spark, tmp_path)
+    sizes = task_sizes(result)
+    assert sum(sizes) == 20_000 and max(sizes) <= 2_000
+    assert_same_frames(result, in_one_task)
+
+
+@pytest.fixture
+def crowded(spark, tmp_path) -> Tables:
+    """One series whose 28 days of one month were each fetched 50 times."""
+    readings = [
+        ("A", "X", date(2020, 1, day), float(day * minute), FETCHED_AT.replace(minute=minute))
+        for day in range(1, 29)
+        for minute in range(1, 51)
+    ]
+    write_table(tmp_path, READINGS, readings)
+    return Tables(spark, tmp_path)
+
+
+def test_a_crowded_series_is_reduced_in_many_tasks(crowded, like_large_tables, monkeypatch):
+    monkeypatch.setattr(timeseries, "ROWS_PER_TASK", 100)
+    sizes = []
+
+    def recorded(rows):
+        sizes.extend(task_sizes(rows))
+        return rows
+
+    timeseries.reduce_readings(crowded.readings, FETCHED_SERIES, recorded)
+    assert sum(sizes) == 1_400 and max(sizes) <= 200
+    months = timeseries.resample_monthly(crowded.readings, FETCHED_SERIES, fetches=F.count("*"))
+    assert rows_of(months, "month_date", "month_value", "fetches") == [(month(1), 1400.0, 1_400)]
+
+
+def test_a_streamed_file_is_reduced_in_many_tasks(crowded):
+    stream, sizes = crowded.stream_table(READINGS), []
+    dealt = timeseries.reduce_readings(stream, FETCHED_SERIES, lambda rows: rows)
+    folder = f"{crowded.folder}/job"
+    StreamJob(dealt, lambda rows, _: sizes.extend(task_sizes(rows)), list, folder).catch_up()
+    assert sum(sizes) == 1_400 and max(sizes) <= 350
